@@ -1,0 +1,43 @@
+"""One brand stored under several ids."""
+
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.operators.graphs import connected_components, link_groups
+from tillroll.operators.joins import lookup
+from tillroll.sources.tables import Source, Tables
+
+IDENTIFYING_COLUMNS = ("brand_code", "barcode", "name")
+
+
+def brand_duplicate_clusters(spark: SparkSession, source: Source) -> DataFrame:
+    """Group the brand ids that a shared code, barcode or name links, directly or through others.
+
+    Values are compared without outer spaces and ASCII case. The least id of a cluster survives as its
+    ``canonical_brand_id``; ``cluster_items`` shows how many item rows a merge would affect.
+    """
+    tables = Tables(spark, source)
+    brands = tables.brands.where("brand_id IS NOT NULL")
+    folded = F.translate(F.trim("value"), ascii_uppercase, ascii_lowercase)
+    identifiers = (
+        brands.unpivot("brand_id", list(IDENTIFYING_COLUMNS), "column", "value")
+        .where(folded != "")
+        .select("brand_id", F.concat_ws(":", "column", folded).alias("identifier"))
+    )
+    clusters = connected_components(link_groups(identifiers, "identifier", "brand_id"))
+    members = (
+        brands.select("brand_id")
+        .distinct()
+        .join(clusters.withColumnRenamed("node", "brand_id"), "brand_id", "left")
+        .selectExpr("brand_id", "coalesce(component, brand_id) AS canonical_brand_id")
+    )
+    totals = (
+        members.join(tables.items.groupBy("brand_id").count(), "brand_id", "left")
+        .groupBy("canonical_brand_id")
+        .agg(F.count("*").alias("cluster_size"), F.expr("coalesce(sum(count), 0) AS cluster_items"))
+    )
+    return lookup(members, totals, "canonical_brand_id").select(
+        "brand_id", "canonical_brand_id", "cluster_size", "cluster_items"
+    )

@@ -1,0 +1,82 @@
+"""One paper receipt scanned more than once, and the accounts that pass papers around."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.operators.graphs import connected_components, link_groups
+from tillroll.operators.joins import lookup
+from tillroll.sources.scratch import materialize
+from tillroll.sources.tables import Source, Tables
+
+# With fewer barcodes than this, two honest purchases too easily look alike.
+MIN_BARCODES = 3
+
+
+def resubmitted_receipts(spark: SparkSession, source: Source, min_barcodes: int = MIN_BARCODES) -> DataFrame:
+    """Receipts that repeat an earlier scan of the same paper under a new id, each with that original."""
+    scans = scanned_papers(Tables(spark, source), min_barcodes)
+    first_scan = "min_by(struct(receipt_id, user_id), struct(scan_date_id IS NULL, scan_date_id, receipt_id))"
+    papers = (
+        scans.groupBy("paper")
+        .agg(F.count("*").alias("group_size"), F.expr(first_scan).alias("original"))
+        .where("group_size > 1")
+    )
+    return (
+        lookup(scans, papers, "paper")
+        .where("receipt_id <> original.receipt_id")
+        .selectExpr(
+            "receipt_id",
+            "original.receipt_id AS original_receipt_id",
+            "group_size",
+            "coalesce(user_id = original.user_id, false) AS same_user",
+        )
+    )
+
+
+def receipt_sharing_rings(spark: SparkSession, source: Source, min_barcodes: int = MIN_BARCODES) -> DataFrame:
+    """Users connected, directly or through others, by scanning the same papers.
+
+    A ring is named after its least user. ``shared_receipts`` counts a user's scans of shared papers.
+    """
+    scans = scanned_papers(Tables(spark, source), min_barcodes).where("user_id IS NOT NULL")
+    shared_papers = scans.groupBy("paper").agg(F.expr("min(user_id) < max(user_id) AS shared")).where("shared")
+    sharers = materialize(lookup(scans, shared_papers, "paper", "left_semi").groupBy("paper", "user_id").count())
+    rings = connected_components(link_groups(sharers, "paper", "user_id")).toDF("user_id", "ring_id")
+    members = (
+        sharers.groupBy("user_id")
+        .agg(F.sum("count").alias("shared_receipts"))
+        .join(rings, "user_id", "left")
+        .withColumn("ring_id", F.coalesce("ring_id", "user_id"))
+    )
+    sizes = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
+    return lookup(members, sizes, "ring_id").select("user_id", "ring_id", "ring_size", "shared_receipts")
+
+
+def scanned_papers(tables: Tables, min_barcodes: int) -> DataFrame:
+    """One row per receipt with its ``paper``, which is equal for equal purchase date, total and barcodes.
+
+    The set of barcodes is folded into a 128-bit fingerprint that doesn't depend on order, so it is built by
+    partial aggregation and no receipt's barcodes need fit in one place.
+    """
+    columns = ("user_id", "purchase_date_id", "scan_date_id", "total_spent")
+    receipts = (
+        tables.receipts.groupBy("receipt_id")
+        .agg(*(F.max(column).alias(column) for column in columns))
+        .dropna(subset=["purchase_date_id", "total_spent"])
+    )
+    baskets = (
+        tables.items.where("barcode IS NOT NULL")
+        .select("receipt_id", "barcode")
+        .distinct()
+        .groupBy("receipt_id")
+        .agg(
+            F.count("*").alias("barcodes"),
+            F.expr("bit_xor(xxhash64(1, barcode)) AS high_bits"),
+            F.expr("bit_xor(xxhash64(2, barcode)) AS low_bits"),
+        )
+        .where(F.col("barcodes") >= min_barcodes)
+    )
+    paper = "concat_ws('/', purchase_date_id, total_spent, barcodes, hex(high_bits), hex(low_bits)) AS paper"
+    return materialize(
+        receipts.join(baskets, "receipt_id").selectExpr("receipt_id", "user_id", "scan_date_id", paper)
+    )
