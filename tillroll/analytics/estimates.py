@@ -60,12 +60,15 @@ def approx_frequent_barcodes(spark: SparkSession, source: Source, one_in: int =
     ``item_estimate`` is never too low, so none is missed; a barcode just short of the share may be included.
     """
     counters = one_in * _COUNTERS_PER_REPORTED_ITEM
+    most_frequent = f"inline(approx_top_k_estimate(sketch, {counters})) AS (barcode, item_estimate)"
     return (
         Tables(spark, source)
         .items.where("barcode IS NOT NULL")
         .groupBy(merge_group())
         .agg(F.expr(f"approx_top_k_accumulate(barcode, {counters}) AS sketch"), F.count("*").alias("items"))
-        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(items) AS total_items")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {counters})) AS (barcode, item_estimate)", "total_items")
+        # Grouped by a constant so that no rows give no sketch: Spark fails to combine none.
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("items").alias("total_items"))
+        .selectExpr(most_frequent, "total_items")
         .where(F.col("item_estimate") * one_in >= F.col("total_items"))
     )

@@ -1,0 +1,6 @@
+"""Scales on which models compare amounts that span orders of magnitude."""
+
+
+def signed_log(value: str) -> str:
+    """SQL for a logarithm that keeps zero and the sign, since dirty totals and gaps can be negative."""
+    return f"(signum({value}) * log1p(abs({value})))"

@@ -22,7 +22,8 @@ def barcode_correction_chains(spark: SparkSession, source: Source) -> DataFrame:
 
 def follow_votes(votes: DataFrame) -> DataFrame:
     """Resolve votes of a ``barcode`` for a ``successor`` into each voter's ``final_barcode`` and ``hops``."""
-    successors = materialize(most_voted(votes, ["barcode"], "successor").select("barcode", "successor"))
-    moved = follow_pointers(successors.where("barcode <> successor").toDF("node", "target"))
-    confirmed = successors.where("barcode = successor").selectExpr("barcode", "successor", "0L AS hops")
-    return moved.union(confirmed).toDF("barcode", "final_barcode", "hops")
+    successors = materialize(most_voted(votes, ["barcode"], "successor"))
+    moves = successors.where("barcode <> successor").selectExpr("barcode AS node", "successor AS target")
+    moved = follow_pointers(moves).selectExpr("node AS barcode", "root AS final_barcode", "hops")
+    confirmed = successors.where("barcode = successor")
+    return moved.unionByName(confirmed.selectExpr("barcode", "barcode AS final_barcode", "0L AS hops"))

@@ -41,12 +41,12 @@ def receipt_sharing_rings(spark: SparkSession, source: Source, min_barcodes: int
     scans = scanned_papers(Tables(spark, source), min_barcodes).where("user_id IS NOT NULL")
     shared_papers = scans.groupBy("paper").agg(F.expr("min(user_id) < max(user_id) AS shared")).where("shared")
     sharers = materialize(lookup(scans, shared_papers, "paper", "left_semi").groupBy("paper", "user_id").count())
-    rings = connected_components(link_groups(sharers, "paper", "user_id")).toDF("user_id", "ring_id")
+    rings = connected_components(link_groups(sharers, "paper", "user_id"))
     members = (
         sharers.groupBy("user_id")
         .agg(F.sum("count").alias("shared_receipts"))
-        .join(rings, "user_id", "left")
-        .withColumn("ring_id", F.coalesce("ring_id", "user_id"))
+        .join(rings.withColumnRenamed("node", "user_id"), "user_id", "left")
+        .withColumn("ring_id", F.coalesce("component", "user_id"))
     )
     sizes = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
     return lookup(members, sizes, "ring_id").select("user_id", "ring_id", "ring_size", "shared_receipts")

@@ -5,23 +5,24 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import real_date
 from tillroll.functions.money import item_spend
+from tillroll.functions.scaling import signed_log
 from tillroll.operators.joins import lookup
 from tillroll.quality.items import median_prices
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, Tables
 
-# Habits are compared with the user's other receipts. ``asinh`` acts as a logarithm that allows negatives.
+# Habits are compared with the user's other receipts.
 HABITS = {
-    "spend": "asinh(total_spent)",
-    "basket_size": "asinh(coalesce(item_rows, 0))",
-    "scan_delay": "asinh(datediff(scan_date, purchase_date))",
+    "spend": signed_log("total_spent"),
+    "basket_size": "log1p(coalesce(item_rows, 0))",
+    "scan_delay": signed_log("datediff(scan_date, purchase_date)"),
     "daily_volume": "ln(scans_that_day)",
 }
 
 # Inconsistencies are compared with all receipts: no user gets to make a habit of them.
 INCONSISTENCIES = {
     "item_price": "oddest_price",
-    "total_gap": "abs(asinh(total_spent) - asinh(calculated_total))",
+    "total_gap": f"abs({signed_log('total_spent')} - {signed_log('calculated_total')})",
     "account": "double(NOT coalesce(scan_date >= signed_up, is_known_user, false))",
 }
 
@@ -91,7 +92,7 @@ def _signals(tables: Tables) -> DataFrame:
         .agg(
             F.count("*").alias("item_rows"),
             F.sum(item_spend()).alias("calculated_total"),
-            F.expr("max(abs(asinh(final_price) - asinh(median_price))) AS oddest_price"),
+            F.expr(f"max(abs({signed_log('final_price')} - {signed_log('median_price')})) AS oddest_price"),
         )
     )
     daily = tables.receipts.groupBy("user_id", real_date("scan_date_id").alias("scan_date")).agg(

@@ -9,21 +9,22 @@ from pyspark.sql import functions as F
 from tillroll.analytics.business import DECIDED_STATUSES
 from tillroll.functions.dates import real_date
 from tillroll.functions.money import item_spend
+from tillroll.functions.scaling import signed_log
 from tillroll.quality.checks import DEFAULT_THRESHOLDS
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, Tables
 
 # Only what is known at the moment of scanning. An unknown value counts as 0.
 FEATURES = {
-    "scan_delay": "asinh(gap_days)",
+    "scan_delay": signed_log("gap_days"),
     "scanned_late": f"gap_days > {DEFAULT_THRESHOLDS.max_scan_gap_days}",
     "scanned_before_purchase": "gap_days < 0",
     "undated": "gap_days IS NULL",
-    "spend": "asinh(total_spent)",
+    "spend": signed_log("total_spent"),
     "high_spend": f"total_spent > {DEFAULT_THRESHOLDS.max_total_spent}",
     "total_above_items": f"total_spent - calculated_total > {DEFAULT_THRESHOLDS.total_tolerance}",
     "total_below_items": f"calculated_total - total_spent > {DEFAULT_THRESHOLDS.total_tolerance}",
-    "basket_size": "asinh(item_rows)",
+    "basket_size": "log1p(item_rows)",
     "no_items": "item_rows IS NULL",
     "count_differs": "purchased_item_count <> item_rows",
     "has_doubtful_item": "doubtful_items > 0",

@@ -48,7 +48,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         roots = follow_pointers(hooks).select("node", "root")
         labels = _relabel(labels, "component", roots).unionByName(roots.toDF("node", "component"))
         links = _between_different_nodes(_relabel(_relabel(links, "a", roots), "b", roots))
-    return materialize(labels)
+    return materialize(labels.select("node", "component"))
 
 
 def link_groups(members: DataFrame, group: str, node: str) -> DataFrame:

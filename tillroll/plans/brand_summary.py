@@ -23,6 +23,21 @@ BRAND_MONTH_SUMMARY = KeyedTable(
     visible="brand_id IS NOT NULL",
 )
 
+# What the summary of a warehouse is, in plain SQL for DuckDB. Tests run it over the merged facts.
+BRAND_MONTH_SUMMARY_SQL = """
+SELECT scan_month, brand_id, count(DISTINCT receipt_id) AS receipt_count,
+       coalesce(sum(quantity_purchased), 0) AS quantity,
+       coalesce(sum(final_price::DECIMAL(28,2) * quantity_purchased), 0) AS total_spend
+FROM (
+    SELECT DISTINCT receipt_id, scan_date_id // 100 AS scan_month
+    FROM fact_receipt
+    WHERE scan_date_id >= 10000000 AND try_strptime(scan_date_id::VARCHAR, '%Y%m%d') IS NOT NULL
+)
+JOIN fact_receipt_item USING (receipt_id)
+WHERE brand_id IS NOT NULL
+GROUP BY ALL
+"""
+
 
 def brand_month_summary_refresh(
     spark: SparkSession, source: Source, output_dir: str | None = None, rebuild: bool = False

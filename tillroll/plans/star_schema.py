@@ -42,9 +42,12 @@ def declare_tables(spark: SparkSession, edition: Edition, database: str) -> None
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
     for table in WAREHOUSE:
         columns = ", ".join(f"`{column}` {kind}" for column, kind in table.declared_types.items())
-        target = {"name": f"{database}.{table.name}", "path": files.qualified(spark, edition.path_of(table.name))}
-        spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet LOCATION :path", target)
-        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", target)
+        name, path = f"{database}.{table.name}", files.qualified(spark, edition.path_of(table.name))
+        if spark.catalog.tableExists(name):
+            statement = "ALTER TABLE IDENTIFIER(:name) SET LOCATION :path"
+        else:
+            statement = f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet LOCATION :path"
+        spark.sql(statement, {"name": name, "path": path})
 
 
 def _verified(tables: Tables, table: Table) -> DataFrame:

@@ -38,7 +38,7 @@ def stream_scan_sessions(
     gap = f"INTERVAL {int(gap_minutes)} MINUTES"
 
     def absorb(new_scans: DataFrame, edition: Edition) -> None:
-        slots = edition.write("scan_slots", _slots(new_scans, gap_minutes))
+        slots = edition.write("scan_slots", _slots(new_scans, gap))
         nearby = _within_reach(SCAN_SESSIONS.read(output), slots, gap).withColumn("is_stored", F.lit(True))
         SCAN_SESSIONS.upsert(output, edition, _merge_spans(union_all([nearby, slots]), gap))
 
@@ -48,9 +48,9 @@ def stream_scan_sessions(
     return SCAN_SESSIONS.read(output)
 
 
-def _slots(scans: DataFrame, gap_minutes: int) -> DataFrame:
+def _slots(scans: DataFrame, gap: str) -> DataFrame:
     """One span per user and slot. A slot is as long as the gap, so its scans always share a session."""
-    slot = f"timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01', scanned_at) DIV {int(gap_minutes)} AS slot"
+    slot = f"(scanned_at - TIMESTAMP_NTZ '0001-01-01') DIV {gap} AS slot"
     return (
         scans.groupBy("user_id", F.expr(slot))
         .agg(
