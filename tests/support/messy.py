@@ -39,7 +39,7 @@ BROKEN_LINES = [
     '{"a":"raw\ttab"}',
     r'{"a":"\x41"}',
     "[1",
-    ' {"a":1}',
+    '\u00a0{"a":1}',
 ]
 
 ODD_VALUES = [
@@ -50,11 +50,11 @@ ODD_VALUES = [
         for text in [
             *["", " ", "null", "true", "[]", "12", "007", "1.005", "-4.5", "1,5", "+3", "3.", "12\n", "食品 é"],
             *["-.5", "-5.", "-1e2", "-1_000", "-1__0", "-_1", "-5d", "-0.00", " -7 ", "\t-8\n", "- 9", "--1", "-"],
-            *["-inf", "-InFinity", "-infinit", "-nan", "-0x10", "-1e", "a-1", "-1e-999", " -3"],
+            *["-inf", "-InFinity", "-infinit", "-nan", "-0x10", "-1e", "a-1", "-1e-999", "\u00a0-3"],
         ]
     ),
-    r'"-6"',
-    r'" -6"',
+    r'"\u002d6"',
+    r'"\u0020-6"',
     '{"a":{"b":[[{"c":-1},-2],{"d":"-3"}]},"a.b":-4,"":{"":-5}}',
     '{"a":-1,"a":1}',
     '{"a":' * 40 + "-1" + "}" * 40,
@@ -71,7 +71,7 @@ ODD_MILLISECONDS = [
 ODD_IDS = [
     *["null", '"r1"', "[]", "{}", '{"oid":"r1"}', '{"$OID":"r1"}', '{"$oid":"r1","more":1}'],
     *(f'{{"$oid":{value}}}' for value in ["1", '"1"', "true", "null", '"null"', '""', '"R1"', "[]", '{"a":1}']),
-    r'{"$oid":"r1"}',
+    r'{"\u0024oid":"r\u0031"}',
 ]
 
 ODD_KEYS = ["discount", "TaxAMOUNT", "listPrice", "quantity", "tags", "región", "a.b", "", "State", "lastLogin"]
@@ -93,7 +93,7 @@ def messy_tables(seed: int = 0) -> dict[str, list[dict]]:
         "raw_receipts": dice.export_rows("receipts", dice.receipt_record, 200),
     }
     landed = datetime(2024, 11, 22)
-    due = {"a/users.json": landed, "a/brands.json": None, "z/users.json": landed, "z/receipts.json": None}
+    due = {"a/receipts.json": landed, "a/brands.json": None, "z/users.json": landed, "z/receipts.json": None}
     receipts = dice.rows(dice.receipt, 420)
     items = dice.rows(dice.item, 1500)
     for number in range(40):
@@ -144,7 +144,7 @@ class _Dice(Random):
             "barcode": self.maybe(str(self.randrange(80)), " "),
             "brand_code": self.maybe(f"K{self.randrange(30)}", f" k{self.randrange(30)}", "", "É", "é"),
             "category": self.maybe("Bakery", "Sweets", "bakery"),
-            "name": self.maybe("Ab", "ab ", "Ü", "～", "\U0001f34e", *(f"N{n}" for n in range(25))),
+            "name": self.maybe("Ab", "ab ", "Ü", "\uff5e", "\U0001f34e", *(f"N{n}" for n in range(25))),
         }
 
     def day(self) -> dict:

@@ -171,9 +171,11 @@ def file_statuses(lines, due_files):
     for path in landed.keys() | counts.keys():
         bad = [row["line_no"] for row in unreadable if row["file_path"] == path]
         without_lines = "empty" if landed.get(path) else "missing"
-        status = {"status": "invalid" if bad else "ok" if counts[path] else without_lines}
-        totals = {"line_count": counts[path], "record_count": counts[path] - len(bad)}
-        rows.append({"file_path": path, "entity": entity(path), "first_bad_line": min(bad, default=None)} | status | totals)
+        status = "invalid" if bad else "ok" if counts[path] else without_lines
+        rows.append(
+            {"file_path": path, "entity": entity(path), "status": status, "first_bad_line": min(bad, default=None)}
+            | {"line_count": counts[path], "record_count": counts[path] - len(bad)}
+        )
     return rows
 
 

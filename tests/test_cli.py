@@ -8,7 +8,8 @@ from tillroll.cli import COMMANDS, main
 
 
 def test_a_query_is_published_under_its_name_with_the_given_options(spark, sample, output_dir, capsys):
-    main(["top_brands_recent_month", sample.folder, "--as-of", "2024-03-31T23:00-02:00", "--top", "2", "--output-dir", output_dir])
+    options = ["--as-of", "2024-03-31T23:00-02:00", "--top", "2", "--output-dir", output_dir]
+    main(["top_brands_recent_month", sample.folder, *options])
     published = tuples_of(Editions(spark, output_dir).read("top_brands_recent_month"))
     april = COMMANDS["brand_rank_history"](spark, sample.folder, top=2).where("scan_month = 202404")
     assert published == tuples_of(april.orderBy("brand_rank"), "brand_name", "receipt_count")
@@ -16,7 +17,8 @@ def test_a_query_is_published_under_its_name_with_the_given_options(spark, sampl
 
 
 def test_thresholds_are_options_of_their_own(spark, sample, output_dir):
-    main(["high_spend_receipts", sample.folder, "--max-total-spent", "0.50", "--high-spend-rows", "33", "--output-dir", output_dir])
+    options = ["--max-total-spent", "0.50", "--high-spend-rows", "33", "--output-dir", output_dir]
+    main(["high_spend_receipts", sample.folder, *options])
     assert Editions(spark, output_dir).read("high_spend_receipts").count() == 33
 
 

@@ -11,6 +11,7 @@ from tests.support import naive_loads as naive
 from tests.support.tables import Dataset, assert_same_rows, export, pick, rows_of, tuples_of
 from tillroll import Editions, Tables
 from tillroll.exports.changes import export_update_frequency, export_warehouse_reconciliation
+from tillroll.exports.readiness import export_scan_lateness, export_unknown_ids
 from tillroll.plans import loads, merges
 from tillroll.plans.refresh import refresh_and_rank_brands
 from tillroll.plans.star_load import export_paths, load_star_from_json
@@ -36,8 +37,10 @@ def by_key(rows: list[dict], key: str) -> dict[str, list[dict]]:
 def upserted(stored: list[dict], incoming: list[dict], key: str, action_of) -> list[dict]:
     """``action_of`` is given an incoming row and the stored rows of its key; None means to ignore the row."""
     groups = by_key(stored, key)
-    decided = [row | {"action": action_of(row, groups[row[key]]) if groups[row[key]] else "inserted"} for row in incoming]
-    applied = {row[key]: row for row in decided if row["action"]}
+    applied = {}
+    for row in incoming:
+        if action := action_of(row, groups[row[key]]) if groups[row[key]] else "inserted":
+            applied[row[key]] = row | {"action": action}
     return [*applied.values(), *(row | {"action": "kept"} for row in stored if row[key] not in applied)]
 
 
@@ -143,6 +146,31 @@ def test_update_frequency_matches_a_walk_through_all_lines(spark, dataset):
     assert_same_rows(export_update_frequency(spark, dataset.folder), expected)
 
 
+def test_unknown_ids_are_those_neither_stored_nor_exported(spark, dataset):
+    known = {("user", row["user_id"]) for row in dataset.rows("dim_user") + naive.users(dataset.rows("raw_users"))}
+    brands = dataset.rows("dim_brand") + naive.brands(dataset.rows("raw_brands"))
+    known |= {("brand", row["brand_id"]) for row in brands} | {("user", None), ("brand", None)}
+    files = defaultdict(list)
+    for row in naive.receipt_versions(dataset.rows("raw_receipts")):
+        for named in {("user", row["user_id"]), *(("brand", item["brand_id"]) for item in row["items"])} - known:
+            files[named].append(row["file_path"])
+    expected = [(*named, len(paths), min(paths)) for named, paths in files.items()]
+    assert sorted(tuples_of(export_unknown_ids(spark, dataset.folder))) == sorted(expected)
+
+
+def test_scan_lateness_matches_sorting_each_files_scans(spark, dataset):
+    landed = {row["file_path"]: row["landed_at"] for row in dataset.rows("export_files")}
+    ages = defaultdict(list)
+    for row in naive.receipt_versions(dataset.rows("raw_receipts")):
+        if row["scanned_at"] and landed.get(row["file_path"]):
+            ages[row["file_path"]].append((landed[row["file_path"]].date() - row["scanned_at"].date()).days)
+    expected = [
+        (path, len(days), *(sorted(days)[(len(days) * percent + 99) // 100 - 1] for percent in (50, 99, 100)))
+        for path, days in ages.items()
+    ]
+    assert sorted(tuples_of(export_scan_lateness(spark, dataset.folder))) == sorted(expected)
+
+
 def test_refresh_ranks_brands_over_the_merged_tables(spark, dataset, source, output_dir):
     merged = naive.merged_tables(dataset)
     december = sql_definitions()["brand_rank_change"].replace("20241101", "20241201").replace("20241001", "20241101")

@@ -53,7 +53,8 @@ def test_risk_ignores_the_outcome_of_scored_receipts(spark, sample, source):
 
     receipts = [with_other_outcome(row) for row in sample.rows("fact_receipt")]
     altered = source(fact_receipt=receipts, fact_receipt_item=sample.rows("fact_receipt_item"))
-    before, after = (dict(tuples_of(rejection_risk_model(spark, folder), "receipt_id", "risk")) for folder in (sample.folder, altered))
+    before = dict(tuples_of(rejection_risk_model(spark, sample.folder), "receipt_id", "risk"))
+    after = dict(tuples_of(rejection_risk_model(spark, altered), "receipt_id", "risk"))
     assert after == pytest.approx(before, abs=1e-6)
 
 

@@ -37,7 +37,9 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregate(spark, settings, caps
             "spark.sql.shuffle.partitions": "40",
         }
     )
-    rows = spark.range(90_000, numPartitions=8).selectExpr("string(if(id % 3 = 0, 0, id)) AS key", "md5(string(id)) AS value")
+    rows = spark.range(90_000, numPartitions=8).selectExpr(
+        "string(if(id % 3 = 0, 0, id)) AS key", "md5(string(id)) AS value"
+    )
     joined = lookup(rows, rows.groupBy("key").count(), "key")
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("value"), F.sum("count")), capsys)
 
@@ -110,4 +112,4 @@ def test_frequent_sets_match_counting_all_subsets(frame):
     members = frame([(n, item) for n, basket in enumerate(baskets) for item in basket], "basket", "item")
     subsets = Counter(part for basket in baskets for size in range(3, 8) for part in combinations(basket, size))
     expected = [(list(part), count) for part, count in subsets.items() if count >= 4]
-    assert sorted(tuples_of(frequent_sets(members, 4, min_size=3))) == sorted(expected)
+    assert sorted(tuples_of(frequent_sets(members, 4))) == sorted(expected)

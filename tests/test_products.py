@@ -44,7 +44,8 @@ def test_abbreviations_and_misreads_join_their_product_and_no_other(spark, sourc
 def test_descriptions_alone_recover_the_corrections_that_users_made(spark, sample, source, output_dir, record_property):
     items = sample.rows("fact_receipt_item")
     uncorrected = [row | {"user_flagged_barcode": None} for row in items]
-    product_entity_resolution(spark, source(fact_receipt_item=uncorrected, dim_brand=sample.rows("dim_brand")), output_dir)
+    folder = source(fact_receipt_item=uncorrected, dim_brand=sample.rows("dim_brand"))
+    product_entity_resolution(spark, folder, output_dir)
     aliases = Editions(spark, output_dir).read("product_aliases").dropna(subset="barcode")
     product_of = dict(tuples_of(aliases, "barcode", "product_id"))
     corrections = {(row["barcode"], row["user_flagged_barcode"]) for row in items}

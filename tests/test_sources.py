@@ -72,7 +72,8 @@ def test_keyed_table_behaves_like_a_dictionary_across_folds(spark, output_dir, m
     table = KeyedTable("t", "key int, version int, value int", ("key",), version, visible="value > 0")
     output, dice, model = Editions(spark, output_dir), Random(0), {}
     for _ in range(8):
-        update = {key: (dice.randrange(4), dice.choice([[0], [1], [2, 3]])) for key in dice.sample(["NULL", 1, 2, 3], 2)}
+        keys = dice.sample(["NULL", 1, 2, 3], 2)
+        update = {key: (dice.randrange(4), dice.choice([[0], [1], [2, 3]])) for key in keys}
         values = ", ".join(f"(int({key}), {age}, {n})" for key, (age, group) in update.items() for n in group)
         with output.publish() as edition:
             table.upsert(output, edition, spark.sql(f"VALUES {values} AS t(key, version, value)"))
@@ -85,7 +86,8 @@ def test_keyed_table_behaves_like_a_dictionary_across_folds(spark, output_dir, m
 
 def test_intermediate_results_are_kept_in_the_shared_folder(spark):
     shared = Path(shared_folder(spark).removeprefix("file:"))
-    assert all(Path(path.removeprefix("file:")).is_relative_to(shared) for path in materialize(spark.range(3)).inputFiles())
+    (stored,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
+    assert Path(stored.removeprefix("file:")).is_relative_to(shared)
 
 
 def test_a_cluster_must_name_its_shared_folder():

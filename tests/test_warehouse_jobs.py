@@ -13,11 +13,12 @@ from tests.support.tables import Dataset, assert_same_rows, export, rows_of, tup
 from tillroll import Editions, Tables
 from tillroll.plans.archive import archive_old_receipts
 from tillroll.plans.brand_summary import BRAND_MONTH_SUMMARY_SQL, brand_month_summary_refresh
+from tillroll.plans.bucketing import bucket_facts_by_receipt
 from tillroll.plans.calendar_days import extend_dim_date
 from tillroll.plans.quarantine import FLAGS, receipt_quarantine
 from tillroll.plans.reports import business_report, warehouse_quality_run
 from tillroll.plans.star_schema import SchemaMismatchError, star_schema_create
-from tillroll.quality.checks import Thresholds
+from tillroll.quality.checks import Thresholds, orphan_items
 from tillroll.schema import FACTS, WAREHOUSE
 from tillroll.sql_definitions import sql_definitions
 
@@ -111,6 +112,16 @@ def test_star_schema_refuses_an_input_of_another_type(spark, messy):
         star_schema_create(spark, inputs)
 
 
+def test_bucketed_facts_give_the_same_answer_without_shuffling_by_receipt(spark, settings, messy, capsys):
+    counts = bucket_facts_by_receipt(spark, messy.folder, "bucketed", buckets=4, files_per_bucket=2)
+    assert tuples_of(counts) == [(f"bucketed.{fact.name}", len(messy.rows(fact.name))) for fact in FACTS]
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    orphans = orphan_items(spark, {fact.name: spark.table(f"bucketed.{fact.name}") for fact in FACTS})
+    assert_same_rows(orphans, messy.sql(sql_definitions()["orphan_items"]))
+    orphans.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_extended_calendar_keeps_its_rows_and_needs_no_second_extension(spark, messy, output_dir):
     warehouse = shutil.copytree(messy.folder, output_dir)
     added = rows_of(extend_dim_date(spark, warehouse, warehouse))
@@ -151,7 +162,9 @@ def test_refreshed_summary_equals_one_built_from_the_merged_facts(spark, dataset
 
 def test_summary_refresh_rewrites_only_touched_months(spark, source, output_dir, stop_at):
     scans = {"moved": 20240105, "stays": 20240205}
-    revision = '{"_id":{"$oid":"moved"},"dateScanned":{"$date":1710000000000},"rewardsReceiptItemList":[{"brandId":"new"}]}'
+    revision = (
+        '{"_id":{"$oid":"moved"},"dateScanned":{"$date":1710000000000},"rewardsReceiptItemList":[{"brandId":"new"}]}'
+    )
     folder = source(
         fact_receipt=[{"receipt_id": key, "scan_date_id": day} for key, day in scans.items()],
         fact_receipt_item=[{"receipt_id": key, "brand_id": "old"} for key in scans],

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.itemsets import frequent_pairs, frequent_sets
-from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, Tables
 
 
@@ -26,7 +25,7 @@ def frequent_brand_sets(
     members = _basket_members(Tables(spark, source).items)
     all_baskets = members.select("basket").distinct().count()
     min_count = max(min_baskets, (all_baskets + one_in - 1) // one_in)
-    return frequent_sets(members, min_count, min_size=3).select(
+    return frequent_sets(members, min_count).select(
         F.col("items").alias("brand_ids"),
         F.size("items").alias("set_size"),
         F.col("count").alias("basket_count"),
@@ -36,4 +35,4 @@ def frequent_brand_sets(
 
 def _basket_members(items: DataFrame) -> DataFrame:
     known = items.where("receipt_id IS NOT NULL AND brand_id IS NOT NULL")
-    return materialize(known.selectExpr("receipt_id AS basket", "brand_id AS item").distinct())
+    return known.selectExpr("receipt_id AS basket", "brand_id AS item")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.analytics.business import rank_brands, receipts_per_brand
+from tillroll.analytics.business import brand_names, rank_brands
+from tillroll.analytics.grains import receipt_brands, scan_months
 from tillroll.analytics.users import user_cohorts
-from tillroll.functions.dates import months_apart, real_month
+from tillroll.functions.dates import months_apart
 from tillroll.functions.money import item_spend, money_sum_or_zero
 from tillroll.operators.joins import lookup
 from tillroll.operators.rows import union_all
@@ -16,12 +17,17 @@ from tillroll.sources.tables import Source, Tables
 def brand_rank_history(spark: SparkSession, source: Source, top: int = 5) -> DataFrame:
     """Every month's leading brands by receipts scanned, with their rank in the calendar month before."""
     tables = Tables(spark, source)
-    receipts = tables.receipts.withColumn("scan_month", real_month("scan_date_id")).dropna(subset="scan_month")
-    ranked = rank_brands(receipts_per_brand(tables, receipts, "scan_month"), "scan_month")
+    sightings = lookup(tables.items, brand_names(tables.brands), "brand_id").select("receipt_id", "brand_name")
+    counts = (
+        lookup(sightings.distinct(), scan_months(tables.receipts, "receipt_id"), "receipt_id")
+        .groupBy("scan_month", "brand_name")
+        .agg(F.count("*").alias("receipt_count"))
+    )
     by_month = Window.partitionBy("brand_name").orderBy("scan_month")
     is_comparable = (months_apart("before.scan_month", "scan_month") == 1) & F.col("brand_name").isNotNull()
     return (
-        ranked.withColumn("before", F.lag(F.struct("scan_month", "brand_rank")).over(by_month))
+        rank_brands(counts, "scan_month")
+        .withColumn("before", F.lag(F.struct("scan_month", "brand_rank")).over(by_month))
         .where(F.col("brand_rank") <= top)
         .withColumn("previous_rank", F.when(is_comparable, F.col("before.brand_rank")))
         .withColumn("rank_change", F.expr("previous_rank - brand_rank"))
@@ -32,15 +38,11 @@ def brand_rank_history(spark: SparkSession, source: Source, top: int = 5) -> Dat
 def cohort_brand_leaders(spark: SparkSession, source: Source) -> DataFrame:
     """For each monthly sign-up cohort, the leading brand by ``spend`` and the one by ``transactions``."""
     tables = Tables(spark, source)
-    receipts = lookup(tables.receipts, user_cohorts(tables.users), "user_id")
+    receipts = lookup(tables.receipts, user_cohorts(tables.users), "user_id").select("receipt_id", "cohort_month")
     by_brand = (
-        lookup(tables.items, receipts.select("receipt_id", "cohort_month").distinct(), "receipt_id")
-        .where("brand_id IS NOT NULL")
+        lookup(receipt_brands(tables.items), receipts.distinct(), "receipt_id")
         .groupBy("cohort_month", "brand_id")
-        .agg(
-            money_sum_or_zero(item_spend()).alias("total_spend"),
-            F.count_distinct("receipt_id").alias("transaction_count"),
-        )
+        .agg(money_sum_or_zero("spend").alias("total_spend"), F.count("*").alias("transaction_count"))
     )
     figures = "struct(brand_id, total_spend, transaction_count)"
     leaders = f"""map('spend', min_by({figures}, struct(-total_spend, brand_id)),

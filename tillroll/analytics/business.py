@@ -31,7 +31,7 @@ def top_brands_recent_month(
     month = month_start_id(as_of)
     receipts = tables.receipts.where(_scanned_in(month))
     return (
-        receipts_per_brand(tables, receipts)
+        _receipts_per_brand(tables, receipts)
         .where(_calendar_has(tables, month))
         .orderBy(*leaders_first("receipt_count"))
         .limit(top)
@@ -56,7 +56,7 @@ def brand_rank_change(
     receipts = tables.receipts.where(_scanned_in(current) | _scanned_in(previous)).withColumn(
         "is_current", _scanned_in(current)
     )
-    ranked = rank_brands(receipts_per_brand(tables, receipts, "is_current"), "is_current")
+    ranked = rank_brands(_receipts_per_brand(tables, receipts, "is_current"), "is_current")
     return (
         ranked.groupBy("brand_name")
         .agg(
@@ -118,7 +118,7 @@ def top_txn_brand_new_users(
     tables = Tables(spark, source)
     receipts = with_key_in(tables.receipts, _new_users(tables, as_of, months), "user_id")
     return (
-        receipts_per_brand(tables, receipts)
+        _receipts_per_brand(tables, receipts)
         .withColumnRenamed("receipt_count", "transaction_count")
         .orderBy(*leaders_first("transaction_count"))
         .limit(1)
@@ -130,16 +130,6 @@ def brand_names(brands: DataFrame) -> DataFrame:
     return brands.selectExpr("brand_id", "name AS brand_name").distinct()
 
 
-def receipts_per_brand(tables: Tables, receipts: DataFrame, *periods: str) -> DataFrame:
-    """``receipt_count``, the distinct ``receipts`` that show a brand name, per value of ``periods``."""
-    items = lookup(tables.items, receipts.select("receipt_id", *periods).distinct(), "receipt_id")
-    return (
-        lookup(items, brand_names(tables.brands), "brand_id")
-        .groupBy(*periods, "brand_name")
-        .agg(F.count_distinct("receipt_id").alias("receipt_count"))
-    )
-
-
 def rank_brands(counts: DataFrame, period: str) -> DataFrame:
     """Add ``brand_rank`` within each period. A period has at most one row per name in the brand dimension."""
     by_count = Window.partitionBy(period).orderBy(*leaders_first("receipt_count"))
@@ -151,6 +141,19 @@ def leaders_first(measure: str, subject: str = "brand_name") -> list[Column]:
     return [F.desc_nulls_first(measure), F.asc_nulls_last(subject)]
 
 
+def _receipts_per_brand(tables: Tables, receipts: DataFrame, *flags: str) -> DataFrame:
+    """``receipt_count``, the distinct ``receipts`` that show a brand name, per value of the ``flags``.
+
+    The receipts are a small selection, so they thin out the items before anything else is done with those.
+    """
+    items = lookup(tables.items, receipts.select("receipt_id", *flags).distinct(), "receipt_id")
+    return (
+        lookup(items, brand_names(tables.brands), "brand_id")
+        .groupBy(*flags, "brand_name")
+        .agg(F.count_distinct("receipt_id").alias("receipt_count"))
+    )
+
+
 def _leading_status(receipts: DataFrame, measure: Column, name: str) -> DataFrame:
     return (
         receipts.where(F.col("receipt_status").isin(*DECIDED_STATUSES))

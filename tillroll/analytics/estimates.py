@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.analytics.grains import receipt_brands
 from tillroll.functions.dates import real_month
 from tillroll.functions.sketches import distinct_estimate, distinct_sketch, merge_group
 from tillroll.operators.joins import lookup
@@ -18,14 +19,22 @@ _COUNTERS_PER_REPORTED_ITEM = 20
 
 
 def approx_brand_reach(spark: SparkSession, source: Source) -> DataFrame:
-    """About how many different users bought each brand, per scan month and, under a null month, overall."""
+    """About how many different users bought each brand, per scan month and, under a null month, overall.
+
+    A receipt's users travel as one sketch, so even an id shared by countless users adds a single row to
+    each of its brands and months. The overall figure is the union of the monthly sketches.
+    """
     tables = Tables(spark, source)
-    scans = tables.receipts.select("receipt_id", "user_id", real_month("scan_date_id").alias("scan_month"))
-    bought = tables.items.where("brand_id IS NOT NULL").select("receipt_id", "brand_id")
+    scanners = (
+        tables.receipts.select("receipt_id", "user_id", real_month("scan_date_id").alias("scan_month"))
+        .dropna()
+        .groupBy("receipt_id", "scan_month")
+        .agg(distinct_sketch("user_id").alias("users"))
+    )
     monthly = (
-        lookup(bought, scans.dropna().distinct(), "receipt_id")
+        lookup(receipt_brands(tables.items), scanners, "receipt_id")
         .groupBy("brand_id", "scan_month")
-        .agg(distinct_sketch("user_id").alias("users"))
+        .agg(F.hll_union_agg("users").alias("users"))
     )
     return (
         monthly.withColumn("scan_month", F.explode(F.expr("array(scan_month, NULL)")))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import EPOCH, month_of, months_apart, real_month
+from tillroll.analytics.grains import scan_months
+from tillroll.functions.dates import EPOCH, month_of, months_apart
 from tillroll.functions.money import MONEY_TOTAL, money_sum
 from tillroll.sources.tables import Source, Tables
 
@@ -34,9 +35,9 @@ def signup_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables(spark, source)
     cohorts = user_cohorts(tables.users)
     sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
-    active_months = tables.receipts.select("user_id", real_month("scan_date_id").alias("scan_month")).distinct()
     return (
-        active_months.join(cohorts, "user_id")
+        scan_months(tables.receipts, "user_id")
+        .join(cohorts, "user_id")
         .withColumn("months_since", months_apart("cohort_month", "scan_month"))
         .where("months_since >= 0")
         .groupBy("cohort_month", "months_since")

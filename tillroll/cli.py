@@ -9,51 +9,15 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from tillroll.analytics import baskets, brands, business, estimates, receipts, users
-from tillroll.exports import changes, file_checks, line_checks, parsing, profile
-from tillroll.matching import barcodes, duplicate_brands, products, rescans
-from tillroll.models import anomalies, brand_classifier, forecast, recommendations, rejection_risk, segments
-from tillroll.plans import (
-    archive,
-    brand_summary,
-    calendar_days,
-    json_quality,
-    loads,
-    merges,
-    quarantine,
-    refresh,
-    reports,
-    star_load,
-    star_schema,
-)
-from tillroll.quality import audits, checks, items, sampling
+from tillroll import analytics, exports, matching, models, plans, quality, streaming
 from tillroll.session import build_session
 from tillroll.sources.editions import Editions
-from tillroll.streaming import alerts, sessions, totals, versions
-
-Command = Callable[..., DataFrame]
-
-_MODULES = (
-    *(json_quality, star_schema, star_load, loads, calendar_days, merges, refresh),
-    *(reports, quarantine, archive, brand_summary),
-    *(parsing, line_checks, file_checks, profile, changes),
-    *(checks, audits, items, sampling),
-    *(business, brands, receipts, users, baskets, estimates),
-    *(rescans, duplicate_brands, barcodes, products),
-    *(rejection_risk, brand_classifier, segments, recommendations, forecast, anomalies),
-    *(alerts, versions, totals, sessions),
-)
-
-# The public functions of those modules whose first parameter is the session, by name.
-COMMANDS: dict[str, Command] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and next(iter(inspect.signature(function).parameters)) == "spark"
-    and inspect.signature(function).return_annotation is DataFrame
+
+# Every job and query that a package exports, by name.
+COMMANDS: dict[str, Callable[..., DataFrame]] = {
+    name: getattr(package, name)
+    for package in (plans, exports, quality, analytics, matching, models, streaming)
+    for name in package.__all__
 }
 
 

@@ -16,7 +16,7 @@ from tillroll.sources.tables import Source, Tables
 def export_warehouse_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each exported receipt is ``new``, the ``same`` as stored or ``changed``, and in which columns."""
     tables = Tables(spark, source)
-    staged = stage_receipts(tables.export_lines(RAW_RECEIPTS), with_items=False)
+    staged = stage_receipts(tables.export_lines(RAW_RECEIPTS), item_columns=())
     incoming = materialize(table_rows(staged, FACT_RECEIPT))
     return compare_with_stored(incoming, tables.receipts, "receipt_id").selectExpr(
         "receipt_id",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.rows import union_all
+from tillroll.sources.constants import constant_rows
 
 # The established wording for each kind of finding; braces name columns of the findings table.
 # Searches depend on the exact text, including the two spaces before a negative measure's line number.
@@ -35,8 +36,6 @@ WORDING = {
 RUN_STARTED = "Starting data quality check..."
 FILE_STARTED = "Checking {entity} data quality..."
 FILE_COMPLETED = "Data quality check completed"
-NEGATIVE_VALUE_DETAIL = "{field}: {value}"
-DUPLICATE_ID_DETAIL = "{field}"
 
 # The parts of one file's log, in order.
 _START, _LINES, _IDS, _END = range(4)
@@ -45,29 +44,33 @@ _LOG_ORDER = ("file_path", "section", "line_no", "step", "is_detail", "message")
 _PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
 
+def with_messages(findings: DataFrame) -> DataFrame:
+    """Add each finding's ``message``."""
+    cases = " ".join(f"WHEN '{name}' THEN {_render(template)}" for name, template in WORDING.items())
+    return findings.withColumn("message", F.expr(f"CASE check_name {cases} END"))
+
+
 def log_entries(findings: DataFrame, files: DataFrame) -> DataFrame:
-    """The log as a table of ``file_path``, ``line_no``, ``level`` and ``message``, with columns to sort by.
+    """The log of findings ``with_messages``: file, line, level and message, with columns to sort by.
 
     Negative values get one warning per record and duplicate ids one per file, each followed by an INFO
     entry per value. INFO entries also mark the start of the run and the start and end of each file.
     """
     is_negative = F.col("check_name") == "negative_value"
-    is_duplicate = F.col("check_name") == "duplicate_id"
-    check_names = ", ".join(f"'{name}'" for name in WORDING)
-    placed = findings.selectExpr(
-        "*",
-        f"if(check_name IN ('duplicate_id', 'no_duplicates'), {_IDS}, {_LINES}) AS section",
-        f"array_position(array({check_names}), check_name) AS step",
+    has_detail = F.col("check_name").isin("negative_value", "duplicate_id")
+    placed = findings.withColumns(
+        {
+            "section": F.expr(f"if(check_name IN ('duplicate_id', 'no_duplicates'), {_IDS}, {_LINES})"),
+            "step": F.find_in_set("check_name", F.lit(",".join(WORDING))),
+        }
     )
-    detailed = placed.where(is_negative | is_duplicate)
-    headings = detailed.withColumn("line_no", F.when(is_negative, F.col("line_no"))).drop("field", "value")
-    wording = " ".join(f"WHEN '{name}' THEN {_render(template)}" for name, template in WORDING.items())
-    detail = f"if(check_name = 'duplicate_id', {_render(DUPLICATE_ID_DETAIL)}, {_render(NEGATIVE_VALUE_DETAIL)})"
-    worded = union_all([placed.where(~(is_negative | is_duplicate)), headings.distinct()])
+    headings = placed.where(has_detail).withColumn("line_no", F.when(is_negative, F.col("line_no")))
+    detail = "if(check_name = 'duplicate_id', field, concat(field, ': ', value))"
     entries = [
-        worded.withColumn("message", F.expr(f"CASE check_name {wording} END")),
-        detailed.withColumns(_info(detail, is_detail=True)),
-        files.sparkSession.range(1, numPartitions=1).withColumns(_info(_render(RUN_STARTED))),
+        placed.where(~has_detail),
+        headings.drop("field", "value").distinct(),
+        placed.where(has_detail).withColumns(_info(detail, is_detail=True)),
+        constant_rows(files.sparkSession, [{"level": "INFO", "message": RUN_STARTED}]),
         files.withColumns(_info(_render(FILE_STARTED), section=_START)),
         files.withColumns(_info(_render(FILE_COMPLETED), section=_END)),
     ]

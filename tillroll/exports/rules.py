@@ -31,14 +31,12 @@ NULL_FIELDS = "map_keys(map_filter(record, (name, value) -> is_variant_null(valu
 # Top-level keys that hold an array without elements.
 EMPTY_LISTS = f"map_keys(map_filter(record, (name, value) -> {array_length('value')} = 0))"
 
+_IS_MEASURE = f"lower(entry.key) RLIKE '{'|'.join(MEASURE_WORDS)}'"
+
 # Top-level measures that are a JSON number below zero, as (field, value).
 NEGATIVE_MEASURES = f"""
     transform(
-        filter(
-            map_entries(record),
-            entry -> ({" OR ".join(f"contains(lower(entry.key), '{word}')" for word in MEASURE_WORDS)})
-                     AND {json_values.number("entry.value")} < 0
-        ),
+        filter(map_entries(record), entry -> {json_values.number("entry.value")} < 0 AND {_IS_MEASURE}),
         entry -> struct(entry.key AS field, double(entry.value) AS value)
     )"""
 
@@ -59,24 +57,27 @@ ID_PROBLEM = f"""
 HAS_STRING = f"exists(map_values(record), value -> {scalar_type('value')} <=> 'string')"
 STRING_COUNT = f"array_size(filter(map_values(record), value -> {scalar_type('value')} = 'string'))"
 
-_DATE = member("record[known.field]", "$date")
-_DATE_MILLIS = f"try_cast({_DATE} AS double)"
-_KNOWN_DATES = ", ".join(f"struct('{name}' AS field, '{owner}' AS owner)" for name, owner in DATE_FIELDS.items())
+_DATE = member("record[field]", "$date")
+_REQUIRED_BY = "map({})".format(", ".join(f"'{field}', '{entity}'" for field, entity in DATE_FIELDS.items()))
 
 # The known date fields that are present or required, as (field, outcome). A boolean counts as 1 or 0.
 DATE_OUTCOMES = f"""
-    filter(
-        transform(array({_KNOWN_DATES}), known -> struct(
-            known.field AS field,
-            CASE WHEN record[known.field] IS NULL THEN if(entity = known.owner, 'missing_date', NULL)
-                 WHEN schema_of_variant({_DATE}) <> 'STRING'
-                      AND {_DATE_MILLIS} >= {FIRST_VALID_DATE} AND {_DATE_MILLIS} <= {LAST_VALID_DATE}
+    transform(
+        filter(
+            map_keys({_REQUIRED_BY}),
+            field -> entity = {_REQUIRED_BY}[field] OR record[field] IS NOT NULL
+        ),
+        field -> struct(
+            field AS field,
+            CASE WHEN schema_of_variant({_DATE}) <> 'STRING'
+                      AND exists(array(try_cast({_DATE} AS double)),
+                                 millis -> millis >= {FIRST_VALID_DATE} AND millis <= {LAST_VALID_DATE})
                       THEN 'valid'
+                 WHEN record[field] IS NULL THEN 'missing_date'
                  WHEN {_DATE} IS NULL THEN 'incorrect_date_format'
                  ELSE 'invalid_date'
             END AS outcome
-        )),
-        checked -> checked.outcome IS NOT NULL
+        )
     )"""
 
 
@@ -86,28 +87,39 @@ def date_micros(field: str) -> str:
 
 
 def _node(path: str, value: str, is_member: bool) -> str:
-    return f"struct({path} AS path, {value} AS value, {is_member} AS is_member, {is_container(value)} AS opens)"
-
-
-_CHILDREN = f"""
-    if({is_object("parent.value")},
-       transform(map_entries(cast(parent.value AS map<string,variant>)),
-                 entry -> {_node("concat(parent.path, '.', entry.key)", "entry.value", is_member=True)}),
-       transform(cast(parent.value AS array<variant>),
-                 (element, i) -> {_node("concat(parent.path, '[', i, ']')", "element", is_member=False)}))"""
-
-# Every value below the root. Each step puts the next level of the tree in front of those found so far;
-# the tree can't be deeper than the line has opening brackets.
-_ALL_NODES = f"""
-    flatten(reverse(aggregate(
-        sequence(1, regexp_count(line, r'[{{\\[]')),
-        array(transform(map_entries(record), entry -> {_node("entry.key", "entry.value", is_member=True)})),
-        (levels, step) -> if(
-            array_size(levels[0]) = 0,
-            levels,
-            concat(array(flatten(transform(filter(levels[0], node -> node.opens), parent -> {_CHILDREN}))), levels)
+    """A value in the tree: with a ``subtree`` if it is a container, else with its ``number`` if any."""
+    number = json_values.minus_number(value) if is_member else "double(NULL)"
+    return f"""if({is_container(value)},
+                  struct({path} AS path, {value} AS subtree, double(NULL) AS number),
+                  struct({path} AS path, cast(NULL AS variant) AS subtree, {number} AS number))"""
+
+
+def _worth_keeping(nodes: str) -> str:
+    return f"filter({nodes}, node -> node.subtree IS NOT NULL OR node.number < 0)"
+
+
+_TOP_LEVEL = f"transform(map_entries(record), entry -> {_node('entry.key', 'entry.value', is_member=True)})"
+_MEMBER = _node("concat(parent.path, '.', entry.key)", "entry.value", is_member=True)
+_ELEMENT = _node("concat(parent.path, '[', i, ']')", "element", is_member=False)
+_OPENED = f"""
+    CASE WHEN parent.subtree IS NULL THEN array(parent)
+         WHEN {is_object("parent.subtree")}
+              THEN transform(map_entries(cast(parent.subtree AS map<string,variant>)), entry -> {_MEMBER})
+         ELSE transform(cast(parent.subtree AS array<variant>), (element, i) -> {_ELEMENT})
+    END"""
+
+# Each step replaces every container by its contents, until only negative numbers are left. A tree can't be
+# deeper than its line has opening brackets.
+_NEGATIVE_LEAVES = f"""
+    aggregate(
+        sequence(1, length(line) - length(replace(replace(line, '{{'), '['))),
+        {_worth_keeping(_TOP_LEVEL)},
+        (nodes, step) -> if(
+            exists(nodes, node -> node.subtree IS NOT NULL),
+            {_worth_keeping(f"flatten(transform(nodes, parent -> {_OPENED}))")},
+            nodes
         )
-    )))"""
+    )"""
 
 # Few lines have a value that starts with a minus sign, plain or escaped, and only those need walking.
 _MAY_HOLD_NEGATIVE = r"""
@@ -116,11 +128,5 @@ _MAY_HOLD_NEGATIVE = r"""
 # Object members at any depth that are a number or numeric string below zero, as (path, value).
 NEGATIVE_VALUES = f"""
     if({_MAY_HOLD_NEGATIVE},
-       filter(
-           transform(
-               filter({_ALL_NODES}, node -> node.is_member AND NOT node.opens),
-               node -> struct(node.path AS path, {json_values.minus_number("node.value")} AS value)
-           ),
-           found -> found.value < 0
-       ),
+       transform({_NEGATIVE_LEAVES}, leaf -> struct(leaf.path AS path, leaf.number AS value)),
        array())"""

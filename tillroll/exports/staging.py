@@ -4,6 +4,8 @@ A *staged* table has one row per id, taken whole from its newest record, plus on
 Stored once, it feeds a load's tables and its quarantine without the JSON being parsed again.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ def stage_brands(lines: DataFrame) -> DataFrame:
     return _stage(typed_brands(lines), "brand_id", DELIVERY_ORDER)
 
 
-def stage_receipts(lines: DataFrame, with_items: bool = True) -> DataFrame:
-    return _stage(typed_receipts(lines, ITEM_COLUMNS if with_items else ()), "receipt_id", RECEIPT_VERSION)
+def stage_receipts(lines: DataFrame, item_columns: Collection[str] = ITEM_COLUMNS) -> DataFrame:
+    return _stage(typed_receipts(lines, item_columns), "receipt_id", RECEIPT_VERSION)
 
 
 def table_rows(staged: DataFrame, table: Table) -> DataFrame:

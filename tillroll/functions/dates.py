@@ -37,6 +37,13 @@ def months_apart(earlier: str, later: str) -> Column:
     return F.expr(f"int(({later} DIV 100 - {earlier} DIV 100) * 12 + {later} % 100 - {earlier} % 100)")
 
 
+def calendar_columns(day: str) -> dict[str, str]:
+    """SQL for what the calendar dimension says about a date column. Weeks start on Sunday, as day 1."""
+    parts = {part: f"{part}({day})" for part in ("year", "month", "day", "quarter")}
+    weekday = f"dayofweek({day})"
+    return {"full_date": day, **parts, "day_of_week": weekday, "is_weekend": f"{weekday} IN (1, 7)"}
+
+
 def days_from(first: str, last: str) -> Column:
     """The array of days between two date columns, both included."""
     return F.expr(f"transform(sequence(0, datediff({last}, {first})), n -> date_add({first}, n))")

@@ -93,5 +93,6 @@ def object_id(value: str) -> str:
 
 def minus_number(scalar: str) -> str:
     """A number or numeric string that is written with a minus sign, as a double. It may still be zero."""
-    numeral = f"regexp_extract(try_cast({scalar} AS string), r'{_NEGATIVE_NUMERAL}', 1)"
-    return f"try_cast(replace({numeral}, '_', '') AS double)"
+    written = f"try_cast({scalar} AS string)"
+    numeral = f"regexp_extract({written}, r'{_NEGATIVE_NUMERAL}', 1)"
+    return f"if(contains({written}, '-'), try_cast(replace({numeral}, '_', '') AS double), NULL)"

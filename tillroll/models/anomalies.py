@@ -1,6 +1,6 @@
 """How unusual a receipt is for its user and basket, where fixed thresholds treat everyone alike."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import real_date
@@ -40,17 +40,8 @@ def receipt_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     deviations, 0 if unknown. A receipt is left out of its own user's baseline, so an extreme one can't hide
     itself. ``anomaly_score`` is the length of the vector of distances and ``main_reason`` its largest part.
     """
-    signals = materialize(_signals(Tables(spark, source)))
-    overall = signals.selectExpr(*(f"struct(avg({name}), stddev_pop({name})) AS {name}" for name in SIGNALS)).first()
-    standardized = signals.withColumns(
-        {name: F.try_divide(F.col(name) - F.lit(mean), F.lit(spread)) for name, (mean, spread) in overall.asDict().items()}
-    )
-    baselines = standardized.groupBy("user_id").agg(
-        *(
-            F.expr(f"struct(count({name}) AS n, sum({name}) AS total, sum({name} * {name}) AS squares) AS {name}_of_user")
-            for name in HABITS
-        )
-    )
+    standardized = _standardized(materialize(_signals(Tables(spark, source))))
+    baselines = standardized.groupBy("user_id").agg(*(_moments(name).alias(f"{name}_of_user") for name in HABITS))
     distances = {name: _distance_from_habit(name) if name in HABITS else name for name in SIGNALS}
     score = f"sqrt({' + '.join(f'{name}_z * {name}_z' for name in SIGNALS)})"
     largest = ", ".join(f"struct(abs({name}_z) AS size, '{name}' AS name)" for name in SIGNALS)
@@ -67,6 +58,20 @@ def receipt_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _standardized(signals: DataFrame) -> DataFrame:
+    """Each signal scaled to mean 0 and variance 1 over all receipts; null if it never varies."""
+    overall = signals.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in SIGNALS)).first()
+    scaled = {
+        name: F.try_divide(F.col(name) - F.lit(mean), F.lit(deviation))
+        for name, (mean, deviation) in zip(SIGNALS, overall)
+    }
+    return signals.withColumns(scaled)
+
+
+def _moments(signal: str) -> Column:
+    return F.expr(f"struct(count({signal}) AS n, sum({signal}) AS total, sum({signal} * {signal}) AS squares)")
+
+
 def _distance_from_habit(signal: str) -> str:
     """The signal is standardized, so the prior has mean 0 and variance 1. Without a user it is the baseline."""
     others = f"({signal}_of_user.n - 1 + {PRIOR_RECEIPTS})"

@@ -38,21 +38,17 @@ def daily_scan_forecast(
         .fillna({"actual": 0})
         .withColumns({"day": F.datediff("scan_date", F.lit(train_until)), "weekday": F.dayofweek("scan_date")})
     )
-    return (
-        _with_forecast(series)
-        .where("day > 0")
-        .select("category", "scan_date", "actual", "forecast")
-    )
+    return _with_forecast(series).where("day > 0").select("category", "scan_date", "actual", "forecast")
 
 
 def _daily_volumes(tables: Tables, first_day: date, last_day: date) -> DataFrame:
     scans = tables.receipts.where(F.col("scan_date_id").between(day_id(first_day), day_id(last_day)))
     categories = tables.brands.where("category IS NOT NULL").select("brand_id", "category").distinct()
-    items = lookup(tables.items, scans.select("receipt_id", "scan_date_id").distinct(), "receipt_id")
+    sightings = lookup(tables.items, categories, "brand_id").select("receipt_id", "category").distinct()
     return (
-        lookup(items, categories, "brand_id")
+        lookup(sightings, scans.select("receipt_id", "scan_date_id").distinct(), "receipt_id")
         .groupBy("category", "scan_date_id")
-        .agg(F.count_distinct("receipt_id").alias("actual"))
+        .agg(F.count("*").alias("actual"))
         .select("category", real_date("scan_date_id").alias("scan_date"), "actual")
     )
 

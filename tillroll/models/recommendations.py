@@ -8,6 +8,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.analytics.grains import receipt_brands
 from tillroll.concurrency import map_concurrently
 from tillroll.operators.joins import lookup
 from tillroll.operators.rows import union_all
@@ -15,12 +16,15 @@ from tillroll.sources.constants import no_rows
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, Tables
 
+_CANDIDATES = "user_id string, brand_id string, score double"
 _RESULT = "user_id string, position int, brand_id string, score double"
 
 _FACTORS = 16
-_PURCHASES_PER_BLOCK = 2_000_000
 _INDEX_BUCKETS = 4096
 
+# The factorization runs one block per core, as far as that keeps a block's purchases within these bounds.
+_SMALLEST_BLOCK, _LARGEST_BLOCK = 50_000, 5_000_000
+
 # Brands are scored a page at a time. A page's factors, at most 4 MB, are all that is ever broadcast.
 BRANDS_PER_PAGE = 65536
 _USERS_PER_PRODUCT = 256
@@ -45,7 +49,8 @@ def brand_recommendations(
             "user", "brand", "1 + ln(receipts) AS rating"
         )
     )
-    blocks = 2 + purchase_count // _PURCHASES_PER_BLOCK
+    fewest, most = (1 + purchase_count // size for size in (_LARGEST_BLOCK, _SMALLEST_BLOCK))
+    blocks = max(fewest, min(most, spark.sparkContext.defaultParallelism))
     model = ALS(
         itemCol="brand",
         implicitPrefs=True,
@@ -73,9 +78,9 @@ def brand_recommendations(
 def _purchases(tables: Tables, train_before: int) -> DataFrame:
     receipts = tables.receipts.where((F.col("scan_date_id") < train_before) & F.col("user_id").isNotNull())
     return (
-        lookup(tables.items.where("brand_id IS NOT NULL"), receipts.select("receipt_id", "user_id").distinct(), "receipt_id")
+        lookup(receipt_brands(tables.items), receipts.select("receipt_id", "user_id").distinct(), "receipt_id")
         .groupBy("user_id", "brand_id")
-        .agg(F.count_distinct("receipt_id").alias("receipts"))
+        .agg(F.count("*").alias("receipts"))
     )
 
 
@@ -94,26 +99,32 @@ def _best_of_page(users: DataFrame, brands: DataFrame, ratings: DataFrame, first
     """Each user's best unbought brands of one page. Scores are a matrix product inside the user's task."""
     on_page = F.col("brand").between(first_brand, first_brand + BRANDS_PER_PAGE - 1)
     page = brands.where(on_page).toArrow().sort_by("brand")
-    shared_page = users.sparkSession.sparkContext.broadcast(page.combine_chunks())
+    if not page.num_rows:
+        return no_rows(users.sparkSession, _CANDIDATES)
+    shared_page = users.sparkSession.sparkContext.broadcast(page.combine_chunks().to_batches()[0])
+    kept = min(top, page.num_rows)
 
     # Defined here so that they travel with the task and executors needn't have the package installed.
-    def matrix(factors: pa.ListArray) -> np.ndarray:
-        return factors.flatten().to_numpy().reshape(-1, _FACTORS).astype(np.float64)
+    def factors(rows: pa.RecordBatch) -> np.ndarray:
+        return rows["factors"].flatten().to_numpy().reshape(-1, _FACTORS).astype(np.float64)
+
+    def best_unbought(buyers: pa.RecordBatch, offered: pa.RecordBatch) -> pa.RecordBatch:
+        scores = factors(buyers) @ factors(offered).T
+        buyer_rows = np.arange(buyers.num_rows)
+        bought_rows = np.repeat(buyer_rows, buyers["bought"].value_lengths().fill_null(0))
+        scores[bought_rows, np.searchsorted(offered["brand"], buyers["bought"].flatten())] = -np.inf
+        rows, columns = np.repeat(buyer_rows, kept), np.argpartition(-scores, kept - 1, axis=1)[:, :kept].ravel()
+        best = {
+            "user_id": buyers["user_id"].take(rows),
+            "brand_id": offered["brand_id"].take(columns),
+            "score": scores[rows, columns],
+        }
+        return pa.record_batch(best).filter(pa.array(np.isfinite(best["score"])))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, ids, factors = (shared_page.value[name].combine_chunks() for name in ("brand", "brand_id", "factors"))
-        brand_factors = matrix(factors)
-        kept = min(top, len(ids))
-        for batch in batches if kept else ():
+        for batch in batches:
             for start in range(0, batch.num_rows, _USERS_PER_PRODUCT):
-                some = batch.slice(start, _USERS_PER_PRODUCT)
-                scores = matrix(some["factors"]) @ brand_factors.T
-                buyers = np.repeat(np.arange(some.num_rows), some["bought"].value_lengths().fill_null(0))
-                scores[buyers, np.searchsorted(numbers, some["bought"].flatten())] = -np.inf
-                columns = np.argpartition(-scores, kept - 1, axis=1)[:, :kept].ravel()
-                rows = np.repeat(np.arange(some.num_rows), kept)
-                best = {"user_id": some["user_id"].take(rows), "brand_id": ids.take(columns), "score": scores[rows, columns]}
-                yield pa.record_batch(best).filter(pa.array(np.isfinite(best["score"])))
+                yield best_unbought(batch.slice(start, _USERS_PER_PRODUCT), shared_page.value)
 
     bought = ratings.where(on_page).groupBy("user").agg(F.collect_list("brand").alias("bought"))
-    return users.join(bought, "user", "left").mapInArrow(score, "user_id string, brand_id string, score double")
+    return users.join(bought, "user", "left").mapInArrow(score, _CANDIDATES)

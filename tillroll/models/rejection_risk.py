@@ -6,10 +6,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.analytics.business import DECIDED_STATUSES
 from tillroll.functions.dates import real_date
 from tillroll.functions.money import item_spend
 from tillroll.functions.scaling import signed_log
+from tillroll.functions.sketches import row_fingerprint
 from tillroll.quality.checks import DEFAULT_THRESHOLDS
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, Tables
@@ -56,14 +56,14 @@ def rejection_risk_model(spark: SparkSession, source: Source, train_before: int
 
 
 def _decided_receipts(receipts: DataFrame) -> DataFrame:
-    row = F.struct(*receipts.columns)
+    outcome = F.expr("CASE receipt_status WHEN 'REJECTED' THEN true WHEN 'ACCEPTED' THEN false END")
+    kept = ("rejected", "purchase_date_id", "scan_date_id", "total_spent", "purchased_item_count")
     return (
-        receipts.where("receipt_id IS NOT NULL")
+        receipts.withColumns({"rejected": outcome, "fingerprint": row_fingerprint(receipts.columns)})
         .groupBy("receipt_id")
-        .agg(F.min(row).alias("least"), F.max(row).alias("greatest"))
-        .where("least = greatest")
-        .select("least.*")
-        .where(F.col("scan_date_id").isNotNull() & F.col("receipt_status").isin(*DECIDED_STATUSES))
+        .agg(F.expr("min(fingerprint) = max(fingerprint) AS rows_agree"), *(F.max(name).alias(name) for name in kept))
+        .where("rows_agree")
+        .dropna(subset=["receipt_id", "scan_date_id", "rejected"])
     )
 
 
@@ -81,7 +81,7 @@ def _examples(receipts: DataFrame, items: DataFrame) -> DataFrame:
         .selectExpr(
             "receipt_id",
             "scan_date_id",
-            "receipt_status = 'REJECTED' AS rejected",
+            "rejected",
             *(f"coalesce(double({value}), 0) AS {name}" for name, value in FEATURES.items()),
         )
     )

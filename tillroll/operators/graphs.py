@@ -17,7 +17,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     distance covered multiplies with every pass. The unfinished node nearest to a root always finishes,
     hence a pass that finishes none leaves only cycles.
     """
-    paths = materialize(pointers.selectExpr("node", "target", "1L AS hops", "false AS finished"))
+    paths = pointers.selectExpr("node", "target", "1L AS hops", "false AS finished")
     unfinished, unfinished_before = -1, None
     while unfinished not in (0, unfinished_before):
         onward = paths.selectExpr("node AS target", "struct(target, hops, finished) AS onward")

@@ -1,16 +1,16 @@
 """Exact counts of the items that baskets have in common.
 
-Both operators take ``members``: a stored table of distinct, non-null ``basket`` and ``item`` rows.
+Both operators take ``members``: rows of non-null ``basket`` and ``item``, in which repeats change nothing.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import broadcast_if_small, lookup
-from tillroll.operators.rows import spread, union_all
+from tillroll.operators.rows import union_all
 from tillroll.sources.scratch import materialize
 
-# The number of one basket's items that a task holds together, on average.
+# The number of one basket's items that go into one side of a tile, at most on average.
 TILE_WIDTH = 64
 MAX_SET_ASIDE = 16
 
@@ -21,84 +21,117 @@ def frequent_pairs(members: DataFrame, min_count: int, tile_width: int = TILE_WI
     Also gives ``pair_count`` and each item's own ``count_a`` and ``count_b``. No basket is cut short; three
     exact devices keep a large one from costing the square of its size in one place:
 
-    - Items in fewer than ``min_count`` baskets are dropped first.
+    - Items on fewer than ``min_count`` rows are dropped first.
     - The very largest baskets, fewer than ``min_count`` of them, can't make a pair frequent on their own.
       They are set aside unexpanded, and only add to the pairs that other baskets bring up.
     - Any other large basket is divided into tiles of bounded size that spread over the cluster.
 
     Tiles are tallied where they are, so only partial counts are shuffled.
     """
-    wide = materialize(members.groupBy("basket").count().where(F.col("count") > tile_width))
-    widest = wide.orderBy(F.desc("count"), "basket").limit(min(min_count - 1, MAX_SET_ASIDE))
-    treatments = wide.join(widest.selectExpr("basket", "true AS set_aside"), "basket", "left").selectExpr(
-        "basket", f"int(ceil(count / {tile_width})) AS slices", "set_aside"
-    )
-    members = lookup(members, treatments, "basket", "left").fillna({"slices": 1, "set_aside": False})
+    members = lookup(members, _wide_baskets(members, min_count, tile_width), "basket", "left")
     items = materialize(
         members.groupBy("item")
-        .agg(F.count("*").alias("count"), F.expr("collect_list(if(set_aside, basket, NULL)) AS aside"))
-        .where(F.col("count") >= min_count)
+        .agg(F.count("*").alias("rows"), F.expr("collect_set(if(set_aside, basket, NULL)) AS aside"))
+        .where(F.col("rows") >= min_count)
     )
-    pairs = _tally_tiles(lookup(members.where("NOT set_aside"), items, "item", "left_semi"))
-    for side in "ab":
-        pairs = lookup(pairs, items.toDF(*(f"{column}_{side}" for column in items.columns)), f"item_{side}")
-    return (
-        pairs.withColumn("pair_count", F.expr("count + array_size(array_intersect(aside_a, aside_b))"))
+    tallies = _tally_tiles(lookup(members.where("set_aside IS NOT TRUE"), items, "item", "left_semi"))
+    counts = materialize(
+        _for_both_items(tallies, items, "aside")
+        .selectExpr("item_a", "item_b", "count + array_size(array_intersect(aside_a, aside_b)) AS pair_count")
         .where(F.col("pair_count") >= min_count)
-        .select("item_a", "item_b", "pair_count", "count_a", "count_b")
     )
+    singles = counts.where("item_a = item_b").selectExpr("item_a AS item", "pair_count AS count")
+    pairs = _for_both_items(counts.where("item_a < item_b"), singles, "count")
+    return pairs.select("item_a", "item_b", "pair_count", "count_a", "count_b")
+
 
+def frequent_sets(members: DataFrame, min_count: int) -> DataFrame:
+    """Every set of three or more ``items``, sorted, whose ``count`` of baskets is at least ``min_count``.
 
-def frequent_sets(members: DataFrame, min_count: int, min_size: int) -> DataFrame:
-    """The sorted ``items`` of every set of ``min_size`` or more that ``count`` >= ``min_count`` baskets hold.
+    Sets grow by one item per pass. A pass keeps, for each frequent set in each basket, only the ``rest`` of
+    the basket that extends it to another frequent set, so the work shrinks quickly. Counting is by partial
+    aggregation; unlike a prefix tree, it needs no more memory for more baskets.
 
-    Sets grow one item per pass, and only from a smaller set that proved frequent (Apriori). A pass is one
-    scan with partial aggregation, so unlike a prefix tree its memory doesn't grow with the baskets. A basket
-    is held as its frequent items only. With ``min_count`` a share of all baskets, there are at most the
-    mean basket size divided by that share of those, however large the data.
+    A basket is held as its frequent items only. With ``min_count`` a share of all baskets, their number is at
+    most the mean rows per basket divided by that share, however large the data.
     """
     frequent_items = members.groupBy("item").count().where(F.col("count") >= min_count)
-    baskets = materialize(
-        lookup(members, frequent_items, "item", "left_semi")
+    growing = materialize(
+        members.join(broadcast_if_small(frequent_items), "item", "left_semi")
         .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .where(F.size("rest") >= min_size)
-        .groupBy("rest")
-        .agg(F.count("*").alias("copies"))
+        .agg(F.sort_array(F.collect_set("item")).alias("rest"))
+        .where("size(rest) >= 3")
+        .selectExpr("slice(rest, 1, 0) AS items", "rest")
     )
-    held = _extend(spread(baskets, "rest").selectExpr("array() AS items", "rest", "-1 AS position", "copies"))
     levels = []
-    while not levels or not levels[-1].isEmpty():
-        candidates = _extend(held)
-        counts = candidates.groupBy("items").agg(F.sum("copies").alias("count"))
-        levels.append(broadcast_if_small(counts.where(F.col("count") >= min_count)))
-        held = candidates.join(levels[-1], "items", "left_semi")
-    return union_all(levels).where(F.size("items") >= min_size)
+    while not levels or not growing.isEmpty():
+        branches = growing.selectExpr("*", "posexplode(rest) AS (position, item)").selectExpr(
+            "concat(items, array(item)) AS items", "slice(rest, position + 2, size(rest)) AS rest"
+        )
+        levels.append(broadcast_if_small(_frequent_extensions(branches, min_count)))
+        growing = materialize(
+            branches.where("size(rest) >= 2")
+            .join(levels[-1], "items")
+            .selectExpr("items", "filter(rest, item -> counts[item] IS NOT NULL) AS rest")
+            .where("size(rest) >= 2")
+        )
+    return (
+        union_all(levels)
+        .where("size(items) >= 2")
+        .selectExpr("items", "explode(counts) AS (item, count)")
+        .selectExpr("concat(items, array(item)) AS items", "count")
+    )
+
+
+def _wide_baskets(members: DataFrame, min_count: int, tile_width: int) -> DataFrame:
+    """The baskets that don't fit one tile: into how many ``slices`` each goes, or that it is ``set_aside``."""
+    wide = materialize(members.groupBy("basket").count().where(F.col("count") > tile_width))
+    widest = wide.orderBy(F.desc("count"), "basket").take(min(min_count - 1, MAX_SET_ASIDE))
+    return wide.select(
+        "basket",
+        F.ceil(F.col("count") / tile_width).alias("slices"),
+        F.col("basket").isin([row.basket for row in widest]).alias("set_aside"),
+    )
 
 
 def _tally_tiles(members: DataFrame) -> DataFrame:
-    """Deal each basket's items into slices; a tile is two slices, so any two items meet in exactly one."""
+    """Count the baskets of ``item_a`` <= ``item_b``; an item paired with itself gives its own count.
+
+    A basket's items are dealt into slices, and a tile is two slices, so any two items meet in exactly one.
+    """
     tiles = (
-        members.selectExpr("*", "pmod(xxhash64(item), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
+        members.fillna({"slices": 1})
+        .withColumn("own", F.expr("pmod(xxhash64(item), slices)"))
+        .withColumn("other", F.expr("explode(sequence(0, slices - 1))"))
         .groupBy("basket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
         .agg(
-            F.expr("collect_list(if(own <= other, item, NULL)) AS low_items"),
-            F.expr("collect_list(if(own >= other, item, NULL)) AS high_items"),
+            F.expr("collect_set(if(own <= other, item, NULL)) AS low_items"),
+            F.expr("collect_set(if(own > other, item, NULL)) AS high_items"),
         )
     )
     return (
-        tiles.selectExpr("low = high AS on_diagonal", "high_items", "explode(low_items) AS x")
-        .selectExpr("on_diagonal", "x", "explode(high_items) AS y")
-        .where("x < y OR NOT on_diagonal")
+        tiles.withColumn("x", F.explode("low_items"))
+        .withColumn("y", F.expr("explode(if(low = high, low_items, high_items))"))
+        .where("x <= y OR low < high")
         .groupBy(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"))
         .count()
     )
 
 
-def _extend(held: DataFrame) -> DataFrame:
-    """Extend each set by each item of its basket that sorts after ``position``, the one added last."""
+def _for_both_items(pairs: DataFrame, items: DataFrame, column: str) -> DataFrame:
+    for side in "ab":
+        of_side = items.selectExpr(f"item AS item_{side}", f"{column} AS {column}_{side}")
+        pairs = lookup(pairs, of_side, f"item_{side}")
+    return pairs
+
+
+def _frequent_extensions(branches: DataFrame, min_count: int) -> DataFrame:
+    """For each set of ``items``, the ``counts`` of the further items with which it is frequent."""
     return (
-        held.selectExpr("items", "copies", "slice(rest, position + 2, size(rest)) AS rest")
-        .selectExpr("*", "posexplode(rest) AS (position, item)")
-        .selectExpr("concat(items, array(item)) AS items", "rest", "position", "copies")
+        branches.selectExpr("items", "explode(rest) AS item")
+        .groupBy("items", "item")
+        .count()
+        .where(F.col("count") >= min_count)
+        .groupBy("items")
+        .agg(F.expr("map_from_entries(collect_list(struct(item, count))) AS counts"))
     )

@@ -7,6 +7,7 @@ scanned but never shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.flags import names_where
 from tillroll.operators.joins import lookup
 
 
@@ -29,8 +30,7 @@ def describe_stored(incoming: DataFrame, stored: DataFrame, key: str, *aggregate
 def compare_with_stored(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Add ``stored_rows`` and the sorted ``changed_columns``, in which any stored row of the key differs."""
     columns = sorted(set(incoming.columns) - {key})
-    if_changed = ", ".join(f"if(bool_and({name} <=> incoming.{name}), NULL, '{name}')" for name in columns)
-    changed = F.expr(f"array_compact(array({if_changed})) AS changed_columns")
-    return describe_stored(incoming, stored, key, changed).withColumn(
+    changed = names_where({name: f"NOT bool_and({name} <=> incoming.{name})" for name in columns})
+    return describe_stored(incoming, stored, key, changed.alias("changed_columns")).withColumn(
         "changed_columns", F.expr("coalesce(changed_columns, array())")
     )

@@ -4,3 +4,42 @@ Output is published as an edition (``tillroll.sources.editions``), so every job
 again: readers see the previous output or the new one, never a mix, and inputs are never modified. Without
 ``output_dir`` a job is a trial run whose tables last as long as the Spark application.
 """
+
+from tillroll.plans.archive import archive_old_receipts
+from tillroll.plans.brand_summary import brand_month_summary_refresh
+from tillroll.plans.bucketing import bucket_facts_by_receipt
+from tillroll.plans.calendar_days import extend_dim_date
+from tillroll.plans.json_quality import check_json_files, json_file_gate, json_quality_log, json_quality_run
+from tillroll.plans.loads import load_dim_brand, load_dim_cpg, load_dim_user, load_fact_receipt, load_fact_receipt_item
+from tillroll.plans.merges import replace_receipt_items, upsert_dim_brand, upsert_dim_user, upsert_fact_receipt
+from tillroll.plans.quarantine import receipt_quarantine
+from tillroll.plans.refresh import refresh_and_rank_brands
+from tillroll.plans.reports import business_report, warehouse_quality_run
+from tillroll.plans.star_load import load_star_from_json
+from tillroll.plans.star_schema import star_schema_create
+
+__all__ = [
+    "archive_old_receipts",
+    "brand_month_summary_refresh",
+    "bucket_facts_by_receipt",
+    "business_report",
+    "check_json_files",
+    "extend_dim_date",
+    "json_file_gate",
+    "json_quality_log",
+    "json_quality_run",
+    "load_dim_brand",
+    "load_dim_cpg",
+    "load_dim_user",
+    "load_fact_receipt",
+    "load_fact_receipt_item",
+    "load_star_from_json",
+    "receipt_quarantine",
+    "refresh_and_rank_brands",
+    "replace_receipt_items",
+    "star_schema_create",
+    "upsert_dim_brand",
+    "upsert_dim_user",
+    "upsert_fact_receipt",
+    "warehouse_quality_run",
+]

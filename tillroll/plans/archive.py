@@ -26,7 +26,8 @@ def archive_old_receipts(
 
     Publishes the remaining rows as the two fact tables and the moved ones as ``NAME_archive``, and returns
     control totals of all four. Rows that can't be dated (null ids, no scan date, orphan items) stay live.
-    When run on its own output again and again, each edition archives what has aged since the one before.
+    Run periodically on its own output, each edition holds what has aged since the one before, and
+    ``Editions.read_appended`` gives the whole archive.
     """
     tables = Tables(spark, source)
     cutoff = month_start_id(months_before(as_of, retention_months))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.analytics.grains import receipt_brands, scan_months
 from tillroll.exports import staging
-from tillroll.functions.dates import real_month
-from tillroll.functions.money import item_spend, money_sum_or_zero
+from tillroll.functions.money import money_sum_or_zero
 from tillroll.operators.joins import lookup
 from tillroll.operators.rows import union_all
 from tillroll.plans.merges import exported_ids, merge_items, merge_rows
@@ -45,45 +45,41 @@ def brand_month_summary_refresh(
     """Bring the monthly brand summary up to what the facts will hold once the exports are merged.
 
     The summary is built from the warehouse on first use, or if ``rebuild`` is set. A refresh then rewrites
-    only the months in which an exported receipt was or is now scanned. It recomputes them from the merged
-    facts rather than adjusting them, so it may be repeated, before or after the merge itself.
+    only the months in which an exported receipt was or is now scanned, so run it before merging the exports.
+    It recomputes those months rather than adjusting them, and may be repeated at any time.
     """
     tables = Tables(spark, source)
     output = Editions(spark, output_dir)
     if rebuild or not BRAND_MONTH_SUMMARY.exists(output):
         with output.publish("build") as edition:
-            BRAND_MONTH_SUMMARY.replace(edition, summarize(receipt_months(tables.receipts), tables.items))
+            months = scan_months(tables.receipts, "receipt_id")
+            BRAND_MONTH_SUMMARY.replace(edition, _summarize(months, tables.items))
     with output.publish("refresh") as edition:
         _refresh(tables, edition)
     return BRAND_MONTH_SUMMARY.read(output)
 
 
-def receipt_months(receipts: DataFrame) -> DataFrame:
-    """``receipt_id`` and ``scan_month`` of the receipt rows that were scanned on a real date."""
-    return receipts.select("receipt_id", real_month("scan_date_id").alias("scan_month")).dropna()
-
-
-def summarize(months: DataFrame, items: DataFrame) -> DataFrame:
-    """The summary rows for some ``receipt_months``. A receipt counts once in each of its months."""
+def _summarize(receipt_months: DataFrame, items: DataFrame) -> DataFrame:
     return (
-        lookup(items.where("brand_id IS NOT NULL"), months.distinct(), "receipt_id")
+        lookup(receipt_brands(items), receipt_months, "receipt_id")
         .groupBy("scan_month", "brand_id")
         .agg(
-            F.count_distinct("receipt_id").alias("receipt_count"),
-            F.expr("coalesce(sum(quantity_purchased), 0) AS quantity"),
-            money_sum_or_zero(item_spend()).alias("total_spend"),
+            F.count("*").alias("receipt_count"),
+            F.expr("coalesce(sum(quantity), 0) AS quantity"),
+            money_sum_or_zero("spend").alias("total_spend"),
         )
     )
 
 
 def _refresh(tables: Tables, edition: Edition) -> None:
-    staged = materialize(staging.stage_receipts(tables.export_lines(RAW_RECEIPTS)))
+    item_columns = ("brand_id", "final_price", "quantity_purchased")
+    staged = materialize(staging.stage_receipts(tables.export_lines(RAW_RECEIPTS), item_columns))
     superseded = lookup(tables.receipts, exported_ids(staged), "receipt_id", "left_semi")
-    touched = materialize(
-        receipt_months(superseded).unionByName(receipt_months(staged)).select("scan_month").distinct()
-    )
-    merged_months = receipt_months(merge_rows(tables.receipts, staged, FACT_RECEIPT))
+    touched = materialize(scan_months(superseded.unionByName(staging.table_rows(staged, FACT_RECEIPT))))
+
+    merged_months = scan_months(merge_rows(tables.receipts, staged, FACT_RECEIPT), "receipt_id")
     to_recompute = lookup(merged_months, touched, "scan_month", "left_semi")
-    fresh = summarize(to_recompute, merge_items(tables.items, staged))
+    merged_items = merge_items(tables.items.select("receipt_id", *item_columns), staged)
+    fresh = _summarize(to_recompute, lookup(merged_items, to_recompute, "receipt_id", "left_semi"))
     # The bare month rows replace those months in which nothing is left.
     BRAND_MONTH_SUMMARY.add_changes(edition, union_all([fresh, touched]))

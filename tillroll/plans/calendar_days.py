@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.clock import DEFAULT_AS_OF
-from tillroll.functions.dates import date_id_of, days_from, real_date
+from tillroll.functions.dates import calendar_columns, date_id_of, days_from, real_date
 from tillroll.operators.joins import without_key_in
 from tillroll.quality.checks import EARLIEST_PLAUSIBLE_YEAR
-from tillroll.schema import DIM_DATE, RECEIPT_DATE_IDS
+from tillroll.quality.dates import used_date_ids
+from tillroll.schema import DIM_DATE
 from tillroll.sources.editions import Editions
 from tillroll.sources.tables import Source, Tables
 
@@ -42,24 +43,8 @@ def calendar_for_years_of(receipts: DataFrame) -> DataFrame:
     )
 
 
-def used_date_ids(receipts: DataFrame) -> DataFrame:
-    """A ``date_id`` row for each of the receipts' non-null date ids."""
-    return receipts.select(F.explode(F.array(*RECEIPT_DATE_IDS)).alias("date_id")).dropna()
-
-
 def calendar_rows(spans: DataFrame) -> DataFrame:
-    """A calendar row for each day from ``first_day`` to ``last_day``. Weeks start on Sunday, as day 1."""
-    return (
-        spans.select(F.explode(days_from("first_day", "last_day")).alias("full_date"))
-        .withColumn("date_id", date_id_of("full_date"))
-        .selectExpr(
-            "date_id",
-            "full_date",
-            "year(full_date) AS year",
-            "month(full_date) AS month",
-            "day(full_date) AS day",
-            "quarter(full_date) AS quarter",
-            "dayofweek(full_date) AS day_of_week",
-            "dayofweek(full_date) IN (1, 7) AS is_weekend",
-        )
-    )
+    """A calendar row for each day from ``first_day`` to ``last_day``."""
+    days = spans.select(F.explode(days_from("first_day", "last_day")).alias("new_day"))
+    columns = (F.expr(value).alias(name) for name, value in calendar_columns("new_day").items())
+    return days.select(date_id_of("new_day").alias("date_id"), *columns)

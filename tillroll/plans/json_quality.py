@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.exports.file_checks import file_statuses, outline, summarize_files
 from tillroll.exports.findings import DEFAULT_CHECKS, CheckOptions, Inspection, inspect_exports
-from tillroll.exports.log import log_entries, write_text_log
+from tillroll.exports.log import log_entries, with_messages, write_text_log
 from tillroll.exports.parsing import parse_lines
 from tillroll.operators.joins import lookup
 from tillroll.sources import files
@@ -31,13 +31,13 @@ def json_quality_run(
 ) -> DataFrame:
     """Run every check over the brand, user and receipt exports and return one row per finding.
 
-    Publishes ``findings``, which also has each offending ``value``, and ``checked_files``, which records the
-    completion of each file. With ``strict``, a missing file or unreadable line fails the run instead.
+    Publishes ``findings``, which adds the offending ``value`` and a ``message``, and ``checked_files``, which
+    records the completion of each file. With ``strict``, a missing file or unreadable line fails the run.
     """
     tables = Tables(spark, source)
     inspection = _inspect(tables.export_lines(), tables.export_files, strict, options)
     with Editions(spark, output_dir).publish() as edition:
-        return _write_findings(edition, inspection).findings.drop("value")
+        return _write_findings(edition, inspection).findings.drop("value", "message")
 
 
 def json_quality_log(
@@ -110,7 +110,7 @@ def _inspect(lines: DataFrame, due_files: DataFrame, strict: bool, options: Chec
 def _write_findings(edition: Edition, inspection: Inspection) -> Inspection:
     written = edition.write_all(
         {
-            "findings": inspection.findings,
+            "findings": with_messages(inspection.findings),
             "checked_files": inspection.files.withColumn("completed_at", F.current_timestamp()),
         }
     )

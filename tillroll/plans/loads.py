@@ -41,7 +41,7 @@ def load_dim_cpg(spark: SparkSession, source: Source, output_dir: str | None = N
 def load_fact_receipt(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """One typed row per exported receipt, from the version modified last."""
     lines = Tables(spark, source).export_lines(RAW_RECEIPTS)
-    return _load(staging.stage_receipts(lines, with_items=False), FACT_RECEIPT, Editions(spark, output_dir))
+    return _load(staging.stage_receipts(lines, item_columns=()), FACT_RECEIPT, Editions(spark, output_dir))
 
 
 def load_fact_receipt_item(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

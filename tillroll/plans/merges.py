@@ -63,7 +63,7 @@ def upsert_dim_brand(spark: SparkSession, source: Source, output_dir: str | None
 def upsert_fact_receipt(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge new and revised receipts, however late. An export always counts as newer than the warehouse."""
     tables = Tables(spark, source)
-    staged = materialize(staging.stage_receipts(tables.export_lines(RAW_RECEIPTS), with_items=False))
+    staged = materialize(staging.stage_receipts(tables.export_lines(RAW_RECEIPTS), item_columns=()))
     actions = describe_stored(exported_ids(staged), tables.receipts, "receipt_id").selectExpr(
         "receipt_id", _INSERTED_OR_UPDATED
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.flags import names_where
 from tillroll.functions.money import differs
 from tillroll.operators.joins import lookup
 from tillroll.quality.checks import DEFAULT_THRESHOLDS, IMPORTANT_RECEIPT_COLUMNS, Thresholds, item_totals
@@ -33,19 +34,18 @@ def receipt_quarantine(
     items included, goes to ``NAME_quarantined`` with its ``reasons``; each row is written exactly once.
     """
     tables = Tables(spark, source)
+    reasons = {flag: flag for flag in FLAGS} | {
+        "null_receipt_id": "receipt_id IS NULL",
+        "unknown_receipt": "receipt_id IS NOT NULL AND clean IS NULL",
+    }
     with Editions(spark, output_dir).publish() as edition:
         verdicts = edition.write("verdicts", receipt_verdicts(tables, thresholds))
-        raised_flags = ", ".join(f"if({flag}, '{flag}', NULL)" for flag in FLAGS)
-        reasons = f"""CASE WHEN receipt_id IS NULL THEN 'null_receipt_id'
-                           WHEN clean IS NULL THEN 'unknown_receipt'
-                           WHEN NOT clean THEN concat_ws(',', {raised_flags})
-                      END"""
         for fact in FACTS:
             clean, quarantined = fact.name, f"{fact.name}_quarantined"
-            judged = lookup(tables.read(fact), verdicts, "receipt_id", "left").selectExpr(
+            judged = lookup(tables.read(fact), verdicts, "receipt_id", "left").select(
                 *fact.columns,
-                f"split({reasons}, ',') AS reasons",
-                f"if(clean, '{clean}', '{quarantined}') AS table",
+                names_where(reasons).alias("reasons"),
+                F.when(F.col("clean"), clean).otherwise(quarantined).alias("table"),
             )
             edition.write_split(judged, [clean, quarantined])
     return verdicts

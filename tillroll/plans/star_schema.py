@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import map_concurrently
+from tillroll.functions.flags import names_where
 from tillroll.operators.rows import clustered, union_all
 from tillroll.schema import DIMENSIONS, FACTS, WAREHOUSE, Table
 from tillroll.sources import files
@@ -66,12 +67,8 @@ def _verified(tables: Tables, table: Table) -> DataFrame:
 def _by_width(rows: DataFrame, table: Table) -> dict[str, DataFrame]:
     too_wide = {column: f"octet_length({column}) > {width}" for column, width in table.widths.items()}
     is_rejected = F.expr(f"({' OR '.join(too_wide.values()) or 'false'}) IS TRUE")
-    names = ", ".join(f"if({condition}, '{column}', NULL)" for column, condition in too_wide.items())
-    offending_columns = F.expr(f"array_compact(cast(array({names}) AS array<string>))")
-    return {
-        table.name: clustered(rows.where(~is_rejected), table.layout),
-        f"{table.name}_rejected": rows.where(is_rejected).withColumn("offending_columns", offending_columns),
-    }
+    rejected = rows.where(is_rejected).withColumn("offending_columns", names_where(too_wide))
+    return {table.name: clustered(rows.where(~is_rejected), table.layout), f"{table.name}_rejected": rejected}
 
 
 def _row_counts(inputs: dict[Table, DataFrame], edition: Edition) -> DataFrame:

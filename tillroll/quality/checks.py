@@ -137,12 +137,14 @@ def scan_gap(spark: SparkSession, source: Source, thresholds: Thresholds = DEFAU
     purchases = tables.calendar.selectExpr("date_id AS purchase_date_id", "full_date AS purchase_date")
     scans = tables.calendar.selectExpr("date_id AS scan_date_id", "full_date AS scan_date")
     return (
-        tables.receipts.join(purchases, "purchase_date_id")
+        # Sorting by the input split as well lets a mass of equal gaps be divided between tasks.
+        tables.receipts.withColumn("split", F.spark_partition_id())
+        .join(purchases, "purchase_date_id")
         .join(scans, "scan_date_id")
-        .select("receipt_id", "purchase_date", "scan_date")
         .withColumn("days_difference", F.datediff("scan_date", "purchase_date"))
         .where(F.col("days_difference") > thresholds.max_scan_gap_days)
-        .orderBy(F.desc("days_difference"), "receipt_id")
+        .orderBy(F.desc("days_difference"), "split")
+        .select("receipt_id", "purchase_date", "scan_date", "days_difference")
     )
 
 

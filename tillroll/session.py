@@ -34,6 +34,8 @@ def configure(spark: SparkSession) -> SparkSession:
     if is_local(spark):
         # Streams keep one state store per shuffle partition, and the default of 200 swamps one machine.
         preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # A local file is cheap to open, so even a small one is worth dividing between cores.
+        preferred["spark.sql.files.openCostInBytes"] = "1m"
     for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

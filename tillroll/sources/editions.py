@@ -9,8 +9,8 @@ Every run writes a new numbered folder, an *edition*, and marks it complete as i
 
 Readers take each table from the newest complete edition that has it. A rerun therefore replaces earlier
 output in one step, a stop leaves the previous output in force, and a job may read and write the same
-folder. Nothing is overwritten or deleted; expiring old editions is left to the storage's retention rules.
-One job writes to an output folder at a time.
+folder. Nothing is overwritten or deleted; superseded tables stay until an operator removes them. One job
+writes to an output folder at a time.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -81,10 +81,10 @@ class Editions:
         self.spark = spark
         self.folder = folder or scratch_folder(spark)
 
-    def _started(self) -> list[Edition]:
-        names = (name.split("-", 2) for name in files.child_names(self.spark, self.folder, "edition-*-*"))
-        found = [Edition(self.spark, self.folder, int(number), label) for _, number, label in names]
-        return sorted(found, key=lambda edition: edition.number, reverse=True)
+    def _started(self) -> Iterator[Edition]:
+        for name in files.names_from_last(self.spark, self.folder, "edition-*-*"):
+            _, number, label = name.split("-", 2)
+            yield Edition(self.spark, self.folder, int(number), label)
 
     def newest_first(self) -> Iterator[Edition]:
         """The complete editions."""
@@ -108,7 +108,7 @@ class Editions:
     @contextmanager
     def publish(self, label: str = "run") -> Iterator[Edition]:
         """Start an edition, which becomes visible only if the ``with`` block ends without an error."""
-        number = max((edition.number for edition in self._started()), default=0) + 1
+        number = next((edition.number for edition in self._started()), 0) + 1
         edition = Edition(self.spark, self.folder, number, label)
         yield edition
         files.create_marker(self.spark, f"{edition.path}/{_MARKER}")

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -23,10 +24,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Names of a folder's entries that match a glob pattern; none if the folder doesn't exist."""
+def names_from_last(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """Names in a folder that match a glob pattern, in descending order; none if the folder doesn't exist."""
     file_system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
+    for status in reversed(file_system.globStatus(location) or []):
+        yield status.getPath().getName()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -52,7 +52,7 @@ def stream_hourly_status_totals(
 
     def revise(lines: DataFrame, edition: Edition) -> None:
         stored = RECEIPT_SHARES.read(output)
-        staged = stage_receipts(lines, with_items=False).where("receipt_id IS NOT NULL")
+        staged = stage_receipts(lines, item_columns=()).where("receipt_id IS NOT NULL")
         arrived = edition.write(
             "arrived", staged.withColumn("window_start", hour_start("scanned_at")).select(stored.columns)
         )
@@ -98,7 +98,7 @@ def stream_brand_leaders(
     sightings = (
         typed_receipts(arriving_lines(tables, schedule, RAW_RECEIPTS), item_columns=["brand_id"])
         .where("receipt_id IS NOT NULL AND scanned_at IS NOT NULL")
-        .selectExpr("receipt_id", "date(scanned_at) AS scan_date", "explode(array_distinct(items.brand_id)) AS brand_id")
+        .selectExpr("receipt_id", "date(scanned_at) AS scan_date", "explode(items.brand_id) AS brand_id")
         .join(brand_names(tables.brands).dropna(), "brand_id")
         .drop("brand_id")
     )
