@@ -76,7 +76,7 @@ def test_log_wording_and_order(spark, tmp_path, output_dir):
         " (expected {'$date': timestamp})",
         "WARNING - Invalid $oid type in _id in users at line number 2",
         "WARNING - Negative values found:",
-        "INFO - itemCount: -3.0",
+        "INFO - itemCount: -3",
         "INFO - two\\nlines.fee: -2.5",
         "WARNING - Inconsistent schema in users at line number 3",
         "WARNING - Missing date field 'lastLogin' in users data at line number 3",

@@ -34,6 +34,15 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, settings, tmp_
     ]
 
 
+def test_lines_are_never_misnumbered_when_the_splits_change_midway(spark, settings, tmp_path):
+    for name in "ab":
+        (tmp_path / name).write_text("{}\n" * 10)
+    lines = read_json_lines(spark, [str(tmp_path / name) for name in "ab"])
+    settings({"spark.sql.files.minPartitionNum": "1"})
+    with pytest.raises(Exception, match="split settings changed"):
+        lines.collect()
+
+
 def test_a_folder_of_parts_is_one_file(spark, tmp_path):
     (tmp_path / "users.json").mkdir()
     for number in (2, 99999, 100000):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.clock import DEFAULT_AS_OF, month_start_id, months_before
 from tillroll.functions.dates import timestamp_literal
 from tillroll.functions.money import item_spend, money_sum
-from tillroll.operators.joins import lookup, with_key_in
+from tillroll.operators.joins import lookup, with_key_in, within_key_range
 from tillroll.sources.tables import Source, Tables
 
 DECIDED_STATUSES = ("ACCEPTED", "REJECTED")
@@ -30,8 +30,9 @@ def top_brands_recent_month(
     tables = Tables(spark, source)
     month = month_start_id(as_of)
     receipts = tables.receipts.where(_scanned_in(month))
+    items = within_key_range(tables.items, receipts, "receipt_id")
     return (
-        _receipts_per_brand(tables, receipts)
+        _receipts_per_brand(receipts, items, tables.brands)
         .where(_calendar_has(tables, month))
         .orderBy(*leaders_first("receipt_count"))
         .limit(top)
@@ -56,7 +57,8 @@ def brand_rank_change(
     receipts = tables.receipts.where(_scanned_in(current) | _scanned_in(previous)).withColumn(
         "is_current", _scanned_in(current)
     )
-    ranked = rank_brands(_receipts_per_brand(tables, receipts, "is_current"), "is_current")
+    items = within_key_range(tables.items, receipts, "receipt_id")
+    ranked = rank_brands(_receipts_per_brand(receipts, items, tables.brands, "is_current"), "is_current")
     return (
         ranked.groupBy("brand_name")
         .agg(
@@ -118,7 +120,7 @@ def top_txn_brand_new_users(
     tables = Tables(spark, source)
     receipts = with_key_in(tables.receipts, _new_users(tables, as_of, months), "user_id")
     return (
-        _receipts_per_brand(tables, receipts)
+        _receipts_per_brand(receipts, tables.items, tables.brands)
         .withColumnRenamed("receipt_count", "transaction_count")
         .orderBy(*leaders_first("transaction_count"))
         .limit(1)
@@ -141,14 +143,14 @@ def leaders_first(measure: str, subject: str = "brand_name") -> list[Column]:
     return [F.desc_nulls_first(measure), F.asc_nulls_last(subject)]
 
 
-def _receipts_per_brand(tables: Tables, receipts: DataFrame, *flags: str) -> DataFrame:
+def _receipts_per_brand(receipts: DataFrame, items: DataFrame, brands: DataFrame, *flags: str) -> DataFrame:
     """``receipt_count``, the distinct ``receipts`` that show a brand name, per value of the ``flags``.
 
     The receipts are a small selection, so they thin out the items before anything else is done with those.
     """
-    items = lookup(tables.items, receipts.select("receipt_id", *flags).distinct(), "receipt_id")
+    bought = lookup(items, receipts.select("receipt_id", *flags).distinct(), "receipt_id")
     return (
-        lookup(items, brand_names(tables.brands), "brand_id")
+        lookup(bought, brand_names(brands), "brand_id")
         .groupBy(*flags, "brand_name")
         .agg(F.count_distinct("receipt_id").alias("receipt_count"))
     )

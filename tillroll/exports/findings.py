@@ -113,7 +113,7 @@ def _findings_of_line(options: CheckOptions) -> str:
 
 def _negative_value_findings(options: CheckOptions) -> str:
     paths = ["d.path", f"concat('{ITEM_LIST}.', d.path)"] if options.prefixed_paths else ["d.path"]
-    parts = [_each(rules.NEGATIVE_VALUES, "'negative_value'", path, "d.value") for path in paths]
+    parts = [_each(rules.NEGATIVE_VALUES, "'negative_value'", path, "d.text") for path in paths]
     if options.verbose:
         all_clear = _finding("'no_negative_values'")
         parts.append(f"if(array_size({rules.NEGATIVE_VALUES}) = 0, array({all_clear}), array())")

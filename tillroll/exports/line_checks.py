@@ -22,7 +22,7 @@ def json_negative_values(spark: SparkSession, source: Source) -> DataFrame:
 
     Only members of objects are reported, not scalars that sit directly in an array.
     """
-    return _each_record(spark, source, f"inline({rules.NEGATIVE_VALUES})")
+    return _each_record(spark, source, f"inline({rules.NEGATIVE_VALUES})").drop("text")
 
 
 def json_null_fields(spark: SparkSession, source: Source) -> DataFrame:

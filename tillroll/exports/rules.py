@@ -86,37 +86,36 @@ def date_micros(field: str) -> str:
     return f"bigint(round(cast({member(f'record[{field}]', '$date')} AS decimal(24,6)) * 1000))"
 
 
-def _node(path: str, value: str, is_member: bool) -> str:
-    """A value in the tree: with a ``subtree`` if it is a container, else with its ``number`` if any."""
-    number = json_values.minus_number(value) if is_member else "double(NULL)"
-    return f"""if({is_container(value)},
-                  struct({path} AS path, {value} AS subtree, double(NULL) AS number),
-                  struct({path} AS path, cast(NULL AS variant) AS subtree, {number} AS number))"""
-
-
-def _worth_keeping(nodes: str) -> str:
-    return f"filter({nodes}, node -> node.subtree IS NOT NULL OR node.number < 0)"
-
-
-_TOP_LEVEL = f"transform(map_entries(record), entry -> {_node('entry.key', 'entry.value', is_member=True)})"
-_MEMBER = _node("concat(parent.path, '.', entry.key)", "entry.value", is_member=True)
-_ELEMENT = _node("concat(parent.path, '[', i, ']')", "element", is_member=False)
-_OPENED = f"""
-    CASE WHEN parent.subtree IS NULL THEN array(parent)
-         WHEN {is_object("parent.subtree")}
-              THEN transform(map_entries(cast(parent.subtree AS map<string,variant>)), entry -> {_MEMBER})
-         ELSE transform(cast(parent.subtree AS array<variant>), (element, i) -> {_ELEMENT})
-    END"""
+def _node(path: str, value: str) -> str:
+    return f"struct({path} AS path, {value} AS value, {is_container(value)} AS is_container)"
+
+
+def _suspect_members(members: str, path: str) -> str:
+    """An object's containers and negative numbers, as nodes."""
+    nodes = f"transform(map_entries({members}), entry -> {_node(path, 'entry.value')})"
+    return f"filter({nodes}, node -> node.is_container OR {json_values.minus_number('node.value')} < 0)"
 
-# Each step replaces every container by its contents, until only negative numbers are left. A tree can't be
+
+_IN_OBJECT = _suspect_members("cast(parent.value AS map<string,variant>)", "concat(parent.path, '.', entry.key)")
+_ELEMENT = _node("concat(parent.path, '[', i, ']')", "element")
+_IN_ARRAY = f"""filter(
+    transform(cast(parent.value AS array<variant>), (element, i) -> {_ELEMENT}), node -> node.is_container
+)"""
+
+# Each step replaces every container by its suspects, until only negative numbers are left. A tree can't be
 # deeper than its line has opening brackets.
 _NEGATIVE_LEAVES = f"""
     aggregate(
         sequence(1, length(line) - length(replace(replace(line, '{{'), '['))),
-        {_worth_keeping(_TOP_LEVEL)},
+        {_suspect_members("record", "entry.key")},
         (nodes, step) -> if(
-            exists(nodes, node -> node.subtree IS NOT NULL),
-            {_worth_keeping(f"flatten(transform(nodes, parent -> {_OPENED}))")},
+            exists(nodes, node -> node.is_container),
+            flatten(transform(nodes, parent ->
+                CASE WHEN NOT parent.is_container THEN array(parent)
+                     WHEN {is_object("parent.value")} THEN {_IN_OBJECT}
+                     ELSE {_IN_ARRAY}
+                END
+            )),
             nodes
         )
     )"""
@@ -125,8 +124,15 @@ _NEGATIVE_LEAVES = f"""
 _MAY_HOLD_NEGATIVE = r"""
     (contains(line, '-') OR contains(line, r'\u002')) AND line RLIKE r':\s*+(-|"[^-\\"\p{Alnum}]*+[-\\])'"""
 
-# Object members at any depth that are a number or numeric string below zero, as (path, value).
+_LEAF_NUMBER = json_values.minus_number("leaf.value")
+
+# Object members at any depth that are a number or numeric string below zero, as (path, value, text). The
+# text is for people: an integer as it was written, anything else as a floating-point number.
 NEGATIVE_VALUES = f"""
     if({_MAY_HOLD_NEGATIVE},
-       transform({_NEGATIVE_LEAVES}, leaf -> struct(leaf.path AS path, leaf.number AS value)),
+       transform({_NEGATIVE_LEAVES}, leaf -> struct(
+           leaf.path AS path,
+           {_LEAF_NUMBER} AS value,
+           if(schema_of_variant(leaf.value) = 'BIGINT', string(leaf.value), string({_LEAF_NUMBER})) AS text
+       )),
        array())"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.analytics.grains import receipt_brands, scan_months
 from tillroll.exports import staging
 from tillroll.functions.money import money_sum_or_zero
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, within_key_range
 from tillroll.operators.rows import union_all
 from tillroll.plans.merges import exported_ids, merge_items, merge_rows
 from tillroll.schema import FACT_RECEIPT, RAW_RECEIPTS
@@ -78,8 +78,8 @@ def _refresh(tables: Tables, edition: Edition) -> None:
     touched = materialize(scan_months(superseded.unionByName(staging.table_rows(staged, FACT_RECEIPT))))
 
     merged_months = scan_months(merge_rows(tables.receipts, staged, FACT_RECEIPT), "receipt_id")
-    to_recompute = lookup(merged_months, touched, "scan_month", "left_semi")
-    merged_items = merge_items(tables.items.select("receipt_id", *item_columns), staged)
-    fresh = _summarize(to_recompute, lookup(merged_items, to_recompute, "receipt_id", "left_semi"))
+    to_recompute = materialize(lookup(merged_months, touched, "scan_month", "left_semi"))
+    stored_items = within_key_range(tables.items.select("receipt_id", *item_columns), to_recompute, "receipt_id")
+    fresh = _summarize(to_recompute, merge_items(stored_items, staged))
     # The bare month rows replace those months in which nothing is left.
     BRAND_MONTH_SUMMARY.add_changes(edition, union_all([fresh, touched]))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import broadcast_if_small
 from tillroll.schema import RAW_RECEIPTS
+from tillroll.session import configure
 from tillroll.sources import files
 from tillroll.sources.constants import no_rows
 
@@ -30,7 +31,7 @@ def read_json_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """
     if not paths:
         return no_rows(spark, RAW_RECEIPTS.schema)
-    _pin_split_size(spark)
+    _pin_split_size(configure(spark))
     lines = spark.read.text([files.escape_glob(path) for path in dict.fromkeys(paths)]).selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split_start",
@@ -45,13 +46,12 @@ def read_json_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     part_number = F.regexp_extract("uri", _PART, 1).try_cast("bigint")
     in_file_order = Window.partitionBy("file_path").orderBy(part_number, "uri", "split_start")
     first_line_no = F.sum("line_count").over(in_file_order) - F.col("line_count")
-    shifts = splits.select(
-        "uri", "split_start", "file_path", (first_line_no - F.col("first_row_id")).alias("shift")
-    )
-    return lines.join(broadcast_if_small(shifts), ["uri", "split_start"], "left").selectExpr(
-        "file_path",
-        "row_id + coalesce(shift, raise_error('File split settings changed during the read.')) AS line_no",
-        "line",
+    placed_splits = broadcast_if_small(splits.withColumn("first_line_no", first_line_no))
+    line_no = """if(row_id - first_row_id BETWEEN 0 AND line_count - 1,
+                    row_id - first_row_id + first_line_no,
+                    raise_error('The files or their split settings changed while they were being read.'))"""
+    return lines.join(placed_splits, ["uri", "split_start"], "left").selectExpr(
+        "file_path", f"{line_no} AS line_no", "line"
     )
 
 
