@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.clock import DEFAULT_AS_OF, month_start_id, months_before
 from tillroll.functions.dates import timestamp_literal
 from tillroll.functions.money import item_spend, money_sum
-from tillroll.operators.joins import lookup, with_key_in, within_key_range
+from tillroll.operators.joins import in_key_range, lookup, with_key_in
 from tillroll.sources.tables import Source, Tables
 
 DECIDED_STATUSES = ("ACCEPTED", "REJECTED")
@@ -30,7 +30,7 @@ def top_brands_recent_month(
     tables = Tables(spark, source)
     month = month_start_id(as_of)
     receipts = tables.receipts.where(_scanned_in(month))
-    items = within_key_range(tables.items, receipts, "receipt_id")
+    items = tables.items.where(in_key_range(receipts, "receipt_id"))
     return (
         _receipts_per_brand(receipts, items, tables.brands)
         .where(_calendar_has(tables, month))
@@ -57,7 +57,7 @@ def brand_rank_change(
     receipts = tables.receipts.where(_scanned_in(current) | _scanned_in(previous)).withColumn(
         "is_current", _scanned_in(current)
     )
-    items = within_key_range(tables.items, receipts, "receipt_id")
+    items = tables.items.where(in_key_range(receipts, "receipt_id"))
     ranked = rank_brands(_receipts_per_brand(receipts, items, tables.brands, "is_current"), "is_current")
     return (
         ranked.groupBy("brand_name")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.exports.parsing import RECORD_ID, parse_lines
 from tillroll.exports.staging import stage_receipts, table_rows
-from tillroll.operators.joins import with_key_in, without_key_in
+from tillroll.operators.joins import in_key_range, without_key_in
 from tillroll.operators.merging import compare_with_stored
 from tillroll.operators.rows import union_all
 from tillroll.schema import FACT_RECEIPT, RAW_RECEIPTS
@@ -45,7 +45,7 @@ def export_update_frequency(spark: SparkSession, source: Source) -> DataFrame:
     usable = lines.where("receipt_id IS NOT NULL")
     first_file = F.min("file_path").alias("file_path")
     first_ids = usable.groupBy("receipt_id").agg(first_file)
-    stored = with_key_in(tables.receipts, usable, "receipt_id")
+    stored = tables.receipts.where(in_key_range(usable, "receipt_id"))
     marks = [
         lines.selectExpr("file_path", "if(receipt_id IS NULL, 'skipped', 'used') AS mark"),
         usable.groupBy("digest").agg(first_file).selectExpr("file_path", "'first_text' AS mark"),

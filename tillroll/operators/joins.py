@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.scratch import materialize
@@ -32,14 +32,14 @@ def without_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, others.select(key).distinct(), key, "left_anti")
 
 
-def within_key_range(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose key lies between the least and the greatest in ``others``: all that could join them.
+def in_key_range(others: DataFrame, key: str) -> Column:
+    """Whether a row's key lies between the least and the greatest in ``others``, as it must to join them.
 
     The bounds are computed at once and reach the scan as literals. Where keys grow with time, as receipt ids
     do, a join with one month of ``others`` then skips the files of most other months.
     """
     least, greatest = others.select(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(least, greatest))
+    return F.lit(False) if least is None else F.col(key).between(least, greatest)
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -1,19 +1,22 @@
 """Merge incoming rows, one per key, into a stored table whose keys may repeat.
 
-Pass ``incoming`` as a stored table: its size is then known, and while it is small the stored side is
-scanned but never shuffled.
+Stored rows outside the range of the incoming keys are never joined. Pass ``incoming`` as a stored table: it is
+read more than once, and while its known size is small, nothing is shuffled at all.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.flags import names_where
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import in_key_range, lookup
+from tillroll.operators.rows import union_all
 
 
 def replace_keys(stored: DataFrame, keys: DataFrame, key: str, replacements: DataFrame) -> DataFrame:
     """Drop all stored rows of the distinct ``keys``, then add ``replacements``."""
-    return lookup(stored, keys.select(key), key, "left_anti").unionByName(replacements)
+    in_range = in_key_range(keys, key)
+    out_of_range = stored.where(~in_range | F.col(key).isNull())
+    return union_all([out_of_range, lookup(stored.where(in_range), keys, key, "left_anti"), replacements])
 
 
 def describe_stored(incoming: DataFrame, stored: DataFrame, key: str, *aggregates: Column) -> DataFrame:
@@ -22,7 +25,8 @@ def describe_stored(incoming: DataFrame, stored: DataFrame, key: str, *aggregate
     The aggregates see the stored columns by name and the incoming row as the struct ``incoming``. They are
     null for a key that isn't stored.
     """
-    matches = lookup(stored, incoming.select(key, F.struct("*").alias("incoming")), key)
+    candidates = stored.where(in_key_range(incoming, key))
+    matches = lookup(candidates, incoming.select(key, F.struct("*").alias("incoming")), key)
     described = matches.groupBy(key).agg(F.count("*").alias("stored_rows"), *aggregates)
     return incoming.join(described, key, "left").fillna({"stored_rows": 0})
 

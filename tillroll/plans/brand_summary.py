@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tillroll.analytics.grains import receipt_brands, scan_months
 from tillroll.exports import staging
 from tillroll.functions.money import money_sum_or_zero
-from tillroll.operators.joins import lookup, within_key_range
+from tillroll.operators.joins import in_key_range, lookup
 from tillroll.operators.rows import union_all
-from tillroll.plans.merges import exported_ids, merge_items, merge_rows
-from tillroll.schema import FACT_RECEIPT, RAW_RECEIPTS
+from tillroll.plans.merges import exported_ids
+from tillroll.schema import RAW_RECEIPTS
 from tillroll.sources.editions import Edition, Editions
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.scratch import materialize
@@ -53,15 +53,16 @@ def brand_month_summary_refresh(
     if rebuild or not BRAND_MONTH_SUMMARY.exists(output):
         with output.publish("build") as edition:
             months = scan_months(tables.receipts, "receipt_id")
-            BRAND_MONTH_SUMMARY.replace(edition, _summarize(months, tables.items))
+            BRAND_MONTH_SUMMARY.replace(edition, _summarize((months, tables.items)))
     with output.publish("refresh") as edition:
         _refresh(tables, edition)
     return BRAND_MONTH_SUMMARY.read(output)
 
 
-def _summarize(receipt_months: DataFrame, items: DataFrame) -> DataFrame:
+def _summarize(*months_and_items: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """The summary of some disjoint sets of receipts, each given by its scan months and its items."""
     return (
-        lookup(receipt_brands(items), receipt_months, "receipt_id")
+        union_all(lookup(receipt_brands(items), months, "receipt_id") for months, items in months_and_items)
         .groupBy("scan_month", "brand_id")
         .agg(
             F.count("*").alias("receipt_count"),
@@ -74,12 +75,14 @@ def _summarize(receipt_months: DataFrame, items: DataFrame) -> DataFrame:
 def _refresh(tables: Tables, edition: Edition) -> None:
     item_columns = ("brand_id", "final_price", "quantity_purchased")
     staged = materialize(staging.stage_receipts(tables.export_lines(RAW_RECEIPTS), item_columns))
-    superseded = lookup(tables.receipts, exported_ids(staged), "receipt_id", "left_semi")
-    touched = materialize(scan_months(superseded.unionByName(staging.table_rows(staged, FACT_RECEIPT))))
+    exported = exported_ids(staged)
+    exported_months = scan_months(staged, "receipt_id")
+    vacated = scan_months(lookup(tables.receipts, exported, "receipt_id", "left_semi"))
+    touched = materialize(vacated.unionByName(exported_months.drop("receipt_id")).distinct())
 
-    merged_months = scan_months(merge_rows(tables.receipts, staged, FACT_RECEIPT), "receipt_id")
-    to_recompute = materialize(lookup(merged_months, touched, "scan_month", "left_semi"))
-    stored_items = within_key_range(tables.items.select("receipt_id", *item_columns), to_recompute, "receipt_id")
-    fresh = _summarize(to_recompute, merge_items(stored_items, staged))
+    in_touched = tables.receipts.join(touched, F.expr("scan_date_id DIV 100 = scan_month"), "left_semi")
+    kept_months = materialize(scan_months(lookup(in_touched, exported, "receipt_id", "left_anti"), "receipt_id"))
+    kept_items = tables.items.where(in_key_range(kept_months, "receipt_id"))
+    fresh = _summarize((kept_months, kept_items), (exported_months, staging.item_rows(staged)))
     # The bare month rows replace those months in which nothing is left.
     BRAND_MONTH_SUMMARY.add_changes(edition, union_all([fresh, touched]))

@@ -1,19 +1,15 @@
-"""Tiny literal DataFrames, built inside the JVM so that they need no Python worker."""
-
-from collections.abc import Mapping, Sequence
+"""Tiny literal DataFrames, made so that running them starts no Python worker."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> DataFrame:
+def constant_rows(spark: SparkSession, rows: list[dict[str, object]]) -> DataFrame:
     """A handful of literal rows, such as the lines a report must show even for empty input."""
-    structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
-    """An empty table, which the optimizer removes from any plan it is part of."""
-    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
+    """An empty table. The limit tells the optimizer so, and it drops the table from any plan."""
+    return spark.createDataFrame([], schema).limit(0)

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import lookup
 from tillroll.sources import files
@@ -29,16 +30,26 @@ class KeyedTable:
     version: tuple[str, ...] = ()
     visible: str = "true"
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).fieldNames()
+
     def exists(self, editions: Editions) -> bool:
         return any(self._stored_paths(editions))
 
-    def read(self, editions: Editions) -> DataFrame:
-        """The current rows; none before the first update."""
+    def read(self, editions: Editions, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; none before the first update.
+
+        Given distinct values of some key columns in ``matching``, only their rows are reconciled and returned.
+        """
+
+        def scan(paths: list[str]) -> DataFrame:
+            rows = self._scan(editions, paths)
+            return rows if matching is None else lookup(rows, matching, matching.columns, "left_semi")
+
         base, changes = self._stored_paths(editions)
-        rows = self._scan(editions, base)
-        if changes:
-            rows = self._reconcile(rows, self._scan(editions, changes))
-        return rows.where(self.visible).drop("_edition")
+        current = self._reconcile(scan(base), scan(changes)) if changes else scan(base)
+        return current.where(self.visible).drop("_edition")
 
     def replace(self, edition: Edition, rows: DataFrame) -> None:
         """Start over with ``rows`` as the whole table."""

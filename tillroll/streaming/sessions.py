@@ -39,7 +39,8 @@ def stream_scan_sessions(
 
     def absorb(new_scans: DataFrame, edition: Edition) -> None:
         slots = edition.write("scan_slots", _slots(new_scans, gap))
-        nearby = _within_reach(SCAN_SESSIONS.read(output), slots, gap).withColumn("is_stored", F.lit(True))
+        stored = SCAN_SESSIONS.read(output, matching=slots.select("user_id").distinct())
+        nearby = _within_reach(stored, slots, gap).withColumn("is_stored", F.lit(True))
         SCAN_SESSIONS.upsert(output, edition, _merge_spans(union_all([nearby, slots]), gap))
 
     lines = arriving_lines(Tables(spark, source), schedule, RAW_RECEIPTS)

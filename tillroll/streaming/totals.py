@@ -8,7 +8,7 @@ from tillroll.concurrency import run_concurrently
 from tillroll.exports.staging import RECEIPT_VERSION, RECEIPT_VERSION_SCHEMA, stage_receipts
 from tillroll.exports.typed import typed_receipts
 from tillroll.functions.dates import hour_start
-from tillroll.operators.joins import lookup, with_key_in
+from tillroll.operators.rows import union_all
 from tillroll.schema import RAW_RECEIPTS
 from tillroll.sources.editions import Edition, Editions
 from tillroll.sources.keyed_table import KeyedTable
@@ -51,11 +51,10 @@ def stream_hourly_status_totals(
     output = Editions(spark, output_dir)
 
     def revise(lines: DataFrame, edition: Edition) -> None:
-        stored = RECEIPT_SHARES.read(output)
         staged = stage_receipts(lines, item_columns=()).where("receipt_id IS NOT NULL")
-        arrived = edition.write(
-            "arrived", staged.withColumn("window_start", hour_start("scanned_at")).select(stored.columns)
-        )
+        shares = staged.withColumn("window_start", hour_start("scanned_at")).select(RECEIPT_SHARES.columns)
+        arrived = edition.write("arrived", shares)
+        stored = RECEIPT_SHARES.read(output, matching=arrived.select("receipt_id"))
         totals = add_to_totals(HOURLY_TOTALS, output, _corrections(arrived, stored))
         run_concurrently(
             spark,
@@ -87,9 +86,9 @@ def stream_brand_leaders(
     def rerank(new_sightings: DataFrame, edition: Edition) -> None:
         counted = new_sightings.groupBy("scan_date", "brand_name").agg(F.count("*").alias("receipt_count"))
         increments = edition.write("increments", counted)
+        stored = DAILY_BRAND_RANKS.read(output, matching=increments.select("scan_date").distinct())
         counts = (
-            with_key_in(DAILY_BRAND_RANKS.read(output).drop("brand_rank"), increments, "scan_date")
-            .unionByName(increments)
+            union_all([stored, increments])
             .groupBy("scan_date", "brand_name")
             .agg(F.sum("receipt_count").alias("receipt_count"))
         )
@@ -113,10 +112,9 @@ def _corrections(arrived: DataFrame, stored: DataFrame) -> DataFrame:
         version = ", ".join(RECEIPT_VERSION)
         return shares.selectExpr("receipt_id", f"struct(struct({version}) AS version, {sign}L AS sign, *) AS {name}")
 
-    superseded = lookup(stored, arrived, "receipt_id", "left_semi")
     return (
         versioned(arrived, "newer", 1)
-        .join(versioned(superseded, "older", -1), "receipt_id", "left")
+        .join(versioned(stored, "older", -1), "receipt_id", "left")
         .where("older IS NULL OR newer.version > older.version")
         .selectExpr("inline(array(newer, older))")
         .where("window_start IS NOT NULL")
