@@ -1,4 +1,4 @@
-"""The checks of raw exports, against a line-by-line version and on hand-made lines."""
+"""The checks of raw exports, against a line-by-line version and on faulty lines made up for the tests."""
 
 from datetime import datetime
 

@@ -58,6 +58,18 @@ def test_risk_ignores_the_outcome_of_scored_receipts(spark, sample, source):
     assert after == pytest.approx(before, abs=1e-6)
 
 
+@pytest.mark.parametrize("rejected_total", [5, 5000])
+def test_risk_is_learned_from_two_receipts_that_differ_in_nothing_or_in_everything(spark, source, rejected_total):
+    receipts = [
+        {"receipt_id": f"{status}{day}", "scan_date_id": day, "receipt_status": status, "total_spent": Decimal(total)}
+        for status, total in {"ACCEPTED": 5, "REJECTED": rejected_total}.items()
+        for day in (20240731, 20240801)
+    ]
+    risks = dict(tuples_of(rejection_risk_model(spark, source(fact_receipt=receipts)), "rejected", "risk"))
+    assert 0 <= risks[False] <= risks[True] <= 1
+    assert risks[False] + risks[True] == pytest.approx(1, abs=0.01)
+
+
 def labelled_descriptions(dataset: Dataset) -> tuple[dict[str, str], dict[str, str | None]]:
     """The training descriptions and the others, each with its most frequent brand."""
     votes = defaultdict(Counter)
@@ -156,13 +168,25 @@ def test_scoring_the_catalogue_in_pages_changes_nothing(spark, messy, monkeypatc
     assert_same_rows(brand_recommendations(spark, messy.folder).drop("score"), whole)
 
 
-@both_samples
-def test_recommendations_beat_the_most_popular_brands(spark, realistic, record_property):
-    bought, later = brands_bought(realistic, "< 20240901"), brands_bought(realistic, ">= 20240901")
+def hits_and_baseline_hits(spark, dataset: Dataset) -> tuple[int, int]:
+    """How many offers users later take up: the model's, and those of the most popular unbought brands."""
+    bought, later = brands_bought(dataset, "< 20240901"), brands_bought(dataset, ">= 20240901")
     popular = [brand for brand, _ in Counter(sorted(b for brands in bought.values() for b in brands)).most_common()]
     baseline = [(user, brand) for user in bought for brand in [b for b in popular if b not in bought[user]][:5]]
-    offers = tuples_of(brand_recommendations(spark, realistic.folder), "user_id", "brand_id")
-    hits, baseline_hits = (sum(brand in later.get(user, ()) for user, brand in made) for made in (offers, baseline))
+    offers = tuples_of(brand_recommendations(spark, dataset.folder), "user_id", "brand_id")
+    return tuple(sum(brand in later.get(user, ()) for user, brand in made) for made in (offers, baseline))
+
+
+@both_samples
+def test_recommendations_beat_the_most_popular_brands(spark, realistic, record_property):
+    hits, baseline_hits = hits_and_baseline_hits(spark, realistic)
+    record_property("hits", (hits, baseline_hits))
+    assert hits > baseline_hits
+
+
+def test_recommendations_still_do_when_popular_brands_are_sharded(spark, large_sample, monkeypatch, record_property):
+    monkeypatch.setattr("tillroll.models.recommendations.MAX_BUYERS_PER_ITEM", 200)
+    hits, baseline_hits = hits_and_baseline_hits(spark, large_sample)
     record_property("hits", (hits, baseline_hits))
     assert hits > baseline_hits
 

@@ -75,6 +75,13 @@ def test_each_table_is_read_from_the_newest_complete_edition_that_has_it(spark,
     assert output.read_appended("a", "id bigint").count() == 1 + 3
 
 
+def test_a_step_is_done_once_whatever_its_label_and_folder_are_called(spark, tmp_path):
+    output = Editions(spark, str(tmp_path / "out [1] {a}"))
+    for size in (1, 2):
+        step = output.publish_once("daily/2024-12-05T00:00+00:00", lambda new: new.write("t", spark.range(size)))
+        assert step.read("t").count() == 1
+
+
 @pytest.mark.parametrize("version", [(), ("version",)])
 def test_keyed_table_behaves_like_a_dictionary_across_folds(spark, output_dir, monkeypatch, version):
     monkeypatch.setattr("tillroll.sources.keyed_table.MIN_CHANGE_BYTES", 1)

@@ -75,9 +75,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(parameter.name, nargs="+" if parameter.annotation == Sequence[str] else None)
     elif parameter.annotation is bool:
         parser.add_argument(flag, action="store_true")
+    elif parameter.annotation is datetime:
+        parser.add_argument(flag, type=_utc_time, default="now", help="ISO time, in UTC; default: now")
     else:
-        readers = {int: int, Decimal: Decimal, date: date.fromisoformat, datetime: _utc_time}
-        kind = readers.get(parameter.annotation, str)
+        kind = {int: int, Decimal: Decimal, date: date.fromisoformat}.get(parameter.annotation, str)
         parser.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import real_date
 from tillroll.functions.money import item_spend
-from tillroll.functions.scaling import signed_log
+from tillroll.models.features import signed_log, standardized
 from tillroll.operators.joins import lookup
 from tillroll.quality.items import median_prices
 from tillroll.sources.scratch import materialize
@@ -40,13 +40,13 @@ def receipt_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     deviations, 0 if unknown. A receipt is left out of its own user's baseline, so an extreme one can't hide
     itself. ``anomaly_score`` is the length of the vector of distances and ``main_reason`` its largest part.
     """
-    standardized = _standardized(materialize(_signals(Tables(spark, source))))
-    baselines = standardized.groupBy("user_id").agg(*(_moments(name).alias(f"{name}_of_user") for name in HABITS))
+    signals = standardized(materialize(_signals(Tables(spark, source))), list(SIGNALS))
+    baselines = signals.groupBy("user_id").agg(*(_moments(name).alias(f"{name}_of_user") for name in HABITS))
     distances = {name: _distance_from_habit(name) if name in HABITS else name for name in SIGNALS}
     score = f"sqrt({' + '.join(f'{name}_z * {name}_z' for name in SIGNALS)})"
     largest = ", ".join(f"struct(abs({name}_z) AS size, '{name}' AS name)" for name in SIGNALS)
     return (
-        lookup(standardized, baselines, "user_id", "left")
+        lookup(signals, baselines, "user_id", "left")
         .selectExpr("receipt_id", "user_id", *(f"coalesce({z}, 0) AS {name}_z" for name, z in distances.items()))
         .selectExpr(
             "receipt_id",
@@ -58,16 +58,6 @@ def receipt_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _standardized(signals: DataFrame) -> DataFrame:
-    """Each signal scaled to mean 0 and variance 1 over all receipts; null if it never varies."""
-    overall = signals.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in SIGNALS)).first()
-    scaled = {
-        name: F.try_divide(F.col(name) - F.lit(mean), F.lit(deviation))
-        for name, (mean, deviation) in zip(SIGNALS, overall)
-    }
-    return signals.withColumns(scaled)
-
-
 def _moments(signal: str) -> Column:
     return F.expr(f"struct(count({signal}) AS n, sum({signal}) AS total, sum({signal} * {signal}) AS squares)")
 

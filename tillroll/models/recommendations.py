@@ -4,12 +4,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.analytics.grains import receipt_brands
-from tillroll.concurrency import map_concurrently
+from tillroll.concurrency import run_concurrently
 from tillroll.operators.joins import lookup
 from tillroll.operators.rows import union_all
 from tillroll.sources.constants import no_rows
@@ -25,7 +25,10 @@ _INDEX_BUCKETS = 4096
 # The factorization runs one block per core, as far as that keeps a block's purchases within these bounds.
 _SMALLEST_BLOCK, _LARGEST_BLOCK = 50_000, 5_000_000
 
-# Brands are scored a page at a time. A page's factors, at most 4 MB, are all that is ever broadcast.
+# It solves for an item in one task, so a brand with more buyers than this is dealt into several items.
+MAX_BUYERS_PER_ITEM = 1_000_000
+
+# Brands are scored a page at a time. A page's factors, at most 8 MB, are all that is ever broadcast.
 BRANDS_PER_PAGE = 65536
 _USERS_PER_PRODUCT = 256
 
@@ -42,27 +45,23 @@ def brand_recommendations(
     purchase_count = purchases.count()
     if not purchase_count:
         return no_rows(spark, _RESULT)
-    users, brands = map_concurrently(spark, lambda name: _numbered(purchases, name), ["user", "brand"])
-    (last_brand,) = brands.select(F.max("brand")).first()
-    ratings = materialize(
-        lookup(lookup(purchases, users, "user_id"), brands, "brand_id").selectExpr(
-            "user", "brand", "1 + ln(receipts) AS rating"
-        )
+    users, items = run_concurrently(
+        spark,
+        lambda: _numbered(purchases.select("user_id").distinct(), "user"),
+        lambda: _numbered(_brand_shards(purchases), "item"),
+    )
+    ratings = materialize(_ratings(purchases, users, items))
+    model = _factorize(ratings, purchase_count, seed)
+
+    # A buyer of a brand bought one of its items, so the brand's score is the sum of theirs.
+    summed = F.expr(f"array({', '.join(f'sum(features[{i}])' for i in range(_FACTORS))})")
+    brands = (
+        items.join(model.itemFactors.withColumnRenamed("id", "item"), "item")
+        .groupBy("brand_id")
+        .agg(F.min("item").alias("brand"), summed.alias("factors"))
     )
-    fewest, most = (1 + purchase_count // size for size in (_LARGEST_BLOCK, _SMALLEST_BLOCK))
-    blocks = max(fewest, min(most, spark.sparkContext.defaultParallelism))
-    model = ALS(
-        itemCol="brand",
-        implicitPrefs=True,
-        rank=_FACTORS,
-        regParam=0.3,
-        maxIter=8,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    ).fit(ratings)
-    users = users.join(model.userFactors.toDF("user", "factors"), "user")
-    brands = brands.join(model.itemFactors.toDF("brand", "factors"), "brand")
+    users = users.join(model.userFactors.selectExpr("id AS user", "features AS factors"), "user")
+    (last_brand,) = items.select(F.max("item")).first()
     candidates = union_all(
         _best_of_page(users, brands, ratings, first_brand, top)
         for first_brand in range(0, last_brand + 1, BRANDS_PER_PAGE)
@@ -84,15 +83,33 @@ def _purchases(tables: Tables, train_before: int) -> DataFrame:
     )
 
 
+def _brand_shards(purchases: DataFrame) -> DataFrame:
+    shards = f"explode(sequence(1, ceil(count / {MAX_BUYERS_PER_ITEM}))) AS shard"
+    return purchases.groupBy("brand_id").count().selectExpr("brand_id", shards)
+
+
 def _numbered(rows: DataFrame, name: str) -> DataFrame:
-    """Give each distinct ``NAME_id`` an integer ``NAME``, as the factorization needs.
+    """Give each of some distinct rows an integer, as the factorization needs.
 
-    Ids are numbered within hash buckets and the buckets interleaved: nearly dense, with no global sort.
+    Rows are numbered within hash buckets and the buckets interleaved: nearly dense, with no global sort.
     """
-    id_column = f"{name}_id"
-    bucket = F.pmod(F.hash(id_column), F.lit(_INDEX_BUCKETS))
-    place = F.row_number().over(Window.partitionBy(bucket).orderBy(id_column)) - 1
-    return materialize(rows.select(id_column).distinct().withColumn(name, place * _INDEX_BUCKETS + bucket))
+    bucket = F.pmod(F.hash(*rows.columns), F.lit(_INDEX_BUCKETS))
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy(*rows.columns)) - 1
+    return materialize(rows.withColumn(name, place * _INDEX_BUCKETS + bucket))
+
+
+def _ratings(purchases: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """Purchases by number. A brand goes by the number of its first item."""
+    items_of_brand = items.groupBy("brand_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return lookup(lookup(purchases, users, "user_id"), items_of_brand, "brand_id").selectExpr(
+        "user", "items[0] AS brand", "items[user % size(items)] AS item", "1 + ln(receipts) AS rating"
+    )
+
+
+def _factorize(ratings: DataFrame, rating_count: int, seed: int) -> ALSModel:
+    fewest, most = (1 + rating_count // size for size in (_LARGEST_BLOCK, _SMALLEST_BLOCK))
+    blocks = max(fewest, min(most, ratings.sparkSession.sparkContext.defaultParallelism))
+    return ALS(implicitPrefs=True, rank=_FACTORS, regParam=0.3, maxIter=8, seed=seed).setNumBlocks(blocks).fit(ratings)
 
 
 def _best_of_page(users: DataFrame, brands: DataFrame, ratings: DataFrame, first_brand: int, top: int) -> DataFrame:

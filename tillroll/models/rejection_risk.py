@@ -1,15 +1,13 @@
 """Which new receipts are likely to be rejected."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import real_date
 from tillroll.functions.money import item_spend
-from tillroll.functions.scaling import signed_log
 from tillroll.functions.sketches import row_fingerprint
+from tillroll.models.features import feature_vector, signed_log
 from tillroll.quality.checks import DEFAULT_THRESHOLDS
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, Tables
@@ -41,18 +39,19 @@ def rejection_risk_model(spark: SparkSession, source: Source, train_before: int
     """
     tables = Tables(spark, source)
     examples = materialize(_examples(_decided_receipts(tables.receipts), tables.items))
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
+    vectors = examples.withColumns({"features": feature_vector(list(FEATURES)), "label": F.expr("int(rejected)")})
     is_training = F.col("scan_date_id") < train_before
-    training, scored = vectors.where(is_training), vectors.where(~is_training)
+    training, later = vectors.where(is_training), vectors.where(~is_training)
 
     seen, rejections = training.selectExpr("count(*)", "count_if(rejected)").first()
     if 0 < rejections < seen:
-        model = LogisticRegression(regParam=0.001, tol=1e-4).fit(training.withColumn("label", F.expr("int(rejected)")))
-        scored, risk = model.transform(scored), vector_to_array("probability")[1]
+        # With so few features, reweighted least squares needs far fewer passes than a gradient method.
+        regression = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=0.001, predictionCol="risk")
+        scored = regression.fit(training).transform(later)
     else:
         # With one outcome or none there is nothing to tell apart; use the smoothed share of rejections.
-        risk = F.lit((rejections + 1) / (seen + 2))
-    return scored.select("receipt_id", "rejected", risk.alias("risk"))
+        scored = later.withColumn("risk", F.lit((rejections + 1) / (seen + 2)))
+    return scored.select("receipt_id", "rejected", "risk")
 
 
 def _decided_receipts(receipts: DataFrame) -> DataFrame:

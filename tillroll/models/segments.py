@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from tillroll.clock import DEFAULT_AS_OF, day_id
 from tillroll.concurrency import map_concurrently
 from tillroll.functions.dates import real_date
 from tillroll.functions.money import money_sum
+from tillroll.models.features import feature_vector, standardized
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, Tables
 
@@ -32,8 +32,8 @@ def user_segments(
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
     logarithms = {f"log_{measure}": F.log1p(measure) for measure in MEASURES}
-    vectors = VectorAssembler(inputCols=list(logarithms), outputCol="logs").transform(users.withColumns(logarithms))
-    points = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(vectors).transform(vectors)
+    scaled = standardized(users.withColumns(logarithms), list(logarithms))
+    points = scaled.withColumn("features", feature_vector(list(logarithms)))
     starts = [
         KMeans(k=segments, seed=seed + start, maxIter=50, tol=0.005, predictionCol="segment")
         for start in range(_STARTS)

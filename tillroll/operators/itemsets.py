@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import broadcast_if_small, lookup
-from tillroll.operators.rows import union_all
+from tillroll.operators.rows import evaluated_once, union_all
 from tillroll.sources.scratch import materialize
 
 # The number of one basket's items that go into one side of a tile, at most on average.
@@ -69,12 +69,12 @@ def frequent_sets(members: DataFrame, min_count: int) -> DataFrame:
             "concat(items, array(item)) AS items", "slice(rest, position + 2, size(rest)) AS rest"
         )
         levels.append(broadcast_if_small(_frequent_extensions(branches, min_count)))
-        growing = materialize(
+        trimmed = (
             branches.where("size(rest) >= 2")
             .join(levels[-1], "items")
             .selectExpr("items", "filter(rest, item -> counts[item] IS NOT NULL) AS rest")
-            .where("size(rest) >= 2")
         )
+        growing = materialize(evaluated_once(trimmed).where("size(rest) >= 2"))
     return (
         union_all(levels)
         .where("size(items) >= 2")

@@ -100,4 +100,5 @@ def _combine(answers: dict[str, DataFrame]) -> DataFrame:
     )
     best_first = Window.partitionBy("question").orderBy(*business.leaders_first("value", "subject"))
     position = F.coalesce("current_rank", F.row_number().over(best_first))
-    return rows.select("question", position.alias("position"), "subject", "value")
+    report = rows.select("question", position.alias("position"), "subject", "value")
+    return report.sortWithinPartitions("question", "position")

@@ -15,13 +15,13 @@ writes to an output folder at a time.
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.concurrency import map_concurrently
 from tillroll.sources import files
-from tillroll.sources.constants import no_rows
 from tillroll.sources.scratch import scratch_folder
 
 _MARKER = "_COMPLETE"
@@ -34,7 +34,7 @@ class Edition:
         self.spark = spark
         self.number = number
         self.label = label
-        self.path = f"{folder}/edition-{number:08d}-{label}"
+        self.path = f"{folder}/edition-{number:08d}-{quote(label, safe='')}"
         self._schemas: dict[str, StructType] = {}
 
     def path_of(self, table: str) -> str:
@@ -47,10 +47,7 @@ class Edition:
         return files.exists(self.spark, self.path_of(table))
 
     def read(self, table: str) -> DataFrame:
-        reader = self.spark.read
-        if table in self._schemas:
-            reader = reader.schema(self._schemas[table])
-        return reader.parquet(self.path_of(table))
+        return files.read_parquet(self.spark, [self.path_of(table)], self._schemas.get(table))
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a table and return it as read back."""
@@ -84,7 +81,7 @@ class Editions:
     def _started(self) -> Iterator[Edition]:
         for name in files.names_from_last(self.spark, self.folder, "edition-*-*"):
             _, number, label = name.split("-", 2)
-            yield Edition(self.spark, self.folder, int(number), label)
+            yield Edition(self.spark, self.folder, int(number), unquote(label))
 
     def newest_first(self) -> Iterator[Edition]:
         """The complete editions."""
@@ -102,8 +99,7 @@ class Editions:
 
     def read_appended(self, table: str, schema: str | StructType) -> DataFrame:
         """A table to which every edition adds rows."""
-        paths = [edition.path_of(table) for edition in self.holding(table)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        return files.read_parquet(self.spark, [edition.path_of(table) for edition in self.holding(table)], schema)
 
     @contextmanager
     def publish(self, label: str = "run") -> Iterator[Edition]:

@@ -1,10 +1,13 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillroll.sources.constants import no_rows
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -51,6 +54,14 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     return path
 
 
+def read_parquet(spark: SparkSession, paths: Sequence[str], schema: str | StructType | None = None) -> DataFrame:
+    """Read exactly these paths, whatever characters they have. Given a schema, there may be none."""
+    if not paths:
+        return no_rows(spark, schema)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*map(escape_glob, paths))
+
+
 def escape_glob(path: str) -> str:
     """Make Spark's readers take a path literally."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import lookup
 from tillroll.sources import files
-from tillroll.sources.constants import no_rows
 from tillroll.sources.editions import Edition, Editions
 
 # A small update still costs readers a listing and a task, so it weighs at least this much.
@@ -86,9 +85,7 @@ class KeyedTable:
         return [], changes
 
     def _scan(self, editions: Editions, paths: list[str]) -> DataFrame:
-        schema = f"{self.schema}, _edition bigint"
-        spark = editions.spark
-        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+        return files.read_parquet(editions.spark, paths, f"{self.schema}, _edition bigint")
 
     def _reconcile(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         """Only changed keys are aggregated. They are compared as structs, in which null equals null."""

@@ -34,4 +34,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return files.read_parquet(spark, [path], rows.schema)

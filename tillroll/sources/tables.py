@@ -11,6 +11,7 @@ from tillroll.operators.rows import spread, union_all
 from tillroll.schema import Table
 from tillroll.session import configure
 from tillroll.sources.editions import Edition, Editions
+from tillroll.sources.files import read_parquet
 
 # Where a job finds its input: a folder with one ``NAME.parquet`` per table, the output folder of another
 # job, or DataFrames by table name (catalog tables, for example).
@@ -38,13 +39,13 @@ class Tables:
     def read(self, table: Table) -> DataFrame:
         if isinstance(self.source, Mapping):
             return self.source[table.name].select(table.columns)
-        return self.spark.read.schema(table.schema).parquet(self.path_of(table))
+        return read_parquet(self.spark, [self.path_of(table)], table.schema)
 
     def read_as_stored(self, table: Table) -> DataFrame:
         """A table with the columns and types it really has, rather than the declared ones."""
         if isinstance(self.source, Mapping):
             return self.source[table.name]
-        return self.spark.read.parquet(self.path_of(table))
+        return read_parquet(self.spark, [self.path_of(table)])
 
     def export_lines(self, *raw_tables: Table) -> DataFrame:
         """The lines of some raw tables (default: all), tagged with ``source_table`` and ready to parse."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tillroll.operators.rows import union_all
 from tillroll.schema import Table
 from tillroll.sources.editions import Edition, Editions
+from tillroll.sources.files import escape_glob
 from tillroll.sources.tables import Tables
 
 
@@ -36,7 +37,7 @@ def arriving_lines(tables: Tables, schedule: Schedule, *raw_tables: Table) -> Da
     for table in raw_tables:
         folder, name = split(tables.path_of(table))
         # Written as a pattern, the path may name a single file as well as a folder.
-        streams.append(reader.schema(table.schema).parquet(f"{folder}/{{{name}}}"))
+        streams.append(reader.schema(table.schema).parquet(f"{escape_glob(folder)}/{{{name}}}"))
     # A batch is often a single file, and parsing it costs far more than dealing its lines out.
     return union_all(streams).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_path", "line_no")
 
