@@ -16,10 +16,15 @@ REQUIRED_DATES = {"users": {"lastLogin"}, "receipts": RECEIPT_DATES}
 JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", int: "number", Decimal: "number"}
 
 
+def _fraction(text: str) -> Decimal:
+    """Exact, unless the exponent is too extreme for arithmetic."""
+    return Decimal(text) if 0 < abs(float(text)) < float("inf") else Decimal(float(text))
+
+
 @cache
 def parse(line: str):
     try:
-        return json.loads(line, parse_float=Decimal, parse_constant=int)
+        return json.loads(line, parse_float=_fraction, parse_constant=int)
     except ValueError:
         return MALFORMED
 

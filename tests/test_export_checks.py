@@ -47,6 +47,12 @@ def test_negative_values_are_reported_under_their_path(spark, source):
     assert sorted(tuples_of(found, "path", "value")) == [("a.b[0][1].c", -1000), ("when.$date", -1)]
 
 
+def test_halves_of_surrogate_pairs_do_not_stop_the_check(spark, source):
+    line = r'{"a":{"\ud800":1,"\uDC01":-1,"\ud83c\udf4e":-2,"\\ud800":-3}}'
+    found = line_checks.json_negative_values(spark, source(raw_users=export("users.json", line)))
+    assert dict(tuples_of(found, "value", "path")) == {-1: "a.?", -2: "a.\N{RED APPLE}", -3: r"a.\ud800"}
+
+
 def test_expected_keys_come_from_the_first_record_not_the_first_line(spark, source):
     lines = export("users.json", "[]", '{"b":1,"a":null}', '{"a":[],"b":2}', '{"A":1,"b":1}')
     drift = file_checks.json_schema_drift(spark, source(raw_users=lines))

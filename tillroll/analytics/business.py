@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tillroll.clock import DEFAULT_AS_OF, month_start_id, months_before
 from tillroll.functions.dates import timestamp_literal
 from tillroll.functions.money import item_spend, money_sum
-from tillroll.operators.joins import in_key_range, lookup, with_key_in
+from tillroll.operators.joins import in_key_range, lookup
 from tillroll.sources.tables import Source, Tables
 
 DECIDED_STATUSES = ("ACCEPTED", "REJECTED")
+NEW_USER_MONTHS = 6
 
 # A month's date ids run from YYYYMM01 to just below YYYYMM01 plus this.
 _MONTH_SPAN = 100
@@ -29,10 +30,9 @@ def top_brands_recent_month(
     """
     tables = Tables(spark, source)
     month = month_start_id(as_of)
-    receipts = tables.receipts.where(_scanned_in(month))
-    items = tables.items.where(in_key_range(receipts, "receipt_id"))
+    receipts = tables.receipts.where(_scanned_in(month)).select("receipt_id")
     return (
-        _receipts_per_brand(receipts, items, tables.brands)
+        _receipts_per_brand(_items_on(receipts, tables.items), tables.brands)
         .where(_calendar_has(tables, month))
         .orderBy(*leaders_first("receipt_count"))
         .limit(top)
@@ -54,13 +54,11 @@ def brand_rank_change(
     tables = Tables(spark, source)
     current = month_start_id(as_of)
     previous = current - _MONTH_SPAN if within_year else month_start_id(months_before(as_of, 1))
-    receipts = tables.receipts.where(_scanned_in(current) | _scanned_in(previous)).withColumn(
-        "is_current", _scanned_in(current)
-    )
-    items = tables.items.where(in_key_range(receipts, "receipt_id"))
-    ranked = rank_brands(_receipts_per_brand(receipts, items, tables.brands, "is_current"), "is_current")
+    receipts = tables.receipts.where(_scanned_in(current) | _scanned_in(previous))
+    items = _items_on(receipts.select("receipt_id", _scanned_in(current).alias("is_current")), tables.items)
     return (
-        ranked.groupBy("brand_name")
+        rank_brands(_receipts_per_brand(items, tables.brands, "is_current"), "is_current")
+        .groupBy("brand_name")
         .agg(
             F.expr("max(receipt_count) FILTER (WHERE is_current) AS current_receipt_count"),
             F.expr("max(brand_rank) FILTER (WHERE is_current) AS current_rank"),
@@ -87,25 +85,43 @@ def items_by_status(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_spend_brand_new_users(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, months: int = 6
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, months: int = NEW_USER_MONTHS
 ) -> DataFrame:
     """The brand with the most spend among users created in the last ``months`` months.
 
     As in a plain join of the four tables, a repeated user, receipt or brand row counts its spend again.
-    Repeats are carried as a multiplier, so they never multiply the rows being joined.
     """
     tables = Tables(spark, source)
-    users = _new_users(tables, as_of, months).groupBy("user_id").agg(F.count("*").alias("copies"))
-    receipts = (
-        lookup(tables.receipts, users, "user_id").groupBy("receipt_id").agg(F.sum("copies").alias("copies"))
-    )
-    spend_by_id = (
-        lookup(tables.items, receipts, "receipt_id")
-        .groupBy("brand_id")
-        .agg(money_sum(item_spend() * F.col("copies")).alias("spend"))
+    return top_brand_by_spend(new_user_purchases(tables, as_of, months), tables.brands)
+
+
+def top_txn_brand_new_users(
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, months: int = NEW_USER_MONTHS
+) -> DataFrame:
+    """The brand on the most receipts of users created in the last ``months`` months."""
+    tables = Tables(spark, source)
+    return top_brand_by_transactions(new_user_purchases(tables, as_of, months), tables.brands)
+
+
+def new_user_purchases(tables: Tables, as_of: datetime, months: int = NEW_USER_MONTHS) -> DataFrame:
+    """``receipt_id``, ``brand_id`` and ``spend`` of each item row that a new user scanned, at any time.
+
+    Repeated user and receipt rows are carried as a multiplier of the spend, so they never multiply rows.
+    """
+    users = (
+        tables.users.where(F.col("created_date") >= timestamp_literal(months_before(as_of, months)))
+        .groupBy("user_id")
+        .agg(F.count("*").alias("copies"))
     )
+    receipts = lookup(tables.receipts, users, "user_id").groupBy("receipt_id").agg(F.sum("copies").alias("copies"))
+    spend = (item_spend() * F.col("copies")).alias("spend")
+    return lookup(tables.items, receipts, "receipt_id").select("receipt_id", "brand_id", spend)
+
+
+def top_brand_by_spend(purchases: DataFrame, brands: DataFrame) -> DataFrame:
+    spend_by_id = purchases.groupBy("brand_id").agg(money_sum("spend").alias("spend"))
     return (
-        lookup(tables.brands, spend_by_id, "brand_id")
+        lookup(brands, spend_by_id, "brand_id")
         .groupBy(F.col("name").alias("brand_name"))
         .agg(money_sum("spend").alias("total_spend"))
         .orderBy(*leaders_first("total_spend"))
@@ -113,14 +129,9 @@ def top_spend_brand_new_users(
     )
 
 
-def top_txn_brand_new_users(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, months: int = 6
-) -> DataFrame:
-    """The brand on the most receipts of users created in the last ``months`` months."""
-    tables = Tables(spark, source)
-    receipts = with_key_in(tables.receipts, _new_users(tables, as_of, months), "user_id")
+def top_brand_by_transactions(purchases: DataFrame, brands: DataFrame) -> DataFrame:
     return (
-        _receipts_per_brand(receipts, tables.items, tables.brands)
+        _receipts_per_brand(purchases, brands)
         .withColumnRenamed("receipt_count", "transaction_count")
         .orderBy(*leaders_first("transaction_count"))
         .limit(1)
@@ -143,15 +154,16 @@ def leaders_first(measure: str, subject: str = "brand_name") -> list[Column]:
     return [F.desc_nulls_first(measure), F.asc_nulls_last(subject)]
 
 
-def _receipts_per_brand(receipts: DataFrame, items: DataFrame, brands: DataFrame, *flags: str) -> DataFrame:
-    """``receipt_count``, the distinct ``receipts`` that show a brand name, per value of the ``flags``.
+def _items_on(recent_receipts: DataFrame, items: DataFrame) -> DataFrame:
+    """The items of some recent receipts, with the columns of those. Most others aren't even read."""
+    return lookup(items.where(in_key_range(recent_receipts, "receipt_id")), recent_receipts.distinct(), "receipt_id")
 
-    The receipts are a small selection, so they thin out the items before anything else is done with those.
-    """
-    bought = lookup(items, receipts.select("receipt_id", *flags).distinct(), "receipt_id")
+
+def _receipts_per_brand(items: DataFrame, brands: DataFrame, *periods: str) -> DataFrame:
+    """``receipt_count``, the distinct receipts that show a brand name, in each of the ``periods``."""
     return (
-        lookup(bought, brand_names(brands), "brand_id")
-        .groupBy(*flags, "brand_name")
+        lookup(items, brand_names(brands), "brand_id")
+        .groupBy(*periods, "brand_name")
         .agg(F.count_distinct("receipt_id").alias("receipt_count"))
     )
 
@@ -166,10 +178,6 @@ def _leading_status(receipts: DataFrame, measure: Column, name: str) -> DataFram
     )
 
 
-def _new_users(tables: Tables, as_of: datetime, months: int) -> DataFrame:
-    return tables.users.where(F.col("created_date") >= timestamp_literal(months_before(as_of, months)))
-
-
 def _scanned_in(month_start: int) -> Column:
     return F.col("scan_date_id").between(month_start, month_start + _MONTH_SPAN - 1)
 

@@ -16,6 +16,14 @@ from tillroll.sources.json_lines import read_json_lines
 # SQL for a record's id, the string at ``_id.$oid``.
 RECORD_ID = json_values.object_id("record['_id']")
 
+_HALF_PAIR = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
+_WHOLE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+_UP_TO_HALF_PAIR = rf"\G((?:[^\\]++|{_WHOLE_PAIR}|(?!{_HALF_PAIR})\\.)*+){_HALF_PAIR}"
+
+# Spark decodes half a surrogate pair as "?", but only after it has merged repeated keys, and fails the job if
+# two keys then turn out equal. So such escapes are replaced beforehand.
+_DECODABLE_LINE = rf"""if(contains(line, r'\u'), regexp_replace(line, r'{_UP_TO_HALF_PAIR}', '$1?'), line)"""
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``record``, a map from top-level key to JSON value, or else say which ``problem`` the line has.
@@ -25,7 +33,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     configure(lines.sparkSession)
     # Spark's parser ignores whatever follows the first value. Parsing "[line, checksum]" closes that gap:
     # the checksum is reached, as the second element, only if the line is exactly one value.
-    wrapped = "try_parse_json(concat('[', line, ',', xxhash64(line), ']'))"
+    wrapped = f"try_parse_json(concat('[', {_DECODABLE_LINE}, ',', xxhash64(line), ']'))"
     is_one_value = "try_variant_get(wrapped, '$[1]', 'bigint') <=> xxhash64(line)"
     as_object = "try_variant_get(wrapped, '$[0]', 'map<string,variant>')"
     problem = "CASE WHEN NOT is_one_value THEN 'malformed_json' WHEN record IS NULL THEN 'not_an_object' END"

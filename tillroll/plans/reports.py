@@ -11,7 +11,8 @@ from tillroll.operators.rows import union_all
 from tillroll.quality import checks
 from tillroll.quality.checks import DEFAULT_THRESHOLDS, Thresholds
 from tillroll.sources.editions import Editions
-from tillroll.sources.tables import Source
+from tillroll.sources.scratch import materialize
+from tillroll.sources.tables import Source, Tables
 
 # The columns of each answer that the combined report shows as its subject and value.
 _HEADLINES = {
@@ -32,13 +33,15 @@ def business_report(
     Publishes each answer, with its own columns, and ``report`` to the subfolder ``as_of=TIME``. A rerun
     replaces the report for that time and leaves the others.
     """
+    tables = Tables(spark, source)
+    new_user_purchases = materialize(business.new_user_purchases(tables, as_of))
     answers = {
         "top_brands_recent_month": business.top_brands_recent_month(spark, source, as_of),
         "brand_rank_change": business.brand_rank_change(spark, source, as_of),
         "avg_spend_by_status": business.avg_spend_by_status(spark, source),
         "items_by_status": business.items_by_status(spark, source),
-        "top_spend_brand_new_users": business.top_spend_brand_new_users(spark, source, as_of),
-        "top_txn_brand_new_users": business.top_txn_brand_new_users(spark, source, as_of),
+        "top_spend_brand_new_users": business.top_brand_by_spend(new_user_purchases, tables.brands),
+        "top_txn_brand_new_users": business.top_brand_by_transactions(new_user_purchases, tables.brands),
     }
     folder = output_dir and f"{output_dir}/as_of={as_of:%Y%m%dT%H%M%S}"
     with Editions(spark, folder).publish() as edition:
@@ -55,7 +58,10 @@ def warehouse_quality_run(
     """Run the eleven warehouse checks and return a scorecard of their violations.
 
     Publishes each check's result under its name, and ``scorecard``. Violations never fail the run.
+    The item fact, by far the largest table, is read once for all checks.
     """
+    tables = Tables(spark, source)
+    totals = materialize(checks.item_totals(tables.items))
     null_counts = {
         "null_counts_user": checks.null_counts_user(spark, source),
         "null_counts_receipt": checks.null_counts_receipt(spark, source),
@@ -63,14 +69,14 @@ def warehouse_quality_run(
     counts = {
         "invalid_dates": checks.invalid_dates(spark, source, as_of),
         "brands_without_cpg": checks.brands_without_cpg(spark, source),
-        "orphan_items": checks.orphan_items(spark, source),
+        "orphan_items": checks.orphan_count(tables.receipts, totals),
     }
     listings = {
-        "receipt_total_mismatch": checks.receipt_total_mismatch(spark, source, thresholds),
+        "receipt_total_mismatch": checks.total_mismatches(tables.receipts, totals, thresholds),
         "duplicate_brand_codes": checks.duplicate_brand_codes(spark, source),
         "high_receipt_users": checks.high_receipt_users(spark, source, thresholds),
         "high_spend_receipts": checks.high_spend_receipts(spark, source, thresholds),
-        "item_count_mismatch": checks.item_count_mismatch(spark, source),
+        "item_count_mismatch": checks.count_mismatches(tables.receipts, totals),
         "scan_gap": checks.scan_gap(spark, source, thresholds),
     }
     with Editions(spark, output_dir).publish() as edition:

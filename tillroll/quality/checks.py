@@ -56,11 +56,7 @@ def receipt_total_mismatch(
     A receipt without a total, or without any priced item, has nothing to compare and passes.
     """
     tables = Tables(spark, source)
-    return (
-        lookup(tables.receipts, item_totals(tables.items), "receipt_id")
-        .where(differs("total_spent", "calculated_total", thresholds.total_tolerance))
-        .select("receipt_id", "total_spent", "purchased_item_count", "calculated_total")
-    )
+    return total_mismatches(tables.receipts, item_totals(tables.items), thresholds)
 
 
 def invalid_dates(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -112,14 +108,7 @@ def item_count_mismatch(spark: SparkSession, source: Source) -> DataFrame:
     A receipt stored twice counts its items twice. A receipt without a stated count passes.
     """
     tables = Tables(spark, source)
-    stated = tables.receipts.groupBy("receipt_id", "purchased_item_count").agg(F.count("*").alias("copies"))
-    return (
-        lookup(stated, item_totals(tables.items), "receipt_id", "left")
-        .selectExpr(
-            "receipt_id", "purchased_item_count", "copies * coalesce(barcoded_items, 0) AS actual_item_count"
-        )
-        .where("purchased_item_count <> actual_item_count")
-    )
+    return count_mismatches(tables.receipts, item_totals(tables.items))
 
 
 def brands_without_cpg(spark: SparkSession, source: Source) -> DataFrame:
@@ -151,12 +140,7 @@ def scan_gap(spark: SparkSession, source: Source, thresholds: Thresholds = DEFAU
 def orphan_items(spark: SparkSession, source: Source) -> DataFrame:
     """The number of item rows whose receipt is missing or unknown."""
     tables = Tables(spark, source)
-    return (
-        tables.items.groupBy("receipt_id")
-        .count()
-        .join(tables.receipts.select("receipt_id").distinct(), "receipt_id", "left_anti")
-        .selectExpr("coalesce(sum(count), 0) AS orphaned_items")
-    )
+    return orphan_count(tables.receipts, item_totals(tables.items))
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -165,7 +149,34 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def item_totals(items: DataFrame) -> DataFrame:
-    """What each receipt's item rows add up to: ``calculated_total`` and ``barcoded_items``."""
+    """What each receipt id's item rows add up to. It is all that the checks need from the item fact."""
     return items.groupBy("receipt_id").agg(
-        money_sum(item_spend()).alias("calculated_total"), F.count("barcode").alias("barcoded_items")
+        F.count("*").alias("item_rows"),
+        F.count("barcode").alias("barcoded_items"),
+        money_sum(item_spend()).alias("calculated_total"),
+    )
+
+
+def total_mismatches(receipts: DataFrame, totals: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """``receipt_total_mismatch``, given the ``item_totals``."""
+    return (
+        lookup(receipts, totals, "receipt_id")
+        .where(differs("total_spent", "calculated_total", thresholds.total_tolerance))
+        .select("receipt_id", "total_spent", "purchased_item_count", "calculated_total")
     )
+
+
+def count_mismatches(receipts: DataFrame, totals: DataFrame) -> DataFrame:
+    """``item_count_mismatch``, given the ``item_totals``."""
+    stated = receipts.groupBy("receipt_id", "purchased_item_count").agg(F.count("*").alias("copies"))
+    return (
+        lookup(stated, totals, "receipt_id", "left")
+        .selectExpr("receipt_id", "purchased_item_count", "copies * coalesce(barcoded_items, 0) AS actual_item_count")
+        .where("purchased_item_count <> actual_item_count")
+    )
+
+
+def orphan_count(receipts: DataFrame, totals: DataFrame) -> DataFrame:
+    """``orphan_items``, given the ``item_totals``."""
+    orphans = totals.join(receipts.select("receipt_id").distinct(), "receipt_id", "left_anti")
+    return orphans.selectExpr("coalesce(sum(item_rows), 0) AS orphaned_items")
