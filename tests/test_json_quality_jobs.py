@@ -117,6 +117,17 @@ def test_strict_check_fails_without_publishing(spark, tmp_path, output_dir):
     assert check_json_files(spark, [sound], output_dir, strict=True).count() == 1
 
 
+def test_a_folder_of_files_or_a_single_part_is_not_mistaken_for_an_empty_file(spark, tmp_path):
+    for folder in ("day one", "users.json"):
+        (tmp_path / folder).mkdir()
+    written(tmp_path / "day one" / "brands.json", '{"name":null}')
+    written(tmp_path / "day one" / "receipts.json")
+    part = written(tmp_path / "users.json" / "part-00003-a.txt", '{"tags":[]}')
+    findings = check_json_files(spark, [str(tmp_path / "day one"), part])
+    expected = [("brands", "null_value"), ("receipts", "empty_file"), ("users", "empty_list")]
+    assert sorted(tuples_of(findings, "entity", "check_name")) == expected
+
+
 def test_rerun_replaces_the_findings_and_a_stopped_run_changes_nothing(spark, source, output_dir, stop_at):
     json_quality_run(spark, source(raw_users=export("u.json", '{"old":null}')), output_dir)
     newer = source(raw_users=export("u.json", '{"new":null}'))

@@ -10,10 +10,15 @@ EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 def real_date(date_id: str) -> Column:
     """The day that a date id of eight digits stands for; null for ids like 0 or 20240230."""
+    year, month, day = f"{date_id} DIV 10000", f"{date_id} DIV 100 % 100", f"{date_id} % 100"
+    leap_day = f"int({year} % 4 = 0 AND {year} % 100 <> 0 OR {year} % 400 = 0)"
+    last_day = f"CASE WHEN {month} = 2 THEN 28 + {leap_day} WHEN {month} IN (4, 6, 9, 11) THEN 30 ELSE 31 END"
+    # Checked by arithmetic: the ``try_`` functions throw and catch an exception for every bad id.
     return F.expr(
-        f"""CASE WHEN {date_id} BETWEEN 10000101 AND 99991231 THEN date(try_make_timestamp_ntz(
-                int({date_id} DIV 10000), int({date_id} DIV 100 % 100), int({date_id} % 100), 0, 0, 0
-            )) END"""
+        f"""CASE WHEN {date_id} BETWEEN 10000101 AND 99991231
+                  AND {month} BETWEEN 1 AND 12 AND {day} BETWEEN 1 AND {last_day}
+                 THEN make_date(int({year}), int({month}), int({day}))
+            END"""
     )
 
 

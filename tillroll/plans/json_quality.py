@@ -1,9 +1,8 @@
 """The raw-file checker: findings, a readable log, and a gate that lets only sound files through."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +11,10 @@ from tillroll.exports.findings import DEFAULT_CHECKS, CheckOptions, Inspection,
 from tillroll.exports.log import log_entries, with_messages, write_text_log
 from tillroll.exports.parsing import parse_lines
 from tillroll.operators.joins import lookup
+from tillroll.schema import EXPORT_FILES
 from tillroll.sources import files
 from tillroll.sources.editions import Edition, Editions
-from tillroll.sources.json_lines import read_json_lines, write_json_lines
+from tillroll.sources.json_lines import file_paths_at, read_json_lines, write_json_lines
 from tillroll.sources.tables import Source, Tables
 
 
@@ -63,13 +63,11 @@ def check_json_files(
     options: CheckOptions = DEFAULT_CHECKS,
 ) -> DataFrame:
     """Run every check over a list of JSON-lines files; publish findings and log, and return the findings."""
-    paths = list(dict.fromkeys(files.qualified(spark, path) for path in paths))
-    now = datetime.now(UTC)
-    landed_at = [now if files.exists(spark, path) else None for path in paths]
-    due_files = spark.createDataFrame(
-        pa.table({"file_path": pa.array(paths, pa.string()), "landed_at": pa.array(landed_at, pa.timestamp("us"))})
-    )
-    lines = read_json_lines(spark, [path for path, landed in zip(paths, landed_at) if landed])
+    wanted = {files.qualified(spark, path) for path in paths}
+    present = sorted(path for path in wanted if files.exists(spark, path))
+    landed = dict.fromkeys(wanted.difference(present)) | dict.fromkeys(file_paths_at(spark, present), datetime.now())
+    due_files = spark.createDataFrame(list(landed.items()), EXPORT_FILES.schema)
+    lines = read_json_lines(spark, present)
     inspection = _inspect(lines, due_files, strict, options)
     with Editions(spark, output_dir).publish() as edition:
         written = _write_findings(edition, inspection)

@@ -69,20 +69,28 @@ def write_json_lines(lines: DataFrame, folder: str) -> None:
     )
 
 
+def file_paths_at(spark: SparkSession, paths: Sequence[str]) -> set[str]:
+    """The ``file_path`` of each file that ``read_json_lines`` would read, those without lines included."""
+    listing = spark.read.text([files.escape_glob(path) for path in paths]).inputFiles() if paths else []
+    return {_listed_file_path(uri) for uri in listing}
+
+
 def find_json_lines(spark: SparkSession, folder: str) -> dict[str, str]:
     """Every data file below a folder: its path within the folder, and the name of the file it is (part of)."""
     root = urlsplit(files.qualified(spark, folder), allow_fragments=False).path
     listing = spark.read.option("recursiveFileLookup", True).text(files.escape_glob(folder)).inputFiles()
-    found = {}
-    for uri in listing:
-        path = unquote(urlsplit(uri).path)
-        whole = re.sub(_PART, "", path)
-        written = re.search(_WRITTEN_FILE, whole)
-        found[relpath(path, root)] = basename(unquote(written[1]) if written else whole)
-    return found
+    return {relpath(unquote(urlsplit(uri).path), root): basename(_listed_file_path(uri)) for uri in listing}
+
+
+def _listed_file_path(uri: str) -> str:
+    """``_file_path`` for an entry of a listing, which spells a local path with three slashes."""
+    whole = re.sub(_PART, "", unquote(uri).replace(":///", ":/", 1))
+    written = re.search(_WRITTEN_FILE, whole)
+    return unquote(written[1]) if written else whole
 
 
 def _file_path(uri: Column) -> Column:
+    """A part goes by the path of its folder, or by the name that ``write_json_lines`` gave that folder."""
     whole = F.regexp_replace(_unquote(uri), _PART, "")
     written_name = _unquote(F.regexp_extract(whole, _WRITTEN_FILE, 1))
     return F.when(whole.rlike(_WRITTEN_FILE), written_name).otherwise(whole)
