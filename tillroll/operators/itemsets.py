@@ -72,7 +72,7 @@ def frequent_sets(members: DataFrame, min_count: int) -> DataFrame:
         trimmed = (
             branches.where("size(rest) >= 2")
             .join(levels[-1], "items")
-            .selectExpr("items", "filter(rest, item -> counts[item] IS NOT NULL) AS rest")
+            .selectExpr("items", "array_intersect(map_keys(counts), rest) AS rest")
         )
         growing = materialize(evaluated_once(trimmed).where("size(rest) >= 2"))
     return (
@@ -126,12 +126,12 @@ def _for_both_items(pairs: DataFrame, items: DataFrame, column: str) -> DataFram
 
 
 def _frequent_extensions(branches: DataFrame, min_count: int) -> DataFrame:
-    """For each set of ``items``, the ``counts`` of the further items with which it is frequent."""
+    """For each set of ``items``, the ``counts`` of the further items with which it is frequent, in item order."""
     return (
         branches.selectExpr("items", "explode(rest) AS item")
         .groupBy("items", "item")
         .count()
         .where(F.col("count") >= min_count)
         .groupBy("items")
-        .agg(F.expr("map_from_entries(collect_list(struct(item, count))) AS counts"))
+        .agg(F.expr("map_from_entries(sort_array(collect_list(struct(item, count)))) AS counts"))
     )
