@@ -155,8 +155,9 @@ def leaders_first(measure: str, subject: str = "brand_name") -> list[Column]:
 
 
 def _items_on(recent_receipts: DataFrame, items: DataFrame) -> DataFrame:
-    """The items of some recent receipts, with the columns of those. Most others aren't even read."""
-    return lookup(items.where(in_key_range(recent_receipts, "receipt_id")), recent_receipts.distinct(), "receipt_id")
+    """The brand ids on some recent receipts, with the columns of those. Most other items aren't even read."""
+    in_range = items.where(in_key_range(recent_receipts, "receipt_id"))
+    return lookup(in_range.select("receipt_id", "brand_id").distinct(), recent_receipts.distinct(), "receipt_id")
 
 
 def _receipts_per_brand(items: DataFrame, brands: DataFrame, *periods: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Merge incoming rows, one per key, into a stored table whose keys may repeat.
 
 Stored rows outside the range of the incoming keys are never joined. Pass ``incoming`` as a stored table: it is
-read more than once, and while its known size is small, nothing is shuffled at all.
+read more than once, and its known size lets Spark broadcast it while it is small.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,9 +25,9 @@ def describe_stored(incoming: DataFrame, stored: DataFrame, key: str, *aggregate
     The aggregates see the stored columns by name and the incoming row as the struct ``incoming``. They are
     null for a key that isn't stored.
     """
-    candidates = stored.where(in_key_range(incoming, key))
+    candidates = stored.where(in_key_range(incoming, key)).groupBy(incoming.columns).agg(F.count("*").alias("copies"))
     matches = lookup(candidates, incoming.select(key, F.struct("*").alias("incoming")), key)
-    described = matches.groupBy(key).agg(F.count("*").alias("stored_rows"), *aggregates)
+    described = matches.groupBy(key).agg(F.sum("copies").alias("stored_rows"), *aggregates)
     return incoming.join(described, key, "left").fillna({"stored_rows": 0})
 
 

@@ -77,11 +77,12 @@ def _refresh(tables: Tables, edition: Edition) -> None:
     staged = materialize(staging.stage_receipts(tables.export_lines(RAW_RECEIPTS), item_columns))
     exported = exported_ids(staged)
     exported_months = scan_months(staged, "receipt_id")
-    vacated = scan_months(lookup(tables.receipts, exported, "receipt_id", "left_semi"))
-    touched = materialize(vacated.unionByName(exported_months.drop("receipt_id")).distinct())
+    stored_months = scan_months(tables.receipts.where(in_key_range(exported, "receipt_id")), "receipt_id")
+    vacated = stored_months.join(exported, "receipt_id", "left_semi")
+    touched = materialize(vacated.unionByName(exported_months).select("scan_month").distinct())
 
     in_touched = tables.receipts.join(touched, F.expr("scan_date_id DIV 100 = scan_month"), "left_semi")
-    kept_months = materialize(scan_months(lookup(in_touched, exported, "receipt_id", "left_anti"), "receipt_id"))
+    kept_months = materialize(scan_months(in_touched, "receipt_id").join(exported, "receipt_id", "left_anti"))
     kept_items = tables.items.where(in_key_range(kept_months, "receipt_id"))
     fresh = _summarize((kept_months, kept_items), (exported_months, staging.item_rows(staged)))
     # The bare month rows replace those months in which nothing is left.
