@@ -107,7 +107,7 @@ class Editions:
         number = next((edition.number for edition in self._started()), 0) + 1
         edition = Edition(self.spark, self.folder, number, label)
         yield edition
-        files.create_marker(self.spark, f"{edition.path}/{_MARKER}")
+        files.create_file(self.spark, f"{edition.path}/{_MARKER}")
 
     def publish_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Publish independent tables as one edition and return them as read back."""

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +40,18 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fail if it exists."""
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file; fail if it exists."""
     file_system, location = _resolve(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
