@@ -11,7 +11,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import ROW_KEY, attach, keyed_texts, map_batches, text_udf, with_fields
+from tillroll.llm.bloom import bloom_filter, may_hold
+from tillroll.llm.frames import ROW_KEY, attach_to_few, keyed_texts, map_batches, text_udf, with_fields
 from tillroll.llm.key_counts import partial_counts
 from tillroll.llm.words import (
     LETTERS_AND_DIGITS,
@@ -38,10 +39,6 @@ CONTEXT_WORDS = 96
 # Of so many consecutive n-grams of an item, the most common quarter are not used as seeds.
 SEED_NEIGHBOURHOOD = 16
 
-# A filter has this many bits per key, up to a fixed size. A crowded filter only lets more rows reach the join.
-FILTER_BITS_PER_KEY = 1024
-MAX_FILTER_BITS = 1 << 28
-
 # Latin-1 and general punctuation and spaces, such as curly quotes and dashes.
 _WIDE_PUNCTUATION = r"[\x{a0}-\x{bf}\x{2000}-\x{206f}]"
 
@@ -86,7 +83,7 @@ def find_contamination(
         raise ValueError(f"Seeds and sufficient copies must have from 1 to {PIECE_STEP} words.")
     pieces = _pieces(benchmark, rule, seed_words)
     seeds = _rare_seeds(docs, pieces, seed_words)
-    cut_out = partial(_passages, seed_words, _bloom_filter(seeds.select("seed")))
+    cut_out = partial(_passages, seed_words, bloom_filter(seeds.select("seed")))
     passages = materialize(
         map_batches(keyed_texts(docs), cut_out, _PASSAGES).withColumn("passage", F.monotonically_increasing_id())
     )
@@ -112,7 +109,7 @@ def find_contamination(
             *ROW_KEY, "n_items", "best.item_id", "-best.cost AS alignment_score", "best.similarity", "best.end_word"
         )
     )
-    marked = attach(docs, materialize(leaks))
+    marked = attach_to_few(docs, materialize(leaks))
     return marked.withColumns({"contaminated": F.col("n_items").isNotNull(), "n_items": F.expr("ifnull(n_items, 0)")})
 
 
@@ -150,7 +147,7 @@ def _rare_seeds(docs: DataFrame, pieces: DataFrame, seed_words: int) -> DataFram
     """``piece`` and ``seed``. An n-gram is as common as the product of its words' counts in the corpus."""
     words = pieces.select("piece", "grams", F.posexplode("piece_words").alias("position", "key"))
     words = words.withColumn("seed", F.get("grams", F.col("position"))).drop("grams")
-    counted = partial_counts(docs, partial(_words_passing, _bloom_filter(words.select("key"))))
+    counted = partial_counts(docs, partial(_words_passing, bloom_filter(words.select("key"))))
     counts = counted.groupBy("key").agg(F.sum("n").alias("n"))
     within_gram = Window.partitionBy("piece").orderBy("position").rowsBetween(0, seed_words - 1)
     neighbours = Window.partitionBy("piece", F.expr(f"position DIV {SEED_NEIGHBOURHOOD}"))
@@ -165,25 +162,6 @@ def _rare_seeds(docs: DataFrame, pieces: DataFrame, seed_words: int) -> DataFram
     )
 
 
-def _bloom_filter(keys: DataFrame) -> Broadcast:
-    """A filter of the hashes in one column. Each sets two bits of one 64-bit word, which Spark combines."""
-    keys = keys.toDF("key")
-    n_words = max(1, min(keys.count() * FILTER_BITS_PER_KEY, MAX_FILTER_BITS) // 64)
-    filled = (
-        keys.groupBy(F.expr(f"shiftrightunsigned(key, 12) % {n_words}"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(key & 63)) | shiftleft(1L, int(shiftright(key, 6) & 63)))"))
-        .toArrow()
-    )
-    words = np.zeros(n_words, np.int64)
-    words[filled[0].to_numpy()] = filled[1].to_numpy()
-    return keys.sparkSession.sparkContext.broadcast(words.view(np.uint64))
-
-
-def _may_hold(bloom_filter: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    words = bloom_filter[((keys >> 12) % len(bloom_filter)).view(np.int64)]
-    return ((words >> (keys & 63)) & (words >> ((keys >> 6) & 63)) & 1).astype(bool)
-
-
 def _normalized_words(texts: pa.Array) -> Words:
     raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
     folded = pa.array([text if text.isascii() else text.decode(errors="replace").lower().encode() for text in raw])
@@ -200,21 +178,21 @@ def _describe(seed_words: int, texts: pa.Array) -> pa.Array:
     )
 
 
-def _words_passing(bloom_filter: Broadcast, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _words_passing(wanted: Broadcast, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = _normalized_words(texts)
     hashes = words.hashes()
-    passing = np.flatnonzero(_may_hold(bloom_filter.value, hashes))
+    passing = np.flatnonzero(may_hold(wanted, hashes))
     return hashes[passing].view(np.int64), passing.searchsorted(words.offsets)
 
 
-def _passages(seed_words: int, bloom_filter: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _passages(seed_words: int, wanted: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each tile in which a seed may start, with its context and those n-grams."""
     for batch in batches:
         for block in blocks(batch["text"]):
             words = _normalized_words(batch["text"][block])
             hashes = words.hashes()
             grams = window_hashes(hashes, seed_words)
-            hits = np.flatnonzero(_may_hold(bloom_filter.value, grams))
+            hits = np.flatnonzero(may_hold(wanted, grams))
             owners = words.offsets.searchsorted(hits, side="right") - 1
             within_text = hits + seed_words <= words.offsets[owners + 1]
             hits, owners = hits[within_text], owners[within_text]

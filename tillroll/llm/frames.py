@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.bloom import may_be_in
 from tillroll.llm.words import blocks
 from tillroll.session import configure
 from tillroll.shipping import ship_library
@@ -70,6 +71,15 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     return rows.join(results, same_row, "left").drop(own_key, result_id, result_key)
 
 
+def attach_to_few(docs: DataFrame, results: DataFrame) -> DataFrame:
+    """``attach`` for stored results that few documents have. The texts of the others aren't shuffled."""
+    suspect = may_be_in(results, "doc_id")
+    added = [field for field in results.schema if field.name not in ROW_KEY]
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in added)
+    others = docs.where(~suspect).drop(*(field.name for field in added)).select("*", *nulls)
+    return attach(docs.where(suspect), results).union(others)
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a costly struct as columns. A generator keeps the optimizer from computing it twice."""
     fields = rows.select(struct.alias("fields")).schema[0].dataType.names

@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import ROW_KEY, attach, keyed_texts, let, map_batches, text_udf, with_fields
+from tillroll.llm.bloom import may_be_in, without
+from tillroll.llm.frames import ROW_KEY, attach_to_few, keyed_texts, let, map_batches, text_udf, with_fields
 from tillroll.llm.words import (
     Words,
     blocks,
@@ -61,35 +62,40 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50, keep_spacing: bool
         .withColumn("entry", F.monotonically_increasing_id())
         .drop("text")
     )
-    originals = materialize(sketches.groupBy("digest").agg(F.min(F.struct("doc_id", "entry")).alias("origin")))
-    whole_copies = sketches.join(originals, "digest").selectExpr(
-        *ROW_KEY, "0 AS start", "n_words AS length", "origin.doc_id AS origin_id", "0 AS origin_start"
+    originals = sketches.groupBy("digest").agg(F.min(F.struct("doc_id", "entry")).alias("origin"))
+    whole_copies = materialize(
+        lookup(sketches, originals, "digest")
+        .where("entry <> origin.entry")
+        .selectExpr("entry", *ROW_KEY, "n_words AS length", "origin.doc_id AS origin_id")
+        .withColumns({"start": F.lit(0), "origin_start": F.lit(0)})
     )
-    passages = _passages_with_recurring_minimizers(texts, sketches, originals, window)
+    passages = _passages_with_recurring_minimizers(texts, sketches, whole_copies, window)
     repeats = _verified_repeats(passages, _nonbranching_paths(passages, window))
 
     spans = F.sort_array(F.collect_set(F.struct("start", "length", "origin_id", "origin_start")))
-    losses = repeats.unionByName(whole_copies).where("origin_id < doc_id").groupBy(ROW_KEY).agg(spans.alias("spans"))
-    marked = attach(docs, materialize(losses)).withColumn("spans", F.coalesce("spans", F.array()))
+    later = repeats.unionByName(whole_copies.drop("entry")).where("origin_id < doc_id")
+    losses = materialize(later.groupBy(ROW_KEY).agg(spans.alias("spans")))
+    marked = attach_to_few(docs, losses).withColumn("spans", F.coalesce("spans", F.array()))
     cut = text_udf(spark, partial(_cut, keep_spacing), "n_words long, n_removed long, kept_text binary")
     result = with_fields(marked, cut("text", F.col("spans.start"), F.col("spans.length")))
     return result.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
 def _passages_with_recurring_minimizers(
-    texts: DataFrame, sketches: DataFrame, originals: DataFrame, window: int
+    texts: DataFrame, sketches: DataFrame, whole_copies: DataFrame, window: int
 ) -> DataFrame:
     """The stretches that may repeat: a ``passage`` number, ``ROW_KEY``, the first word's ``start``, and ``words``."""
-    runs = sketches.join(originals.select("origin.entry"), "entry", "left_semi").select("entry", F.inline("runs"))
+    runs = without(sketches, whole_copies, "entry").select("entry", F.inline("runs"))
     recurring = materialize(runs.groupBy("minimizer").count().where("count > 1").select("minimizer"))
-    suspects = (
+    suspects = materialize(
         runs.join(recurring, "minimizer", "left_semi")
         .groupBy("entry")
         .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
         .join(sketches.select("entry", *ROW_KEY), "entry")
     )
     cut_out = text_udf(texts.sparkSession, partial(_cut_out, window), "array<struct<start int, words binary>>")
-    passages = texts.join(materialize(suspects), ROW_KEY).select(*ROW_KEY, F.inline(cut_out("text", "runs")))
+    suspect_texts = texts.where(may_be_in(suspects, "doc_id")).join(suspects, ROW_KEY)
+    passages = suspect_texts.select(*ROW_KEY, F.inline(cut_out("text", "runs")))
     return materialize(passages.withColumn("passage", F.monotonically_increasing_id()))
 
 
