@@ -23,10 +23,10 @@ ZONE_ODDS = {INSIDE: 200.0, OUTSIDE: 0.002, UNMARKED: 1.0}
 # A tag that never stands in main text cancels so many words that always do.
 TAG_COST = 3.25
 
-# The prior counts as so many labelled tokens, and keeps some say however many there are, since labelled pages
-# come from few sites.
+# The prior counts as so many labelled tokens. Against pages that label themselves it keeps at least this share,
+# since they are tidier than the pages that need the weights most.
 PRIOR_TOKENS = 20
-MIN_PRIOR_SHARE = 0.25
+SELF_LABELLED_PRIOR_SHARE = 0.5
 
 
 def extract_main_text(pages: DataFrame, weights: Weights | None = None) -> DataFrame:
@@ -63,7 +63,8 @@ def fit_weights(pages: DataFrame, label: str | None = None, max_pages: int = 200
     sample = labelled.where(F.col("draw") <= F.lit(last_draw)).distinct()
     counts = map_batches(sample, _count_tokens, "zone string, kind string, is_content boolean, n long")
     totals = counts.groupBy("zone", "kind").agg(F.expr("sum(if(is_content, n, 0))"), F.sum("n")).collect()
-    weigh = partial(_weight, {(zone, kind): (in_content, n) for zone, kind, in_content, n in totals})
+    observed = {(zone, kind): (in_content, n) for zone, kind, in_content, n in totals}
+    weigh = partial(_weight, observed, 0 if label else SELF_LABELLED_PRIOR_SHARE)
     return {(zone, kind): weigh(zone, kind) for zone in ZONE_ODDS for kind in TEXT_PRIORS | TAG_PRIORS}
 
 
@@ -94,11 +95,11 @@ def _scores(tokens: Sequence[Token], weights: Weights) -> list[float]:
     return scores
 
 
-def _weight(observed: Mapping[tuple[str, str], tuple[int, int]], zone: str, kind: str) -> float:
+def _weight(observed: Mapping[tuple[str, str], tuple[int, int]], least_share: float, zone: str, kind: str) -> float:
     assumed = TEXT_PRIORS.get(kind) or TAG_PRIORS[kind]
     odds = ZONE_ODDS[zone] * assumed / (1 - assumed)
     in_content, n = observed.get((zone, kind), (0, 0))
-    prior_share = max(MIN_PRIOR_SHARE, PRIOR_TOKENS / (PRIOR_TOKENS + n))
+    prior_share = max(least_share, PRIOR_TOKENS / (PRIOR_TOKENS + n))
     chance = prior_share * odds / (1 + odds) + (1 - prior_share) * in_content / max(n, 1)
     return chance if kind in TEXT_PRIORS else -TAG_COST * (1 - chance)
 
