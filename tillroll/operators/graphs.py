@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, materialized
 
 _JUMPS_PER_PASS = 3
 
@@ -34,6 +34,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     return paths.selectExpr("node", "if(finished, target, NULL) AS root", "if(finished, hops, NULL) AS hops")
 
 
+@materialized
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of undirected links ``a``-``b`` with the least node they are connected to.
 
@@ -48,7 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         roots = follow_pointers(hooks).select("node", "root")
         labels = _relabel(labels, "component", roots).unionByName(roots.toDF("node", "component"))
         links = _between_different_nodes(_relabel(_relabel(links, "a", roots), "b", roots))
-    return materialize(labels.select("node", "component"))
+    return labels.select("node", "component")
 
 
 def link_groups(members: DataFrame, group: str, node: str) -> DataFrame:

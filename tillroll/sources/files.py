@@ -35,6 +35,11 @@ def names_from_last(spark: SparkSession, folder: str, pattern: str) -> Iterator[
         yield status.getPath().getName()
 
 
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    file_system, location = _resolve(spark, folder)
+    return {status.getPath().getName() for status in file_system.listStatus(location)}
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
@@ -54,6 +59,17 @@ def read_file(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The beginning of a file's content, decompressed as Spark's text reader would."""
+    context = spark.sparkContext
+    file_system, location = _resolve(spark, path)
+    codecs = getattr(context._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(context._jsc.hadoopConfiguration()).getCodec(location)
+    raw = file_system.open(location)
+    with closing(codec.createInputStream(raw) if codec else raw) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a new, uniquely named folder that goes away when the application ends."""
     path = f"{parent}/{prefix}-{uuid4().hex}"
@@ -63,6 +79,13 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     return path
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder early, but only if ``create_temporary_folder`` made it in this application."""
+    file_system, location = _resolve(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: str | StructType | None = None) -> DataFrame:
     """Read exactly these paths, whatever characters they have. Given a schema, there may be none."""
     if not paths:

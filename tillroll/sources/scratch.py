@@ -1,12 +1,17 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import is_local
 from tillroll.sources import files
 
+_steps_so_far: ContextVar[list[str]] = ContextVar("folders of the steps that a function has stored")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -32,6 +37,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     gives later steps column pruning, and gives the planner a measured size to choose joins by.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return files.read_parquet(spark, [path], rows.schema)
+    folder = scratch_folder(spark)
+    _steps_so_far.get([]).append(folder)
+    rows.write.parquet(f"{folder}/rows")
+    return files.read_parquet(spark, [f"{folder}/rows"], rows.schema)
+
+
+def materialized(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function so that its result is materialized, and what it materialized on the way is removed."""
+
+    @wraps(function)
+    def run(*arguments, **options) -> DataFrame:
+        scope = _steps_so_far.set(steps := [])
+        try:
+            rows = function(*arguments, **options)
+        finally:
+            _steps_so_far.reset(scope)
+        result = materialize(rows)
+        for folder in steps:
+            files.remove_temporary_folder(rows.sparkSession, folder)
+        return result
+
+    return run
