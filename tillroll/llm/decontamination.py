@@ -26,7 +26,7 @@ from tillroll.llm.words import (
     window_hashes,
 )
 from tillroll.operators.joins import lookup
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, materialized
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -81,6 +81,13 @@ def find_contamination(
     """
     if not 1 <= seed_words <= PIECE_STEP or rule.enough_words > PIECE_STEP:
         raise ValueError(f"Seeds and sufficient copies must have from 1 to {PIECE_STEP} words.")
+    marked = attach_to_few(docs, _leaks(docs, benchmark, rule, seed_words))
+    return marked.withColumns({"contaminated": F.col("n_items").isNotNull(), "n_items": F.expr("ifnull(n_items, 0)")})
+
+
+@materialized
+def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, seed_words: int) -> DataFrame:
+    """The best alignment of each ``ROW_KEY`` that has a leak."""
     pieces = _pieces(benchmark, rule, seed_words)
     seeds = _rare_seeds(docs, pieces, seed_words)
     cut_out = partial(_passages, seed_words, bloom_filter(seeds.select("seed")))
@@ -100,7 +107,7 @@ def find_contamination(
             (F.col("score") / (MATCH * F.size("piece_words"))).alias("similarity"),
         )
     )
-    leaks = (
+    return (
         aligned.groupBy(*ROW_KEY, "item_id")
         .agg(best.alias("best"))
         .groupBy(ROW_KEY)
@@ -109,8 +116,6 @@ def find_contamination(
             *ROW_KEY, "n_items", "best.item_id", "-best.cost AS alignment_score", "best.similarity", "best.end_word"
         )
     )
-    marked = attach_to_few(docs, materialize(leaks))
-    return marked.withColumns({"contaminated": F.col("n_items").isNotNull(), "n_items": F.expr("ifnull(n_items, 0)")})
 
 
 def smith_waterman(equal: np.ndarray) -> tuple[int, int]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.frames import ROW_KEY, keyed_texts, map_batches, text_udf, with_fields
 from tillroll.llm.words import blocks, lists, structs
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, materialized
 
 # The keys of a block of texts in one int64 array, and the offsets between the texts.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -28,6 +28,7 @@ def partial_counts(docs: DataFrame, keys_of: KeysOf) -> DataFrame:
     return map_batches(docs.select("text"), partial(_count, keys_of), "key long, n long")
 
 
+@materialized
 def sum_values(docs: DataFrame, keys_of: KeysOf, table: DataFrame) -> DataFrame:
     """For each ``ROW_KEY``: ``n_keys``, how many of them are known (``n_known``), and the ``total`` of their values.
 
@@ -52,7 +53,7 @@ def sum_values(docs: DataFrame, keys_of: KeysOf, table: DataFrame) -> DataFrame:
         .groupBy("entry")
         .agg(F.count_if("known").alias("rare_known"), F.sum("value").alias("rare_total"))
     )
-    return materialize(
+    return (
         sums.drop("rare_keys")
         .join(rare_sums, "entry", "left")
         .groupBy(ROW_KEY)

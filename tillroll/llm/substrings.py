@@ -25,7 +25,7 @@ from tillroll.llm.words import (
     window_minima,
 )
 from tillroll.operators.joins import lookup
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, materialized
 
 _SKETCH = "digest binary, n_words int, runs array<struct<minimizer long, first int, last int>>"
 
@@ -53,9 +53,17 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50, keep_spacing: bool
     """
     if window < 2:
         raise ValueError("A window has at least two words.")
-    spark = docs.sparkSession
+    marked = attach_to_few(docs, _lost_spans(docs, window)).withColumn("spans", F.coalesce("spans", F.array()))
+    cut = text_udf(docs.sparkSession, partial(_cut, keep_spacing), "n_words long, n_removed long, kept_text binary")
+    result = with_fields(marked, cut("text", F.col("spans.start"), F.col("spans.length")))
+    return result.withColumn("kept_text", F.col("kept_text").cast("string"))
+
+
+@materialized
+def _lost_spans(docs: DataFrame, window: int) -> DataFrame:
+    """The ``spans`` of each ``ROW_KEY`` that has any."""
     texts = keyed_texts(docs).where("doc_id IS NOT NULL")
-    sketch = text_udf(spark, partial(_sketch, window), _SKETCH)
+    sketch = text_udf(docs.sparkSession, partial(_sketch, window), _SKETCH)
     sketches = materialize(
         with_fields(texts, sketch("text"))
         .where(F.col("n_words") >= window)
@@ -74,11 +82,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50, keep_spacing: bool
 
     spans = F.sort_array(F.collect_set(F.struct("start", "length", "origin_id", "origin_start")))
     later = repeats.unionByName(whole_copies.drop("entry")).where("origin_id < doc_id")
-    losses = materialize(later.groupBy(ROW_KEY).agg(spans.alias("spans")))
-    marked = attach_to_few(docs, losses).withColumn("spans", F.coalesce("spans", F.array()))
-    cut = text_udf(spark, partial(_cut, keep_spacing), "n_words long, n_removed long, kept_text binary")
-    result = with_fields(marked, cut("text", F.col("spans.start"), F.col("spans.length")))
-    return result.withColumn("kept_text", F.col("kept_text").cast("string"))
+    return later.groupBy(ROW_KEY).agg(spans.alias("spans"))
 
 
 def _passages_with_recurring_minimizers(
