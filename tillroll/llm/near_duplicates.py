@@ -12,10 +12,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.bloom import may_be_in, without
 from tillroll.llm.frames import ROW_KEY, attach, keyed_texts, text_udf, with_fields
 from tillroll.llm.linking import connect
 from tillroll.llm.words import LOWER_CASE, Words, blocks, lists, mix, offsets_of, run_starts, structs, window_hashes
-from tillroll.sources.scratch import materialize
+from tillroll.operators.joins import lookup
+from tillroll.sources.scratch import materialize, materialized
 
 # The chance that a pair exactly at the threshold agrees in too few coordinates. It falls fast above the threshold.
 MISS_CHANCE = 1e-6
@@ -47,6 +49,30 @@ def find_near_duplicates(
     is linked to nothing. Rows with the same id are one document and get the same component. A row with a null id
     is linked to nothing, has no component and is kept.
     """
+    return attach(docs, _groups(docs, shingle_words, threshold, coordinates).drop("n_rows"))
+
+
+def keep_one_of_each_group(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, coordinates: int = 128
+) -> DataFrame:
+    """The documents that ``find_near_duplicates`` calls kept, with their own columns and each id once.
+
+    If a kept id has several rows, the same one stays in every run. Rows with a null id lose only their exact
+    repeats. Documents that have no copies aren't shuffled.
+    """
+    groups = _groups(docs, shingle_words, threshold, coordinates)
+    dropped = groups.where("NOT kept").select("doc_id")
+    repeated = groups.groupBy("doc_id").agg(F.sum("n_rows").alias("n_rows")).where("n_rows > 1").select("doc_id")
+    affected = may_be_in(materialize(dropped.union(repeated)), "doc_id")
+    rows = docs.where(affected).select("doc_id", F.struct("*").alias("row")).join(dropped, "doc_id", "left_anti")
+    digest = F.sha2(F.to_json("row"), 256)
+    chosen = rows.groupBy("doc_id", F.when(F.col("doc_id").isNull(), digest)).agg(F.min_by("row", digest).alias("row"))
+    return docs.where(~affected).union(chosen.select("row.*"))
+
+
+@materialized
+def _groups(docs: DataFrame, shingle_words: int, threshold: float, coordinates: int) -> DataFrame:
+    """The result columns for each ``ROW_KEY``, and its number of rows."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1.")
     matches = required_matches(coordinates, threshold)
@@ -59,31 +85,33 @@ def find_near_duplicates(
         .drop("text")
     )
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0").withColumn("node", F.col("doc_id"))
-    firsts = materialize(linkable.groupBy("digest").agg(F.min(F.struct("node", "entry")).alias("first")))
-    equal_sets = linkable.join(firsts, "digest").selectExpr("node AS a", "first.node AS b")
-    distinct_sets = linkable.join(firsts.select("first.entry"), "entry", "left_semi")
+    firsts = linkable.groupBy("digest").agg(F.min(F.struct("node", "entry")).alias("first"))
+    equal_sets = materialize(
+        lookup(linkable, firsts, "digest").where("entry <> first.entry").selectExpr("entry", "node AS a", "first.node AS b")
+    )
 
     classes = connect(
-        _prefix_postings(distinct_sets, coordinates, matches),
+        _prefix_postings(linkable, equal_sets, coordinates, matches),
         linkable.selectExpr("entry", "node", "short_signature AS payload"),
         partial(_collision_test, matches),
     )
     classes = classes.unionByName(classes.selectExpr("component AS node", "component").distinct())
-    candidates = distinct_sets.join(classes, "node").selectExpr("component AS group", "entry", "weight", *ROW_KEY)
-    candidates = materialize(candidates)
+    candidates = linkable.selectExpr("entry", "node", "weight", *ROW_KEY).join(equal_sets, "entry", "left_anti")
+    candidates = materialize(candidates.join(classes, "node"))
+    candidate_texts = texts.where(may_be_in(candidates, "doc_id")).distinct().join(candidates, ROW_KEY)
     components = connect(
-        candidates.drop(*ROW_KEY),
-        texts.join(candidates, ROW_KEY).selectExpr("entry", "doc_id AS node", "text AS payload").distinct(),
+        candidates.selectExpr("component AS group", "entry", "weight"),
+        candidate_texts.selectExpr("entry", "node", "text AS payload"),
         partial(_jaccard_test, shingle_words, Fraction(threshold).limit_denominator(10_000)),
-        known_links=equal_sets,
+        known_links=equal_sets.drop("entry"),
     )
-    results = (
-        sketches.select(*ROW_KEY, "n_shingles")
-        .distinct()
+    return (
+        sketches.groupBy(*ROW_KEY, "n_shingles")
+        .agg(F.count("*").alias("n_rows"))
         .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .selectExpr(*ROW_KEY, "n_shingles", "coalesce(component, doc_id) AS component_id", "component IS NULL AS kept")
+        .withColumns({"component_id": F.coalesce("component", "doc_id"), "kept": F.col("component").isNull()})
+        .drop("component")
     )
-    return attach(docs, results)
 
 
 def required_matches(coordinates: int, threshold: float) -> int:
@@ -98,12 +126,12 @@ def required_matches(coordinates: int, threshold: float) -> int:
     return matches
 
 
-def _prefix_postings(sets: DataFrame, coordinates: int, matches: int) -> DataFrame:
-    """Each set's postings, except those in lists of one and in its ``matches - 1`` longest lists.
+def _prefix_postings(sets: DataFrame, equal_sets: DataFrame, coordinates: int, matches: int) -> DataFrame:
+    """Each distinct set's postings, except those in lists of one and in its ``matches - 1`` longest lists.
 
     Every coordinate has a hash function of its own, so a 64-bit value identifies the pair of coordinate and value.
     """
-    postings = sets.select("entry", F.posexplode("signature").alias("coordinate", "value"))
+    postings = without(sets, equal_sets, "entry").select("entry", F.posexplode("signature").alias("coordinate", "value"))
     shared_lists = materialize(postings.groupBy("value").count().where("count > 1"))
     prefixes = materialize(
         postings.join(shared_lists, "value")
@@ -113,9 +141,8 @@ def _prefix_postings(sets: DataFrame, coordinates: int, matches: int) -> DataFra
         .select("entry", F.slice(F.sort_array("ranks"), 1, F.size("ranks") - (matches - 1)).alias("ranks"))
     )
     values = F.transform("ranks", lambda rank: F.get("signature", (rank % coordinates).cast("int")))
-    return materialize(
-        prefixes.join(sets, "entry").select(F.explode(values).alias("group"), "entry", F.lit(1).alias("weight"))
-    )
+    posted = prefixes.join(sets.where(may_be_in(prefixes, "entry")), "entry")
+    return materialize(posted.select(F.explode(values).alias("group"), "entry", F.lit(1).alias("weight")))
 
 
 def _shingle_sets(shingle_words: int, texts: pa.Array) -> list[np.ndarray]:
