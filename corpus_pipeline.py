@@ -16,7 +16,7 @@ from tillroll import build_session
 from tillroll.llm.decontamination import find_contamination
 from tillroll.llm.frames import prepare, read_table
 from tillroll.llm.mixing import repeat_copies
-from tillroll.llm.near_duplicates import find_near_duplicates
+from tillroll.llm.near_duplicates import keep_one_of_each_group
 from tillroll.llm.quality_rules import apply_quality_rules
 from tillroll.llm.queries import standard_mix, store_and_verify
 from tillroll.sources.files import read_parquet
@@ -34,14 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     If that id has several rows, one of them stays, the same in every run. Rows with a null id are in no group, and
     lose only their exact repeats.
     """
-
-    def first_of_each_group(rows: DataFrame) -> DataFrame:
-        row = F.struct(*rows.columns)
-        kept = find_near_duplicates(rows).where("kept")
-        groups = kept.groupBy("doc_id", F.when(F.col("doc_id").isNull(), F.sha2(F.to_json(row), 256)))
-        return groups.agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row")).select("row.*")
-
-    return _with_own_columns(docs, first_of_each_group)
+    return keep_one_of_each_group(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
