@@ -12,7 +12,9 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.words import Words, offsets_of, ranges
 
-MAX_CACHED_WORDS = 1_000_000
+# The word cache has a fixed size, about 100 MB. A word that doesn't fit a slot is tokenized once per block.
+CACHE_SLOTS = 1 << 21
+SLOT_BYTES, SLOT_IDS = 24, 12
 
 # The published split pattern of word-level BPE vocabularies: no piece holds white space or depends on any.
 WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -38,8 +40,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives whole texts, without added special tokens, truncation or padding.
 
-    If the definition shows that a word's ids can't depend on its neighbours, the tokenizer sees each distinct word
-    once and the texts are put together from remembered ids, which is several times faster.
+    If the definition shows that a word's ids can't depend on its neighbours, the tokenizer sees only the words
+    that aren't in a cache, and the texts are put together from their words' ids, which is several times faster.
     """
 
     def __init__(self, definition: str):
@@ -49,29 +51,38 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = encodes_words_independently(json.loads(definition))
-        self._words = pa.array([], pa.large_binary())
-        self._ids = np.zeros(0, np.uint32)
-        self._offsets = np.zeros(1, np.int64)
+        self._words = np.zeros(CACHE_SLOTS, f"S{SLOT_BYTES}")
+        self._ids = np.zeros((CACHE_SLOTS, SLOT_IDS), np.min_scalar_type(max(self.tokenizer.get_vocab().values())))
+        self._counts = np.zeros(CACHE_SLOTS, np.uint8)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets between the texts."""
         if not self.by_word:
             return self._tokenize(texts.fill_null("").to_pylist())
         words = Words.of(texts)
-        entries = self._remember(words.strings())
-        starts = self._offsets[entries]
-        counts = self._offsets[entries + 1] - starts
-        return self._ids[ranges(starts, counts)], offsets_of(counts)[words.offsets]
-
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """The cache entry of each word. A full cache keeps its older half, where the frequent words are."""
-        known = len(self._words) if len(self._words) <= MAX_CACHED_WORDS else MAX_CACHED_WORDS // 2
-        numbered = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
-        ids, offsets = self._tokenize(numbered.dictionary[known:].cast(pa.large_string()).to_pylist())
-        self._words = numbered.dictionary
-        self._ids = np.concatenate([self._ids[: self._offsets[known]], ids])
-        self._offsets = np.concatenate([self._offsets[:known], self._offsets[known] + offsets])
-        return numbered.indices[known:].to_numpy()
+        numbered = words.strings().dictionary_encode()
+        pool, starts, counts = self._encode_words(numbered.dictionary)
+        entries = numbered.indices.to_numpy()
+        starts, counts = starts.take(entries), counts.take(entries)
+        return pool.take(ranges(starts, counts)), offsets_of(counts)[words.offsets]
+
+    def _encode_words(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and where each word's start in it and how many they are. A new word takes over its slot."""
+        slots = (Words.of(distinct).hashes() % len(self._words)).view(np.int64)
+        keys = np.array([word + b" " for word in distinct.to_pylist()], self._words.dtype)
+        missed = np.flatnonzero(self._words.take(slots) != keys)
+        ids, offsets = self._tokenize(distinct.take(missed).cast(pa.large_string()).to_pylist())
+
+        pool = np.concatenate([self._ids.take(slots, axis=0).ravel(), ids])
+        starts, counts = np.arange(len(slots)) * SLOT_IDS, self._counts[slots].astype(np.int64)
+        starts[missed], counts[missed] = len(slots) * SLOT_IDS + offsets[:-1], np.diff(offsets)
+
+        fitting = missed[np.strings.endswith(keys[missed], b" ") & (counts[missed] <= SLOT_IDS)]
+        taken, firsts = np.unique(slots[fitting], return_index=True)
+        new = fitting[firsts]
+        self._words[taken], self._counts[taken] = keys[new], counts[new]
+        self._ids[taken] = pool.take(starts[new, None] + np.arange(SLOT_IDS), mode="clip")
+        return pool, starts, counts
 
     def _tokenize(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [np.zeros(0, np.uint32)], []
