@@ -1,17 +1,19 @@
 """Brands that a user is likely to buy but hasn't yet."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.analytics.grains import receipt_brands
-from tillroll.concurrency import run_concurrently
+from tillroll.concurrency import map_concurrently
 from tillroll.operators.joins import lookup
 from tillroll.operators.rows import union_all
+from tillroll.shipping import ship_library
 from tillroll.sources.constants import no_rows
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, Tables
@@ -19,17 +21,15 @@ from tillroll.sources.tables import Source, Tables
 _CANDIDATES = "user_id string, brand_id string, score double"
 _RESULT = "user_id string, position int, brand_id string, score double"
 
-_FACTORS = 16
-_INDEX_BUCKETS = 4096
+_FACTORS = [f"factor_{number}" for number in range(16)]
+_ITERATIONS = 3
 
-# The factorization runs one block per core, as far as that keeps a block's purchases within these bounds.
-_SMALLEST_BLOCK, _LARGEST_BLOCK = 50_000, 5_000_000
+# Scores are rounded, so that the order in which tasks add numbers up can't decide between equal brands.
+_SCORE_DIGITS = 8
 
-# It solves for an item in one task, so a brand with more buyers than this is dealt into several items.
-MAX_BUYERS_PER_ITEM = 1_000_000
-
-# Brands are scored a page at a time. A page's factors, at most 8 MB, are all that is ever broadcast.
-BRANDS_PER_PAGE = 65536
+# Brands are scored a page at a time, and a page's factors are all that is ever broadcast. Pages are filled by
+# hash to about this size, half of what a bitmap of bought brands can hold.
+BRANDS_PER_PAGE = 16384
 _USERS_PER_PRODUCT = 256
 
 
@@ -38,33 +38,35 @@ def brand_recommendations(
 ) -> DataFrame:
     """Recommend to each user the ``top`` brands that they hadn't bought before a scan date id.
 
-    Tastes are learned by implicit-feedback matrix factorization. Confidence in a purchase grows only with
-    the logarithm of its number of receipts, so a kiosk account can't dictate everyone's taste.
+    Tastes are the leading singular vectors of the matrix of users and brands, found by subspace iteration from a
+    seeded hash of the brand ids. Every step is a sum, so the model is the same however the data is divided, and a
+    popular brand is added up by many tasks. A purchase weighs the logarithm of its number of receipts, and a user
+    counts less the more they buy, so a kiosk account can't dictate everyone's taste.
+
+    The matrix itself is never built. It is the product of who holds which basket and what each basket contains,
+    so a receipt id that many users share costs its users plus its brands, not their product.
     """
-    purchases = materialize(_purchases(Tables(spark, source), train_before))
-    purchase_count = purchases.count()
-    if not purchase_count:
+    holders, contents = _baskets(Tables(spark, source), train_before)
+    brands = materialize(contents.select("brand_id").distinct())
+    n_pages = -(-brands.count() // BRANDS_PER_PAGE)
+    if not n_pages:
         return no_rows(spark, _RESULT)
-    users, items = run_concurrently(
-        spark,
-        lambda: _numbered(purchases.select("user_id").distinct(), "user"),
-        lambda: _numbered(_brand_shards(purchases), "item"),
-    )
-    ratings = materialize(_ratings(purchases, users, items))
-    model = _factorize(ratings, purchase_count, seed)
-
-    # A buyer of a brand bought one of its items, so the brand's score is the sum of theirs.
-    summed = F.expr(f"array({', '.join(f'sum(features[{i}])' for i in range(_FACTORS))})")
-    brands = (
-        items.join(model.itemFactors.withColumnRenamed("id", "item"), "item")
-        .groupBy("brand_id")
-        .agg(F.min("item").alias("brand"), summed.alias("factors"))
-    )
-    users = users.join(model.userFactors.selectExpr("id AS user", "features AS factors"), "user")
-    (last_brand,) = items.select(F.max("item")).first()
+
+    def tastes(brands: DataFrame) -> DataFrame:
+        return _product(holders, _product(contents, brands, "brand_id", "basket"), "basket", "user_id")
+
+    brands = brands.selectExpr("brand_id", *(f"hash({seed}, '{name}', brand_id) / 2e9 AS {name}" for name in _FACTORS))
+    for _ in range(_ITERATIONS):
+        baskets = _product(holders.withColumn("weight", F.col("say")), tastes(brands), "user_id", "basket")
+        brands, strengths = _orthonormal(materialize(_product(contents, baskets, "basket", "brand_id")))
+
+    factors = F.array(*(F.col(name) * float(strength) for name, strength in zip(_FACTORS, strengths)))
+    place = F.row_number().over(Window.partitionBy("page").orderBy("brand_id")) - 1
+    pages = brands.select("brand_id", factors.alias("factors"), F.pmod(F.xxhash64("brand_id"), n_pages).alias("page"))
+    users = tastes(brands).select("user_id", F.array(*_FACTORS).alias("factors"))
+    users, pages = map_concurrently(spark, materialize, [users, pages.withColumn("place", place)])
     candidates = union_all(
-        _best_of_page(users, brands, ratings, first_brand, top)
-        for first_brand in range(0, last_brand + 1, BRANDS_PER_PAGE)
+        _best_of_page(users, pages.where(F.col("page") == page), holders, contents, top) for page in range(n_pages)
     )
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "brand_id")
     return (
@@ -74,74 +76,71 @@ def brand_recommendations(
     )
 
 
-def _purchases(tables: Tables, train_before: int) -> DataFrame:
-    receipts = tables.receipts.where((F.col("scan_date_id") < train_before) & F.col("user_id").isNotNull())
-    return (
-        lookup(receipt_brands(tables.items), receipts.select("receipt_id", "user_id").distinct(), "receipt_id")
-        .groupBy("user_id", "brand_id")
-        .agg(F.count("*").alias("receipts"))
-    )
-
-
-def _brand_shards(purchases: DataFrame) -> DataFrame:
-    shards = f"explode(sequence(1, ceil(count / {MAX_BUYERS_PER_ITEM}))) AS shard"
-    return purchases.groupBy("brand_id").count().selectExpr("brand_id", shards)
-
+def _baskets(tables: Tables, train_before: int) -> tuple[DataFrame, DataFrame]:
+    """Who holds each basket, with their ``say`` in the model, and the ``weight`` of each brand in it.
 
-def _numbered(rows: DataFrame, name: str) -> DataFrame:
-    """Give each of some distinct rows an integer, as the factorization needs.
-
-    Rows are numbered within hash buckets and the buckets interleaved: nearly dense, with no global sort.
+    The receipts that only one user scanned are together one basket, and each shared receipt is a basket of its own.
     """
-    bucket = F.pmod(F.hash(*rows.columns), F.lit(_INDEX_BUCKETS))
-    place = F.row_number().over(Window.partitionBy(bucket).orderBy(*rows.columns)) - 1
-    return materialize(rows.withColumn(name, place * _INDEX_BUCKETS + bucket))
+    scans = tables.receipts.where(F.col("scan_date_id") < train_before).select("receipt_id", "user_id").dropna()
+    sharing = scans.groupBy("receipt_id").agg(F.expr("min(user_id) < max(user_id) AS is_shared"))
+    basket = F.expr("if(is_shared, concat('receipt ', receipt_id), concat('user ', user_id))")
+    scans = materialize(lookup(scans, sharing, "receipt_id").withColumn("basket", basket))
+    contents = materialize(
+        lookup(receipt_brands(tables.items), scans.select("receipt_id", "basket").distinct(), "receipt_id")
+        .groupBy("basket", "brand_id")
+        .agg(F.expr("1 + ln(count(*)) AS weight"))
+    )
+    sizes = contents.groupBy("basket").agg(F.sum("weight").alias("size"))
+    held = lookup(scans.select("user_id", "basket").distinct(), sizes, "basket")
+    says = held.groupBy("user_id").agg(F.expr("1 / sqrt(sum(size)) AS say"))
+    return materialize(lookup(held, says, "user_id").selectExpr("user_id", "basket", "1 AS weight", "say")), contents
 
 
-def _ratings(purchases: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
-    """Purchases by number. A brand goes by the number of its first item."""
-    items_of_brand = items.groupBy("brand_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    return lookup(lookup(purchases, users, "user_id"), items_of_brand, "brand_id").selectExpr(
-        "user", "items[0] AS brand", "items[user % size(items)] AS item", "1 + ln(receipts) AS rating"
-    )
+def _product(matrix: DataFrame, vectors: DataFrame, over: str, by: str) -> DataFrame:
+    """A sparse matrix of ``weight``s times the factors of each ``over``, giving the factors of each ``by``."""
+    sums = (F.expr(f"sum(weight * {name}) AS {name}") for name in _FACTORS)
+    return lookup(matrix, vectors, over).groupBy(by).agg(*sums)
 
 
-def _factorize(ratings: DataFrame, rating_count: int, seed: int) -> ALSModel:
-    fewest, most = (1 + rating_count // size for size in (_LARGEST_BLOCK, _SMALLEST_BLOCK))
-    blocks = max(fewest, min(most, ratings.sparkSession.sparkContext.defaultParallelism))
-    return ALS(implicitPrefs=True, rank=_FACTORS, regParam=0.3, maxIter=8, seed=seed).setNumBlocks(blocks).fit(ratings)
+def _orthonormal(brands: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Unit vectors that span the same space, and their relative singular values; 0 for directions the data lack."""
+    products = ", ".join(f"sum({left} * {right})" for left in _FACTORS for right in _FACTORS[: _FACTORS.index(left) + 1])
+    gram = np.zeros((len(_FACTORS), len(_FACTORS)))
+    gram[np.tril_indices_from(gram)] = brands.selectExpr(f"array({products})").first()[0]
+    squares, directions = np.linalg.eigh(gram)
+    floor = squares.max() * 1e-9
+    rotation = directions * (squares > floor) / np.sqrt(np.maximum(squares, floor))
+    rotated = (" + ".join(f"{share:.17e} * {name}" for share, name in zip(column, _FACTORS)) for column in rotation.T)
+    strengths = (squares * (squares > floor) / squares.max()) ** 0.25
+    return brands.selectExpr("brand_id", *rotated).toDF("brand_id", *_FACTORS), strengths
 
 
-def _best_of_page(users: DataFrame, brands: DataFrame, ratings: DataFrame, first_brand: int, top: int) -> DataFrame:
+def _best_of_page(users: DataFrame, page: DataFrame, holders: DataFrame, contents: DataFrame, top: int) -> DataFrame:
     """Each user's best unbought brands of one page. Scores are a matrix product inside the user's task."""
-    on_page = F.col("brand").between(first_brand, first_brand + BRANDS_PER_PAGE - 1)
-    page = brands.where(on_page).toArrow().sort_by("brand")
-    if not page.num_rows:
-        return no_rows(users.sparkSession, _CANDIDATES)
-    shared_page = users.sparkSession.sparkContext.broadcast(page.combine_chunks().to_batches()[0])
-    kept = min(top, page.num_rows)
-
-    # Defined here so that they travel with the task and executors needn't have the package installed.
+    spark = users.sparkSession
+    offered = page.toArrow().sort_by("place").combine_chunks().to_batches()
+    if not offered or not offered[0].num_rows:
+        return no_rows(spark, _CANDIDATES)
+    in_basket = contents.join(page, "brand_id").groupBy("basket").agg(F.bitmap_construct_agg("place").alias("bought"))
+    bought = lookup(holders, in_basket, "basket").groupBy("user_id").agg(F.bitmap_or_agg("bought").alias("bought"))
+    ship_library(spark)
+    score = partial(_best_unbought, spark.sparkContext.broadcast(offered[0]), top)
+    return users.join(bought, "user_id").mapInArrow(score, _CANDIDATES)
+
+
+def _best_unbought(page: Broadcast, top: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def factors(rows: pa.RecordBatch) -> np.ndarray:
-        return rows["factors"].flatten().to_numpy().reshape(-1, _FACTORS).astype(np.float64)
-
-    def best_unbought(buyers: pa.RecordBatch, offered: pa.RecordBatch) -> pa.RecordBatch:
-        scores = factors(buyers) @ factors(offered).T
-        buyer_rows = np.arange(buyers.num_rows)
-        bought_rows = np.repeat(buyer_rows, buyers["bought"].value_lengths().fill_null(0))
-        scores[bought_rows, np.searchsorted(offered["brand"], buyers["bought"].flatten())] = -np.inf
-        rows, columns = np.repeat(buyer_rows, kept), np.argpartition(-scores, kept - 1, axis=1)[:, :kept].ravel()
-        best = {
-            "user_id": buyers["user_id"].take(rows),
-            "brand_id": offered["brand_id"].take(columns),
-            "score": scores[rows, columns],
-        }
-        return pa.record_batch(best).filter(pa.array(np.isfinite(best["score"])))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _USERS_PER_PRODUCT):
-                yield best_unbought(batch.slice(start, _USERS_PER_PRODUCT), shared_page.value)
-
-    bought = ratings.where(on_page).groupBy("user").agg(F.collect_list("brand").alias("bought"))
-    return users.join(bought, "user", "left").mapInArrow(score, _CANDIDATES)
+        return rows["factors"].flatten().to_numpy().reshape(len(rows), -1)
+
+    offered = page.value
+    for batch in batches:
+        for start in range(0, len(batch), _USERS_PER_PRODUCT):
+            buyers = batch.slice(start, _USERS_PER_PRODUCT)
+            bitmaps = np.frombuffer(b"".join(buyers["bought"].to_pylist()), np.uint8).reshape(len(buyers), -1)
+            scores = (factors(buyers) @ factors(offered).T).round(_SCORE_DIGITS)
+            scores[np.unpackbits(bitmaps, axis=1, count=len(offered), bitorder="little").view(bool)] = -np.inf
+            for _ in range(top):
+                best = np.arange(len(buyers)), scores.argmax(axis=1)
+                offers = [buyers["user_id"], offered["brand_id"].take(best[1]), scores[best]]
+                yield pa.record_batch(offers, ["user_id", "brand_id", "score"]).filter(np.isfinite(scores[best]))
+                scores[best] = -np.inf
