@@ -41,6 +41,26 @@ def test_abbreviations_and_misreads_join_their_product_and_no_other(spark, sourc
     ]
 
 
+def test_products_whose_abbreviations_coincide_stay_apart(spark, source, output_dir):
+    scans = [
+        (40, "1", "Acme butter 8 oz", "1"),
+        (9, "1", "ACME BTTR 8OZ", "1"),
+        (50, "2", "Acme batter 8 oz", "2"),
+        (1, "misread", "Acme Butter, 8oz", "1"),
+        (1, "vague", "ACME BTTR 8OZ", "2"),
+        (30, "3", "ACME BTTR 8OZ", "3"),
+        (1, None, "acme butter 8 oz", "1"),
+        (40, "4", "Acme beans 1 lb", "4"),
+        (50, "5", "Acme buns 1 lb", "5"),
+        (40, "6", "Chocolate 1 lb", "6"),
+        (50, "7", "Chocolatier 1 lb", "7"),
+    ]
+    items = [{"barcode": code, "description": text, "brand_id": "b"} for n, code, text, _ in scans for _ in range(n)]
+    product_entity_resolution(spark, source(fact_receipt_item=items), output_dir)
+    aliases = Editions(spark, output_dir).read("product_aliases")
+    assert set(tuples_of(aliases, "item_count", "barcode", "description", "product_id")) == set(scans)
+
+
 def test_descriptions_alone_recover_the_corrections_that_users_made(spark, sample, source, output_dir, record_property):
     items = sample.rows("fact_receipt_item")
     uncorrected = [row | {"user_flagged_barcode": None} for row in items]

@@ -18,6 +18,16 @@ def abbreviation_key(description_words: str, brand_words: str) -> Column:
     The first word, usually the brand, is cut to its stem. Later words of the brand's name are dropped, and
     the others lose their vowels: "Sunnyvale Farms mini rolls, 1 l" matches "SUNNYVA MN RLLS 1L".
     """
-    later_words = f"filter({description_words}, (word, i) -> i > 0 AND NOT word <=> get({brand_words}, i))"
-    skeleton = f"translate(array_join({later_words}, ' '), 'aeiou', '')"
+    skeleton = f"translate({_later_words(description_words, brand_words)}, 'aeiou', '')"
     return F.expr(f"concat(left(get({description_words}, 0), {STEM_LENGTH}), ' ', {skeleton})")
+
+
+def full_name(description_words: str, brand_words: str) -> Column:
+    """The words behind ``abbreviation_key``, uncut; null if the description is itself no more than abbreviated."""
+    first, later = f"get({description_words}, 0)", _later_words(description_words, brand_words)
+    is_spelled_out = f"length({first}) > {STEM_LENGTH} OR {later} RLIKE '[^ ][aeiou]'"
+    return F.expr(f"if({is_spelled_out}, concat({first}, ' ', {later}), NULL)")
+
+
+def _later_words(description_words: str, brand_words: str) -> str:
+    return f"array_join(filter({description_words}, (word, i) -> i > 0 AND NOT word <=> get({brand_words}, i)), ' ')"

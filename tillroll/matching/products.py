@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import abbreviation_key, words
+from tillroll.functions.text import abbreviation_key, full_name, words
 from tillroll.matching.barcodes import follow_votes
 from tillroll.operators.joins import lookup
 from tillroll.operators.rows import most_voted
@@ -11,14 +11,19 @@ from tillroll.sources.editions import Editions
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, Tables
 
+# A barcode on this many item rows is no mere misread, so it isn't given to one of several products by a guess.
+WELL_ATTESTED_ITEMS = 10
+
 
 def product_entity_resolution(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Group abbreviated descriptions and misread barcodes into products, and return the catalogue.
 
     1. A barcode that users correct more often than they accept stands for the barcode they correct it to.
     2. Each description gets a *signature*: its brand and a key that its abbreviations share.
-    3. Barcodes with the same most frequent signature are one product, whose ``product_id`` is the most
-       scanned of them. Items without a barcode join the product with their signature, or form a new one.
+    3. Barcodes with the same most frequent signature are candidates. They are one product if their spelled-out
+       names are equal too, so butter and batter stay apart. Its ``product_id`` is the most scanned of them.
+    4. A barcode that is known only by abbreviations joins the most scanned product with its signature, unless
+       there are several and the barcode is well attested. Items without a barcode are matched in the same way.
 
     Matching is by equal keys, never by comparing pairs. A barcode has only one signature, so a vague or
     garbled description can't chain products together. Publishes ``products`` and ``product_aliases``, which
@@ -55,25 +60,36 @@ def _with_signatures(variants: DataFrame, brand_names: DataFrame) -> DataFrame:
     return (
         lookup(rows, brand_words, "likely_brand", "left")
         .withColumn("words", words("description"))
-        .select(*variants.columns, F.md5(signature).alias("signature"))
+        .withColumns({"signature": F.md5(signature), "name": F.md5(full_name("words", "brand_words"))})
+        .select(*variants.columns, "signature", "name")
     )
 
 
 def _assign_products(variants: DataFrame) -> DataFrame:
     """An item with neither barcode nor description has no product."""
-    barcodes = most_voted(variants.where("final_barcode IS NOT NULL"), ["final_barcode"], "signature", "item_count")
-    leaders = barcodes.groupBy("signature").agg(
-        F.expr("min_by(final_barcode, struct(-total_votes, final_barcode)) AS leader")
+    coded = variants.where("final_barcode IS NOT NULL")
+    signatures = most_voted(coded, ["final_barcode"], "signature", "item_count").drop("votes")
+    names = most_voted(coded, ["final_barcode", "signature"], "name", "item_count").drop("votes", "total_votes")
+    barcodes = materialize(signatures.join(names, ["final_barcode", "signature"], "left"))
+
+    most_scanned = "min_by(final_barcode, struct(name IS NULL, -total_votes, final_barcode))"
+    by_name = barcodes.groupBy("signature", "name").agg(F.expr(f"{most_scanned} AS namesake"))
+    by_signature = barcodes.groupBy("signature").agg(
+        F.expr(f"{most_scanned} AS leader"), F.expr("min(name) < max(name) AS is_ambiguous"), F.count("name").alias("named")
     )
-    main_signatures = barcodes.selectExpr("final_barcode", "signature AS main_signature")
-    signed = lookup(variants, main_signatures, "final_barcode", "left").withColumn(
-        "signature", F.coalesce("main_signature", "signature")
+    of_barcode = barcodes.selectExpr("final_barcode", "struct(signature, name, total_votes) AS main")
+    described = lookup(variants, of_barcode, "final_barcode", "left").withColumns(
+        {column: F.expr(f"if(main IS NULL, {column}, main.{column})") for column in ("signature", "name")}
     )
-    return lookup(signed, leaders, "signature", "left").selectExpr(
+    stands_alone = f"if(name IS NULL, is_ambiguous AND main.total_votes >= {WELL_ATTESTED_ITEMS}, named > 0)"
+    own_id = "coalesce(final_barcode, concat('text-', md5(concat(signature, coalesce(name, only_name, '')))))"
+    only_names = variants.groupBy("signature").agg(F.expr("if(min(name) = max(name), min(name), NULL) AS only_name"))
+    matched = lookup(described, by_name, ["signature", "name"], "left")
+    return lookup(matched, only_names.join(by_signature, "signature", "left"), "signature", "left").selectExpr(
         "barcode",
         "description",
         "brand_id",
-        "coalesce(leader, final_barcode, concat('text-', signature)) AS product_id",
+        f"coalesce(namesake, if({stands_alone}, NULL, leader), {own_id}) AS product_id",
         "item_count",
     )
 
