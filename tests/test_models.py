@@ -9,6 +9,7 @@ import pytest
 
 from tests.support.tables import Dataset, assert_same_rows, pick, rows_of, tuples_of
 from tillroll.clock import day_id
+from tillroll.models import recommendations
 from tillroll.models.anomalies import receipt_anomaly_scores
 from tillroll.models.brand_classifier import item_brand_classifier
 from tillroll.models.forecast import daily_scan_forecast
@@ -16,6 +17,7 @@ from tillroll.models.recommendations import brand_recommendations
 from tillroll.models.rejection_risk import rejection_risk_model
 from tillroll.models.segments import MEASURES, user_segments
 from tillroll.sources.editions import Editions
+from tillroll.sources.scratch import materialize
 
 both_samples = pytest.mark.parametrize("realistic", ["sample", "large_sample"], indirect=True)
 
@@ -164,7 +166,7 @@ def test_recommendations_are_five_unbought_brands_best_first(spark, dataset):
 
 def test_scoring_the_catalogue_in_pages_changes_nothing(spark, messy, monkeypatch):
     whole = rows_of(brand_recommendations(spark, messy.folder).drop("score"))
-    monkeypatch.setattr("tillroll.models.recommendations.BRANDS_PER_PAGE", 500)
+    monkeypatch.setattr("tillroll.models.recommendations.BRANDS_PER_PAGE", 7)
     assert_same_rows(brand_recommendations(spark, messy.folder).drop("score"), whole)
 
 
@@ -184,11 +186,28 @@ def test_recommendations_beat_the_most_popular_brands(spark, realistic, record_p
     assert hits > baseline_hits
 
 
-def test_recommendations_still_do_when_popular_brands_are_sharded(spark, large_sample, monkeypatch, record_property):
-    monkeypatch.setattr("tillroll.models.recommendations.MAX_BUYERS_PER_ITEM", 200)
-    hits, baseline_hits = hits_and_baseline_hits(spark, large_sample)
-    record_property("hits", (hits, baseline_hits))
-    assert hits > baseline_hits
+def test_recommendations_do_not_depend_on_how_the_work_is_divided(spark, sample, settings):
+    usual = rows_of(brand_recommendations(spark, sample.folder).drop("score"))
+    settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})
+    assert_same_rows(brand_recommendations(spark, sample.folder).drop("score"), usual)
+
+
+def test_a_receipt_that_everyone_shares_is_held_once(spark, source, monkeypatch):
+    def counted(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    sizes = []
+    monkeypatch.setattr(recommendations, "materialize", counted)
+    rows = [
+        {"receipt_id": receipt, "user_id": f"u{n}", "scan_date_id": 20240101, "brand_id": brand}
+        for n in range(200)
+        for receipt, brand in (("hot", f"common{n}"), (f"r{n}", f"rare{n % 9}"))
+    ]
+    offers = tuples_of(brand_recommendations(spark, source(fact_receipt=rows, fact_receipt_item=rows)), "brand_id")
+    assert len(offers) == 200 * 5 and all(brand.startswith("rare") for (brand,) in offers)
+    assert max(sizes) <= len(rows)
 
 
 def daily_volumes(dataset: Dataset) -> Counter:
@@ -234,10 +253,10 @@ def test_forecast_continues_a_weekly_pattern_and_ignores_the_future(spark, sourc
     assert [forecast for *_, forecast in sorted(tuples_of(result))] == pytest.approx(volumes[:7])
 
 
-def test_every_receipt_gets_a_finite_anomaly_score(spark, dataset):
+def test_every_receipt_gets_a_finite_anomaly_score_and_none_for_being_consistent(spark, dataset):
     scores = receipt_anomaly_scores(spark, dataset.folder).where("anomaly_score BETWEEN 0 AND 1e6")
     expected = dataset.sql("SELECT DISTINCT receipt_id FROM fact_receipt WHERE receipt_id IS NOT NULL")
-    assert_same_rows(scores.select("receipt_id"), expected)
+    assert_same_rows(scores.where("least(item_price_z, total_gap_z, account_z) >= 0").select("receipt_id"), expected)
 
 
 def test_a_total_is_unusual_only_for_the_user_who_never_spends_that_much(spark, source):

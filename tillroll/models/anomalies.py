@@ -19,7 +19,7 @@ HABITS = {
     "daily_volume": "ln(scans_that_day)",
 }
 
-# Inconsistencies are compared with all receipts: no user gets to make a habit of them.
+# Inconsistencies are compared with all receipts: no user gets to make a habit of them. Less than usual is no anomaly.
 INCONSISTENCIES = {
     "item_price": "oddest_price",
     "total_gap": f"abs({signed_log('total_spent')} - {signed_log('calculated_total')})",
@@ -42,7 +42,7 @@ def receipt_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """
     signals = standardized(materialize(_signals(Tables(spark, source))), list(SIGNALS))
     baselines = signals.groupBy("user_id").agg(*(_moments(name).alias(f"{name}_of_user") for name in HABITS))
-    distances = {name: _distance_from_habit(name) if name in HABITS else name for name in SIGNALS}
+    distances = {name: _distance_from_habit(name) if name in HABITS else f"greatest({name}, 0)" for name in SIGNALS}
     score = f"sqrt({' + '.join(f'{name}_z * {name}_z' for name in SIGNALS)})"
     largest = ", ".join(f"struct(abs({name}_z) AS size, '{name}' AS name)" for name in SIGNALS)
     return (
