@@ -8,7 +8,9 @@ from tests.support import naive_checks as naive
 from tests.support.messy import BROKEN_LINES
 from tests.support.tables import assert_same_rows, export, tuples_of
 from tillroll.exports import file_checks, line_checks
+from tillroll.exports.outsize import SAFE_DEPTH
 from tillroll.exports.profile import json_path_profile
+from tillroll.plans.loads import load_dim_user
 
 RAW_TABLES = ("raw_brands", "raw_users", "raw_receipts")
 
@@ -53,6 +55,45 @@ def test_halves_of_surrogate_pairs_do_not_stop_the_check(spark, source):
     assert dict(tuples_of(found, "value", "path")) == {-1: "a.?", -2: "a.\N{RED APPLE}", -3: r"a.\ud800"}
 
 
+def test_records_beyond_the_parsers_limits_are_still_records(spark, source):
+    def user(name: str, member: str) -> str:
+        return f'{{"_id":{{"$oid":"{name}"}},{member}}}'
+
+    depth, long_key = 2000, "k" * 60_000
+    near_the_cut = range(SAFE_DEPTH // 2 - 1, SAFE_DEPTH // 2 + 2)
+    hollow = "[" * (depth - 1) + "]" * (depth - 1)
+    lines = [
+        user("deep", f'"active":{hollow},"lastLogin":{{"$date":{hollow}}},"role":' + '{"a":' * depth + "-1" + "}" * depth),
+        user("digits", f'"big":{"9" * 5000},"fee":-2.{"0" * 1200}'),
+        user("key", f'"{long_key}":-3'),
+        user("abyss", '"a":' + "[" * 50_000 + "]" * 50_000),
+        user("cut", '"a":' + "[" * 50_000 + "]" * 49_999),
+        user("nan", f'"{long_key}":NaN'),
+        "[" * 1100 + "]" * 1100,
+        *('{"b":[' * level + f'-9,{{"c":"-{level}"}}' + "]}" * level for level in near_the_cut),
+    ]
+    folder = source(raw_users=export("users.json", *lines))
+    assert sorted(tuples_of(line_checks.json_unreadable_lines(spark, folder), "line_no", "problem")) == [
+        (3, "record_too_large"),
+        (4, "malformed_json"),
+        (5, "malformed_json"),
+        (6, "not_an_object"),
+    ]
+    negatives = dict(tuples_of(line_checks.json_negative_values(spark, folder), "value", "path"))
+    in_arrays = {-level: "b[0]." * (level - 1) + "b[1].c" for level in near_the_cut}
+    assert negatives == {-1: "role" + ".a" * depth, -2: "fee", -3: long_key} | in_arrays
+    assert sorted(tuples_of(load_dim_user(spark, folder), "user_id")) == [("deep",), ("digits",), ("key",)]
+    profile = dict(tuples_of(json_path_profile(spark, folder), "path", "record_count"))
+    assert (profile["_id"], profile[negatives[-1]]) == (3, 1)
+
+
+def test_ids_are_compared_as_they_are_written(spark, source):
+    oids = ["1", "1.0", "2.50", "2.50", "1e2", "1e2", "100.0", '"?"', r'"\ud800"', r'"\\ud800"', *[r'"\udc00?"'] * 2]
+    lines = (f'{{"note":"-1 \\" 2","_id":{{"$oid":0,"$oid": {oid} }}}}' for oid in oids)
+    found = file_checks.json_duplicate_ids(spark, source(raw_users=export("users.json", *lines)))
+    assert sorted(tuples_of(found, "oid", "occurrences")) == [("1e2", 2), ("2.50", 2), (r"\udc00?", 2)]
+
+
 def test_expected_keys_come_from_the_first_record_not_the_first_line(spark, source):
     lines = export("users.json", "[]", '{"b":1,"a":null}', '{"a":[],"b":2}', '{"A":1,"b":1}')
     drift = file_checks.json_schema_drift(spark, source(raw_users=lines))

@@ -17,7 +17,7 @@ from tillroll.sources.tables import Source, Tables
 def json_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Records whose top-level keys differ from those of their file's first record, and how."""
     parsed = parse_lines(Tables(spark, source).export_lines())
-    outlines = materialize(outline(parsed).drop("oid_type", "oid"))
+    outlines = materialize(outline(parsed).select("file_path", "line_no", "keys"))
     return schema_drift(outlines, broadcast_if_small(summarize_files(outlines)))
 
 
@@ -35,6 +35,7 @@ def outline(parsed: DataFrame, *more_columns: str) -> DataFrame:
         "sort_array(map_keys(record)) AS keys",
         f"{rules.OID_TYPE} AS oid_type",
         f"{rules.OID_TEXT} AS oid",
+        f"length({rules.PARSED_OID}) AS oid_length",
         *more_columns,
     )
 
@@ -70,9 +71,11 @@ def duplicate_ids(outlines: DataFrame, file_summaries: DataFrame) -> DataFrame:
     """The repeated ids of those files whose records are expected to have one."""
     repeated = (
         outlines.where("oid_type IS NOT NULL")
-        .groupBy("file_path", "oid_type", "oid")
+        # The length tells half a surrogate pair, which is shown as its escape, from a text that spells that escape.
+        .groupBy("file_path", "oid_type", "oid", "oid_length")
         .agg(F.count("*").alias("occurrences"), F.min("line_no").alias("first_line_no"))
         .where("occurrences > 1")
+        .drop("oid_length")
     )
     return lookup(repeated, files_with_ids(file_summaries), "file_path", "left_semi")
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.exports.outsize import is_outsize, parse_outsize
 from tillroll.functions import json_values
 from tillroll.operators.rows import evaluated_once
 from tillroll.session import configure
@@ -18,29 +19,42 @@ RECORD_ID = json_values.object_id("record['_id']")
 
 _HALF_PAIR = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
 _WHOLE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
-_UP_TO_HALF_PAIR = rf"\G((?:[^\\]++|{_WHOLE_PAIR}|(?!{_HALF_PAIR})\\.)*+){_HALF_PAIR}"
+_UP_TO_HALF_PAIR = rf"\G((?:[^\\]++|{_WHOLE_PAIR}|(?!{_HALF_PAIR})\\.)*+)({_HALF_PAIR})"
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 # Spark decodes half a surrogate pair as "?", but only after it has merged repeated keys, and fails the job if
 # two keys then turn out equal. So such escapes are replaced beforehand.
 _DECODABLE_LINE = rf"""if(contains(line, r'\u'), regexp_replace(line, r'{_UP_TO_HALF_PAIR}', '$1?'), line)"""
 
+# The line with every number turned into a string of its own text, and half surrogate pairs left as escapes.
+LINE_AS_WRITTEN = rf"""
+    regexp_replace(regexp_replace(line, r'{_UP_TO_HALF_PAIR}', r'$1\\$2'), r'{_UP_TO_NUMBER}', '$1"$2"')"""
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``record``, a map from top-level key to JSON value, or else say which ``problem`` the line has.
 
-    The problem is ``not_an_object`` for any other single JSON value and ``malformed_json`` for the rest.
+    The problem is ``not_an_object`` for any other single JSON value, ``record_too_large`` for a valid record that
+    can't be held, and ``malformed_json`` for the rest. ``deep`` lists the values that nest too deeply to stay in
+    the record, and is nearly always empty: see ``outsize``.
     """
     configure(lines.sparkSession)
     # Spark's parser ignores whatever follows the first value. Parsing "[line, checksum]" closes that gap:
     # the checksum is reached, as the second element, only if the line is exactly one value.
-    wrapped = f"try_parse_json(concat('[', {_DECODABLE_LINE}, ',', xxhash64(line), ']'))"
+    wrapped = f"if(outsize IS NULL, try_parse_json(concat('[', {_DECODABLE_LINE}, ',', xxhash64(line), ']')), NULL)"
     is_one_value = "try_variant_get(wrapped, '$[1]', 'bigint') <=> xxhash64(line)"
-    as_object = "try_variant_get(wrapped, '$[0]', 'map<string,variant>')"
-    problem = "CASE WHEN NOT is_one_value THEN 'malformed_json' WHEN record IS NULL THEN 'not_an_object' END"
-    parsed = lines.withColumn("wrapped", F.expr(wrapped)).selectExpr(
-        *lines.columns, f"{is_one_value} AS is_one_value", f"if({is_one_value}, {as_object}, NULL) AS record"
+    record = f"""if({is_one_value}, try_variant_get(wrapped, '$[0]', 'map<string,variant>'),
+                    cast(outsize.value AS map<string,variant>))"""
+    problem = "if(record IS NULL, coalesce(problem, if(is_one_value, 'not_an_object', 'malformed_json')), NULL)"
+    parsed = (
+        lines.withColumn("outsize", parse_outsize(F.expr(f"if({is_outsize('line')}, {_DECODABLE_LINE}, NULL)")))
+        .withColumn("wrapped", F.expr(wrapped))
+        .withColumns({"is_one_value": F.expr(is_one_value), "record": F.expr(record)})
+        .select(*lines.columns, "is_one_value", "record", "outsize.problem", "outsize.deep")
+    )
+    return evaluated_once(parsed).selectExpr(
+        *lines.columns, "record", f"{problem} AS problem", "coalesce(deep, array()) AS deep"
     )
-    return evaluated_once(parsed).selectExpr(*lines.columns, "record", f"{problem} AS problem")
 
 
 def entity_of(file_path: str = "file_path") -> Column:

@@ -1,72 +1,57 @@
 """Discover the schema that the exports really have."""
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.exports.parsing import parse_lines
+from tillroll.exports.rules import EVERY_LEVEL
+from tillroll.functions.json_values import json_type
+from tillroll.operators.rows import evaluated_once
 from tillroll.sources.tables import Source, Tables
 
-_PARTIAL_COUNTS = "source_table string, path string, json_type string, value_count bigint, record_count bigint"
-_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+
+def _nodes(values: str, lambda_head: str, path: str, value: str) -> str:
+    return f"transform({values}, {lambda_head} -> struct({path} AS path, {json_type(value)} AS type, {value} AS value))"
+
+
+_TOP_LEVEL = _nodes("map_entries(record)", "entry", "entry.key", "entry.value")
+_MEMBERS = _nodes(
+    "map_entries(cast(parent.value AS map<string,variant>))", "entry", "concat(parent.path, '.', entry.key)", "entry.value"
+)
+_ELEMENTS = _nodes("cast(parent.value AS array<variant>)", "element", "concat(parent.path, '[]')", "element")
+
+# Every value of a record as "type path". Each step notes one level of the tree and goes down to the next.
+_TYPED_PATHS = f"""
+    aggregate(
+        {EVERY_LEVEL},
+        struct({_TOP_LEVEL} AS level, cast(array() AS array<string>) AS noted),
+        (walk, step) -> if(
+            array_size(walk.level) = 0,
+            walk,
+            struct(
+                flatten(transform(
+                    filter(walk.level, node -> node.type IN ('object', 'array')),
+                    parent -> if(parent.type = 'object', {_MEMBERS}, {_ELEMENTS})
+                )) AS level,
+                concat(walk.noted, transform(walk.level, node -> concat(node.type, ' ', node.path))) AS noted
+            )
+        )
+    ).noted"""
+_DEEP_TYPED_PATHS = f"""transform(deep, found -> concat({json_type("parse_json(found.json)")}, ' ', found.shape))"""
 
 
 def json_path_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Every path in the exports, like ``items[].price``, with each JSON type it takes and how often.
 
-    ``value_count`` counts values and ``record_count`` the records with at least one. This visits every
-    value at any depth, which Spark's expressions can do only by copying each subtree. So each task walks
-    its own lines in Python and hands on nothing but its counts.
+    ``value_count`` counts values and ``record_count`` the records with at least one. The records are those that
+    the checks and loads see, and every value is visited, at any depth.
     """
-
-    # Defined here so that they travel with the task and executors needn't have the package installed.
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def typed_paths(record: dict) -> list[tuple[str, type]]:
-        found = list(record.items())
-        for path, value in found:
-            if type(value) is dict:
-                found += [(f"{path}.{key}", child) for key, child in value.items()]
-            elif type(value) is list:
-                found += [(f"{path}[]", child) for child in value]
-        return [(path, type(value)) for path, value in found]
-
-    def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = json.JSONDecoder(parse_int=float, parse_constant=refuse).decode
-        for batch in batches:
-            values, records = defaultdict(Counter), defaultdict(Counter)
-            for table, line in zip(batch["source_table"].to_pylist(), batch["line"].to_pylist()):
-                try:
-                    record = decode(line)
-                except (ValueError, RecursionError):
-                    continue
-                if type(record) is dict:
-                    paths = typed_paths(record)
-                    values[table].update(paths)
-                    records[table].update(set(paths))
-            counts = [
-                {
-                    "source_table": table,
-                    "path": path.encode(errors="replace").decode(),
-                    "json_type": _JSON_TYPES[kind],
-                    "value_count": value_count,
-                    "record_count": records[table][path, kind],
-                }
-                for table in values
-                for (path, kind), value_count in values[table].items()
-            ]
-            if counts:
-                yield pa.RecordBatch.from_pylist(counts)
-
+    records = parse_lines(Tables(spark, source).export_lines()).where("record IS NOT NULL")
+    walked = evaluated_once(records.selectExpr("source_table", f"concat({_TYPED_PATHS}, {_DEEP_TYPED_PATHS}) AS found"))
     return (
-        Tables(spark, source)
-        .export_lines()
-        .select("source_table", "line")
-        .mapInArrow(count_paths, _PARTIAL_COUNTS)
-        .groupBy("source_table", "path", "json_type")
-        .agg(F.sum("value_count").alias("value_count"), F.sum("record_count").alias("record_count"))
+        walked.selectExpr("source_table", "array_size(found) AS n", "posexplode(concat(found, array_distinct(found)))")
+        .groupBy("source_table", "col")
+        .agg(F.expr("count_if(pos < n) AS value_count"), F.expr("count_if(pos >= n) AS record_count"))
+        .withColumn("parts", F.split("col", " ", 2))
+        .selectExpr("source_table", "parts[1] AS path", "parts[0] AS json_type", "value_count", "record_count")
     )

@@ -1,9 +1,10 @@
-"""What can be wrong within one record, as SQL over the columns ``line``, ``record`` and ``entity``.
+"""What can be wrong within one record, as SQL over the columns ``line``, ``record``, ``deep`` and ``entity``.
 
 Each rule lists a record's defects of one kind. None needs another row, so any number of them run in a
 single pass, over a table or a stream.
 """
 
+from tillroll.exports.parsing import LINE_AS_WRITTEN
 from tillroll.functions import json_values
 from tillroll.functions.json_values import array_length, is_container, is_object, member, scalar_type
 
@@ -42,9 +43,16 @@ NEGATIVE_MEASURES = f"""
 
 _OID = member("record['_id']", "$oid")
 
-# The JSON type of a scalar ``_id.$oid``, and its text.
+# The JSON type of a scalar ``_id.$oid``, and its text as parsed.
 OID_TYPE = scalar_type(_OID)
-OID_TEXT = f"if(is_variant_null({_OID}), 'null', string({_OID}))"
+PARSED_OID = f"if({OID_TYPE} IS NULL, NULL, coalesce(string({_OID}), 'null'))"
+
+# Parsing makes 2.50 into 2.5 and half a surrogate pair into "?", so those rare ids are read again as written.
+OID_TEXT = rf"""coalesce(
+    if({OID_TYPE} = 'number' OR contains({PARSED_OID}, '?') AND contains(line, r'\u'),
+       string({member(f"try_parse_json({LINE_AS_WRITTEN})", "_id", "$oid")}),
+       NULL),
+    {PARSED_OID})"""
 
 # What is wrong with the shape of ``_id``; null if it is sound or absent.
 ID_PROBLEM = f"""
@@ -69,9 +77,9 @@ DATE_OUTCOMES = f"""
         ),
         field -> struct(
             field AS field,
-            CASE WHEN schema_of_variant({_DATE}) <> 'STRING'
-                      AND exists(array(try_cast({_DATE} AS double)),
-                                 millis -> millis >= {FIRST_VALID_DATE} AND millis <= {LAST_VALID_DATE})
+            CASE WHEN exists(array(try_cast({_DATE} AS double)),
+                             millis -> millis >= {FIRST_VALID_DATE} AND millis <= {LAST_VALID_DATE})
+                      AND schema_of_variant({_DATE}) <> 'STRING'
                       THEN 'valid'
                  WHEN record[field] IS NULL THEN 'missing_date'
                  WHEN {_DATE} IS NULL THEN 'incorrect_date_format'
@@ -102,11 +110,13 @@ _IN_ARRAY = f"""filter(
     transform(cast(parent.value AS array<variant>), (element, i) -> {_ELEMENT}), node -> node.is_container
 )"""
 
-# Each step replaces every container by its suspects, until only negative numbers are left. A tree can't be
-# deeper than its line has opening brackets.
+# A step for each level of a record, which can't be deeper than its line has opening brackets.
+EVERY_LEVEL = "sequence(1, octet_length(line) - octet_length(replace(replace(line, '{'), '[')))"
+
+# Each step replaces every container by its suspects, until only negative numbers are left.
 _NEGATIVE_LEAVES = f"""
     aggregate(
-        sequence(1, length(line) - length(replace(replace(line, '{{'), '['))),
+        {EVERY_LEVEL},
         {_suspect_members("record", "entry.key")},
         (nodes, step) -> if(
             exists(nodes, node -> node.is_container),
@@ -126,11 +136,16 @@ _MAY_HOLD_NEGATIVE = r"""
 
 _LEAF_NUMBER = json_values.minus_number("leaf.value")
 
+_DEEP_NEGATIVE_LEAVES = f"""filter(
+    transform(filter(deep, found -> found.is_member), found -> {_node("found.path", "from_json(found.json, 'variant')")}),
+    leaf -> {_LEAF_NUMBER} < 0
+)"""
+
 # Object members at any depth that are a number or numeric string below zero, as (path, value, text). The
 # text is for people: an integer as it was written, anything else as a floating-point number.
 NEGATIVE_VALUES = f"""
     if({_MAY_HOLD_NEGATIVE},
-       transform({_NEGATIVE_LEAVES}, leaf -> struct(
+       transform(concat({_NEGATIVE_LEAVES}, {_DEEP_NEGATIVE_LEAVES}), leaf -> struct(
            leaf.path AS path,
            {_LEAF_NUMBER} AS value,
            if(schema_of_variant(leaf.value) = 'BIGINT', string(leaf.value), string({_LEAF_NUMBER})) AS text

@@ -2,7 +2,8 @@
 
 Each function takes the SQL text of a ``VARIANT`` expression and returns SQL text, so that they nest inside
 higher-order functions. Spark's own casts are lenient (``"true"`` becomes a boolean, ``3.7`` an integer).
-These give null for a value that is absent, of another JSON type or too large, and never raise.
+These give null for a value that is absent, of another JSON type or too large, and never raise. Spark names
+or prints a container by recursion, which overflows the stack if it nests deeply, so each rules containers out first.
 """
 
 from tillroll.functions.dates import EPOCH
@@ -42,19 +43,31 @@ def is_container(value: str) -> str:
     return f"({is_object(value)} OR {array_length(value)} IS NOT NULL)"
 
 
+def json_type(value: str) -> str:
+    """The word ``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
+    return f"""CASE WHEN {is_object(value)} THEN 'object'
+                    WHEN {array_length(value)} IS NOT NULL THEN 'array'
+                    ELSE {_type_of_scalar(value)} END"""
+
+
 def scalar_type(value: str) -> str:
-    """The word ``string``, ``number``, ``boolean`` or ``null``; SQL null for objects and arrays."""
+    """``json_type``, but SQL null for objects and arrays."""
+    return f"CASE WHEN {value} IS NOT NULL AND NOT {is_container(value)} THEN {_type_of_scalar(value)} END"
+
+
+def _type_of_scalar(value: str) -> str:
     words = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')"
-    return f"""CASE WHEN {value} IS NOT NULL AND NOT {is_container(value)}
-                    THEN coalesce({words}[schema_of_variant({value})], 'number') END"""
+    return f"coalesce({words}[schema_of_variant({value})], 'number')"
 
 
 def _only(variant_type: str, value: str, sql_type: str) -> str:
-    return f"if(schema_of_variant({value}) = '{variant_type}', try_cast({value} AS {sql_type}), NULL)"
+    typed = f"try_cast({value} AS {sql_type})"
+    return f"if({typed} IS NOT NULL AND schema_of_variant({value}) = '{variant_type}', {typed}, NULL)"
 
 
 def text(value: str) -> str:
-    return _only("STRING", value, "string")
+    """Of all JSON values, only a string can be cast to bytes."""
+    return f"string(try_cast({value} AS binary))"
 
 
 def flag(value: str) -> str:
@@ -74,15 +87,16 @@ def number(value: str) -> str:
 def money(value: str) -> str:
     """A JSON number or a plain decimal string, to the cent, halves going away from zero."""
     plain = f"try_cast({value} AS string) RLIKE r'{_PLAIN_DECIMAL}'"
-    return f"if({plain} OR schema_of_variant({value}) = 'DOUBLE', try_cast({value} AS decimal(10,2)), NULL)"
+    amount = f"try_cast({value} AS decimal(10,2))"
+    return f"if({amount} IS NOT NULL AND ({plain} OR schema_of_variant({value}) = 'DOUBLE'), {amount}, NULL)"
 
 
 def time(value: str) -> str:
     """``{"$date": n}`` as a UTC timestamp without zone, n being whole milliseconds in the years 1 to 9999."""
     date = member(value, "$date")
     millis = f"try_cast({date} AS bigint)"
-    return f"""CASE WHEN schema_of_variant({date}) = 'BIGINT'
-                     AND {millis} >= {FIRST_MILLISECOND} AND {millis} <= {LAST_MILLISECOND}
+    return f"""CASE WHEN {millis} >= {FIRST_MILLISECOND} AND {millis} <= {LAST_MILLISECOND}
+                     AND schema_of_variant({date}) = 'BIGINT'
                     THEN timestampadd(MILLISECOND, {millis}, {EPOCH}) END"""
 
 
