@@ -12,12 +12,14 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import map_concurrently
 from tillroll.operators.joins import broadcast_if_small
 from tillroll.schema import RAW_RECEIPTS
 from tillroll.session import configure
 from tillroll.sources import files
-from tillroll.sources.constants import no_rows
+from tillroll.sources.constants import constant_rows, no_rows
 
+_BYTE_ORDER_MARK = "\ufeff"
 _PART = r"/part-(\d+)-[^/]*$"
 _WRITTEN_FILE = r"/file_path=([^/]*)$"
 
@@ -27,12 +29,13 @@ def read_json_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     Large files are read in parallel splits. A first pass counts the lines of each split; a line's number
     is then the count of the earlier splits plus its place in its own, so the text is neither sorted nor
-    shuffled. A path that doesn't exist is an error.
+    shuffled. A byte-order mark is part of its line. A path that doesn't exist is an error.
     """
     if not paths:
         return no_rows(spark, RAW_RECEIPTS.schema)
     _pin_split_size(configure(spark))
-    lines = spark.read.text([files.escape_glob(path) for path in dict.fromkeys(paths)]).selectExpr(
+    text = spark.read.text([files.escape_glob(path) for path in dict.fromkeys(paths)])
+    lines = text.selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS row_id",
@@ -42,6 +45,7 @@ def read_json_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         lines.groupBy("uri", "split_start")
         .agg(F.count("*").alias("line_count"), F.min("row_id").alias("first_row_id"))
         .withColumn("file_path", _file_path(F.col("uri")))
+        .transform(_with_skipped_marks, text.inputFiles())
     )
     part_number = F.regexp_extract("uri", _PART, 1).try_cast("bigint")
     in_file_order = Window.partitionBy("file_path").orderBy(part_number, "uri", "split_start")
@@ -51,7 +55,7 @@ def read_json_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
                     row_id - first_row_id + first_line_no,
                     raise_error('The files or their split settings changed while they were being read.'))"""
     return lines.join(placed_splits, ["uri", "split_start"], "left").selectExpr(
-        "file_path", f"{line_no} AS line_no", "line"
+        "file_path", f"{line_no} AS line_no", "if(row_id = first_row_id, concat_ws('', mark, line), line) AS line"
     )
 
 
@@ -82,9 +86,30 @@ def find_json_lines(spark: SparkSession, folder: str) -> dict[str, str]:
     return {relpath(unquote(urlsplit(uri).path), root): basename(_listed_file_path(uri)) for uri in listing}
 
 
+def _with_skipped_marks(splits: DataFrame, listing: Sequence[str]) -> DataFrame:
+    """Add the byte-order ``mark`` that Spark's reader skips at the start of a file or part, leaving no trace."""
+    spark, mark = splits.sparkSession, _BYTE_ORDER_MARK.encode()
+    paths = list(map(_listed_path, listing))
+    beginnings = map_concurrently(spark, lambda path: files.first_bytes(spark, path, len(mark)), paths)
+    marked = [
+        {"path": path, "split_start": 0, "mark": _BYTE_ORDER_MARK}
+        for path, beginning in zip(paths, beginnings)
+        if beginning == mark
+    ]
+    if not marked:
+        return splits.withColumn("mark", F.lit(None).cast("string"))
+    located = splits.withColumn("path", F.regexp_replace(_unquote(F.col("uri")), "^([^/]*):///", "$1:/"))
+    return located.join(constant_rows(spark, marked), ["path", "split_start"], "left").drop("path")
+
+
+def _listed_path(uri: str) -> str:
+    """A listing quotes special characters, and spells a local path with three slashes."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def _listed_file_path(uri: str) -> str:
-    """``_file_path`` for an entry of a listing, which spells a local path with three slashes."""
-    whole = re.sub(_PART, "", unquote(uri).replace(":///", ":/", 1))
+    """``_file_path`` for an entry of a listing."""
+    whole = re.sub(_PART, "", _listed_path(uri))
     written = re.search(_WRITTEN_FILE, whole)
     return unquote(written[1]) if written else whole
 
