@@ -2,12 +2,14 @@
 
 import os
 from contextlib import contextmanager
+from datetime import datetime
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.support.messy import messy_tables
 from tests.support.tables import Dataset, write_tables
+from tillroll import clock
 from tillroll.session import configure
 from tillroll.sources.editions import Edition
 
@@ -44,6 +46,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def sample_time():
+    """Jobs run as of the day after the sample warehouse ends, and refreshes as of the day after its exports do."""
+    clock.pin(report=datetime(2024, 11, 21, 6), refresh=datetime(2024, 12, 5))
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""

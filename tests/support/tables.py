@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.schema import EXPORT_FILES, RAW_EXPORTS, WAREHOUSE, Table
 from tillroll.sources.constants import no_rows
+from tillroll.sources.editions import Edition
 
 ALL_TABLES = (*WAREHOUSE, EXPORT_FILES, *RAW_EXPORTS)
 
@@ -91,6 +92,14 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: Iterable[dict
     )
 
 
+def assert_in_layout(edition: Edition, table: Table) -> None:
+    """The table's files, one after the other, are sorted as it declares."""
+    parts = sorted(Path(edition.path_of(table.name)).glob("part-*"))
+    stored = [row for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
+    order = [[(row[column] is not None, row[column]) for column in table.layout] for row in stored]
+    assert order == sorted(order)
+
+
 def _comparable(value):
     if isinstance(value, dict):
         return tuple(sorted((name, _comparable(member)) for name, member in value.items()))

@@ -1,14 +1,16 @@
 """The business questions at the edges of their parameters."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 from decimal import Decimal
 
 import pytest
 
 from tests.support.tables import rows_of, tuples_of
+from tillroll import clock
 from tillroll.analytics import business
 from tillroll.cli import COMMANDS
-from tillroll.clock import months_before
+from tillroll.clock import month_start_id, months_before
+from tillroll.quality.checks import duplicate_brand_codes
 from tillroll.sql_definitions import sql_definitions
 
 
@@ -40,9 +42,37 @@ def test_ids_of_one_name_merge_and_ties_go_to_the_lesser_name(spark, source):
     assert tuples_of(business.top_brands_recent_month(spark, folder, top=3)) == [("z", 2), ("B", 1), ("a", 1)]
 
 
-def test_a_status_without_any_known_total_comes_first(spark, source):
-    receipts = [{"receipt_status": "ACCEPTED", "total_spent": Decimal(9)}, {"receipt_status": "REJECTED"}]
-    assert tuples_of(business.avg_spend_by_status(spark, source(fact_receipt=receipts))) == [("REJECTED", None)]
+@pytest.mark.parametrize(
+    ("values", "by_spend", "by_items"),
+    [
+        ({"ACCEPTED": [4, 5, None], "REJECTED": [6]}, ("REJECTED", 6), ("ACCEPTED", 9)),
+        ({"ACCEPTED": [7, None], "REJECTED": [4, 4]}, ("ACCEPTED", 7), ("REJECTED", 8)),
+        ({"REJECTED": [2, 3], "ACCEPTED": [1, 4]}, ("ACCEPTED", 2.5), ("ACCEPTED", 5)),
+        ({"ACCEPTED": [9], "REJECTED": [None]}, ("REJECTED", None), ("REJECTED", None)),
+        ({"REJECTED": [-1], "Accepted": [9], "ACCEPTED ": [9], None: [9]}, ("REJECTED", -1), ("REJECTED", -1)),
+    ],
+    ids=["by mean or sum", "null skipped", "tie", "unknown first", "other statuses"],
+)
+def test_the_leading_status(spark, source, values, by_spend, by_items):
+    receipts = [
+        {"receipt_status": status, "total_spent": value and Decimal(value), "purchased_item_count": value}
+        for status in values
+        for value in values[status]
+    ]
+    folder = source(fact_receipt=receipts)
+    assert tuples_of(business.avg_spend_by_status(spark, folder)) == [by_spend]
+    assert tuples_of(business.items_by_status(spark, folder)) == [by_items]
+
+
+def test_brand_codes_repeat_only_if_exactly_equal_and_missing_ones_form_a_group(spark, source):
+    brands = [{"brand_id": "b", "brand_code": code} for code in ["A", "A", "a", "A ", "", None, None, None]]
+    assert set(tuples_of(duplicate_brand_codes(spark, source(dim_brand=brands)))) == {("A", 2), (None, 3)}
+
+
+def test_without_a_time_the_report_is_about_the_present(spark, source):
+    clock.pin(None)
+    folder = source(**scans((20241101, "then"), (month_start_id(datetime.now(UTC)), "now")))
+    assert tuples_of(business.top_brands_recent_month(spark, folder)) == [("now", 1)]
 
 
 def test_repeated_rows_multiply_spend_but_not_transactions(spark, source):

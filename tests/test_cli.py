@@ -22,7 +22,9 @@ def test_thresholds_are_options_of_their_own(spark, sample, output_dir):
     assert Editions(spark, output_dir).read("high_spend_receipts").count() == 33
 
 
-def test_files_are_checked_by_path(spark, tmp_path):
+def test_files_are_checked_by_path(spark, tmp_path, output_dir, capsys):
+    main(["check_json_files", str(tmp_path / "a.json"), "--output-dir", output_dir])
+    assert f"Log: {output_dir}/log" in capsys.readouterr().out
     with pytest.raises(FileNotFoundError, match="a.json"):
         main(["check_json_files", str(tmp_path / "a.json"), str(tmp_path / "b.json"), "--strict"])
 

@@ -1,6 +1,7 @@
 """The raw-file checker from entry point to output. The export lines here are made up for the tests."""
 
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -9,12 +10,14 @@ from tests.support import naive_checks as naive
 from tests.support.tables import assert_same_rows, export, pick, tuples_of
 from tillroll import Editions
 from tillroll.exports.findings import CheckOptions
+from tillroll.exports.log import newest_log
 from tillroll.plans.json_quality import (
     MalformedExportError,
     check_json_files,
     json_file_gate,
     json_quality_log,
     json_quality_run,
+    json_quality_scorecard,
 )
 from tillroll.sources.json_lines import find_json_lines, read_json_lines
 
@@ -23,7 +26,8 @@ RAW_TABLES = ("raw_brands", "raw_users", "raw_receipts")
 
 def logged(spark, output_dir) -> list[str]:
     """The newest log's lines, without their times."""
-    folder = Path(next(Editions(spark, output_dir).holding("log")).path_of("log"))
+    folder = Path(newest_log(spark, output_dir))
+    assert folder.parent == Path(output_dir, "log")
     lines = [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
     return [re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d - (.*)", line)[1] for line in lines]
 
@@ -50,6 +54,41 @@ def test_log_has_one_warning_per_record_with_negatives_and_per_file_with_duplica
     assert_same_rows(entries, pick(expected.values(), "file_path", "line_no", "level"))
 
 
+def test_scorecard_counts_the_units_that_each_check_passes_and_fails(spark, dataset, output_dir):
+    def per_file(rows, *unit: str) -> Counter:
+        return Counter(path for path, *_ in {tuple(row.values()) for row in pick(rows, "file_path", *unit)})
+
+    lines = dataset.rows(*RAW_TABLES)
+    records, dates = [place for place, _ in naive.records(lines)], naive.date_check(lines)
+    with_id = [place for place, record in naive.records(lines) if "_id" in record]
+    by_line = {
+        "json_unreadable_lines": (lines, naive.unreadable_lines),
+        "json_negative_values": (records, naive.negative_values),
+        "json_schema_drift": (records, naive.schema_drift),
+        "json_null_fields": (records, naive.null_fields),
+        "json_negative_measures": (records, naive.negative_measures),
+        "json_empty_lists": (records, naive.empty_lists),
+        "json_id_type_check": (with_id, naive.id_type_check),
+    }
+    counts = {name: [per_file(rows, "line_no") for rows in (seen, check(lines))] for name, (seen, check) in by_line.items()}
+    invalid_dates = [row for row in dates if row["outcome"] != "valid"]
+    counts["json_date_check"] = [per_file(rows, "line_no", "field") for rows in (dates, invalid_dates)]
+    keyed_files = Counter(path for path, record in naive.first_records(lines).items() if "_id" in record)
+    counts["json_duplicate_ids"] = [keyed_files, per_file(naive.duplicate_ids(lines))]
+    expected = [
+        (path, name, seen[path], seen[path] - bad[path], bad[path])
+        + ("failed" if bad[path] else "passed" if seen[path] else "skipped",)
+        for path in per_file(lines + dataset.rows("export_files"))
+        for name, (seen, bad) in counts.items()
+    ]
+    assert sorted(tuples_of(json_quality_scorecard(spark, dataset.folder, output_dir))) == sorted(expected)
+    assert set(logged(spark, output_dir)) >= {
+        f"INFO - {name}: {passed} of {checked} passed in {naive.entity(path)}"
+        for path, name, checked, passed, *_ in expected
+        if checked
+    }
+
+
 def test_log_wording_and_order(spark, tmp_path, output_dir):
     users = written(
         tmp_path / "users.json",
@@ -107,12 +146,14 @@ def test_negative_values_can_be_repeated_under_the_item_list(spark, source):
     assert sorted(tuples_of(findings, "field")) == [("fee",), ("rewardsReceiptItemList.fee",)]
 
 
-def test_strict_check_fails_without_publishing(spark, tmp_path, output_dir):
+def test_strict_check_logs_why_it_fails_and_publishes_nothing(spark, tmp_path, output_dir):
     sound = written(tmp_path / "a.json", '{"fee":-5}')
     with pytest.raises(FileNotFoundError, match="absent.json"):
         check_json_files(spark, [sound, str(tmp_path / "absent.json")], output_dir, strict=True)
+    assert "ERROR - File not found: absent" in logged(spark, output_dir)
     with pytest.raises(MalformedExportError, match="b.json at line number 1"):
         check_json_files(spark, [sound, written(tmp_path / "b.json", "{}", "")], output_dir, strict=True)
+    assert "WARNING - Invalid JSON structure" in logged(spark, output_dir)
     assert not list(Editions(spark, output_dir).newest_first())
     assert check_json_files(spark, [sound], output_dir, strict=True).count() == 1
 

@@ -8,14 +8,14 @@ from pathlib import Path
 import pytest
 
 from tests.support import naive_loads as naive
-from tests.support.tables import Dataset, assert_same_rows, export, pick, rows_of, tuples_of
+from tests.support.tables import Dataset, assert_in_layout, assert_same_rows, export, pick, rows_of, tuples_of
 from tillroll import Editions, Tables
 from tillroll.exports.changes import export_update_frequency, export_warehouse_reconciliation
 from tillroll.exports.readiness import export_scan_lateness, export_unknown_ids
 from tillroll.plans import loads, merges
 from tillroll.plans.refresh import refresh_and_rank_brands
 from tillroll.plans.star_load import export_paths, load_star_from_json
-from tillroll.schema import DIM_BRAND, DIM_USER, FACT_RECEIPT, FACT_RECEIPT_ITEM
+from tillroll.schema import DIM_BRAND, DIM_USER, FACT_RECEIPT, FACT_RECEIPT_ITEM, WAREHOUSE
 from tillroll.sql_definitions import sql_definitions
 
 LOADS = {
@@ -49,8 +49,10 @@ def test_load_matches_naive_version(spark, dataset, output_dir, table):
     load, raw_table, naive_load = LOADS[table]
     lines = dataset.rows(raw_table)
     assert_same_rows(load(spark, dataset.folder, output_dir), naive_load(lines))
+    (declared,) = (each for each in WAREHOUSE if each.name == table)
+    assert_in_layout(next(Editions(spark, output_dir).newest_first()), declared)
     if table in ("dim_user", "dim_brand", "fact_receipt"):
-        quarantine = Editions(spark, output_dir).read("quarantine")
+        quarantine = Editions(spark, output_dir).read(f"{raw_table}_quarantine")
         assert_same_rows(quarantine.where("reason IS NOT NULL").drop("reason"), naive.unusable_lines(lines))
 
 
@@ -191,8 +193,10 @@ def test_refresh_reports_only_after_all_merges_and_resumes(spark, messy, output_
         refresh_and_rank_brands(spark, messy.folder, output_dir, run_id="night")
     refresh_and_rank_brands(spark, messy.folder, output_dir, run_id="night")
     assert published() == ["report", "merge-night"]
-    quarantine = Editions(spark, output_dir).read("quarantine").drop("reason")
-    assert_same_rows(quarantine, naive.unusable_lines(messy.rows("raw_brands", "raw_receipts")))
+    merges.upsert_dim_user(spark, messy.folder, output_dir)
+    for raw_table in ("raw_brands", "raw_receipts", "raw_users"):
+        quarantine = Editions(spark, output_dir).read(f"{raw_table}_quarantine").drop("reason")
+        assert_same_rows(quarantine, naive.unusable_lines(messy.rows(raw_table)))
 
 
 def test_star_load_resumes_and_equals_the_single_loads(spark, sample, tmp_path, output_dir, stop_at):
@@ -213,6 +217,8 @@ def test_star_load_resumes_and_equals_the_single_loads(spark, sample, tmp_path,
         rows = naive_load(sample.rows(raw_table))
         assert_same_rows(output.read(table), rows)
         assert totals[table] == [len(rows), amounts.get(table) and sum(row[amounts[table]] or 0 for row in rows)]
+    for table in WAREHOUSE:
+        assert_in_layout(next(output.newest_first()), table)
     assert_same_rows(output.read("quarantine").select("line"), pick(naive.unusable_lines(lines), "line"))
 
 

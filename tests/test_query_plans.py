@@ -51,5 +51,11 @@ def test_the_month_reaches_both_fact_scans_and_only_needed_columns_are_read(plan
     assert "ReadSchema: struct<receipt_id:string,brand_id:string>" in plan
 
 
+@pytest.mark.parametrize("check", [quality.receipt_total_mismatch, quality.item_count_mismatch])
+def test_mismatch_checks_shuffle_three_times(plan_of, check):
+    """Once for each fact, and once more so that a hot receipt id is split or reduced before the join."""
+    assert len(re.findall(r"\) Exchange", plan_of(check))) == 3
+
+
 def test_total_mismatch_reads_the_items_once(plan_of):
     assert plan_of(quality.receipt_total_mismatch).count("fact_receipt_item.parquet") == 1

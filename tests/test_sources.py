@@ -10,10 +10,11 @@ from pyspark.errors import AnalysisException
 
 from tests.support.tables import tuples_of
 from tillroll.exports.parsing import index_json_lines
+from tillroll.sources import files
 from tillroll.sources.editions import Editions
 from tillroll.sources.json_lines import read_json_lines
 from tillroll.sources.keyed_table import KeyedTable
-from tillroll.sources.scratch import materialize, shared_folder
+from tillroll.sources.scratch import materialize, materialized, shared_folder
 
 
 @pytest.mark.parametrize("split_bytes", ["997", "128m"])
@@ -57,6 +58,18 @@ def test_a_folder_of_parts_is_one_file(spark, tmp_path):
     ]
 
 
+def test_a_byte_order_mark_belongs_to_its_line_wherever_that_stands(spark, tmp_path):
+    content = '\ufeff{"_id":{"$oid":"a"}}\n{"_id":{"$oid":"b"}}\n'.encode() * 2
+    (tmp_path / "a b.json").write_bytes(content)
+    (tmp_path / "packed.gz").write_bytes(gzip.compress(content))
+    (tmp_path / "plain.json").write_bytes(content[3:])
+    lines = [(0, 23, None), (1, 20, "b"), (2, 23, None), (3, 20, "b")]
+    assert sorted(tuples_of(index_json_lines(spark, [str(tmp_path)]))) == [
+        *((entity, *line) for entity in ("a b", "packed") for line in lines),
+        *(("plain", *line) for line in [(0, 20, "a"), *lines[1:]]),
+    ]
+
+
 def test_reading_a_path_that_does_not_exist_fails(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_json_lines(spark, [str(tmp_path / "absent.json")])
@@ -82,21 +95,19 @@ def test_a_step_is_done_once_whatever_its_label_and_folder_are_called(spark, tmp
         assert step.read("t").count() == 1
 
 
-@pytest.mark.parametrize("version", [(), ("version",)])
-def test_keyed_table_behaves_like_a_dictionary_across_folds(spark, output_dir, monkeypatch, version):
+def test_keyed_table_behaves_like_a_dictionary_across_folds(spark, output_dir, monkeypatch):
     monkeypatch.setattr("tillroll.sources.keyed_table.MIN_CHANGE_BYTES", 1)
-    table = KeyedTable("t", "key int, version int, value int", ("key",), version, visible="value > 0")
+    table = KeyedTable("t", "key int, value int", ("key",), ("key",), visible="value > 0")
     output, dice, model = Editions(spark, output_dir), Random(0), {}
     for _ in range(8):
-        keys = dice.sample(["NULL", 1, 2, 3], 2)
-        update = {key: (dice.randrange(4), dice.choice([[0], [1], [2, 3]])) for key in keys}
-        values = ", ".join(f"(int({key}), {age}, {n})" for key, (age, group) in update.items() for n in group)
+        update = {key: dice.choice([[0], [1], [2, 3]]) for key in dice.sample(["NULL", 1, 2, 3], 2)}
+        values = ", ".join(f"(int({key}), {n})" for key, group in update.items() for n in group)
         with output.publish() as edition:
-            table.upsert(output, edition, spark.sql(f"VALUES {values} AS t(key, version, value)"))
-        model |= {key: new for key, new in update.items() if not version or new[0] >= model.get(key, new)[0]}
-        found = sorted(tuples_of(table.read(output).selectExpr("nvl(string(key), 'NULL')", "version", "value")))
-        assert found == sorted((str(key), age, n) for key, (age, group) in model.items() for n in group if n)
-    assert len(list(output.holding("t.base"))) > 1
+            table.upsert(output, edition, spark.sql(f"VALUES {values} AS t(key, value)"))
+        model |= update
+        found = sorted(tuples_of(table.read(output).selectExpr("nvl(string(key), 'NULL')", "value")))
+        assert found == sorted((str(key), n) for key, group in model.items() for n in group if n)
+    assert len(list(output.holding("t"))) > 1
     assert len(list(output.holding("t.changes"))) > 1
 
 
@@ -106,6 +117,19 @@ def test_intermediate_results_are_kept_in_the_shared_folder(spark):
     assert Path(stored.removeprefix("file:")).is_relative_to(shared)
 
 
+def test_a_materialized_function_removes_its_own_steps_and_nothing_else(spark, tmp_path):
+    @materialized
+    def doubled(rows):
+        steps.append(materialize(rows.union(rows)))
+        return steps[0]
+
+    steps, given = [], materialize(spark.range(3))
+    assert (doubled(given).count(), given.count()) == (6, 3)
+    assert not any(files.exists(spark, path) for path in steps[0].inputFiles())
+    files.remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

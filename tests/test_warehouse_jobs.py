@@ -3,23 +3,23 @@
 import shutil
 from datetime import datetime
 from decimal import Decimal
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests.support import naive_loads as naive
-from tests.support.tables import Dataset, assert_same_rows, export, rows_of, tuples_of
+from tests.support.naive_answers import answer
+from tests.support.tables import Dataset, assert_in_layout, assert_same_rows, export, rows_of, tuples_of
 from tillroll import Editions, Tables
 from tillroll.plans.archive import archive_old_receipts
 from tillroll.plans.brand_summary import BRAND_MONTH_SUMMARY_SQL, brand_month_summary_refresh
 from tillroll.plans.bucketing import bucket_facts_by_receipt
 from tillroll.plans.calendar_days import extend_dim_date
+from tillroll.plans.merges import replace_receipt_items, upsert_fact_receipt
 from tillroll.plans.quarantine import FLAGS, receipt_quarantine
 from tillroll.plans.reports import business_report, warehouse_quality_run
 from tillroll.plans.star_schema import SchemaMismatchError, star_schema_create
 from tillroll.quality.checks import Thresholds, orphan_items
-from tillroll.schema import FACTS, WAREHOUSE
+from tillroll.schema import FACTS, RAW_RECEIPTS, WAREHOUSE
 from tillroll.sql_definitions import sql_definitions
 
 QUESTIONS = (
@@ -46,9 +46,9 @@ def test_business_report_combines_and_publishes_the_six_answers(spark, dataset,
     published = Editions(spark, f"{output_dir}/as_of=20241121T060000")
     expected = []
     for question in QUESTIONS:
-        answer = dataset.sql(sql_definitions()[question])
-        assert_same_rows(published.read(question), answer)
-        for place, row in enumerate(answer, 1):
+        rows = answer(dataset, question)
+        assert_same_rows(published.read(question), rows)
+        for place, row in enumerate(rows, 1):
             subject, *_, value = row.values()
             headline = {"subject": subject, "value": value if value is None else float(value)}
             expected.append({"question": question, "position": row.get("current_rank", place)} | headline)
@@ -59,7 +59,7 @@ def test_scorecard_counts_the_published_results_of_every_check(spark, dataset, o
     scorecard = warehouse_quality_run(spark, dataset.folder, output_dir)
     violations = {}
     for check in ("null_counts_user", "null_counts_receipt", *COUNTING_CHECKS, *LISTING_CHECKS):
-        rows = dataset.sql(sql_definitions()[check])
+        rows = answer(dataset, check)
         assert_same_rows(Editions(spark, output_dir).read(check), rows)
         if check in LISTING_CHECKS:
             violations[check] = len(rows)
@@ -83,10 +83,8 @@ def test_star_schema_is_stored_in_order_and_loses_no_row(spark, settings, messy,
     star_schema_create(spark, messy.folder, output_dir)
     edition = next(Editions(spark, output_dir).newest_first())
     for table in WAREHOUSE:
-        parts = sorted(Path(edition.path_of(table.name)).glob("part-*"))
-        stored = [row for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
-        order = [[(row[column] is not None, row[column]) for column in table.layout] for row in stored]
-        assert order == sorted(order)
+        assert_in_layout(edition, table)
+        stored = rows_of(edition.read(table.name))
         rejected = rows_of(edition.read(f"{table.name}_rejected"))
         for row in rejected:
             too_wide = [name for name, width in table.widths.items() if len((row[name] or "").encode()) > width]
@@ -160,24 +158,42 @@ def test_refreshed_summary_equals_one_built_from_the_merged_facts(spark, dataset
     assert_same_rows(brand_month_summary_refresh(spark, dataset.folder), expected)
 
 
-def test_summary_refresh_rewrites_only_touched_months(spark, source, output_dir, stop_at):
+@pytest.fixture
+def moved_receipt(source):
+    """A warehouse whose export moves one of its two receipts from January to March."""
     scans = {"moved": 20240105, "stays": 20240205}
     revision = (
         '{"_id":{"$oid":"moved"},"dateScanned":{"$date":1710000000000},"rewardsReceiptItemList":[{"brandId":"new"}]}'
     )
-    folder = source(
+    return source(
         fact_receipt=[{"receipt_id": key, "scan_date_id": day} for key, day in scans.items()],
         fact_receipt_item=[{"receipt_id": key, "brand_id": "old"} for key in scans],
         raw_receipts=export("receipts.json", revision),
     )
+
+
+def test_summary_refresh_after_the_merges_forgets_the_month_that_a_receipt_left(spark, moved_receipt, output_dir):
+    tables = Tables(spark, moved_receipt)
+    before_the_export = {fact.name: tables.read(fact) for fact in FACTS}
+    before_the_export[RAW_RECEIPTS.name] = tables.read(RAW_RECEIPTS).limit(0)
+    assert brand_month_summary_refresh(spark, before_the_export, output_dir).where("scan_month = 202401").count() == 1
+    upsert_fact_receipt(spark, moved_receipt, moved_receipt)
+    replace_receipt_items(spark, moved_receipt, moved_receipt)
+    refreshed = brand_month_summary_refresh(spark, moved_receipt, output_dir)
+    assert sorted(tuples_of(refreshed)) == [(202402, "old", 1, 0, 0), (202403, "new", 1, 0, 0)]
+
+
+def test_summary_refresh_rewrites_only_touched_months(spark, moved_receipt, output_dir, stop_at):
+    folder = moved_receipt
     expected = [(202402, "old", 1, 0, 0), (202403, "new", 1, 0, 0)]
     assert sorted(tuples_of(brand_month_summary_refresh(spark, folder, output_dir))) == expected
     with stop_at("brand_month_summary"):
         brand_month_summary_refresh(spark, folder, output_dir)
     assert sorted(tuples_of(brand_month_summary_refresh(spark, folder, output_dir))) == expected
     output = Editions(spark, output_dir)
-    assert len(list(output.holding("brand_month_summary.base"))) == 1
-    assert set(tuples_of(output.read("brand_month_summary.changes"), "scan_month")) == {(202401,), (202403,)}
+    assert len(list(output.holding("brand_month_summary"))) == 1
+    rewritten = output.read_appended("brand_month_summary.changes", "scan_month int")
+    assert set(tuples_of(rewritten)) == {(202401,), (202403,)}
 
 
 def test_reports_for_different_times_do_not_replace_each_other(spark, source, output_dir):

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.clock import DEFAULT_AS_OF, month_start_id, months_before
+from tillroll.clock import month_start_id, months_before, now
 from tillroll.functions.dates import timestamp_literal
 from tillroll.functions.money import item_spend, money_sum
 from tillroll.operators.joins import in_key_range, lookup
@@ -22,27 +22,22 @@ _MONTH_SPAN = 100
 
 
 def top_brands_recent_month(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, top: int = 5
+    spark: SparkSession, source: Source, as_of: datetime | None = None, top: int = 5
 ) -> DataFrame:
     """The brands on the most receipts scanned in the month of ``as_of``.
 
     There is no answer until the calendar has the first day of that month.
     """
+    as_of = as_of or now()
     tables = Tables(spark, source)
-    month = month_start_id(as_of)
-    receipts = tables.receipts.where(_scanned_in(month)).select("receipt_id")
-    return (
-        _receipts_per_brand(_items_on(receipts, tables.items), tables.brands)
-        .where(_calendar_has(tables, month))
-        .orderBy(*leaders_first("receipt_count"))
-        .limit(top)
-    )
+    receipts = tables.receipts.where(_scanned_in(month_start_id(as_of))).select("receipt_id")
+    return leading_brands(tables, _receipts_per_brand(_items_on(receipts, tables.items), tables.brands), as_of, top)
 
 
 def brand_rank_change(
     spark: SparkSession,
     source: Source,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     top: int = 5,
     within_year: bool = False,
 ) -> DataFrame:
@@ -51,13 +46,29 @@ def brand_rank_change(
     All brands are ranked, and those that sold in both months and lead in either are shown. January is
     compared with December, unless ``within_year`` is set: then it has nothing to compare with.
     """
+    as_of = as_of or now()
     tables = Tables(spark, source)
+    return rank_changes(tables, two_month_counts(tables, as_of, within_year), as_of, top)
+
+
+def two_month_counts(tables: Tables, as_of: datetime, within_year: bool = False) -> DataFrame:
+    """Each brand name's ``receipt_count`` in the month of ``as_of`` (``is_current``) and in the month before."""
     current = month_start_id(as_of)
     previous = current - _MONTH_SPAN if within_year else month_start_id(months_before(as_of, 1))
     receipts = tables.receipts.where(_scanned_in(current) | _scanned_in(previous))
     items = _items_on(receipts.select("receipt_id", _scanned_in(current).alias("is_current")), tables.items)
+    return _receipts_per_brand(items, tables.brands, "is_current")
+
+
+def leading_brands(tables: Tables, counts: DataFrame, as_of: datetime, top: int = 5) -> DataFrame:
+    """``top_brands_recent_month``, given the month's counts."""
+    return counts.where(_calendar_has(tables, as_of)).orderBy(*leaders_first("receipt_count")).limit(top)
+
+
+def rank_changes(tables: Tables, counts: DataFrame, as_of: datetime, top: int = 5) -> DataFrame:
+    """``brand_rank_change``, given the ``two_month_counts``."""
     return (
-        rank_brands(_receipts_per_brand(items, tables.brands, "is_current"), "is_current")
+        rank_brands(counts, "is_current")
         .groupBy("brand_name")
         .agg(
             F.expr("max(receipt_count) FILTER (WHERE is_current) AS current_receipt_count"),
@@ -67,38 +78,38 @@ def brand_rank_change(
         )
         .withColumn("rank_change", F.expr("previous_rank - current_rank"))
         .where("brand_name IS NOT NULL AND rank_change IS NOT NULL")
-        .where((F.least("current_rank", "previous_rank") <= top) & _calendar_has(tables, current))
+        .where((F.least("current_rank", "previous_rank") <= top) & _calendar_has(tables, as_of))
         .orderBy("current_rank")
     )
 
 
 def avg_spend_by_status(spark: SparkSession, source: Source) -> DataFrame:
     """Whether accepted or rejected receipts have the greater average spend."""
-    average = F.expr("try_divide(double(sum(total_spent)), count(total_spent))")
-    return _leading_status(Tables(spark, source).receipts, average, "avg_spend")
+    return leading_status(status_measures(Tables(spark, source).receipts), "avg_spend")
 
 
 def items_by_status(spark: SparkSession, source: Source) -> DataFrame:
     """Whether accepted or rejected receipts have more items purchased in total."""
-    items = F.sum("purchased_item_count")
-    return _leading_status(Tables(spark, source).receipts, items, "total_items_purchased")
+    return leading_status(status_measures(Tables(spark, source).receipts), "total_items_purchased")
 
 
 def top_spend_brand_new_users(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, months: int = NEW_USER_MONTHS
+    spark: SparkSession, source: Source, as_of: datetime | None = None, months: int = NEW_USER_MONTHS
 ) -> DataFrame:
     """The brand with the most spend among users created in the last ``months`` months.
 
     As in a plain join of the four tables, a repeated user, receipt or brand row counts its spend again.
     """
+    as_of = as_of or now()
     tables = Tables(spark, source)
     return top_brand_by_spend(new_user_purchases(tables, as_of, months), tables.brands)
 
 
 def top_txn_brand_new_users(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, months: int = NEW_USER_MONTHS
+    spark: SparkSession, source: Source, as_of: datetime | None = None, months: int = NEW_USER_MONTHS
 ) -> DataFrame:
     """The brand on the most receipts of users created in the last ``months`` months."""
+    as_of = as_of or now()
     tables = Tables(spark, source)
     return top_brand_by_transactions(new_user_purchases(tables, as_of, months), tables.brands)
 
@@ -138,6 +149,22 @@ def top_brand_by_transactions(purchases: DataFrame, brands: DataFrame) -> DataFr
     )
 
 
+def status_measures(receipts: DataFrame) -> DataFrame:
+    """``avg_spend`` and ``total_items_purchased`` of accepted and of rejected receipts."""
+    return (
+        receipts.where(F.col("receipt_status").isin(*DECIDED_STATUSES))
+        .groupBy("receipt_status")
+        .agg(
+            F.expr("try_divide(double(sum(total_spent)), count(total_spent)) AS avg_spend"),
+            F.sum("purchased_item_count").alias("total_items_purchased"),
+        )
+    )
+
+
+def leading_status(measures: DataFrame, name: str) -> DataFrame:
+    return measures.select("receipt_status", name).orderBy(*leaders_first(name, "receipt_status")).limit(1)
+
+
 def brand_names(brands: DataFrame) -> DataFrame:
     """Each ``brand_id`` with every ``brand_name`` it is stored under."""
     return brands.selectExpr("brand_id", "name AS brand_name").distinct()
@@ -169,19 +196,9 @@ def _receipts_per_brand(items: DataFrame, brands: DataFrame, *periods: str) -> D
     )
 
 
-def _leading_status(receipts: DataFrame, measure: Column, name: str) -> DataFrame:
-    return (
-        receipts.where(F.col("receipt_status").isin(*DECIDED_STATUSES))
-        .groupBy("receipt_status")
-        .agg(measure.alias(name))
-        .orderBy(*leaders_first(name, "receipt_status"))
-        .limit(1)
-    )
-
-
 def _scanned_in(month_start: int) -> Column:
     return F.col("scan_date_id").between(month_start, month_start + _MONTH_SPAN - 1)
 
 
-def _calendar_has(tables: Tables, date_id: int) -> Column:
-    return tables.calendar.where(F.col("date_id") == date_id).exists()
+def _calendar_has(tables: Tables, as_of: datetime) -> Column:
+    return tables.calendar.where(F.col("date_id") == month_start_id(as_of)).exists()

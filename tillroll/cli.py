@@ -10,7 +10,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from tillroll import analytics, exports, matching, models, plans, quality, streaming
+from tillroll.exports.log import log_folder
 from tillroll.session import build_session
+from tillroll.sources import files
 from tillroll.sources.editions import Editions
 
 # Every job and query that a package exports, by name.
@@ -31,6 +33,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if options["output_dir"] and "output_dir" not in arguments:
         result = Editions(spark, options["output_dir"]).publish_tables({name: result})[name]
     result.show(options["show"], truncate=60)
+    if options["output_dir"] and files.exists(spark, log := log_folder(options["output_dir"])):
+        print(f"Log: {log}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -75,7 +79,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(parameter.name, nargs="+" if parameter.annotation == Sequence[str] else None)
     elif parameter.annotation is bool:
         parser.add_argument(flag, action="store_true")
-    elif parameter.annotation is datetime:
+    elif parameter.annotation == datetime | None:
         parser.add_argument(flag, type=_utc_time, default="now", help="ISO time, in UTC; default: now")
     else:
         kind = {int: int, Decimal: Decimal, date: date.fromisoformat}.get(parameter.annotation, str)

@@ -1,10 +1,22 @@
 """Reporting time. Jobs take "now" as a parameter, so that any report can be reproduced later."""
 
 import calendar
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
-# The morning after the warehouse's last full day, in UTC. Used when a caller names no time.
-DEFAULT_AS_OF = datetime(2024, 11, 21, 6)
+_pinned: dict[str, datetime] = {}
+
+
+def now(purpose: str = "report") -> datetime:
+    """What a job takes as "now" when it is given no time: the present in UTC, unless the clock is pinned."""
+    return _pinned.get(purpose) or datetime.now(UTC).replace(tzinfo=None)
+
+
+def pin(report: datetime | None, refresh: datetime | None = None) -> None:
+    """Stop the clock of this process, to replay a whole schedule over old data; None lets it run again.
+
+    A refresh takes in exports from after the warehouse's last day, so it may be given a later time of its own.
+    """
+    _pinned.update(report=report, refresh=refresh or report)
 
 
 def months_before(moment: datetime, months: int) -> datetime:

@@ -32,10 +32,11 @@ DEFAULT_CHECKS = CheckOptions()
 
 @dataclass(frozen=True)
 class Inspection:
-    """The outcome of checking some exports: every finding, and a status for every file."""
+    """The outcome of checking some exports: every finding, a status for every file, and the lines' outlines."""
 
     findings: DataFrame
     files: DataFrame
+    outlines: DataFrame
 
 
 def inspect_exports(
@@ -43,7 +44,8 @@ def inspect_exports(
 ) -> Inspection:
     """Run every check. Each line is parsed once; a bad line or file doesn't stop the others."""
     parsed = parse_lines(lines).withColumn("entity", entity_of())
-    outlines = materialize(file_checks.outline(parsed, f"{_findings_of_line(options)} AS findings"))
+    dates_checked = f"{options.always_check_dates} OR {rules.HAS_STRING} AS dates_checked"
+    outlines = materialize(file_checks.outline(parsed, f"{_findings_of_line(options)} AS findings", dates_checked))
     summaries = materialize(file_checks.summarize_files(outlines))
     files = file_checks.file_statuses(summaries, due_files)
     duplicates = file_checks.duplicate_ids(outlines, summaries)
@@ -64,7 +66,7 @@ def inspect_exports(
     if options.verbose:
         all_unique = without_key_in(file_checks.files_with_ids(summaries), duplicates, "file_path")
         findings.append(all_unique.selectExpr("file_path", "'no_duplicates' AS check_name"))
-    return Inspection(_described(union_all(findings)), files)
+    return Inspection(_described(union_all(findings)), files, outlines)
 
 
 def line_findings(lines: DataFrame, options: CheckOptions = DEFAULT_CHECKS) -> DataFrame:

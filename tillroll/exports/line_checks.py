@@ -10,11 +10,11 @@ from tillroll.sources.tables import Source, Tables
 
 
 def json_unreadable_lines(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Find the lines that are not exactly one JSON object and publish them as the table ``quarantine``."""
+    """Find the lines that are not exactly one JSON object and publish them as the table ``unreadable_quarantine``."""
     lines = parse_lines(Tables(spark, source).export_lines())
     unreadable = lines.where("problem IS NOT NULL").select("file_path", "line_no", "problem", "line")
     with Editions(spark, output_dir).publish() as edition:
-        return edition.write("quarantine", unreadable)
+        return edition.write("unreadable_quarantine", unreadable)
 
 
 def json_negative_values(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.exports.parsing import entity_of
 from tillroll.operators.rows import union_all
+from tillroll.sources import files
 from tillroll.sources.constants import constant_rows
 
 # The established wording for each kind of finding; braces name columns of the findings table.
@@ -13,6 +15,7 @@ from tillroll.sources.constants import constant_rows
 WORDING = {
     "malformed_json": "Invalid JSON structure",
     "not_an_object": "Invalid JSON structure",
+    "record_too_large": "Record too large to check in {entity} at line number {line_no}",
     "missing_file": "File not found: {entity}",
     "empty_file": "The file is empty",
     "negative_value": "Negative values found:",
@@ -35,10 +38,11 @@ WORDING = {
 }
 RUN_STARTED = "Starting data quality check..."
 FILE_STARTED = "Checking {entity} data quality..."
+CHECK_PASSED = "{check_name}: {passed} of {checked} passed in {entity}"
 FILE_COMPLETED = "Data quality check completed"
 
 # The parts of one file's log, in order.
-_START, _LINES, _IDS, _END = range(4)
+_START, _LINES, _IDS, _COUNTS, _END = range(5)
 _LOG_ORDER = ("file_path", "section", "line_no", "step", "is_detail", "message")
 
 _PLACEHOLDER = re.compile(r"\{(\w+)\}")
@@ -50,13 +54,14 @@ def with_messages(findings: DataFrame) -> DataFrame:
     return findings.withColumn("message", F.expr(f"CASE check_name {cases} END"))
 
 
-def log_entries(findings: DataFrame, files: DataFrame) -> DataFrame:
+def log_entries(findings: DataFrame, checked_files: DataFrame, scorecard: DataFrame | None = None) -> DataFrame:
     """The log of findings ``with_messages``: file, line, level and message, with columns to sort by.
 
     Negative values get one warning per record and duplicate ids one per file, each followed by an INFO
-    entry per value. INFO entries also mark the start of the run and the start and end of each file.
+    entry per value. INFO entries also mark the start of the run and the start and end of each file, and give
+    the counts of a ``scorecard``.
     """
-    is_negative = F.col("check_name") == "negative_value"
+    detail = "if(check_name = 'duplicate_id', field, concat(field, ': ', value))"
     has_detail = F.col("check_name").isin("negative_value", "duplicate_id")
     placed = findings.withColumns(
         {
@@ -64,27 +69,49 @@ def log_entries(findings: DataFrame, files: DataFrame) -> DataFrame:
             "step": F.find_in_set("check_name", F.lit(",".join(WORDING))),
         }
     )
-    headings = placed.where(has_detail).withColumn("line_no", F.when(is_negative, F.col("line_no")))
-    detail = "if(check_name = 'duplicate_id', field, concat(field, ': ', value))"
+    heading_line = F.expr("if(check_name = 'negative_value', line_no, NULL) AS line_no")
     entries = [
-        placed.where(~has_detail),
-        headings.drop("field", "value").distinct(),
-        placed.where(has_detail).withColumns(_info(detail, is_detail=True)),
-        constant_rows(files.sparkSession, [{"level": "INFO", "message": RUN_STARTED}]),
-        files.withColumns(_info(_render(FILE_STARTED), section=_START)),
-        files.withColumns(_info(_render(FILE_COMPLETED), section=_END)),
+        placed.withColumns(
+            {name: F.when(has_detail, value).otherwise(F.col(name)) for name, value in _info(detail).items()}
+        ).withColumn("is_detail", has_detail),
+        placed.where(has_detail).select("file_path", "section", heading_line, "step", "level", "message").distinct(),
+        constant_rows(findings.sparkSession, [{"level": "INFO", "message": RUN_STARTED}]),
+        checked_files.withColumns(_info(_render(FILE_STARTED), section=_START)),
+        checked_files.withColumns(_info(_render(FILE_COMPLETED), section=_END)),
     ]
+    if scorecard is not None:
+        named = scorecard.where("checked > 0").withColumn("entity", entity_of())
+        entries.append(named.withColumns(_info(_render(CHECK_PASSED), section=_COUNTS)))
     return union_all(entries).select("level", *_LOG_ORDER)
 
 
-def write_text_log(entries: DataFrame, folder: str) -> None:
+def log_folder(output_dir: str) -> str:
+    """Where every run into an output folder logs, each in its own subfolder ``run=NUMBER``."""
+    return f"{output_dir}/log"
+
+
+def newest_log(spark: SparkSession, output_dir: str) -> str:
+    """The folder of the last run's log, whose parts are in order."""
+    return _log_of_run(output_dir, _last_run(spark, output_dir))
+
+
+def write_text_log(entries: DataFrame, output_dir: str) -> None:
     """Write ``time - level - message`` lines, sorted across as many parts as the log's size calls for."""
     line = "concat_ws(' - ', date_format(current_timestamp(), 'yyyy-MM-dd HH:mm:ss'), level, message)"
     # A key or id may hold a line break, which must not pass for the start of another entry.
     one_line = rf"replace(replace({line}, '\n', r'\n'), '\r', r'\r')"
+    folder = _log_of_run(output_dir, _last_run(entries.sparkSession, output_dir) + 1)
     entries.orderBy(*_LOG_ORDER).selectExpr(one_line).write.text(folder)
 
 
+def _last_run(spark: SparkSession, output_dir: str) -> int:
+    return int(next(files.names_from_last(spark, log_folder(output_dir), "run=*"), "run=0").removeprefix("run="))
+
+
+def _log_of_run(output_dir: str, run: int) -> str:
+    return f"{log_folder(output_dir)}/run={run:08d}"
+
+
 def _info(message: str, **placement: object) -> dict[str, Column]:
     constants = {"level": "INFO", **placement}
     return {"message": F.expr(message)} | {name: F.lit(value) for name, value in constants.items()}

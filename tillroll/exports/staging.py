@@ -52,6 +52,11 @@ def cpg_rows(brand_lines: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_of(raw_table: Table) -> str:
+    """The table for the rejected lines of a raw table. Each has its own, so one load can't hide another's."""
+    return f"{raw_table.name}_quarantine"
+
+
 def quarantine_rows(*staged: DataFrame) -> DataFrame:
     """The rejected lines: ``file_path``, ``line_no``, ``reason`` and the unchanged ``line``."""
     return union_all(

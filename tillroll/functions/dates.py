@@ -54,6 +54,11 @@ def days_from(first: str, last: str) -> Column:
     return F.expr(f"transform(sequence(0, datediff({last}, {first})), n -> date_add({first}, n))")
 
 
+def day_number(moment: str) -> str:
+    """SQL for the days since 1970 of a timestamp without a zone."""
+    return f"unix_date(date({moment}))"
+
+
 def hour_start(moment: str) -> Column:
     """The start of a timestamp's hour. ``date_trunc`` would pass through the session's time zone."""
     return F.expr(f"timestampadd(HOUR, hour({moment}), cast(date({moment}) AS timestamp_ntz))")

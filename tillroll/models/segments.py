@@ -6,7 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.clock import DEFAULT_AS_OF, day_id
+from tillroll.clock import day_id, now
 from tillroll.concurrency import map_concurrently
 from tillroll.functions.dates import real_date
 from tillroll.functions.money import money_sum
@@ -21,13 +21,14 @@ _STARTS = 3
 
 
 def user_segments(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, segments: int = 5, seed: int = 0
+    spark: SparkSession, source: Source, as_of: datetime | None = None, segments: int = 5, seed: int = 0
 ) -> DataFrame:
     """Cluster users by how recently, how often and for how much they have scanned up to ``as_of``.
 
     K-means runs on the standardized logarithms of the three measures, so heavy users don't drown out the
     rest. Segment numbers carry no meaning.
     """
+    as_of = as_of or now()
     users = materialize(_measures(Tables(spark, source).receipts, as_of))
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))

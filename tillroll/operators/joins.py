@@ -1,6 +1,9 @@
 """Joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+MAX_KEY_RANGES = 32
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,6 +46,34 @@ def in_key_range(others: DataFrame, key: str) -> Column:
     return F.lit(False) if least is None else F.col(key).between(least, greatest)
 
 
+def key_ranges(rows: DataFrame, least: str, greatest: str) -> list[tuple]:
+    """At most ``MAX_KEY_RANGES`` intervals that cover each row's, from the SQL ``least`` to the SQL ``greatest``.
+
+    Unlike a single interval, they stay narrow when a few late rows lie far from the rest.
+    """
+    bounds = rows.selectExpr(f"{least} AS least", f"{greatest} AS greatest").dropna().distinct()
+    neighbours = bounds.repartitionByRange(MAX_KEY_RANGES, "least").groupBy(F.spark_partition_id().alias("part"))
+    return [tuple(row[1:]) for row in neighbours.agg(F.min("least"), F.max("greatest")).collect()]
+
+
+def near_keys(others: DataFrame, key: str) -> Column:
+    """``in_key_range`` with several ranges, for scans of a long history by a batch that may have late rows."""
+    return overlaps(key_ranges(others, key, key), key, key)
+
+
+def overlaps(ranges: Sequence[tuple], start: str, end: str) -> Column:
+    """Whether a row's interval meets one of ``ranges``, in a form that reaches the scan.
+
+    Parquet skips files by numbers, dates and strings, but not by timestamps without a zone.
+    """
+
+    def literal(value: object) -> Column:
+        return F.lit(value.isoformat()).cast("date") if isinstance(value, date) else F.lit(value)
+
+    meets = ((F.col(end) >= literal(least)) & (F.col(start) <= literal(greatest)) for least, greatest in ranges)
+    return reduce(or_, meets, F.lit(False))
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute and measure a join side; broadcast it if it fits and join by shuffle if it doesn't.
 

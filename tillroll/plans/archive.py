@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.clock import DEFAULT_AS_OF, month_start_id, months_before
+from tillroll.clock import month_start_id, months_before, now
 from tillroll.functions.money import money_sum_or_zero
 from tillroll.operators.joins import lookup
 from tillroll.operators.rows import union_all
@@ -19,7 +19,7 @@ def archive_old_receipts(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     retention_months: int = 12,
 ) -> DataFrame:
     """Move receipts last scanned before the retention period, with their items, out of the live facts.
@@ -29,6 +29,7 @@ def archive_old_receipts(
     Run periodically on its own output, each edition holds what has aged since the one before, and
     ``Editions.read_appended`` gives the whole archive.
     """
+    as_of = as_of or now()
     tables = Tables(spark, source)
     cutoff = month_start_id(months_before(as_of, retention_months))
     old_receipts = materialize(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analytics.grains import receipt_brands, scan_months
+from tillroll.concurrency import run_concurrently
 from tillroll.exports import staging
 from tillroll.functions.money import money_sum_or_zero
 from tillroll.operators.joins import in_key_range, lookup
@@ -23,6 +24,9 @@ BRAND_MONTH_SUMMARY = KeyedTable(
     visible="brand_id IS NOT NULL",
 )
 
+# The months in which the summary counts each receipt. The facts forget them as soon as a revision is merged.
+COUNTED_MONTHS = KeyedTable("counted_months", "receipt_id string, scan_month int", ("receipt_id",), ("receipt_id",))
+
 # What the summary of a warehouse is, in plain SQL for DuckDB. Tests run it over the merged facts.
 BRAND_MONTH_SUMMARY_SQL = """
 SELECT scan_month, brand_id, count(DISTINCT receipt_id) AS receipt_count,
@@ -45,17 +49,17 @@ def brand_month_summary_refresh(
     """Bring the monthly brand summary up to what the facts will hold once the exports are merged.
 
     The summary is built from the warehouse on first use, or if ``rebuild`` is set. A refresh then rewrites
-    only the months in which an exported receipt was or is now scanned, so run it before merging the exports.
-    It recomputes those months rather than adjusting them, and may be repeated at any time.
+    only the months in which an exported receipt was or is now scanned. It recomputes those months rather than
+    adjusting them, so it may run before or after the exports are merged, and be repeated at any time.
     """
     tables = Tables(spark, source)
     output = Editions(spark, output_dir)
     if rebuild or not BRAND_MONTH_SUMMARY.exists(output):
         with output.publish("build") as edition:
-            months = scan_months(tables.receipts, "receipt_id")
-            BRAND_MONTH_SUMMARY.replace(edition, _summarize((months, tables.items)))
+            COUNTED_MONTHS.replace(edition, scan_months(tables.receipts, "receipt_id"))
+            BRAND_MONTH_SUMMARY.replace(edition, _summarize((edition.read(COUNTED_MONTHS.name), tables.items)))
     with output.publish("refresh") as edition:
-        _refresh(tables, edition)
+        _refresh(tables, output, edition)
     return BRAND_MONTH_SUMMARY.read(output)
 
 
@@ -72,18 +76,21 @@ def _summarize(*months_and_items: tuple[DataFrame, DataFrame]) -> DataFrame:
     )
 
 
-def _refresh(tables: Tables, edition: Edition) -> None:
+def _refresh(tables: Tables, output: Editions, edition: Edition) -> None:
     item_columns = ("brand_id", "final_price", "quantity_purchased")
     staged = materialize(staging.stage_receipts(tables.export_lines(RAW_RECEIPTS), item_columns))
     exported = exported_ids(staged)
     exported_months = scan_months(staged, "receipt_id")
-    stored_months = scan_months(tables.receipts.where(in_key_range(exported, "receipt_id")), "receipt_id")
-    vacated = stored_months.join(exported, "receipt_id", "left_semi")
+    counted = COUNTED_MONTHS.read(output, in_key_range(exported, "receipt_id"))
+    vacated = counted.join(exported, "receipt_id", "left_semi")
     touched = materialize(vacated.unionByName(exported_months).select("scan_month").distinct())
 
     in_touched = tables.receipts.join(touched, F.expr("scan_date_id DIV 100 = scan_month"), "left_semi")
     kept_months = materialize(scan_months(in_touched, "receipt_id").join(exported, "receipt_id", "left_anti"))
     kept_items = tables.items.where(in_key_range(kept_months, "receipt_id"))
     fresh = _summarize((kept_months, kept_items), (exported_months, staging.item_rows(staged)))
-    # The bare month rows replace those months in which nothing is left.
-    BRAND_MONTH_SUMMARY.add_changes(edition, union_all([fresh, touched]))
+    run_concurrently(
+        tables.spark,
+        lambda: BRAND_MONTH_SUMMARY.add_changes(edition, fresh, removed=touched),
+        lambda: COUNTED_MONTHS.add_changes(edition, exported_months, removed=exported),
+    )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.clock import DEFAULT_AS_OF
+from tillroll.clock import now
 from tillroll.functions.dates import calendar_columns, date_id_of, days_from, real_date
 from tillroll.operators.joins import without_key_in
 from tillroll.quality.checks import EARLIEST_PLAUSIBLE_YEAR
@@ -16,12 +16,13 @@ from tillroll.sources.tables import Source, Tables
 
 
 def extend_dim_date(
-    spark: SparkSession, source: Source, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, output_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Add the days that the calendar lacks between the first and last plausible date of any receipt.
 
     Publishes the extended calendar and ``added_days``, which it returns. Existing rows stay as they are.
     """
+    as_of = as_of or now()
     tables = Tables(spark, source)
     span = (
         used_date_ids(tables.receipts)

@@ -1,6 +1,7 @@
 """The raw-file checker: findings, a readable log, and a gate that lets only sound files through."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,13 @@ from tillroll.exports.file_checks import file_statuses, outline, summarize_files
 from tillroll.exports.findings import DEFAULT_CHECKS, CheckOptions, Inspection, inspect_exports
 from tillroll.exports.log import log_entries, with_messages, write_text_log
 from tillroll.exports.parsing import parse_lines
+from tillroll.exports.scorecard import scorecard
 from tillroll.operators.joins import lookup
 from tillroll.schema import EXPORT_FILES
 from tillroll.sources import files
 from tillroll.sources.editions import Edition, Editions
 from tillroll.sources.json_lines import file_paths_at, read_json_lines, write_json_lines
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, Tables
 
 
@@ -32,11 +35,12 @@ def json_quality_run(
     """Run every check over the brand, user and receipt exports and return one row per finding.
 
     Publishes ``findings``, which adds the offending ``value`` and a ``message``, and ``checked_files``, which
-    records the completion of each file. With ``strict``, a missing file or unreadable line fails the run.
+    records the completion of each file. With ``strict``, a missing file or unreadable line is logged and fails the run.
     """
     tables = Tables(spark, source)
-    inspection = _inspect(tables.export_lines(), tables.export_files, strict, options)
-    with Editions(spark, output_dir).publish() as edition:
+    output = Editions(spark, output_dir)
+    inspection = _inspect(tables.export_lines(), tables.export_files, output, strict, options)
+    with output.publish() as edition:
         return _write_findings(edition, inspection).findings.drop("value", "message")
 
 
@@ -47,14 +51,37 @@ def json_quality_log(
     strict: bool = False,
     options: CheckOptions = DEFAULT_CHECKS,
 ) -> DataFrame:
-    """``json_quality_run`` that also publishes the text ``log``, and returns its warnings and errors."""
+    """``json_quality_run`` that also writes a text log below ``OUTPUT_DIR/log``, and returns its warnings and errors."""
     tables = Tables(spark, source)
-    inspection = _inspect(tables.export_lines(), tables.export_files, strict, options)
-    with Editions(spark, output_dir).publish() as edition:
-        entries = _write_log(edition, _write_findings(edition, inspection))
+    output = Editions(spark, output_dir)
+    inspection = _inspect(tables.export_lines(), tables.export_files, output, strict, options)
+    with output.publish() as edition:
+        entries = _write_log(output, _write_findings(edition, inspection))
     return entries.where("level <> 'INFO'").select("file_path", "line_no", "level", "message")
 
 
+def json_quality_scorecard(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    strict: bool = False,
+    options: CheckOptions = DEFAULT_CHECKS,
+) -> DataFrame:
+    """Count what passed as well as what failed: one row for every export file and check.
+
+    Publishes ``export_scorecard`` beside the tables of ``json_quality_run``, and adds the counts to the log below
+    ``OUTPUT_DIR/log``. A check with nothing to examine in a file is ``skipped``.
+    """
+    tables = Tables(spark, source)
+    output = Editions(spark, output_dir)
+    inspection = _inspect(tables.export_lines(), tables.export_files, output, strict, options)
+    with output.publish() as edition:
+        written = _write_findings(edition, inspection)
+        counts = edition.write("export_scorecard", scorecard(written))
+        _write_log(output, written, counts)
+    return counts
+
+
 def check_json_files(
     spark: SparkSession,
     paths: Sequence[str],
@@ -67,11 +94,11 @@ def check_json_files(
     present = sorted(path for path in wanted if files.exists(spark, path))
     landed = dict.fromkeys(wanted.difference(present)) | dict.fromkeys(file_paths_at(spark, present), datetime.now())
     due_files = spark.createDataFrame(list(landed.items()), EXPORT_FILES.schema)
-    lines = read_json_lines(spark, present)
-    inspection = _inspect(lines, due_files, strict, options)
-    with Editions(spark, output_dir).publish() as edition:
+    output = Editions(spark, output_dir)
+    inspection = _inspect(read_json_lines(spark, present), due_files, output, strict, options)
+    with output.publish() as edition:
         written = _write_findings(edition, inspection)
-        _write_log(edition, written)
+        _write_log(output, written)
     return written.findings
 
 
@@ -92,17 +119,17 @@ def json_file_gate(spark: SparkSession, source: Source, output_dir: str | None =
     return statuses.drop("level")
 
 
-def _inspect(lines: DataFrame, due_files: DataFrame, strict: bool, options: CheckOptions) -> Inspection:
+def _inspect(
+    lines: DataFrame, due_files: DataFrame, output: Editions, strict: bool, options: CheckOptions
+) -> Inspection:
     inspection = inspect_exports(lines, due_files, options)
-    if strict:
-        failure = inspection.files.where("status IN ('missing', 'invalid')").orderBy("file_path").first()
-        if failure and failure.status == "missing":
-            raise FileNotFoundError(f"File not found: {failure.file_path}")
-        if failure:
-            raise MalformedExportError(
-                f"Invalid JSON structure in {failure.file_path} at line number {failure.first_bad_line}"
-            )
-    return inspection
+    failure = strict and inspection.files.where("status IN ('missing', 'invalid')").orderBy("file_path").first()
+    if not failure:
+        return inspection
+    _write_log(output, replace(inspection, findings=with_messages(inspection.findings)))
+    if failure.status == "missing":
+        raise FileNotFoundError(f"File not found: {failure.file_path}")
+    raise MalformedExportError(f"Invalid JSON structure in {failure.file_path} at line number {failure.first_bad_line}")
 
 
 def _write_findings(edition: Edition, inspection: Inspection) -> Inspection:
@@ -112,10 +139,10 @@ def _write_findings(edition: Edition, inspection: Inspection) -> Inspection:
             "checked_files": inspection.files.withColumn("completed_at", F.current_timestamp()),
         }
     )
-    return Inspection(written["findings"], written["checked_files"])
+    return replace(inspection, findings=written["findings"], files=written["checked_files"])
 
 
-def _write_log(edition: Edition, inspection: Inspection) -> DataFrame:
-    entries = log_entries(inspection.findings, inspection.files)
-    write_text_log(entries, edition.path_of("log"))
+def _write_log(output: Editions, inspection: Inspection, counts: DataFrame | None = None) -> DataFrame:
+    entries = materialize(log_entries(inspection.findings, inspection.files, counts))
+    write_text_log(entries, output.folder)
     return entries

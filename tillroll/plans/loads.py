@@ -1,8 +1,13 @@
-"""Turn raw exports into one warehouse table each. Lines without a usable id go to ``quarantine``."""
+"""Turn raw exports into one warehouse table each, in its declared layout.
+
+Lines without a usable id go to their raw table's quarantine, such as ``raw_users_quarantine``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.exports import staging
+from tillroll.operators.rows import clustered
+from tillroll.plans.merges import quarantine
 from tillroll.schema import (
     DIM_BRAND,
     DIM_CPG,
@@ -22,36 +27,37 @@ from tillroll.sources.tables import Source, Tables
 def load_dim_user(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """One typed row per exported user, from the record with the latest login."""
     lines = Tables(spark, source).export_lines(RAW_USERS)
-    return _load(staging.stage_users(lines), DIM_USER, Editions(spark, output_dir))
+    return _load(staging.stage_users(lines), RAW_USERS, DIM_USER, Editions(spark, output_dir))
 
 
 def load_dim_brand(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """One typed row per exported brand, from the record delivered last."""
     lines = Tables(spark, source).export_lines(RAW_BRANDS)
-    return _load(staging.stage_brands(lines), DIM_BRAND, Editions(spark, output_dir))
+    return _load(staging.stage_brands(lines), RAW_BRANDS, DIM_BRAND, Editions(spark, output_dir))
 
 
 def load_dim_cpg(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """One row per manufacturer nested in the brand exports."""
     lines = Tables(spark, source).export_lines(RAW_BRANDS)
     with Editions(spark, output_dir).publish() as edition:
-        return edition.write(DIM_CPG.name, staging.cpg_rows(lines))
+        return edition.write(DIM_CPG.name, clustered(staging.cpg_rows(lines), DIM_CPG.layout))
 
 
 def load_fact_receipt(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """One typed row per exported receipt, from the version modified last."""
     lines = Tables(spark, source).export_lines(RAW_RECEIPTS)
-    return _load(staging.stage_receipts(lines, item_columns=()), FACT_RECEIPT, Editions(spark, output_dir))
+    staged = staging.stage_receipts(lines, item_columns=())
+    return _load(staged, RAW_RECEIPTS, FACT_RECEIPT, Editions(spark, output_dir))
 
 
 def load_fact_receipt_item(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """One typed row per item of each exported receipt's newest version, with its place in the list."""
-    staged = staging.stage_receipts(Tables(spark, source).export_lines(RAW_RECEIPTS))
+    staged = materialize(staging.stage_receipts(Tables(spark, source).export_lines(RAW_RECEIPTS)))
     with Editions(spark, output_dir).publish() as edition:
-        return edition.write(FACT_RECEIPT_ITEM.name, staging.item_rows(staged))
+        return edition.write(FACT_RECEIPT_ITEM.name, clustered(staging.item_rows(staged), FACT_RECEIPT_ITEM.layout))
 
 
-def _load(staged: DataFrame, table: Table, output: Editions) -> DataFrame:
+def _load(staged: DataFrame, raw_table: Table, table: Table, output: Editions) -> DataFrame:
     staged = materialize(staged)
-    tables = {table.name: staging.table_rows(staged, table), "quarantine": staging.quarantine_rows(staged)}
-    return output.publish_tables(tables)[table.name]
+    rows = clustered(staging.table_rows(staged, table), table.layout)
+    return output.publish_tables({table.name: rows} | quarantine(raw_table, staged))[table.name]

@@ -1,13 +1,19 @@
 """Merge new exports into the warehouse. Merging the same exports again leaves the tables unchanged.
 
-Each upsert publishes the merged table, ``quarantine``, and ``actions``: what happened to each incoming id.
-It returns the merged table with an ``action`` on every row, ``kept`` for those it didn't touch. Give the
-warehouse's own folder as ``output_dir`` to make the merged table the one that later jobs read.
+The first merge into an output folder writes the whole table there, in its declared layout. Once the folder has
+the table, as the warehouse's own folder does, a merge updates that table and writes only the exported keys. Read
+it through ``Tables``, or give the folder to any query; ``warehouse_vacuum`` folds the changes back in.
+
+Each upsert also publishes its raw table's quarantine, and ``NAME_actions``: what happened to each incoming id. It
+returns the merged table with an ``action`` on every row, ``kept`` for those it didn't touch.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import run_concurrently
 from tillroll.exports import staging
 from tillroll.functions.money import item_spend, money_sum
 from tillroll.operators.joins import lookup
@@ -23,52 +29,80 @@ from tillroll.schema import (
     RAW_USERS,
     Table,
 )
-from tillroll.sources.editions import Editions
+from tillroll.sources.editions import Edition, Editions
 from tillroll.sources.scratch import materialize
-from tillroll.sources.tables import Source, Tables
+from tillroll.sources.tables import Source, Tables, keyed
 
 _INSERTED_OR_UPDATED = "if(stored_rows = 0, 'inserted', 'updated') AS action"
 
 
+class Merge:
+    """One table's merge into an output folder. ``stored`` is the table before it."""
+
+    def __init__(self, tables: Tables, output: Editions, table: Table):
+        self.output, self.table, self.target = output, table, keyed(table)
+        self.is_first = not self.target.exists(output)
+        self.stored = tables.read(table) if self.is_first else self.target.read(output)
+
+    def write(self, edition: Edition, staged: DataFrame) -> None:
+        """Let each staged id's row, or its items if any, replace all stored rows of that id."""
+        (key,) = self.target.key
+        ids = staged.select(key).dropna()
+        if self.table is FACT_RECEIPT_ITEM:
+            rows, emptied = staging.item_rows(staged).drop("item_index"), ids
+        else:
+            rows, emptied = staging.table_rows(staged, self.table), None
+        if self.is_first:
+            self.target.replace(edition, replace_keys(self.stored, ids, key, rows))
+        else:
+            self.target.add_changes(edition, rows, emptied)
+
+    def publish(self, staged: DataFrame, others: dict[str, DataFrame]) -> DataFrame:
+        """Publish the merge together with other tables, and return the merged table."""
+        with self.output.publish() as edition:
+            run_concurrently(edition.spark, partial(self.write, edition, staged), partial(edition.write_all, others))
+        return self.target.read(self.output)
+
+
 def upsert_dim_user(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge exported users. A record is stale, and ignored, if a stored row of its user has a later login."""
     tables = Tables(spark, source)
+    merge = Merge(tables, Editions(spark, output_dir), DIM_USER)
     staged = materialize(staging.stage_users(tables.export_lines(RAW_USERS)))
     stored_login = F.max("last_login").alias("stored_login")
     accepted = materialize(
-        describe_stored(staging.table_rows(staged, DIM_USER), tables.users, "user_id", stored_login).where(
+        describe_stored(staging.table_rows(staged, DIM_USER), merge.stored, "user_id", stored_login).where(
             "stored_login IS NULL OR last_login >= stored_login"
         )
     )
-    merged = merge_rows(tables.users, accepted, DIM_USER)
     actions = accepted.selectExpr("user_id", _INSERTED_OR_UPDATED)
-    return _publish(Editions(spark, output_dir), DIM_USER, merged, actions, staged)
+    return _with_actions(merge, accepted, actions, quarantine(RAW_USERS, staged))
 
 
 def upsert_dim_brand(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge exported brands, telling real updates from records that repeat what is stored (``unchanged``)."""
     tables = Tables(spark, source)
+    merge = Merge(tables, Editions(spark, output_dir), DIM_BRAND)
     staged = materialize(staging.stage_brands(tables.export_lines(RAW_BRANDS)))
-    actions = compare_with_stored(staging.table_rows(staged, DIM_BRAND), tables.brands, "brand_id").selectExpr(
+    actions = compare_with_stored(staging.table_rows(staged, DIM_BRAND), merge.stored, "brand_id").selectExpr(
         "brand_id",
         """CASE WHEN stored_rows = 0 THEN 'inserted'
                 WHEN array_size(changed_columns) = 0 THEN 'unchanged'
                 ELSE 'updated'
            END AS action""",
     )
-    merged = merge_rows(tables.brands, staged, DIM_BRAND)
-    return _publish(Editions(spark, output_dir), DIM_BRAND, merged, actions, staged)
+    return _with_actions(merge, staged, actions, quarantine(RAW_BRANDS, staged))
 
 
 def upsert_fact_receipt(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge new and revised receipts, however late. An export always counts as newer than the warehouse."""
     tables = Tables(spark, source)
+    merge = Merge(tables, Editions(spark, output_dir), FACT_RECEIPT)
     staged = materialize(staging.stage_receipts(tables.export_lines(RAW_RECEIPTS), item_columns=()))
-    actions = describe_stored(exported_ids(staged), tables.receipts, "receipt_id").selectExpr(
+    actions = describe_stored(exported_ids(staged), merge.stored, "receipt_id").selectExpr(
         "receipt_id", _INSERTED_OR_UPDATED
     )
-    merged = merge_rows(tables.receipts, staged, FACT_RECEIPT)
-    return _publish(Editions(spark, output_dir), FACT_RECEIPT, merged, actions, staged)
+    return _with_actions(merge, staged, actions, quarantine(RAW_RECEIPTS, staged))
 
 
 def replace_receipt_items(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -78,19 +112,13 @@ def replace_receipt_items(spark: SparkSession, source: Source, output_dir: str |
     of items before and after, and what its items in the published table add up to.
     """
     tables = Tables(spark, source)
+    merge = Merge(tables, Editions(spark, output_dir), FACT_RECEIPT_ITEM)
     staged = materialize(staging.stage_receipts(tables.export_lines(RAW_RECEIPTS)))
-    written = Editions(spark, output_dir).publish_tables(
-        {
-            FACT_RECEIPT_ITEM.name: merge_items(tables.items, staged),
-            "quarantine": staging.quarantine_rows(staged),
-        }
-    )
+    merged = merge.publish(staged, quarantine(RAW_RECEIPTS, staged))
     marks = [
         exported_ids(staged).selectExpr("receipt_id", "'exported' AS mark"),
-        tables.items.selectExpr("receipt_id", "'before' AS mark"),
-        written[FACT_RECEIPT_ITEM.name].select(
-            "receipt_id", F.lit("after").alias("mark"), item_spend().alias("spend")
-        ),
+        merge.stored.selectExpr("receipt_id", "'before' AS mark"),
+        merged.select("receipt_id", F.lit("after").alias("mark"), item_spend().alias("spend")),
     ]
     return (
         union_all(marks)
@@ -104,26 +132,15 @@ def replace_receipt_items(spark: SparkSession, source: Source, output_dir: str |
     )
 
 
-def merge_rows(stored: DataFrame, staged: DataFrame, table: Table) -> DataFrame:
-    """A table after each staged row has replaced all stored rows of its id."""
-    incoming = staging.table_rows(staged, table)
-    return replace_keys(stored, incoming, table.key[0], incoming)
-
-
-def merge_items(stored_items: DataFrame, staged_receipts: DataFrame) -> DataFrame:
-    """The item fact after each staged receipt's items, if any, have replaced its stored ones."""
-    incoming = staging.item_rows(staged_receipts).drop("item_index")
-    return replace_keys(stored_items, exported_ids(staged_receipts), "receipt_id", incoming)
-
-
 def exported_ids(staged_receipts: DataFrame) -> DataFrame:
     return staged_receipts.select("receipt_id").where("receipt_id IS NOT NULL")
 
 
-def _publish(
-    output: Editions, table: Table, merged: DataFrame, actions: DataFrame, staged: DataFrame
-) -> DataFrame:
-    written = output.publish_tables(
-        {table.name: merged, "actions": actions, "quarantine": staging.quarantine_rows(staged)}
-    )
-    return lookup(written[table.name], written["actions"], table.key, "left").fillna({"action": "kept"})
+def quarantine(raw_table: Table, staged: DataFrame) -> dict[str, DataFrame]:
+    return {staging.quarantine_of(raw_table): staging.quarantine_rows(staged)}
+
+
+def _with_actions(merge: Merge, staged: DataFrame, actions: DataFrame, others: dict[str, DataFrame]) -> DataFrame:
+    name = f"{merge.table.name}_actions"
+    merged = merge.publish(staged, others | {name: actions})
+    return lookup(merged, merge.output.read(name), merge.table.key, "left").fillna({"action": "kept"})

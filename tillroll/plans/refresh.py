@@ -1,45 +1,46 @@
 """The periodic refresh, from new exports to the brand ranking."""
 
 from datetime import datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll import clock
 from tillroll.analytics.business import brand_rank_change
-from tillroll.concurrency import map_concurrently
+from tillroll.concurrency import map_concurrently, run_concurrently
 from tillroll.exports import staging
-from tillroll.plans.merges import merge_items, merge_rows
+from tillroll.plans.merges import Merge, quarantine
 from tillroll.schema import DIM_BRAND, DIM_DATE, FACT_RECEIPT, FACT_RECEIPT_ITEM, RAW_BRANDS, RAW_RECEIPTS
 from tillroll.sources.editions import Edition, Editions
 from tillroll.sources.scratch import materialize
-from tillroll.sources.tables import Source, Tables
-
-# The day after the last pending export, in UTC. Used when a caller names no time.
-DEFAULT_REFRESH_AS_OF = datetime(2024, 12, 5)
+from tillroll.sources.tables import Source, Tables, keyed
 
 
 def refresh_and_rank_brands(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    as_of: datetime = DEFAULT_REFRESH_AS_OF,
+    as_of: datetime | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
     """Merge the brand and receipt exports into the warehouse, then report how the leading brands moved.
 
-    Brands, receipts, items and ``quarantine`` are published together, and ``brand_rank_change`` only after
-    them. A restart with the same ``run_id`` doesn't merge again if the merge was complete.
+    Brands, receipts, items and the quarantines are published together, and ``brand_rank_change`` only after
+    them. Once the output folder has the tables, a refresh writes only the exported keys. A restart with the same
+    ``run_id`` doesn't merge again if the merge was complete.
     """
     tables = Tables(spark, source)
     output = Editions(spark, output_dir)
-    merged = output.publish_once(f"merge-{run_id or uuid4().hex}", lambda edition: _merge(tables, edition))
-    refreshed = {table.name: merged.read(table.name) for table in (DIM_BRAND, FACT_RECEIPT, FACT_RECEIPT_ITEM)}
+    output.publish_once(f"merge-{run_id or uuid4().hex}", partial(_merge, tables, output))
+    refreshed = {table.name: keyed(table).read(output) for table in (DIM_BRAND, FACT_RECEIPT, FACT_RECEIPT_ITEM)}
+    as_of = as_of or clock.now("refresh")
     ranking = brand_rank_change(spark, refreshed | {DIM_DATE.name: tables.calendar}, as_of)
     with output.publish("report") as edition:
         return edition.write("brand_rank_change", ranking).orderBy("current_rank")
 
 
-def _merge(tables: Tables, edition: Edition) -> None:
+def _merge(tables: Tables, output: Editions, edition: Edition) -> None:
     brands, receipts = map_concurrently(
         tables.spark,
         materialize,
@@ -48,11 +49,9 @@ def _merge(tables: Tables, edition: Edition) -> None:
             staging.stage_receipts(tables.export_lines(RAW_RECEIPTS)),
         ],
     )
-    edition.write_all(
-        {
-            DIM_BRAND.name: merge_rows(tables.brands, brands, DIM_BRAND),
-            FACT_RECEIPT.name: merge_rows(tables.receipts, receipts, FACT_RECEIPT),
-            FACT_RECEIPT_ITEM.name: merge_items(tables.items, receipts),
-            "quarantine": staging.quarantine_rows(brands, receipts),
-        }
+    staged = {DIM_BRAND: brands, FACT_RECEIPT: receipts, FACT_RECEIPT_ITEM: receipts}
+    run_concurrently(
+        tables.spark,
+        *(partial(Merge(tables, output, table).write, edition, rows) for table, rows in staged.items()),
+        partial(edition.write_all, quarantine(RAW_BRANDS, brands) | quarantine(RAW_RECEIPTS, receipts)),
     )

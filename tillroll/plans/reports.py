@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.analytics import business
-from tillroll.clock import DEFAULT_AS_OF
+from tillroll.clock import now
+from tillroll.concurrency import run_concurrently
 from tillroll.operators.rows import union_all
 from tillroll.quality import checks
 from tillroll.quality.checks import DEFAULT_THRESHOLDS, Thresholds
@@ -26,20 +27,27 @@ _HEADLINES = {
 
 
 def business_report(
-    spark: SparkSession, source: Source, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, output_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Answer the six business questions for one point in time and return them as one report.
 
     Publishes each answer, with its own columns, and ``report`` to the subfolder ``as_of=TIME``. A rerun
-    replaces the report for that time and leaves the others.
+    replaces the report for that time and leaves the others. Each pair of questions shares one pass over the facts.
     """
+    as_of = as_of or now()
     tables = Tables(spark, source)
-    new_user_purchases = materialize(business.new_user_purchases(tables, as_of))
+    new_user_purchases, counts, statuses = run_concurrently(
+        spark,
+        lambda: materialize(business.new_user_purchases(tables, as_of)),
+        lambda: materialize(business.two_month_counts(tables, as_of)),
+        lambda: materialize(business.status_measures(tables.receipts)),
+    )
+    current_counts = counts.where("is_current").drop("is_current")
     answers = {
-        "top_brands_recent_month": business.top_brands_recent_month(spark, source, as_of),
-        "brand_rank_change": business.brand_rank_change(spark, source, as_of),
-        "avg_spend_by_status": business.avg_spend_by_status(spark, source),
-        "items_by_status": business.items_by_status(spark, source),
+        "top_brands_recent_month": business.leading_brands(tables, current_counts, as_of),
+        "brand_rank_change": business.rank_changes(tables, counts, as_of),
+        "avg_spend_by_status": business.leading_status(statuses, "avg_spend"),
+        "items_by_status": business.leading_status(statuses, "total_items_purchased"),
         "top_spend_brand_new_users": business.top_brand_by_spend(new_user_purchases, tables.brands),
         "top_txn_brand_new_users": business.top_brand_by_transactions(new_user_purchases, tables.brands),
     }
@@ -52,7 +60,7 @@ def warehouse_quality_run(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Run the eleven warehouse checks and return a scorecard of their violations.
@@ -60,6 +68,7 @@ def warehouse_quality_run(
     Publishes each check's result under its name, and ``scorecard``. Violations never fail the run.
     The item fact, by far the largest table, is read once for all checks.
     """
+    as_of = as_of or now()
     tables = Tables(spark, source)
     totals = materialize(checks.item_totals(tables.items))
     null_counts = {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import map_concurrently
 from tillroll.exports import staging
 from tillroll.functions.money import money_sum
-from tillroll.operators.rows import union_all
+from tillroll.operators.rows import clustered, union_all
 from tillroll.plans.calendar_days import calendar_for_years_of
 from tillroll.schema import (
     AMOUNT_COLUMNS,
@@ -16,8 +16,10 @@ from tillroll.schema import (
     DIM_CPG,
     DIM_DATE,
     DIM_USER,
+    DIMENSIONS,
     FACT_RECEIPT,
     FACT_RECEIPT_ITEM,
+    FACTS,
     WAREHOUSE,
 )
 from tillroll.sources import files
@@ -34,8 +36,8 @@ def load_star_from_json(
 
     A file's kind is the subfolder of ``input_dir`` it lies in (``users``, ``brands`` or ``receipts``), or
     else the start of its name, as in ``receipts.retry.json``. Lines without a usable id go to
-    ``quarantine``, and superseded versions are dropped. All tables become visible together. A restart with
-    the same ``run_id`` resumes after the parsing, the costly step, if that was complete.
+    ``quarantine``, and superseded versions are dropped. All tables become visible together, in their declared
+    layout. A restart with the same ``run_id`` resumes after the parsing, the costly step, if that was complete.
     """
     label = f"load-{run_id or uuid4().hex}"
     warehouse = Editions(spark, output_dir)
@@ -83,18 +85,14 @@ def _stage(spark: SparkSession, input_dir: str, edition: Edition) -> None:
 def _fill(staged: Edition, edition: Edition) -> None:
     users, brands, receipts = (staged.read(kind) for kind in EXPORT_KINDS)
     receipt_rows = staging.table_rows(receipts, FACT_RECEIPT)
-    edition.write_all(
-        {
-            DIM_USER.name: staging.table_rows(users, DIM_USER),
-            DIM_CPG.name: staged.read("cpgs"),
-            DIM_BRAND.name: staging.table_rows(brands, DIM_BRAND),
-            DIM_DATE.name: calendar_for_years_of(receipt_rows),
-        }
-    )
-    edition.write_all(
-        {
-            FACT_RECEIPT.name: receipt_rows,
-            FACT_RECEIPT_ITEM.name: staging.item_rows(receipts),
-            "quarantine": staging.quarantine_rows(users, brands, receipts),
-        }
-    )
+    tables = {
+        DIM_USER: staging.table_rows(users, DIM_USER),
+        DIM_CPG: staged.read("cpgs"),
+        DIM_BRAND: staging.table_rows(brands, DIM_BRAND),
+        DIM_DATE: calendar_for_years_of(receipt_rows),
+        FACT_RECEIPT: receipt_rows,
+        FACT_RECEIPT_ITEM: staging.item_rows(receipts),
+    }
+    dimensions, facts = ({t.name: clustered(tables[t], t.layout) for t in group} for group in (DIMENSIONS, FACTS))
+    edition.write_all(dimensions | {"quarantine": staging.quarantine_rows(users, brands, receipts)})
+    edition.write_all(facts)

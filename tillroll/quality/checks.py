@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.clock import DEFAULT_AS_OF
+from tillroll.clock import now
 from tillroll.functions.money import ONE_CENT, differs, item_spend, money_sum
 from tillroll.operators.joins import lookup, without_key_in
 from tillroll.sources.tables import Source, Tables
@@ -59,8 +59,9 @@ def receipt_total_mismatch(
     return total_mismatches(tables.receipts, item_totals(tables.items), thresholds)
 
 
-def invalid_dates(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def invalid_dates(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """The number of calendar rows whose year, month or day is out of range, each judged on its own."""
+    as_of = as_of or now()
     in_range = (
         F.col("year").between(EARLIEST_PLAUSIBLE_YEAR, as_of.year + 1)
         & F.col("month").between(1, 12)
@@ -170,7 +171,7 @@ def count_mismatches(receipts: DataFrame, totals: DataFrame) -> DataFrame:
     """``item_count_mismatch``, given the ``item_totals``."""
     stated = receipts.groupBy("receipt_id", "purchased_item_count").agg(F.count("*").alias("copies"))
     return (
-        lookup(stated, totals, "receipt_id", "left")
+        stated.join(totals, "receipt_id", "left")
         .selectExpr("receipt_id", "purchased_item_count", "copies * coalesce(barcoded_items, 0) AS actual_item_count")
         .where("purchased_item_count <> actual_item_count")
     )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.clock import DEFAULT_AS_OF
+from tillroll.clock import now
 from tillroll.functions.dates import calendar_columns, real_date
 from tillroll.functions.flags import names_where
 from tillroll.operators.joins import lookup
@@ -37,12 +37,13 @@ def calendar_defects(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def receipt_timeline_violations(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime | None = None
 ) -> DataFrame:
     """Receipt rows whose dates are in an impossible order, each with its list of ``violations``.
 
     Only real dates are compared, and an account counts as created on the earliest day it is stored with.
     """
+    as_of = as_of or now()
     tables = Tables(spark, source)
     sign_ups = tables.users.groupBy("user_id").agg(F.expr("date(min(created_date)) AS signed_up"))
     days = dict(zip(("bought", "scanned", "finished", "awarded"), map(real_date, RECEIPT_DATE_IDS)))

@@ -9,8 +9,8 @@ Every run writes a new numbered folder, an *edition*, and marks it complete as i
 
 Readers take each table from the newest complete edition that has it. A rerun therefore replaces earlier
 output in one step, a stop leaves the previous output in force, and a job may read and write the same
-folder. Nothing is overwritten or deleted; superseded tables stay until an operator removes them. One job
-writes to an output folder at a time.
+folder. Nothing is overwritten or deleted; ``plans.superseded_tables`` lists what an operator may remove.
+One job writes to an output folder at a time.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -26,6 +26,9 @@ from tillroll.sources.scratch import scratch_folder
 
 _MARKER = "_COMPLETE"
 
+# Follows the name of a keyed table where an edition has only its changed keys.
+CHANGES = ".changes"
+
 
 class Edition:
     """The tables that one run wrote."""
@@ -36,16 +39,26 @@ class Edition:
         self.label = label
         self.path = f"{folder}/edition-{number:08d}-{quote(label, safe='')}"
         self._schemas: dict[str, StructType] = {}
+        self._final_contents: set[str] = set()
 
     def path_of(self, table: str) -> str:
         return f"{self.path}/table={table}"
 
     def is_complete(self) -> bool:
-        return files.exists(self.spark, f"{self.path}/{_MARKER}")
+        """A complete edition never changes, so it is listed only once."""
+        if not self._final_contents and _MARKER in (contents := files.names_in(self.spark, self.path)):
+            self._final_contents = contents
+        return bool(self._final_contents)
 
     def holds(self, table: str) -> bool:
+        if self._final_contents:
+            return f"table={table}" in self._final_contents
         return files.exists(self.spark, self.path_of(table))
 
+    def tables(self) -> list[str]:
+        """The tables of a complete edition."""
+        return sorted(name.removeprefix("table=") for name in self._final_contents if name.startswith("table="))
+
     def read(self, table: str) -> DataFrame:
         return files.read_parquet(self.spark, [self.path_of(table)], self._schemas.get(table))
 
@@ -77,8 +90,21 @@ class Editions:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or scratch_folder(spark)
+        self._known: list[Edition] | None = None
+
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """For the folder's only writer: keep track of its editions instead of listing them for every read."""
+        self._known = list(self._listed())[::-1]
+        try:
+            yield
+        finally:
+            self._known = None
 
     def _started(self) -> Iterator[Edition]:
+        return self._listed() if self._known is None else reversed(self._known)
+
+    def _listed(self) -> Iterator[Edition]:
         for name in files.names_from_last(self.spark, self.folder, "edition-*-*"):
             _, number, label = name.split("-", 2)
             yield Edition(self.spark, self.folder, int(number), unquote(label))
@@ -93,8 +119,11 @@ class Editions:
 
     def read(self, table: str) -> DataFrame:
         """A table as last published."""
-        for edition in self.holding(table):
-            return edition.read(table)
+        for edition in self.newest_first():
+            if edition.holds(table):
+                return edition.read(table)
+            if edition.holds(table + CHANGES):
+                raise ValueError(f"{table} was last updated by key; read it through Tables or its KeyedTable.")
         raise FileNotFoundError(f"No complete edition in {self.folder} has the table {table}.")
 
     def read_appended(self, table: str, schema: str | StructType) -> DataFrame:
@@ -108,6 +137,8 @@ class Editions:
         edition = Edition(self.spark, self.folder, number, label)
         yield edition
         files.create_file(self.spark, f"{edition.path}/{_MARKER}")
+        if self._known is not None:
+            self._known.append(edition)
 
     def publish_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Publish independent tables as one edition and return them as read back."""

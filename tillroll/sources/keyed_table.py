@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import lookup
+from tillroll.operators.rows import clustered, union_all
 from tillroll.sources import files
-from tillroll.sources.editions import Edition, Editions
+from tillroll.sources.editions import CHANGES, Edition, Editions
 
 # A small update still costs readers a listing and a task, so it weighs at least this much.
 MIN_CHANGE_BYTES = 64 * 1024 * 1024
@@ -16,17 +17,16 @@ MIN_CHANGE_BYTES = 64 * 1024 * 1024
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A base table plus the changes published since, reconciled when read.
+    """A whole table plus the changes published since, reconciled when read.
 
-    An update replaces all rows of each key it mentions. If ``version`` names columns, the rows with the
-    greatest version win instead, whenever they arrived. To remove a key, update it with a row that fails
-    the SQL condition ``visible``.
+    An update replaces all rows of each key it mentions. A row that fails the SQL condition ``visible`` only removes
+    its key. Rows are stored in the order of ``layout``, so that a read of a narrow range skips most files.
     """
 
     name: str
     schema: str
     key: tuple[str, ...]
-    version: tuple[str, ...] = ()
+    layout: tuple[str, ...] = ()
     visible: str = "true"
 
     @property
@@ -34,73 +34,71 @@ class KeyedTable:
         return StructType.fromDDL(self.schema).fieldNames()
 
     def exists(self, editions: Editions) -> bool:
-        return any(self._stored_paths(editions))
+        return bool(self.stored_paths(editions)[0])
 
-    def read(self, editions: Editions, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, editions: Editions, within: Column | None = None) -> DataFrame:
         """The current rows; none before the first update.
 
-        Given distinct values of some key columns in ``matching``, only their rows are reconciled and returned.
+        ``within`` is a condition for the scans. If a stored row meets it, so must the later rows of the same key.
         """
 
-        def scan(paths: list[str]) -> DataFrame:
-            rows = self._scan(editions, paths)
-            return rows if matching is None else lookup(rows, matching, matching.columns, "left_semi")
+        def scan(paths: list[str], schema: str) -> DataFrame:
+            rows = files.read_parquet(editions.spark, paths, schema)
+            return rows if within is None else rows.where(within)
 
-        base, changes = self._stored_paths(editions)
-        current = self._reconcile(scan(base), scan(changes)) if changes else scan(base)
-        return current.where(self.visible).drop("_edition")
+        whole, changes = self.stored_paths(editions)
+        stored = scan(whole, self.schema)
+        return self._reconcile(stored, scan(changes, self._changes_schema)) if changes else stored
 
     def replace(self, edition: Edition, rows: DataFrame) -> None:
         """Start over with ``rows`` as the whole table."""
-        edition.write(f"{self.name}.base", _stamped(rows, edition))
+        edition.write(self.name, self._laid_out(rows.where(self.visible)))
 
-    def add_changes(self, edition: Edition, rows: DataFrame) -> None:
-        """Update the keys of ``rows``, writing nothing but them."""
-        edition.write(f"{self.name}.changes", _stamped(rows, edition))
+    def add_changes(self, edition: Edition, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Update the keys of ``rows``, and remove those of ``removed`` that it lacks, writing nothing else."""
+        edition.write(self.name + CHANGES, self._laid_out(self._as_changes(edition, rows, removed)))
 
-    def upsert(self, editions: Editions, edition: Edition, rows: DataFrame) -> None:
-        """``add_changes``, except that changes are folded into a new base once they outweigh the old one.
+    def upsert(self, editions: Editions, edition: Edition, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """``add_changes``, except that changes are folded into the whole table once they outweigh it.
 
         A rewrite thus costs about as much as the updates that led to it, however large the table is.
         """
-        base, changes = self._stored_paths(editions)
-        if not base:
+        whole, changes = self.stored_paths(editions)
+        weight = sum(max(files.size_in_bytes(editions.spark, path), MIN_CHANGE_BYTES) for path in changes)
+        if not whole:
             self.replace(edition, rows)
-            return
-        sizes = [max(files.size_in_bytes(editions.spark, path), MIN_CHANGE_BYTES) for path in changes]
-        if sum(sizes) + MIN_CHANGE_BYTES < files.size_in_bytes(editions.spark, base[0]):
-            self.add_changes(edition, rows)
-            return
-        all_changes = self._scan(editions, changes).unionByName(_stamped(rows, edition))
-        edition.write(f"{self.name}.base", self._reconcile(self._scan(editions, base), all_changes))
-
-    def _stored_paths(self, editions: Editions) -> tuple[list[str], list[str]]:
-        """The newest base, if any, and the changes after it."""
+        elif weight + MIN_CHANGE_BYTES < files.size_in_bytes(editions.spark, whole[0]):
+            self.add_changes(edition, rows, removed)
+        else:
+            self.replace(edition, self._reconcile(self.read(editions), self._as_changes(edition, rows, removed)))
+
+    def stored_paths(self, editions: Editions) -> tuple[list[str], list[str]]:
+        """The newest whole table, if any, and the changes after it. ``NAME.parquet`` comes before all editions."""
         changes = []
         for edition in editions.newest_first():
-            if edition.holds(f"{self.name}.base"):
-                return [edition.path_of(f"{self.name}.base")], changes
-            if edition.holds(f"{self.name}.changes"):
-                changes.append(edition.path_of(f"{self.name}.changes"))
-        return [], changes
+            if edition.holds(self.name):
+                return [edition.path_of(self.name)], changes
+            if edition.holds(self.name + CHANGES):
+                changes.append(edition.path_of(self.name + CHANGES))
+        plain = f"{editions.folder}/{self.name}.parquet"
+        return [plain] if files.exists(editions.spark, plain) else [], changes
+
+    @property
+    def _changes_schema(self) -> str:
+        return f"{self.schema}, _edition bigint, _visible boolean"
+
+    def _as_changes(self, edition: Edition, rows: DataFrame, removed: DataFrame | None) -> DataFrame:
+        changes = [rows.withColumn("_visible", F.expr(self.visible))]
+        if removed is not None:
+            changes.append(removed.select(*self.key, F.lit(False).alias("_visible")))
+        return union_all(changes).withColumn("_edition", F.lit(edition.number).cast("bigint"))
 
-    def _scan(self, editions: Editions, paths: list[str]) -> DataFrame:
-        return files.read_parquet(editions.spark, paths, f"{self.schema}, _edition bigint")
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return clustered(rows, self.layout) if self.layout else rows
 
-    def _reconcile(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+    def _reconcile(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """Only changed keys are aggregated. They are compared as structs, in which null equals null."""
-        helpers = {"_key": F.struct(*self.key), "_rank": F.struct(*self.version, "_edition")}
-        base, changes = base.withColumns(helpers), changes.withColumns(helpers)
-        rivals = changes
-        if self.version:
-            rivals = rivals.unionByName(lookup(base, changes.select("_key").distinct(), "_key", "left_semi"))
-        winners = rivals.groupBy("_key").agg(F.max("_rank").alias("_winner"))
-        return (
-            lookup(base.unionByName(changes), winners, "_key", "left")
-            .where("_winner IS NULL OR _rank = _winner")
-            .drop("_key", "_rank", "_winner")
-        )
-
-
-def _stamped(rows: DataFrame, edition: Edition) -> DataFrame:
-    return rows.withColumn("_edition", F.lit(edition.number).cast("bigint"))
+        stored, changes = (rows.withColumn("_key", F.struct(*self.key)) for rows in (stored, changes))
+        newest = changes.groupBy("_key").agg(F.max("_edition").alias("_newest"))
+        changed = lookup(changes, newest, "_key").where("_edition = _newest AND _visible")
+        return union_all([lookup(stored, newest, "_key", "left_anti"), changed]).select(self.columns)

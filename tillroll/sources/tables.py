@@ -10,14 +10,20 @@ from tillroll import schema
 from tillroll.operators.rows import spread, union_all
 from tillroll.schema import Table
 from tillroll.session import configure
-from tillroll.sources.editions import Edition, Editions
+from tillroll.sources.editions import Editions
 from tillroll.sources.files import read_parquet
+from tillroll.sources.keyed_table import KeyedTable
 
 # Where a job finds its input: a folder with one ``NAME.parquet`` per table, the output folder of another
 # job, or DataFrames by table name (catalog tables, for example).
 Source = str | Mapping[str, DataFrame]
 
 
+def keyed(table: Table) -> KeyedTable:
+    """How merges keep a declared table: all rows with one value in its first key column are replaced together."""
+    return KeyedTable(table.name, table.schema, table.key[:1], table.layout)
+
+
 class Tables:
     """The tables of one source. Nothing is opened until it is asked for."""
 
@@ -25,27 +31,29 @@ class Tables:
         self.spark = configure(spark)
         self.source = source
 
-    @cached_property
-    def _editions(self) -> list[Edition]:
-        return list(Editions(self.spark, self.source).newest_first())
-
     def path_of(self, table: Table) -> str:
-        """A published edition of a table takes precedence over a plain file beside it."""
-        for edition in self._editions:
-            if edition.holds(table.name):
-                return edition.path_of(table.name)
-        return f"{self.source}/{table.name}.parquet"
+        """Where a table was last stored whole. A published edition takes precedence over a plain file beside it."""
+        return self._stored(table)[0]
 
     def read(self, table: Table) -> DataFrame:
+        """A table with the changes that merges and streams have made to it."""
         if isinstance(self.source, Mapping):
             return self.source[table.name].select(table.columns)
-        return read_parquet(self.spark, [self.path_of(table)], table.schema)
+        return self._read_folder(table, table.schema)
 
     def read_as_stored(self, table: Table) -> DataFrame:
         """A table with the columns and types it really has, rather than the declared ones."""
-        if isinstance(self.source, Mapping):
-            return self.source[table.name]
-        return read_parquet(self.spark, [self.path_of(table)])
+        return self.source[table.name] if isinstance(self.source, Mapping) else self._read_folder(table, None)
+
+    def _read_folder(self, table: Table, schema: str | None) -> DataFrame:
+        path, has_changes = self._stored(table)
+        if has_changes:
+            return keyed(table).read(Editions(self.spark, self.source))
+        return read_parquet(self.spark, [path], schema)
+
+    def _stored(self, table: Table) -> tuple[str, bool]:
+        whole, changes = keyed(table).stored_paths(Editions(self.spark, self.source))
+        return whole[0] if whole else f"{self.source}/{table.name}.parquet", bool(changes)
 
     def export_lines(self, *raw_tables: Table) -> DataFrame:
         """The lines of some raw tables (default: all), tagged with ``source_table`` and ready to parse."""

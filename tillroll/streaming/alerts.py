@@ -20,6 +20,7 @@ FINDING_COUNTS = KeyedTable(
     "finding_counts",
     "file_path string, check_name string, finding_count bigint, line_count bigint",
     key=("file_path", "check_name"),
+    layout=("file_path",),
 )
 
 
@@ -32,21 +33,22 @@ def stream_json_quality(
 ) -> DataFrame:
     """Apply the single-line checks to arriving lines, and return the running counts per file and check.
 
-    Each batch appends to the table ``findings``.
+    Each batch appends to the table ``line_findings``.
     """
     output = Editions(spark, output_dir)
 
     def record(batch: DataFrame, edition: Edition) -> None:
         # All findings of a line are in one batch, so its distinct lines can simply be added up.
         counts = (
-            edition.write("findings", batch)
+            edition.write("line_findings", batch)
             .groupBy(*FINDING_COUNTS.key)
             .agg(F.count("*").alias("finding_count"), F.count_distinct("line_no").alias("line_count"))
         )
-        FINDING_COUNTS.upsert(output, edition, add_to_totals(FINDING_COUNTS, output, counts))
+        increments = edition.write("increments", counts)
+        FINDING_COUNTS.upsert(output, edition, add_to_totals(FINDING_COUNTS, output, increments))
 
     lines = arriving_lines(Tables(spark, source), schedule, *RAW_EXPORTS)
-    run_stream(line_findings(lines, options), output, schedule, record)
+    run_stream("json_quality", line_findings(lines, options), output, schedule, record)
     return FINDING_COUNTS.read(output)
 
 
@@ -71,5 +73,5 @@ def stream_total_mismatch(
         .selectExpr("file_path", "line_no", "receipt_id", "total_spent", f"{calculated_total} AS calculated_total")
     )
     alerts = evaluated_once(totals).where(differs("total_spent", "calculated_total", tolerance))
-    run_stream(alerts, output, schedule, lambda batch, edition: edition.write("alerts", batch))
+    run_stream("total_mismatch", alerts, output, schedule, lambda batch, edition: edition.write("alerts", batch))
     return output.read_appended("alerts", alerts.schema)

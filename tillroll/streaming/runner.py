@@ -43,18 +43,20 @@ def arriving_lines(tables: Tables, schedule: Schedule, *raw_tables: Table) -> Da
 
 
 def run_stream(
-    stream: DataFrame, output: Editions, schedule: Schedule, apply: Callable[[DataFrame, Edition], object]
+    name: str, stream: DataFrame, output: Editions, schedule: Schedule, apply: Callable[[DataFrame, Edition], object]
 ) -> None:
     """Call ``apply`` with each micro-batch's new or updated rows and an edition to write its tables to.
 
     The edition is published only when ``apply`` returns, and Spark replays a batch that it hasn't recorded
-    as done. A replay therefore either starts from the same tables as the first attempt or is skipped.
+    as done. A replay therefore either starts from the same tables as the first attempt or is skipped. Progress
+    is kept under the stream's ``name``, so other streams and jobs may use the folder between its runs.
     """
+    prefix = f"{name}-batch-"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        newest = next(output.newest_first(), None)
-        if newest and newest.label == label:
+        label = f"{prefix}{batch_id}"
+        own_labels = (edition.label for edition in output.newest_first() if edition.label.startswith(prefix))
+        if next(own_labels, None) == label:
             # Stateful operators still need to see the batch in order to save their state.
             batch.write.format("noop").mode("append").save()
             return
@@ -62,14 +64,15 @@ def run_stream(
             apply(batch, edition)
 
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(publish)
-        .option("checkpointLocation", f"{output.folder}/_checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with output.listed_once():
+        query = (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(publish)
+            .option("checkpointLocation", f"{output.folder}/_checkpoint/{name}")
+            .trigger(**trigger)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.exports.typed import typed_receipts
-from tillroll.operators.joins import lookup
+from tillroll.functions.dates import day_number
+from tillroll.operators.joins import key_ranges, lookup, overlaps
 from tillroll.operators.rows import union_all
 from tillroll.schema import RAW_RECEIPTS
 from tillroll.sources.editions import Edition, Editions
@@ -13,10 +14,12 @@ from tillroll.sources.tables import Tables
 from tillroll.streaming.runner import DEFAULT_SCHEDULE, Schedule, arriving_lines, run_stream
 from tillroll.streaming.state import first_deliveries
 
+# The days, counted from 1970, let a batch skip the files of all other times.
 SCAN_SESSIONS = KeyedTable(
     "scan_sessions",
-    "user_id string, first_scan timestamp_ntz, last_scan timestamp_ntz, scan_count bigint",
+    "user_id string, first_scan timestamp_ntz, last_scan timestamp_ntz, scan_count bigint, first_day int, last_day int",
     key=("user_id", "first_scan"),
+    layout=("first_scan",),
     visible="scan_count > 0",
 )
 
@@ -39,14 +42,16 @@ def stream_scan_sessions(
 
     def absorb(new_scans: DataFrame, edition: Edition) -> None:
         slots = edition.write("scan_slots", _slots(new_scans, gap))
-        stored = SCAN_SESSIONS.read(output, matching=slots.select("user_id").distinct())
+        # A session's end only ever moves later, so this condition never finds an old row without its successors.
+        days = key_ranges(slots, day_number(f"first_scan - {gap}"), day_number(f"last_scan + {gap}"))
+        stored = SCAN_SESSIONS.read(output, overlaps(days, "first_day", "last_day"))
         nearby = _within_reach(stored, slots, gap).withColumn("is_stored", F.lit(True))
         SCAN_SESSIONS.upsert(output, edition, _merge_spans(union_all([nearby, slots]), gap))
 
     lines = arriving_lines(Tables(spark, source), schedule, RAW_RECEIPTS)
     scans = typed_receipts(lines, item_columns=()).select("receipt_id", "user_id", "scanned_at").dropna()
-    run_stream(first_deliveries(scans), output, schedule, absorb)
-    return SCAN_SESSIONS.read(output)
+    run_stream("scan_sessions", first_deliveries(scans), output, schedule, absorb)
+    return SCAN_SESSIONS.read(output).drop("first_day", "last_day")
 
 
 def _slots(scans: DataFrame, gap: str) -> DataFrame:
@@ -90,4 +95,5 @@ def _merge_spans(spans: DataFrame, gap: str) -> DataFrame:
         .selectExpr("user_id", f"inline(array_compact({contributions}))")
         .groupBy("user_id", "first_scan")
         .agg(F.max("last_scan").alias("last_scan"), F.sum("scan_count").alias("scan_count"))
+        .selectExpr("*", f"{day_number('first_scan')} AS first_day", f"{day_number('last_scan')} AS last_day")
     )

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.exports.staging import RECEIPT_VERSION
+from tillroll.operators.joins import near_keys
 from tillroll.operators.rows import union_all
 from tillroll.sources.editions import Editions
 from tillroll.sources.keyed_table import KeyedTable
@@ -23,9 +25,16 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     )
 
 
+def newer_versions(arrived: DataFrame, receipts: KeyedTable, output: Editions) -> DataFrame:
+    """Those of a stored table of receipts that are newer than their row in ``receipts``, which becomes ``older``."""
+    stored = receipts.read(output, near_keys(arrived, "receipt_id")).selectExpr("receipt_id", "struct(*) AS older")
+    own, older = (F.struct(*(F.col(f"{side}{name}").alias(name) for name in RECEIPT_VERSION)) for side in ("", "older."))
+    return arrived.where("receipt_id IS NOT NULL").join(stored, "receipt_id", "left").where(own > older)
+
+
 def add_to_totals(totals: KeyedTable, output: Editions, increments: DataFrame) -> DataFrame:
-    """The new rows of a table of running sums, for the keys that ``increments`` touches."""
-    stored = totals.read(output)
+    """The new rows of a table of running sums, for the keys that the stored table ``increments`` touches."""
+    stored = totals.read(output, near_keys(increments, totals.key[0]))
     sums = (
         F.sum(field.name).cast(field.dataType).alias(field.name)
         for field in stored.schema

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics.business import brand_names, rank_brands
 from tillroll.concurrency import run_concurrently
-from tillroll.exports.staging import RECEIPT_VERSION, RECEIPT_VERSION_SCHEMA, stage_receipts
+from tillroll.exports.staging import RECEIPT_VERSION_SCHEMA, stage_receipts
 from tillroll.exports.typed import typed_receipts
-from tillroll.functions.dates import hour_start
+from tillroll.functions.dates import day_number, hour_start
+from tillroll.operators.joins import lookup, near_keys
 from tillroll.operators.rows import union_all
 from tillroll.schema import RAW_RECEIPTS
 from tillroll.sources.editions import Edition, Editions
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.tables import Tables
 from tillroll.streaming.runner import DEFAULT_SCHEDULE, Schedule, arriving_lines, run_stream
-from tillroll.streaming.state import add_to_totals, first_deliveries
+from tillroll.streaming.state import add_to_totals, first_deliveries, newer_versions
 
 # What each receipt's newest version contributes to the hourly totals, so that a revision can withdraw it.
 RECEIPT_SHARES = KeyedTable(
@@ -22,14 +23,15 @@ RECEIPT_SHARES = KeyedTable(
     "receipt_id string, window_start timestamp_ntz, receipt_status string, total_spent decimal(10,2), "
     f"purchased_item_count int, {RECEIPT_VERSION_SCHEMA}",
     key=("receipt_id",),
-    version=RECEIPT_VERSION,
+    layout=("receipt_id",),
 )
 
 HOURLY_TOTALS = KeyedTable(
     "hourly_totals",
-    "window_start timestamp_ntz, receipt_status string, receipt_count bigint, "
+    "day int, window_start timestamp_ntz, receipt_status string, receipt_count bigint, "
     "spend decimal(38,2), with_spend bigint, items bigint, with_items bigint",
-    key=("window_start", "receipt_status"),
+    key=("day", "window_start", "receipt_status"),
+    layout=("window_start",),
     visible="receipt_count > 0",
 )
 
@@ -38,6 +40,7 @@ DAILY_BRAND_RANKS = KeyedTable(
     "daily_brand_ranks",
     "scan_date date, brand_rank bigint, brand_name string, receipt_count bigint",
     key=("scan_date",),
+    layout=("scan_date",),
 )
 
 
@@ -53,16 +56,16 @@ def stream_hourly_status_totals(
     def revise(lines: DataFrame, edition: Edition) -> None:
         staged = stage_receipts(lines, item_columns=()).where("receipt_id IS NOT NULL")
         shares = staged.withColumn("window_start", hour_start("scanned_at")).select(RECEIPT_SHARES.columns)
-        arrived = edition.write("arrived", shares)
-        stored = RECEIPT_SHARES.read(output, matching=arrived.select("receipt_id"))
-        totals = add_to_totals(HOURLY_TOTALS, output, _corrections(arrived, stored))
+        revised = edition.write("revised", newer_versions(edition.write("arrived", shares), RECEIPT_SHARES, output))
+        totals = add_to_totals(HOURLY_TOTALS, output, _corrections(revised))
         run_concurrently(
             spark,
             lambda: HOURLY_TOTALS.upsert(output, edition, totals),
-            lambda: RECEIPT_SHARES.upsert(output, edition, arrived),
+            lambda: RECEIPT_SHARES.upsert(output, edition, revised.drop("older")),
         )
 
-    run_stream(arriving_lines(Tables(spark, source), schedule, RAW_RECEIPTS), output, schedule, revise)
+    arriving = arriving_lines(Tables(spark, source), schedule, RAW_RECEIPTS)
+    run_stream("hourly_status_totals", arriving, output, schedule, revise)
     return HOURLY_TOTALS.read(output).selectExpr(
         "window_start",
         "receipt_status",
@@ -86,7 +89,8 @@ def stream_brand_leaders(
     def rerank(new_sightings: DataFrame, edition: Edition) -> None:
         counted = new_sightings.groupBy("scan_date", "brand_name").agg(F.count("*").alias("receipt_count"))
         increments = edition.write("increments", counted)
-        stored = DAILY_BRAND_RANKS.read(output, matching=increments.select("scan_date").distinct())
+        nearby = DAILY_BRAND_RANKS.read(output, near_keys(increments, "scan_date"))
+        stored = lookup(nearby, increments.select("scan_date").distinct(), "scan_date", "left_semi")
         counts = (
             union_all([stored, increments])
             .groupBy("scan_date", "brand_name")
@@ -101,24 +105,18 @@ def stream_brand_leaders(
         .join(brand_names(tables.brands).dropna(), "brand_id")
         .drop("brand_id")
     )
-    run_stream(first_deliveries(sightings), output, schedule, rerank)
+    run_stream("brand_leaders", first_deliveries(sightings), output, schedule, rerank)
     return DAILY_BRAND_RANKS.read(output).where(F.col("brand_rank") <= top)
 
 
-def _corrections(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each arrived receipt that is newer than the stored one: its own share, minus the stored share."""
-
-    def versioned(shares: DataFrame, name: str, sign: int) -> DataFrame:
-        version = ", ".join(RECEIPT_VERSION)
-        return shares.selectExpr("receipt_id", f"struct(struct({version}) AS version, {sign}L AS sign, *) AS {name}")
-
+def _corrections(revised: DataFrame) -> DataFrame:
+    """For each new or revised receipt: its own share, minus the share of the version before it."""
+    own = ", ".join(RECEIPT_SHARES.columns)
     return (
-        versioned(arrived, "newer", 1)
-        .join(versioned(stored, "older", -1), "receipt_id", "left")
-        .where("older IS NULL OR newer.version > older.version")
-        .selectExpr("inline(array(newer, older))")
+        revised.selectExpr(f"inline(array(struct(1L AS sign, {own}), struct(-1L AS sign, older.*)))")
         .where("window_start IS NOT NULL")
         .selectExpr(
+            f"{day_number('window_start')} AS day",
             "window_start",
             "receipt_status",
             "sign AS receipt_count",

@@ -1,34 +1,25 @@
 """Streams that pass receipts downstream: each version once, or tables of the newest versions."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_concurrently
 from tillroll.exports import staging
-from tillroll.exports.staging import RECEIPT_VERSION, RECEIPT_VERSION_SCHEMA
+from tillroll.exports.staging import RECEIPT_VERSION_SCHEMA
 from tillroll.exports.typed import typed_receipts
 from tillroll.schema import FACT_RECEIPT, FACT_RECEIPT_ITEM, RAW_RECEIPTS
 from tillroll.sources.editions import Edition, Editions
-from tillroll.sources.keyed_table import KeyedTable
-from tillroll.sources.tables import Tables
+from tillroll.sources.tables import Tables, keyed
 from tillroll.streaming.runner import DEFAULT_SCHEDULE, Schedule, arriving_lines, run_stream
-from tillroll.streaming.state import first_deliveries
+from tillroll.streaming.state import first_deliveries, newer_versions
 
-LIVE_RECEIPTS = KeyedTable(
-    FACT_RECEIPT.name,
-    f"{FACT_RECEIPT.schema}, {RECEIPT_VERSION_SCHEMA}",
-    key=("receipt_id",),
-    version=RECEIPT_VERSION,
-)
+# The two facts, with each receipt's version and each item's place in its list. Any query can read them as its source.
+LIVE_RECEIPTS = replace(keyed(FACT_RECEIPT), schema=f"{FACT_RECEIPT.schema}, {RECEIPT_VERSION_SCHEMA}")
+LIVE_ITEMS = replace(keyed(FACT_RECEIPT_ITEM), schema=f"{FACT_RECEIPT_ITEM.schema}, item_index int")
 
-# A version without items leaves one hidden row, which displaces the items of older versions.
-LIVE_ITEMS = KeyedTable(
-    FACT_RECEIPT_ITEM.name,
-    f"{FACT_RECEIPT_ITEM.schema}, item_index int, {RECEIPT_VERSION_SCHEMA}",
-    key=("receipt_id",),
-    version=RECEIPT_VERSION,
-    visible="item_index IS NOT NULL",
-)
+STREAM_QUARANTINE = "streamed_receipts_quarantine"
 
 # Two deliveries are the same version of a receipt if they agree in these.
 VERSION_COLUMNS = ("receipt_id", "modified_at", "user_id", "receipt_status", "total_spent")
@@ -41,7 +32,8 @@ def stream_receipt_dedup(
     output = Editions(spark, output_dir)
     lines = arriving_lines(Tables(spark, source), schedule, RAW_RECEIPTS)
     deliveries = typed_receipts(lines, item_columns=()).where("receipt_id IS NOT NULL").select(*VERSION_COLUMNS)
-    run_stream(first_deliveries(deliveries), output, schedule, lambda new, edition: edition.write("versions", new))
+    versions = first_deliveries(deliveries)
+    run_stream("receipt_dedup", versions, output, schedule, lambda new, edition: edition.write("versions", new))
     return output.read_appended("versions", deliveries.schema)
 
 
@@ -50,23 +42,21 @@ def stream_receipt_upsert(
 ) -> DataFrame:
     """Keep ``LIVE_RECEIPTS`` and ``LIVE_ITEMS`` at each receipt's newest version, in whatever order they come.
 
-    Lines without a usable id are appended to ``quarantine``. Returns each receipt with its ``item_count``.
+    Lines without a usable id are appended to ``STREAM_QUARANTINE``. Returns each receipt with its ``item_count``.
     """
     output = Editions(spark, output_dir)
 
     def merge(lines: DataFrame, edition: Edition) -> None:
         staged = edition.write("staged", staging.stage_receipts(lines))
-        loadable = staged.where("receipt_id IS NOT NULL")
-        receipts = loadable.select(*FACT_RECEIPT.columns, *RECEIPT_VERSION)
-        items = loadable.selectExpr("receipt_id", "inline_outer(items)", *RECEIPT_VERSION)
+        revised = edition.write("revised", newer_versions(staged, LIVE_RECEIPTS, output).drop("older"))
         run_concurrently(
             spark,
-            lambda: LIVE_RECEIPTS.upsert(output, edition, receipts),
-            lambda: LIVE_ITEMS.upsert(output, edition, items),
-            lambda: edition.write("quarantine", staging.quarantine_rows(staged)),
+            lambda: LIVE_RECEIPTS.upsert(output, edition, revised.select(LIVE_RECEIPTS.columns)),
+            lambda: LIVE_ITEMS.upsert(output, edition, staging.item_rows(revised), removed=revised),
+            lambda: edition.write(STREAM_QUARANTINE, staging.quarantine_rows(staged)),
         )
 
-    run_stream(arriving_lines(Tables(spark, source), schedule, RAW_RECEIPTS), output, schedule, merge)
+    run_stream("receipt_upsert", arriving_lines(Tables(spark, source), schedule, RAW_RECEIPTS), output, schedule, merge)
     item_counts = LIVE_ITEMS.read(output).groupBy("receipt_id").agg(F.count("*").alias("item_count"))
     receipts = LIVE_RECEIPTS.read(output).select(*VERSION_COLUMNS)
     return receipts.join(item_counts, "receipt_id", "left").fillna({"item_count": 0})
