@@ -42,7 +42,6 @@ MAX_SAMPLE_BYTES = 8192
 
 _INDEX_COLUMNS = ["doc_id", "shard", "offset", "n_bytes", "n_tokens", "start"]
 _INDEX = "doc_id long, shard string, offset long, n_bytes long, n_tokens long, start long"
-_ENCODING_BLOCK_BYTES = 4 << 20
 _READING_BLOCK_BYTES = 1 << 20
 
 
@@ -198,7 +197,7 @@ def _with_global_starts(index: DataFrame) -> DataFrame:
 
 
 def _id_arrays(encoder: Encoder, texts: pa.Array, id_type: str, end_id: int) -> Iterator[np.ndarray]:
-    for block in blocks(texts, _ENCODING_BLOCK_BYTES):
+    for block in blocks(texts):
         ids, offsets = encoder.encode(texts[block])
         ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
         yield from np.split(ended, (offsets + np.arange(len(offsets)))[1:-1])
