@@ -87,7 +87,9 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float, coordinates:
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0").withColumn("node", F.col("doc_id"))
     firsts = linkable.groupBy("digest").agg(F.min(F.struct("node", "entry")).alias("first"))
     equal_sets = materialize(
-        lookup(linkable, firsts, "digest").where("entry <> first.entry").selectExpr("entry", "node AS a", "first.node AS b")
+        lookup(linkable, firsts, "digest")
+        .where("entry <> first.entry")
+        .selectExpr("entry", "node AS a", "first.node AS b")
     )
 
     classes = connect(
@@ -131,7 +133,8 @@ def _prefix_postings(sets: DataFrame, equal_sets: DataFrame, coordinates: int, m
 
     Every coordinate has a hash function of its own, so a 64-bit value identifies the pair of coordinate and value.
     """
-    postings = without(sets, equal_sets, "entry").select("entry", F.posexplode("signature").alias("coordinate", "value"))
+    distinct_sets = without(sets, equal_sets, "entry")
+    postings = distinct_sets.select("entry", F.posexplode("signature").alias("coordinate", "value"))
     shared_lists = materialize(postings.groupBy("value").count().where("count > 1"))
     prefixes = materialize(
         postings.join(shared_lists, "value")
