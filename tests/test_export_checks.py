@@ -61,9 +61,10 @@ def test_records_beyond_the_parsers_limits_are_still_records(spark, source):
 
     depth, long_key = 2000, "k" * 60_000
     near_the_cut = range(SAFE_DEPTH // 2 - 1, SAFE_DEPTH // 2 + 2)
+    nested = '{"a":' * depth + "-1" + "}" * depth
     hollow = "[" * (depth - 1) + "]" * (depth - 1)
     lines = [
-        user("deep", f'"active":{hollow},"lastLogin":{{"$date":{hollow}}},"role":' + '{"a":' * depth + "-1" + "}" * depth),
+        user("deep", f'"active":{hollow},"lastLogin":{{"$date":{hollow}}},"role":{nested}'),
         user("digits", f'"big":{"9" * 5000},"fee":-2.{"0" * 1200}'),
         user("key", f'"{long_key}":-3'),
         user("abyss", '"a":' + "[" * 50_000 + "]" * 50_000),

@@ -70,7 +70,9 @@ def test_scorecard_counts_the_units_that_each_check_passes_and_fails(spark, data
         "json_empty_lists": (records, naive.empty_lists),
         "json_id_type_check": (with_id, naive.id_type_check),
     }
-    counts = {name: [per_file(rows, "line_no") for rows in (seen, check(lines))] for name, (seen, check) in by_line.items()}
+    counts = {
+        name: [per_file(rows, "line_no") for rows in (seen, check(lines))] for name, (seen, check) in by_line.items()
+    }
     invalid_dates = [row for row in dates if row["outcome"] != "valid"]
     counts["json_date_check"] = [per_file(rows, "line_no", "field") for rows in (dates, invalid_dates)]
     keyed_files = Counter(path for path, record in naive.first_records(lines).items() if "_id" in record)

@@ -44,7 +44,8 @@ def test_a_second_refresh_writes_only_its_keys_and_maintenance_folds_them_in(
             assert_same_rows(Tables(spark, output_dir).read(fact), expected[fact.name])
 
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    lines = export("r.json", '{"_id":{"$oid":"r1"},"rewardsReceiptItemList":[{"brandId":"b"}]}', '{"_id":{"$oid":"r2"}}')
+    with_an_item = '{"_id":{"$oid":"r1"},"rewardsReceiptItemList":[{"brandId":"b"}]}'
+    lines = export("r.json", with_an_item, '{"_id":{"$oid":"r2"}}')
     revised = {"fact_receipt": naive.receipts(lines), "fact_receipt_item": naive.items(lines)}
     expected = {
         fact.name: [row for row in naive.merged_tables(messy)[fact.name] if row["receipt_id"] not in ("r1", "r2")]
@@ -86,9 +87,10 @@ def test_key_repair_keeps_the_fullest_rows_and_adds_the_missing_parents(spark, d
         identity = table.key if len(table.key) == 1 else table.columns
         rows = sorted((row for row in dataset.rows(table.name) if row[table.key[0]] is not None), key=merit)
         kept[table] = list({tuple(row[column] for column in identity): row for row in rows}.values())
-    counts = {name: rest for name, *rest in tuples_of(key_repair.warehouse_key_repair(spark, dataset.folder, output_dir))}
+    report = key_repair.warehouse_key_repair(spark, dataset.folder, output_dir)
+    counts = {name: rest for name, *rest in tuples_of(report)}
     for table in WAREHOUSE:
-        pointing = [(child, name) for child in WAREHOUSE for name, parent in child.foreign_keys.items() if parent is table]
+        pointing = [(child, name) for child in WAREHOUSE for name, to in child.foreign_keys.items() if to is table]
         wanted = {row[name] for child, name in pointing for row in kept[child]}
         missing = wanted - {None} - {row[table.key[0]] for row in kept[table]}
         rows = kept[table] + [dict.fromkeys(table.columns) | {table.key[0]: value} for value in missing]
@@ -97,7 +99,8 @@ def test_key_repair_keeps_the_fullest_rows_and_adds_the_missing_parents(spark, d
         amounts = [amount for row in rows if (amount := row.get(AMOUNT_COLUMNS.get(table.name))) is not None]
         removed = read - len(kept[table])
         assert counts[table.name] == [read, removed, len(missing), len(rows), nulls, sum(amounts) if amounts else None]
-        assert sum(row["copies"] for row in rows_of(Editions(spark, output_dir).read(f"{table.name}_removed"))) == removed
+        removals = rows_of(Editions(spark, output_dir).read(f"{table.name}_removed"))
+        assert sum(row["copies"] for row in removals) == removed
 
 
 def test_a_repair_that_leaves_an_orphan_is_not_published(spark, source, output_dir, monkeypatch):

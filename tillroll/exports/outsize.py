@@ -20,7 +20,8 @@ SAFE_DEPTH = 300
 # The paths of deep values grow with the square of the depth. A record that needs more for them is too large.
 MAX_PATH_CHARACTERS = 1 << 25
 
-_OUTCOME = "problem string, value variant, deep array<struct<path string, shape string, is_member boolean, json string>>"
+_OUTCOME = """problem string, value variant,
+              deep array<struct<path string, shape string, is_member boolean, json string>>"""
 _ARROW_OUTCOME = pa.struct(
     {
         "problem": pa.string(),

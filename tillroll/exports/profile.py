@@ -15,9 +15,8 @@ def _nodes(values: str, lambda_head: str, path: str, value: str) -> str:
 
 
 _TOP_LEVEL = _nodes("map_entries(record)", "entry", "entry.key", "entry.value")
-_MEMBERS = _nodes(
-    "map_entries(cast(parent.value AS map<string,variant>))", "entry", "concat(parent.path, '.', entry.key)", "entry.value"
-)
+_ENTRIES = "map_entries(cast(parent.value AS map<string,variant>))"
+_MEMBERS = _nodes(_ENTRIES, "entry", "concat(parent.path, '.', entry.key)", "entry.value")
 _ELEMENTS = _nodes("cast(parent.value AS array<variant>)", "element", "concat(parent.path, '[]')", "element")
 
 # Every value of a record as "type path". Each step notes one level of the tree and goes down to the next.

@@ -136,9 +136,9 @@ _MAY_HOLD_NEGATIVE = r"""
 
 _LEAF_NUMBER = json_values.minus_number("leaf.value")
 
+_DEEP_LEAF = _node("found.path", "from_json(found.json, 'variant')")
 _DEEP_NEGATIVE_LEAVES = f"""filter(
-    transform(filter(deep, found -> found.is_member), found -> {_node("found.path", "from_json(found.json, 'variant')")}),
-    leaf -> {_LEAF_NUMBER} < 0
+    transform(filter(deep, found -> found.is_member), found -> {_DEEP_LEAF}), leaf -> {_LEAF_NUMBER} < 0
 )"""
 
 # Object members at any depth that are a number or numeric string below zero, as (path, value, text). The

@@ -75,7 +75,9 @@ def _assign_products(variants: DataFrame) -> DataFrame:
     most_scanned = "min_by(final_barcode, struct(name IS NULL, -total_votes, final_barcode))"
     by_name = barcodes.groupBy("signature", "name").agg(F.expr(f"{most_scanned} AS namesake"))
     by_signature = barcodes.groupBy("signature").agg(
-        F.expr(f"{most_scanned} AS leader"), F.expr("min(name) < max(name) AS is_ambiguous"), F.count("name").alias("named")
+        F.expr(f"{most_scanned} AS leader"),
+        F.expr("min(name) < max(name) AS is_ambiguous"),
+        F.count("name").alias("named"),
     )
     of_barcode = barcodes.selectExpr("final_barcode", "struct(signature, name, total_votes) AS main")
     described = lookup(variants, of_barcode, "final_barcode", "left").withColumns(

@@ -104,7 +104,7 @@ def _product(matrix: DataFrame, vectors: DataFrame, over: str, by: str) -> DataF
 
 def _orthonormal(brands: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Unit vectors that span the same space, and their relative singular values; 0 for directions the data lack."""
-    products = ", ".join(f"sum({left} * {right})" for left in _FACTORS for right in _FACTORS[: _FACTORS.index(left) + 1])
+    products = ", ".join(f"sum({left} * {right})" for row, left in enumerate(_FACTORS) for right in _FACTORS[: row + 1])
     gram = np.zeros((len(_FACTORS), len(_FACTORS)))
     gram[np.tril_indices_from(gram)] = brands.selectExpr(f"array({products})").first()[0]
     squares, directions = np.linalg.eigh(gram)

@@ -51,7 +51,7 @@ def json_quality_log(
     strict: bool = False,
     options: CheckOptions = DEFAULT_CHECKS,
 ) -> DataFrame:
-    """``json_quality_run`` that also writes a text log below ``OUTPUT_DIR/log``, and returns its warnings and errors."""
+    """``json_quality_run`` that also logs below ``OUTPUT_DIR/log``, and returns its warnings and errors."""
     tables = Tables(spark, source)
     output = Editions(spark, output_dir)
     inspection = _inspect(tables.export_lines(), tables.export_files, output, strict, options)

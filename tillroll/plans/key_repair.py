@@ -37,7 +37,7 @@ def warehouse_key_repair(spark: SparkSession, source: Source, output_dir: str |
     with Editions(spark, output_dir).publish() as edition:
         written = edition.write_all(outputs)
         _verify(spark, written)
-    return _counts(judged, written)
+    return _counts(spark, judged, written)
 
 
 def _judged(rows: DataFrame, table: Table) -> DataFrame:
@@ -83,15 +83,16 @@ def _verify(spark: SparkSession, written: dict[str, DataFrame]) -> None:
         raise RepairError(f"The repaired warehouse still breaks a key: {list(filter(None, faults))}")
 
 
-def _counts(judged: dict[Table, DataFrame], written: dict[str, DataFrame]) -> DataFrame:
-    marks = [constant_rows(written[WAREHOUSE[0].name].sparkSession, [{"table_name": table.name} for table in WAREHOUSE])]
+def _counts(spark: SparkSession, judged: dict[Table, DataFrame], written: dict[str, DataFrame]) -> DataFrame:
+    marks = [constant_rows(spark, [{"table_name": table.name} for table in WAREHOUSE])]
     for table, rows in judged.items():
         name, amount = f"'{table.name}' AS table_name", AMOUNT_COLUMNS.get(table.name, "cast(NULL AS decimal(10,2))")
+        nulls = f"{_null_cells(table)} AS nulls"
         marks += [
             rows.selectExpr(name, "copies + int(is_kept) AS read", "copies AS removed"),
-            written[table.name].selectExpr(name, "1 AS written", f"{_null_cells(table)} AS nulls", f"{amount} AS amount"),
+            written[table.name].selectExpr(name, "1 AS written", nulls, f"{amount} AS amount"),
         ]
-    read, removed, stored, nulls = (F.coalesce(F.sum(mark), F.lit(0)) for mark in ("read", "removed", "written", "nulls"))
+    read, removed, stored, null_cells = (F.zeroifnull(F.sum(mark)) for mark in ("read", "removed", "written", "nulls"))
     return (
         union_all(marks)
         .groupBy("table_name")
@@ -100,7 +101,7 @@ def _counts(judged: dict[Table, DataFrame], written: dict[str, DataFrame]) -> Da
             removed.alias("rows_removed"),
             (stored - read + removed).alias("rows_added"),
             stored.alias("rows_written"),
-            nulls.alias("null_cells"),
+            null_cells.alias("null_cells"),
             money_sum("amount").alias("control_total"),
         )
     )

@@ -28,7 +28,7 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 def newer_versions(arrived: DataFrame, receipts: KeyedTable, output: Editions) -> DataFrame:
     """Those of a stored table of receipts that are newer than their row in ``receipts``, which becomes ``older``."""
     stored = receipts.read(output, near_keys(arrived, "receipt_id")).selectExpr("receipt_id", "struct(*) AS older")
-    own, older = (F.struct(*(F.col(f"{side}{name}").alias(name) for name in RECEIPT_VERSION)) for side in ("", "older."))
+    own, older = (F.struct(*(F.col(side + name).alias(name) for name in RECEIPT_VERSION)) for side in ("", "older."))
     return arrived.where("receipt_id IS NOT NULL").join(stored, "receipt_id", "left").where(own > older)
 
 
