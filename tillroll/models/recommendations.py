@@ -122,7 +122,8 @@ def _best_of_page(users: DataFrame, page: DataFrame, holders: DataFrame, content
     if not offered or not offered[0].num_rows:
         return no_rows(spark, _CANDIDATES)
     in_basket = contents.join(page, "brand_id").groupBy("basket").agg(F.bitmap_construct_agg("place").alias("bought"))
-    bought = lookup(holders, in_basket, "basket").groupBy("user_id").agg(F.bitmap_or_agg("bought").alias("bought"))
+    by_user = lookup(holders, in_basket, "basket", "left").groupBy("user_id")
+    bought = by_user.agg(F.bitmap_or_agg("bought").alias("bought"))
     ship_library(spark)
     score = partial(_best_unbought, spark.sparkContext.broadcast(offered[0]), top)
     return users.join(bought, "user_id").mapInArrow(score, _CANDIDATES)
