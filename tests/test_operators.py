@@ -112,4 +112,4 @@ def test_frequent_sets_match_counting_all_subsets(frame):
     members = frame([(n, item) for n, basket in enumerate(baskets) for item in basket], "basket", "item")
     subsets = Counter(part for basket in baskets for size in range(3, 8) for part in combinations(basket, size))
     expected = [(list(part), count) for part, count in subsets.items() if count >= 4]
-    assert sorted(tuples_of(frequent_sets(members, 4))) == sorted(expected)
+    assert sorted(tuples_of(frequent_sets(members, 4, tile_width=4))) == sorted(expected)

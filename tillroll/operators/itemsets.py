@@ -45,7 +45,7 @@ def frequent_pairs(members: DataFrame, min_count: int, tile_width: int = TILE_WI
     return pairs.select("item_a", "item_b", "pair_count", "count_a", "count_b")
 
 
-def frequent_sets(members: DataFrame, min_count: int) -> DataFrame:
+def frequent_sets(members: DataFrame, min_count: int, tile_width: int = TILE_WIDTH) -> DataFrame:
     """Every set of three or more ``items``, sorted, whose ``count`` of baskets is at least ``min_count``.
 
     Sets grow by one item per pass. A pass keeps, for each frequent set in each basket, only the ``rest`` of
@@ -53,7 +53,8 @@ def frequent_sets(members: DataFrame, min_count: int) -> DataFrame:
     aggregation; unlike a prefix tree, it needs no more memory for more baskets.
 
     A basket is held as its frequent items only. With ``min_count`` a share of all baskets, their number is at
-    most the mean rows per basket divided by that share, however large the data.
+    most the mean rows per basket divided by that share, however large the data. The branches of a basket wider
+    than ``tile_width`` are dealt out to many tasks.
     """
     frequent_items = members.groupBy("item").count().where(F.col("count") >= min_count)
     growing = materialize(
@@ -65,9 +66,8 @@ def frequent_sets(members: DataFrame, min_count: int) -> DataFrame:
     )
     levels = []
     while not levels or not growing.isEmpty():
-        branches = growing.selectExpr("*", "posexplode(rest) AS (position, item)").selectExpr(
-            "concat(items, array(item)) AS items", "slice(rest, position + 2, size(rest)) AS rest"
-        )
+        is_wide = F.size("rest") > tile_width
+        branches = _branches(growing.where(~is_wide)).union(_branches(growing.where(is_wide)).repartition("items"))
         levels.append(broadcast_if_small(_frequent_extensions(branches, min_count)))
         trimmed = (
             branches.where("size(rest) >= 2")
@@ -125,6 +125,13 @@ def _for_both_items(pairs: DataFrame, items: DataFrame, column: str) -> DataFram
     return pairs
 
 
+def _branches(growing: DataFrame) -> DataFrame:
+    """Each set extended by each item of its ``rest``, with what follows that item."""
+    return growing.selectExpr("*", "posexplode(rest) AS (position, item)").selectExpr(
+        "concat(items, array(item)) AS items", "slice(rest, position + 2, size(rest)) AS rest"
+    )
+
+
 def _frequent_extensions(branches: DataFrame, min_count: int) -> DataFrame:
     """For each set of ``items``, the ``counts`` of the further items with which it is frequent, in item order."""
     return (
