@@ -52,6 +52,8 @@ def test_the_best_stretch_has_the_greatest_sum_of_all():
             f"A fine head\n{FIRST}\n{SECOND}",
         ),
         (f'<form><div class="layout has-sidebar"><h1>Head</h1><p>{FIRST}</p></div></form>', f"Head\n{FIRST}"),
+        (f"<p><a href=a>See</a> {FIRST} <a href=b>this</a>.</p><article>A teaser</article>", f"See {FIRST} this."),
+        (f"<main><article><p>{FIRST}</p>{MENU}<article>{ASIDE}</article></article><p>{SECOND}</main>", FIRST),
         ("<div>" * 20_000 + FIRST + "</span>" * 20_000, FIRST),
         ("<article>" + f"<p>{FIRST}</p>" * 5000, "\n".join([FIRST] * 5000)),
     ],

@@ -15,7 +15,7 @@ from tillroll.llm.html_tokens import BLOCKS, INSIDE, OUTSIDE, UNMARKED, Token, t
 Weights = Mapping[tuple[str, str], float]
 
 # What is assumed before any page is seen: the share of tokens of each kind that belong to the main text.
-TEXT_PRIORS = {"link": 0.02, "short": 0.4, "medium": 0.8, "long": 0.98}
+TEXT_PRIORS = {"link": 0.0001, "short": 0.4, "medium": 0.8, "long": 0.98}
 PROSE_TAGS = "b blockquote br code em h1 h2 h3 h4 h5 h6 i p pre strong sub sup u".split()
 TAG_PRIORS = dict.fromkeys([*sorted(BLOCKS), "a", "other"], 0.25) | dict.fromkeys(PROSE_TAGS, 0.97)
 ZONE_ODDS = {INSIDE: 200.0, OUTSIDE: 0.002, UNMARKED: 1.0}
@@ -33,9 +33,9 @@ def extract_main_text(pages: DataFrame, weights: Weights | None = None) -> DataF
     """Add ``text``: the article in each page's ``html``, without the menus, notices and comments around it.
 
     Words gain and tags cost, by ``weights`` from ``fit_weights`` (default: fitted on a sample of ``pages``). A
-    linear scan finds the stretch with the greatest sum; of equal stretches the first wins. Furniture, such as an
-    advert or form in mid-article, gains nothing and is left out. References are decoded, white space in a block
-    becomes one space, and blocks are joined by line breaks; ``<br>`` ends a block too.
+    linear scan finds the stretch with the greatest sum, and its blocks are taken whole; of equal stretches the
+    first wins. Furniture, such as an advert or form in mid-article, gains nothing and is left out. References are
+    decoded, white space in a block becomes one space, and blocks are joined by line breaks; ``<br>`` ends one too.
 
     A null or empty page, or one without main text, gives an empty string. Broken markup is read as far as it
     goes, and no page is too long or too deeply nested.
@@ -70,8 +70,9 @@ def fit_weights(pages: DataFrame, label: str | None = None, max_pages: int = 200
 
 def main_text(html: str, weights: Weights) -> str:
     tokens = tokenize(html)
-    region = tokens[best_stretch(_scores(tokens, weights))]
-    return "\n".join(filter(None, map(_visible_text, _blocks(region))))
+    best = best_stretch(_scores(tokens, weights))
+    blocks = (tokens[block] for block in _blocks(tokens) if block.start < best.stop and best.start < block.stop)
+    return "\n".join(filter(None, map(_visible_text, blocks)))
 
 
 def best_stretch(scores: Sequence[float]) -> slice:
@@ -121,15 +122,15 @@ def _labelled(tokens: Sequence[Token], truth: str | None) -> Iterator[tuple[Toke
     if truth is None:
         return ((token, token.zone == INSIDE) for token in tokens if token.zone != UNMARKED)
     true_lines = {" ".join(line.split()) for line in truth.split("\n")} - {""}
-    blocks = list(_blocks(tokens))
+    blocks = [tokens[block] for block in _blocks(tokens)]
     found = [number for number, block in enumerate(blocks) if _visible_text(block) in true_lines]
     within = range(found[0], found[-1] + 1) if found else ()
     return ((token, number in within) for number, block in enumerate(blocks) for token in block)
 
 
-def _blocks(tokens: Sequence[Token]) -> Iterator[Sequence[Token]]:
+def _blocks(tokens: Sequence[Token]) -> Iterator[slice]:
     cuts = [position for position, token in enumerate(tokens) if token.kind in BLOCKS]
-    return (tokens[start:end] for start, end in zip([0, *cuts], [*cuts, len(tokens)]))
+    return map(slice, [0, *cuts], [*cuts, len(tokens)])
 
 
 def _visible_text(block: Sequence[Token]) -> str:

@@ -1,9 +1,11 @@
 """Cut a web page into tags and runs of words, in one forgiving pass, and say what surrounds each."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from operator import attrgetter
 from typing import NamedTuple
 
 # Elements by their role in the HTML standard.
@@ -55,6 +57,7 @@ class _Element:
     parent: "_Element | None"
     is_furniture: bool = False
     is_article: bool = False
+    is_main: bool = False
     is_link: bool = False
     holds_main: bool = False
     holds_title: bool = False
@@ -65,11 +68,19 @@ def tokenize(html: str) -> list[Token]:
     """The tokens of a page in order, without comments, scripts and styles, and with references decoded."""
     elements, pieces = _parse(html)
     _settle_roles(elements)
-    elsewhere = OUTSIDE if any(e.is_article and e.n_words and not e.is_furniture for e in elements) else UNMARKED
-    return [
-        Token(INSIDE if e.is_article else elsewhere, tag or _kind_of_text(e, n_words), text, n_words, e.is_furniture)
-        for e, tag, text, n_words in pieces
-    ]
+    is_inside = _content_mark([(e, n_words) for e, _, _, n_words in pieces if n_words and not e.is_furniture])
+    zone = (lambda e: INSIDE if is_inside(e) else OUTSIDE) if is_inside else lambda e: UNMARKED
+    return [Token(zone(e), tag or _kind_of_text(e, n), text, n, e.is_furniture) for e, tag, text, n in pieces]
+
+
+def _content_mark(texts: list[tuple[_Element, int]]) -> Callable[[_Element], bool] | None:
+    """Articles, or else the main element, if they have the headline or a fair share of the words; teasers don't."""
+    for is_marked in (attrgetter("is_article"), attrgetter("is_main")):
+        marked = [(element, n_words) for element, n_words in texts if is_marked(element)]
+        has_headline = any(element.name == "h1" for element, _ in marked)
+        if has_headline or 4 * sum(n for _, n in marked) > sum(n for _, n in texts):
+            return is_marked
+    return None
 
 
 def _kind_of_text(element: _Element, n_words: int) -> str:
@@ -116,8 +127,8 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None,
 
 
 @lru_cache(maxsize=1024)
-def _roles(name: str, attributes: str, within_article: bool) -> tuple[bool, bool, bool, bool, bool]:
-    """The flags of an element as far as its start tag tells. An article's own header holds its headline."""
+def _roles(name: str, attributes: str, within_article: bool) -> tuple[bool, ...]:
+    """An element's flags by its start tag. In an article, a header has the headline and an article is a comment."""
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     names = set(re.findall("[a-z]+", _LAYOUT_CLASS.sub("", f"{values.get('class', '')} {values.get('id', '')}")))
     signs = (names & FURNITURE_NAMES) | ({name} & FURNITURE) | ({values.get("role")} & FURNITURE_ROLES)
@@ -125,8 +136,8 @@ def _roles(name: str, attributes: str, within_article: bool) -> tuple[bool, bool
         signs.discard("header")
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     is_main = name == "main" or values.get("role") == "main"
-    is_furniture = (bool(signs) or is_hidden) and name not in ("html", "body")
-    return is_furniture, is_main or name == "article", name == "a" and "href" in values, is_main, name == "h1"
+    is_furniture = (bool(signs) or is_hidden or within_article and name == "article") and name not in ("html", "body")
+    return is_furniture, name == "article", is_main, name == "a" and "href" in values, is_main, name == "h1"
 
 
 def _settle_roles(elements: list[_Element]) -> None:
