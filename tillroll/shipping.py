@@ -3,6 +3,7 @@
 import io
 from pathlib import Path
 from threading import Lock
+from uuid import uuid4
 from weakref import WeakSet
 from zipfile import ZIP_DEFLATED, ZipFile
 
@@ -19,7 +20,7 @@ def ship_library(spark: SparkSession) -> None:
     """Send the library's source to all present and future executors, once per application."""
     with _lock:
         if spark.sparkContext not in _supplied_contexts:
-            path = files.qualified(spark, f"{scratch_folder(spark)}/tillroll-tasks.zip")
+            path = files.qualified(spark, f"{scratch_folder(spark)}/tillroll-{uuid4().hex}.zip")
             files.create_file(spark, path, _zipped_source())
             spark.sparkContext.addPyFile(path)
             _supplied_contexts.add(spark.sparkContext)
