@@ -1,8 +1,9 @@
 """A second reading of the rare lines that are too much for Spark's JSON parser.
 
-That parser gives up beyond 1,000 digits in a number or 50,000 characters in a key, and Spark copies a value by
-recursion, so about 1,000 levels of nesting overflow an executor's stack. Such a line may still be valid. It goes to
-Python's parser, which hands back the upper levels as a record and everything below them as a flat list.
+That parser gives up beyond 1,000 digits in a number, 50,000 characters in a key or 20 million in a string. And
+Spark copies a value by recursion, so about 1,000 levels of nesting overflow an executor's stack. Such a line may
+still be valid. It goes to Python's parser, which hands back the upper levels as a record and everything below them
+as a flat list.
 """
 
 import json
@@ -46,7 +47,7 @@ def is_outsize(line: str) -> str:
     return f"""(octet_length({line}) > {2 * SAFE_DEPTH}
                 AND ({brackets} > {SAFE_DEPTH} OR octet_length({line}) > 50000
                      OR {line} RLIKE r'(?s)\\A(?:.{{200}})*?[0-9]{{100}}')
-                AND json_array_length({deepened}) IS NULL)"""
+                AND (octet_length({line}) > 20000000 OR json_array_length({deepened}) IS NULL))"""
 
 
 def parse_outsize(line: Column) -> Column:
