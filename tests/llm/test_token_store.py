@@ -18,7 +18,7 @@ from tillroll.llm.encoders import Encoder, tokenizer_file
 from tillroll.llm.queries import STORE_TOKENIZER, stored_token_report
 from tillroll.llm.token_store import TokenStore, write_token_store
 
-TRICKY = [" ", "\n", "\x0b", "\x1c", "\u0085", " ", "́", "'", "s", "e", "Σ", "İ", "7", "\0", "<|endoftext|>"]
+TRICKY = [" ", "\n", "\x0b", "\x1c", "\u0085", " ", "́", "'", "s", "Σ", "İ", "7" * 11, "\0", "<|endoftext|>"]
 
 
 def plain_ids(name, texts):
@@ -29,7 +29,7 @@ def plain_ids(name, texts):
 @pytest.fixture(scope="module")
 def encoder():
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(encoders, "CACHE_SLOTS", 40)
+        patch.setattr(encoders, "CACHE_BITS", 5)
         yield Encoder(Path(tokenizer_file(STORE_TOKENIZER)).read_text())
 
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Sequence
 from itertools import batched, chain
 from pathlib import Path
@@ -10,11 +11,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillroll.llm.words import Words, offsets_of, ranges
+from tillroll.llm.words import Words, mix, offsets_of, ranges
 
 # The word cache has a fixed size, about 100 MB. A word that doesn't fit a slot is tokenized once per block.
-CACHE_SLOTS = 1 << 21
-SLOT_BYTES, SLOT_IDS = 24, 12
+CACHE_BITS = 21
+SLOT_BYTES, SLOT_IDS = 23, 12
 
 # The published split pattern of word-level BPE vocabularies: no piece holds white space or depends on any.
 WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -30,6 +31,8 @@ _WORDWISE_STEPS = [
     *({"type": kind} for kind in ("Lowercase", "NFC", "NFD", "NFKC", "NFKD", "StripAccents")),
     *_WORD_SPLITTERS,
 ]
+_PLAIN_WORD = re.compile("[a-z]+")
+_BRACKETED_TOKEN = re.compile(r"[<\[]\S+")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -51,43 +54,60 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = encodes_words_independently(json.loads(definition))
-        self._words = np.zeros(CACHE_SLOTS, f"S{SLOT_BYTES}")
-        self._ids = np.zeros((CACHE_SLOTS, SLOT_IDS), np.min_scalar_type(max(self.tokenizer.get_vocab().values())))
-        self._counts = np.zeros(CACHE_SLOTS, np.uint8)
+        id_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values()))
+        self._keys = np.zeros((1 << CACHE_BITS, 3), np.uint64)
+        self._ids = np.zeros((1 << CACHE_BITS, SLOT_IDS), id_type)
+        self._counts = np.zeros(1 << CACHE_BITS, np.uint8)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets between the texts."""
         if not self.by_word:
             return self._tokenize(texts.fill_null("").to_pylist())
         words = Words.of(texts)
-        numbered = words.strings().dictionary_encode()
-        pool, starts, counts = self._encode_words(numbered.dictionary)
-        entries = numbered.indices.to_numpy()
-        starts, counts = starts.take(entries), counts.take(entries)
-        return pool.take(ranges(starts, counts)), offsets_of(counts)[words.offsets]
-
-    def _encode_words(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A pool of ids, and where each word's start in it and how many they are. A new word takes over its slot."""
-        slots = (Words.of(distinct).hashes() % len(self._words)).view(np.int64)
-        keys = np.array([word + b" " for word in distinct.to_pylist()], self._words.dtype)
-        missed = np.flatnonzero(self._words.take(slots) != keys)
-        ids, offsets = self._tokenize(distinct.take(missed).cast(pa.large_string()).to_pylist())
-
-        pool = np.concatenate([self._ids.take(slots, axis=0).ravel(), ids])
-        starts, counts = np.arange(len(slots)) * SLOT_IDS, self._counts[slots].astype(np.int64)
-        starts[missed], counts[missed] = len(slots) * SLOT_IDS + offsets[:-1], np.diff(offsets)
-
-        fitting = missed[np.strings.endswith(keys[missed], b" ") & (counts[missed] <= SLOT_IDS)]
-        taken, firsts = np.unique(slots[fitting], return_index=True)
-        new = fitting[firsts]
-        self._words[taken], self._counts[taken] = keys[new], counts[new]
-        self._ids[taken] = pool.take(starts[new, None] + np.arange(SLOT_IDS), mode="clip")
-        return pool, starts, counts
+        keys, slots, missed = self._look_up(words)
+        numbered = words.strings_at(missed).dictionary_encode()
+        new_ids, new_offsets = self._tokenize(numbered.dictionary.cast(pa.large_string()).to_pylist())
+        new_starts, new_counts = (values[numbered.indices] for values in (new_offsets, np.diff(new_offsets)))
+
+        counts = self._counts.take(slots).astype(np.int64)
+        counts[missed] = new_counts
+        offsets = offsets_of(counts)
+        ids = self._ids.take(ranges(slots * SLOT_IDS, counts), mode="clip")
+        ids[ranges(offsets[missed], new_counts)] = new_ids.take(ranges(new_starts, new_counts))
+
+        fits = ((words.ends - words.starts)[missed] <= SLOT_BYTES) & (new_counts > 0) & (new_counts <= SLOT_IDS)
+        self._remember(missed[fits], keys, slots, ids, offsets)
+        return ids, offsets[words.offsets]
+
+    def _look_up(self, words: Words) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Each word's key and slot, and the words that aren't there. A key is all of a word's bytes and its length."""
+        keys = [words.eight_bytes(skipped) for skipped in (0, 8, 16)]
+        keys[2] |= np.minimum(words.ends - words.starts, 255).view(np.uint64) << 56
+        slots = (mix(mix(keys[0] + keys[2]) + keys[1]) & (len(self._keys) - 1)).view(np.int64)
+        held = self._keys.take(slots, axis=0).T
+        return keys, slots, np.flatnonzero((held[0] != keys[0]) | (held[1] != keys[1]) | (held[2] != keys[2]))
+
+    def _remember(
+        self, chosen: np.ndarray, keys: list[np.ndarray], slots: np.ndarray, ids: np.ndarray, offsets: np.ndarray
+    ) -> None:
+        """Let the chosen words take over their slots."""
+        taken, firsts = np.unique(slots[chosen], return_index=True)
+        new = chosen[firsts]
+        self._keys[taken] = np.stack([key[new] for key in keys], axis=1)
+        self._counts[taken] = offsets[new + 1] - offsets[new]
+        self._ids[taken] = ids.take(offsets[new, None] + np.arange(SLOT_IDS), mode="clip")
 
     def _tokenize(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.zeros(0, np.uint32)], []
+        """Word-wise steps leave a word of the letters a-z as it is, so such a word goes straight to the model."""
+        ids, counts, model = [np.zeros(0, np.uint32)], [], self.tokenizer.model
         for some in batched(texts, 256):
-            encoded = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            are_plain = [self.by_word and _PLAIN_WORD.fullmatch(text) for text in some]
+            others = [text for text, is_plain in zip(some, are_plain) if not is_plain]
+            encodings = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+            encoded = [
+                [token.id for token in model.tokenize(text)] if is_plain else next(encodings).ids
+                for text, is_plain in zip(some, are_plain)
+            ]
             ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
             counts.extend(map(len, encoded))
         return np.concatenate(ids), offsets_of(np.array(counts, np.int64))
@@ -104,6 +124,6 @@ def encodes_words_independently(definition: dict) -> bool:
     return (
         any(step in _WORD_SPLITTERS for step in splitters[:1])
         and all(step in _WORDWISE_STEPS for step in normalizers + splitters)
-        and all(token["content"].split() == [token["content"]] for token in definition.get("added_tokens", []))
+        and all(_BRACKETED_TOKEN.fullmatch(token["content"]) for token in definition.get("added_tokens", []))
         and not definition["model"].get("dropout")
     )

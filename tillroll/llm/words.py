@@ -45,6 +45,21 @@ class Words:
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self.data.tobytes().translate(None, b" "))]
         return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
 
+    def strings_at(self, chosen: np.ndarray) -> pa.LargeBinaryArray:
+        lengths = self.ends[chosen] - self.starts[chosen]
+        content = self.data.take(ranges(self.starts[chosen], lengths))
+        buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(content)]
+        return pa.Array.from_buffers(pa.large_binary(), len(chosen), buffers)
+
+    def eight_bytes(self, skipped: int) -> np.ndarray:
+        """Each word's next eight bytes after the first ``skipped`` as one number, with zeros beyond its end."""
+        left = self.ends - self.starts - skipped
+        longer = np.flatnonzero(left > 0) if skipped else slice(None)
+        overlapping = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
+        numbers = np.zeros(len(left), np.uint64)
+        numbers[longer] = overlapping[self.starts[longer] + skipped] & _LOW_BYTES.take(left[longer], mode="clip")
+        return numbers
+
     def joined(self) -> pa.LargeBinaryArray:
         """Each text's words with one space between them."""
         return pc.binary_join(lists(self.strings(), self.offsets), pa.scalar(b" ", pa.large_binary()))
