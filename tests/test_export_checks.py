@@ -65,8 +65,8 @@ def test_records_beyond_the_parsers_limits_are_still_records(spark, source):
     hollow = "[" * (depth - 1) + "]" * (depth - 1)
     lines = [
         user("deep", f'"active":{hollow},"lastLogin":{{"$date":{hollow}}},"role":{nested}'),
-        user("digits", f'"big":{"9" * 5000},"fee":-2.{"0" * 1200}'),
-        user("key", f'"{long_key}":-3'),
+        user("digits", f'"fee":-2.{"0" * 1001}'),
+        user("key", f'"{long_key}":-3,"big":{"9" * 5000}'),
         user("abyss", '"a":' + "[" * 50_000 + "]" * 50_000),
         user("cut", '"a":' + "[" * 50_000 + "]" * 49_999),
         user("nan", f'"{long_key}":NaN'),

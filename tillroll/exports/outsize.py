@@ -40,13 +40,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def is_outsize(line: str) -> str:
     """SQL for whether a line has enough brackets, digits or characters to reach a limit, and is then refused.
 
-    Extra brackets around it bring the parser's limit of 1,000 levels down to ``SAFE_DEPTH``.
+    A number of 1,000 digits can't slip between samples that are 900 bytes apart. Extra brackets around the line
+    bring the parser's limit of 1,000 levels down to ``SAFE_DEPTH``.
     """
     brackets = f"octet_length({line}) - octet_length(replace(replace({line}, '{{'), '['))"
+    sample = f"string(substring(binary({line}), place, 50))"
+    long_number = f"exists(sequence(1, octet_length({line}), 900), place -> {sample} RLIKE '^[0-9.eE+-]{{50}}')"
     deepened = f"concat(repeat('[', {1000 - SAFE_DEPTH}), {line}, repeat(']', {1000 - SAFE_DEPTH}))"
     return f"""(octet_length({line}) > {2 * SAFE_DEPTH}
-                AND ({brackets} > {SAFE_DEPTH} OR octet_length({line}) > 50000
-                     OR {line} RLIKE r'(?s)\\A(?:.{{200}})*?[0-9]{{100}}')
+                AND ({brackets} > {SAFE_DEPTH} OR octet_length({line}) > 50000 OR {long_number})
                 AND (octet_length({line}) > 20000000 OR json_array_length({deepened}) IS NULL))"""
 
 
