@@ -29,13 +29,14 @@ def json_duplicate_ids(spark: SparkSession, source: Source) -> DataFrame:
 
 def outline(parsed: DataFrame, *more_columns: str) -> DataFrame:
     """Each line's sorted top-level ``keys`` (null if it is no record) and its scalar id, if any."""
-    return parsed.selectExpr(
+    with_ids = parsed.withColumn("oid_type", F.expr(rules.OID_TYPE)).withColumn("parsed_oid", F.expr(rules.PARSED_OID))
+    return with_ids.selectExpr(
         "file_path",
         "line_no",
         "sort_array(map_keys(record)) AS keys",
-        f"{rules.OID_TYPE} AS oid_type",
+        "oid_type",
         f"{rules.OID_TEXT} AS oid",
-        f"length({rules.PARSED_OID}) AS oid_length",
+        "length(parsed_oid) AS oid_length",
         *more_columns,
     )
 

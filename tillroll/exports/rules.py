@@ -43,16 +43,16 @@ NEGATIVE_MEASURES = f"""
 
 _OID = member("record['_id']", "$oid")
 
-# The JSON type of a scalar ``_id.$oid``, and its text as parsed.
+# The JSON type of a scalar ``_id.$oid``, and its text as parsed. Later SQL takes them as columns of those names.
 OID_TYPE = scalar_type(_OID)
-PARSED_OID = f"if({OID_TYPE} IS NULL, NULL, coalesce(string({_OID}), 'null'))"
+PARSED_OID = f"if(oid_type IS NULL, NULL, coalesce(string({_OID}), 'null'))"
 
 # Parsing makes 2.50 into 2.5 and half a surrogate pair into "?", so those rare ids are read again as written.
 OID_TEXT = rf"""coalesce(
-    if({OID_TYPE} = 'number' OR contains({PARSED_OID}, '?') AND contains(line, r'\u'),
+    if(oid_type = 'number' OR contains(parsed_oid, '?') AND contains(line, r'\u'),
        string({member(f"try_parse_json({LINE_AS_WRITTEN})", "_id", "$oid")}),
        NULL),
-    {PARSED_OID})"""
+    parsed_oid)"""
 
 # What is wrong with the shape of ``_id``; null if it is sound or absent.
 ID_PROBLEM = f"""
