@@ -3,6 +3,7 @@
 import random
 import re
 from html import unescape
+from itertools import count
 
 import pytest
 
@@ -12,6 +13,8 @@ from tillroll.llm.queries import page_texts
 
 FIRST, SECOND, ASIDE = (text(prose(seed, 30)) for seed in range(3))
 MENU = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in prose("menu", 8)) + "</ul>"
+STORY, STORY_TEXT = f"<h1>Head</h1><p>{FIRST}</p><p>{SECOND}</p>", f"Head\n{FIRST}\n{SECOND}"
+THREAD = f"<div><div><a href=/ann>Ann</a> 3 May</div><p>{ASIDE}</p></div>" * 4
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +57,17 @@ def test_the_best_stretch_has_the_greatest_sum_of_all():
         (f'<form><div class="layout has-sidebar"><h1>Head</h1><p>{FIRST}</p></div></form>', f"Head\n{FIRST}"),
         (f"<p><a href=a>See</a> {FIRST} <a href=b>this</a>.</p><article>A teaser</article>", f"See {FIRST} this."),
         (f"<main><article><p>{FIRST}</p>{MENU}<article>{ASIDE}</article></article><p>{SECOND}</main>", FIRST),
+        (f"<p>{ASIDE}</p><main><h1>Head</h1><p>{FIRST}<ul><li>End</ul></main><p>{ASIDE}", f"Head\n{FIRST}\nEnd"),
+        (f"<div role=main>{FIRST}<p>{SECOND}</p></div><p>{ASIDE}</p>", f"{FIRST}\n{SECOND}"),
+        (f"<article><h1>Head</h1><p>{FIRST}</article><article><h4>Reader</h4><p>{ASIDE}</article>", f"Head\n{FIRST}"),
+        (f"<h1>Live</h1><article><p>{FIRST}</article><article><p>{SECOND}</article>", f"Live\n{FIRST}\n{SECOND}"),
+        (f"<h1>Site</h1>{MENU}<article><p>{FIRST}</article>", FIRST),
+        (f"<h1>Site</h1><article><h2>Head</h2><p>{FIRST}</article>", f"Head\n{FIRST}"),
+        (f"<article><p id=3ad5>{FIRST}<p class=css-x1ad2k>{SECOND}<p id=ad12>End", f"{FIRST}\n{SECOND}\nEnd"),
+        (f"<article><p>{FIRST}<div class=adSlot>{ASIDE}</div><div id=Comment12>{ASIDE}</div>", FIRST),
+        (f"<div class=hasSidebar><p>{FIRST}<div class=sideBar>{ASIDE}</div><div id=readerComments>{ASIDE}", FIRST),
+        (f"<article><p>{FIRST}<p aria-hidden=true>{ASIDE}<p style='visibility: hidden'>{ASIDE}", FIRST),
+        (f"<table><tr><td class=menu>{ASIDE}<tr><th class=nav>{ASIDE}<td><p>{FIRST}</table>", FIRST),
         ("<div>" * 20_000 + FIRST + "</span>" * 20_000, FIRST),
         ("<article>" + f"<p>{FIRST}</p>" * 5000, "\n".join([FIRST] * 5000)),
     ],
@@ -63,6 +77,37 @@ def test_pages(weights, html, expected):
     assert main_text(html, weights) == expected
 
 
+@pytest.mark.parametrize(
+    "html, more",
+    [
+        (f"<div>{STORY}</div><div>{THREAD}</div>", []),
+        (f"<div>{STORY}</div><div><h3>2 Kommentare</h3><p>{ASIDE}<p>{ASIDE}</div>", []),
+        (f"<main><div>{STORY}</div><section><h3>What you say</h3>{THREAD}</section></main>", []),
+        (f"<article>{STORY}<section><h3>Comments <i>(4)</i></h3>{THREAD}</section></article>", []),
+        (f"<div><p>{FIRST}</p></div><nav>{MENU}</nav><div>{STORY}</div><div><p>{ASIDE}</p></div>", []),
+        (f"<table><tr><td>{MENU}<td>{STORY}<td><h3>More</h3><p>{ASIDE}</p>{MENU}</table>", []),
+        (f"<article><h1>Head</h1><p>{FIRST}</p>{MENU}<p>{SECOND}</p></article>", []),
+        (f"{MENU}<div>{STORY}<ul><li>a</ul><table><tr><td>b<td>c</table></div>{MENU}", ["a", "b", "c"]),
+        (f"{MENU}<div><section>{STORY}</section><section><h2>On</h2><p>{ASIDE}</section></div>", ["On", ASIDE]),
+        (f"{MENU}<div><div><h1>Head</h1><p>{FIRST}</div><div><div><p>{SECOND}<p>{ASIDE}</div></div></div>", [ASIDE]),
+        (f"{MENU}<div>{STORY}<ol>{f'<li><b>Step</b><p>{ASIDE}</li>' * 2}</ol></div>", ["Step", ASIDE] * 2),
+        (f"<article>{STORY}<section><h2>Comments in C</h2><p>{ASIDE}</section>", ["Comments in C", ASIDE]),
+    ],
+    ids=count(),
+)
+def test_pages_whose_shape_alone_tells_the_article_from_the_rest(weights, html, more):
+    assert main_text(html, weights) == "\n".join([STORY_TEXT, *more])
+
+
+def test_any_soup_of_tags_gives_some_of_its_words_in_order(weights):
+    names = "a article div h1 h2 li main nav p section td tr ul".split()
+    pieces = [*(f"<{name} href=x>" for name in names), *(f"</{name}>" for name in names), " Comments ", f" {FIRST} "]
+    for seed in range(3000):
+        html = "".join(random.Random(seed).choices(pieces, [1] * 2 * len(names) + [3, 6], k=seed % 40))
+        words = iter(re.sub("<.*?>", "", html).split())
+        assert all(word in words for word in main_text(html, weights).split())
+
+
 def test_weights_from_labelled_pages_fix_what_the_priors_get_wrong_on_held_out_pages(spark):
     def page(seed):
         lines = [text(prose((seed * 10 + line), 3)) for line in range(6)]

@@ -37,6 +37,9 @@ def extract_main_text(pages: DataFrame, weights: Weights | None = None) -> DataF
     first wins. Furniture, such as an advert or form in mid-article, gains nothing and is left out. References are
     decoded, white space in a block becomes one space, and blocks are joined by line breaks; ``<br>`` ends one too.
 
+    A token's weight depends on whether it stands in the article. Where no tag or class marks the article or the
+    comments, the shape of the page does: see ``html_layout``.
+
     A null or empty page, or one without main text, gives an empty string. Broken markup is read as far as it
     goes, and no page is too long or too deeply nested.
     """

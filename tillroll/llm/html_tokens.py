@@ -2,12 +2,14 @@
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from operator import attrgetter
+from string import digits
 from typing import NamedTuple
 
+from tillroll.llm.html_layout import SUBHEADINGS, Element, settle_roles
+
 # Elements by their role in the HTML standard.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -15,9 +17,19 @@ BLOCKS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td "
     "tfoot th thead tr ul".split()
 )
-ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 FURNITURE = frozenset("aside button dialog footer form header label menu nav object select svg template".split())
 
+# The open elements that a start tag ends, where the standard lets their end tags be left out.
+IMPLIED_ENDS = {
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "li": ("li",),
+    "option": ("option",),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
+
 # ARIA roles, and words in classes and ids, that sites customarily give to what surrounds an article.
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_NAMES = frozenset(
@@ -38,6 +50,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _LAYOUT_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+_CAMEL_CASE = re.compile(r"\b[A-Za-z][a-z]++(?:[A-Z][a-z]{2,}+)++\d*+\b")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HEX_HASH = re.compile(r"[0-9a-f]{4,}")
 _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
@@ -51,29 +66,16 @@ class Token(NamedTuple):
     is_furniture: bool
 
 
-@dataclass(slots=True)
-class _Element:
-    name: str
-    parent: "_Element | None"
-    is_furniture: bool = False
-    is_article: bool = False
-    is_main: bool = False
-    is_link: bool = False
-    holds_main: bool = False
-    holds_title: bool = False
-    n_words: int = 0
-
-
 def tokenize(html: str) -> list[Token]:
     """The tokens of a page in order, without comments, scripts and styles, and with references decoded."""
     elements, pieces = _parse(html)
-    _settle_roles(elements)
+    settle_roles(elements)
     is_inside = _content_mark([(e, n_words) for e, _, _, n_words in pieces if n_words and not e.is_furniture])
     zone = (lambda e: INSIDE if is_inside(e) else OUTSIDE) if is_inside else lambda e: UNMARKED
     return [Token(zone(e), tag or _kind_of_text(e, n), text, n, e.is_furniture) for e, tag, text, n in pieces]
 
 
-def _content_mark(texts: list[tuple[_Element, int]]) -> Callable[[_Element], bool] | None:
+def _content_mark(texts: list[tuple[Element, int]]) -> Callable[[Element], bool] | None:
     """Articles, or else the main element, if they have the headline or a fair share of the words; teasers don't."""
     for is_marked in (attrgetter("is_article"), attrgetter("is_main")):
         marked = [(element, n_words) for element, n_words in texts if is_marked(element)]
@@ -83,16 +85,16 @@ def _content_mark(texts: list[tuple[_Element, int]]) -> Callable[[_Element], boo
     return None
 
 
-def _kind_of_text(element: _Element, n_words: int) -> str:
+def _kind_of_text(element: Element, n_words: int) -> str:
     return "link" if element.is_link else "short" if n_words < 5 else "medium" if n_words < 20 else "long"
 
 
-def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None, str | None, int]]]:
+def _parse(html: str) -> tuple[list[Element], list[tuple[Element, str | None, str | None, int]]]:
     """All elements, parents first, and each tag and text with its element. Stray end tags close nothing."""
-    current = _Element("", None)
+    current = Element("", None)
     elements, pieces, n_open = [current], [], {}
 
-    def close(name: str) -> _Element:
+    def close(name: str) -> Element:
         nonlocal current
         while True:
             closed, current = current, current.parent
@@ -111,9 +113,11 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None,
             else:
                 if name in BLOCKS and n_open.get("p"):
                     close("p")
-                if name == current.name and name in ENDED_BY_SIBLING or name == "a" and n_open.get("a"):
+                if name == "a" and n_open.get("a"):
                     close(name)
-                owner = current = _Element(name, current, *_roles(name, attributes, bool(n_open.get("article"))))
+                while current.name in IMPLIED_ENDS.get(name, ()):
+                    close(current.name)
+                owner = current = Element(name, current, *_roles(name, attributes, bool(n_open.get("article"))))
                 elements.append(current)
                 n_open[name] = n_open.get(name, 0) + 1
             pieces.append((owner, name, None, 0))
@@ -121,7 +125,9 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None,
             if "&" in text:
                 text = unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
             n_words = len(text.split())
-            current.n_words += n_words
+            current.own_words += n_words
+            if current.name in SUBHEADINGS and n_words and not current.heading:
+                current.heading = text
             pieces.append((current, None, text, n_words))
     return elements, pieces
 
@@ -129,25 +135,21 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None,
 @lru_cache(maxsize=1024)
 def _roles(name: str, attributes: str, within_article: bool) -> tuple[bool, ...]:
     """An element's flags by its start tag. In an article, a header has the headline and an article is a comment."""
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = set(re.findall("[a-z]+", _LAYOUT_CLASS.sub("", f"{values.get('class', '')} {values.get('id', '')}")))
+    as_written = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    values = {key: value.lower() for key, value in as_written.items()}
+    names = _words_in_names(f"{as_written.get('class', '')} {as_written.get('id', '')}")
     signs = (names & FURNITURE_NAMES) | ({name} & FURNITURE) | ({values.get("role")} & FURNITURE_ROLES)
     if within_article or names & {"article", "entry", "post"}:
         signs.discard("header")
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    is_unseen = bool(_HIDING_STYLE.search(values.get("style", "")))
+    is_hidden = is_unseen or "hidden" in values or values.get("aria-hidden") == "true"
     is_main = name == "main" or values.get("role") == "main"
     is_furniture = (bool(signs) or is_hidden or within_article and name == "article") and name not in ("html", "body")
     return is_furniture, name == "article", is_main, name == "a" and "href" in values, is_main, name == "h1"
 
 
-def _settle_roles(elements: list[_Element]) -> None:
-    """Hand each element's flags down, but spare a wrapper that looks like furniture and holds the article."""
-    for element in reversed(elements[1:]):
-        element.parent.n_words += element.n_words
-        element.parent.holds_main |= element.holds_main
-        element.parent.holds_title |= element.holds_title
-    for element in elements[1:]:
-        is_wrapper = element.holds_main or element.holds_title and 2 * element.n_words > elements[0].n_words
-        element.is_furniture = element.parent.is_furniture or element.is_furniture and not is_wrapper
-        element.is_article |= element.parent.is_article
-        element.is_link |= element.parent.is_link
+def _words_in_names(names: str) -> set[str]:
+    """The words of classes and ids such as ``top-ad``, ``adSlot`` or ``comment12``; ``x1ad2k`` has no ``ad``."""
+    hyphenated = _CAMEL_CASE.sub(lambda name: re.sub(r"\B(?=[A-Z])", "-", name[0]), names)
+    parts = re.findall("[a-z0-9]+", _LAYOUT_CLASS.sub("", f"{names} {hyphenated}".lower()))
+    return {part.rstrip(digits) for part in parts if not _HEX_HASH.fullmatch(part)}
