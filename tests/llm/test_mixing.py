@@ -1,5 +1,6 @@
 """Mixing to target weights, and the flow behind it against a search of all assignments."""
 
+import json
 import random
 from collections import Counter
 from itertools import product
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame, in_order, odd_rows, prose, text, words_of
+from tillroll.llm import mixing
 from tillroll.llm.mixing import mix_sources, repeat_copies
 from tillroll.llm.queries import source_mix, standard_mix
 from tillroll.llm.token_flow import capped_targets, min_cost_flow
@@ -85,6 +87,30 @@ def test_odd_rows_and_a_hot_source_give_the_same_mix_however_they_are_partitione
     assert Counter((row["doc_id"], row["taken"]) for row in rows) == Counter((r["doc_id"], r["taken"]) for r in again)
 
 
+def test_ordering_only_the_border_slices_chooses_as_one_full_order_does(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLICE_BITS", 3)
+    monkeypatch.setattr(mixing, "RUN_BITS", 2)
+    memberships, weights = ["a", "a,b", "a,b,c", "b,c"], {"a": 2, "b": 3, "c": 3}
+    rows = [(seed, text(prose(seed, seed % 30)), memberships[seed % 4]) for seed in range(400)]
+    docs = frame(spark, rows + [(None, text(prose(0, 40)), "a,b")] * 200)
+    mixed = mix_sources(docs, F.split("source", ","), weights, budget_ratio=1.4)
+    found = in_order(mixed.withColumn("draw", F.xxhash64(F.lit(0), "doc_id", "text")))
+
+    sizes, expected, position = Counter(), Counter(), Counter()
+    for row in found:
+        sizes[tuple(row["source"].split(","))] += row["size"]
+    quotas = {share["source"]: round(share["target"]) for row in found for share in row["shares"]}
+    flows = min_cost_flow(dict(sorted(sizes.items(), key=lambda entry: json.dumps(entry[0]))), quotas, max_epochs=2)
+    for row in sorted((row for row in found if row["size"]), key=lambda row: row["draw"]):
+        pattern = tuple(row["source"].split(","))
+        takers = [source for source in pattern for _ in range(flows[pattern].get(source, 0))]
+        middle = position[pattern] + row["size"] // 2
+        expected.update((row["doc_id"], source) for source in takers[middle :: sizes[pattern]])
+        position[pattern] += row["size"]
+    assert Counter((row["doc_id"], source) for row in found for source in row["taken_for"]) == expected
+    assert {row["copies"] for row in found if row["doc_id"] is None} == {1, 2}
+
+
 def test_no_words_no_rows_and_too_many_patterns(spark):
     assert [row["taken"] for row in in_order(standard_mix(frame(spark, odd_rows()[:3])))] == [0, 0, 0]
     assert standard_mix(frame(spark, [])).isEmpty()

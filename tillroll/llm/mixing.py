@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 from tillroll.llm.frames import quoted, text_udf
 from tillroll.llm.token_flow import Pattern, Source, capped_targets, min_cost_flow
 from tillroll.llm.words import Words
-from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import materialize
 
 # Weights by source, or a rule that gives them for the sources present, sorted by code point with null last.
@@ -22,6 +21,9 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source,
 # A pattern's documents are put in order in 2 ** SLICE_BITS independent slices, so no task sorts a whole source.
 SLICE_BITS = 12
 
+# Repeats of one row are put in order in runs of at most 2 ** RUN_BITS, so no task sorts all of them either.
+RUN_BITS = 16
+
 _PLAN = """pattern string, pattern_size long,
            shares array<struct<source string, source_size long, target double, start long, end long>>"""
 _ADDED = ["size", "shares", "taken_for", "copies", "taken"]
@@ -45,12 +47,14 @@ def mix_sources(
 
     A pattern's documents are then laid end to end in a seeded order, once per epoch, and each of its sources
     takes a stretch as long as its flow. A copy goes to the source whose stretch has its middle. So a source that
-    overlaps with none misses its target by at most half a document, and a rerun chooses the same documents.
+    overlaps with none misses its target by at most half a document, and a rerun chooses the same documents. The
+    exact order matters only in the slices where a stretch ends; the documents of all other slices aren't shuffled.
 
     Adds ``size`` (words split at ASCII white space); ``shares`` (the ``source``, ``source_size`` and ``target`` of
     each of its sources); ``taken_for`` (the source of each copy); ``copies``; and ``taken`` (their words). Null is
     a source like any other, and a source without a weight has the target 0. A document with no words or no
-    sources isn't taken. Repeated rows and rows with a null id are separate documents.
+    sources isn't taken. Repeated rows and rows with a null id are separate documents; those that tie in id and text
+    are laid out in the order in which they are read.
     """
     spark = docs.sparkSession
     count_words = text_udf(spark, lambda texts: pa.array(Words.of(texts).counts), "long")
@@ -61,9 +65,13 @@ def mix_sources(
         F.to_json(members).alias("pattern"),
         draw.alias("draw"),
         F.shiftright(draw, 64 - SLICE_BITS).alias("slice"),
-        count_words("text").alias("size"),
+        "text",
     )
-    slices = materialize(rows.groupBy("pattern", "slice").agg(F.sum("size").alias("size")))
+
+    def sized(some: DataFrame) -> DataFrame:
+        return some.withColumn("size", count_words("text")).drop("text")
+
+    slices = materialize(sized(rows).groupBy("pattern", "slice").agg(F.sum("size").alias("size")))
     totals = slices.groupBy("pattern").agg(F.from_json("pattern", "array<string>"), F.sum("size"))
     patterns = totals.limit(max_patterns + 1).collect()
     if len(patterns) > max_patterns:
@@ -72,14 +80,12 @@ def mix_sources(
     plan = _plan(sorted(patterns), weights, budget_ratio, max_epochs)
     plan = spark.createDataFrame(pa.Table.from_pylist(plan, to_arrow_schema(schema)), schema)
 
-    slice_starts = slices.select("pattern", "slice", _words_before(["pattern"], "slice").alias("slice_start"))
-    placed = lookup(rows, slice_starts, ["pattern", "slice"]).withColumn(
-        "middle", F.col("slice_start") + _words_before(["pattern", "slice"], "draw") + F.expr("size DIV 2")
-    )
+    planned = rows.join(F.broadcast(_with_borders(plan, slices)), "pattern").withColumn("middle", _rough_position())
+    on_border = F.array_contains("borders.slice", F.col("slice"))
+    placed = sized(planned.where(~on_border)).unionByName(_placed_exactly(sized(planned.where(on_border))))
     taken_for = F.flatten(F.transform("shares", lambda share: F.array_repeat(share["source"], _copies_in(share))))
     return (
-        placed.join(F.broadcast(plan), "pattern")
-        .withColumn("taken_for", taken_for)
+        placed.withColumn("taken_for", taken_for)
         .withColumn("shares", F.transform("shares", lambda share: share.dropFields("start", "end")))
         .withColumns({"copies": F.size("taken_for"), "taken": F.size("taken_for") * F.col("size")})
         .select("row.*", *_ADDED)
@@ -118,8 +124,40 @@ def _plan(
     return [dict(pattern=key, pattern_size=size, shares=shares(tuple(members))) for key, members, size in patterns]
 
 
-def _words_before(partition: Sequence[str], order: str) -> Column:
-    so_far = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _with_borders(plan: DataFrame, slices: DataFrame) -> DataFrame:
+    """Add ``borders``: the ``slice``, ``start`` and ``end`` of each slice in which a stretch ends."""
+    spans = slices.withColumn("start", _words_before(["pattern"], "slice")).withColumn("end", F.expr("start + size"))
+    borders = (
+        spans.join(F.broadcast(plan), "pattern")
+        .where("exists(shares, share -> try_mod(share.end, pattern_size) BETWEEN start AND end - 1)")
+        .groupBy("pattern")
+        .agg(F.collect_list(F.struct("slice", "start", "end")).alias("borders"))
+    )
+    return materialize(plan.join(borders, "pattern", "left").withColumn("borders", F.coalesce("borders", F.array())))
+
+
+def _rough_position() -> Column:
+    """The start of a document's slice if that is a border, and else the end of the last border before it.
+
+    No stretch ends between two borders, so every position there is taken equally often.
+    """
+    ends = "transform(borders, b -> CASE WHEN b.slice = slice THEN b.start WHEN b.slice < slice THEN b.end END)"
+    return F.expr(f"coalesce(array_max({ends}), 0)")
+
+
+def _placed_exactly(rows: DataFrame) -> DataFrame:
+    """Move ``middle`` from the start of a document's slice to the document's own middle."""
+    numbered = rows.withColumn("entry", F.monotonically_increasing_id())
+    stored = materialize(numbered).withColumn("run", F.shiftright("entry", RUN_BITS))
+    run = ["pattern", "slice", "draw", "run"]
+    runs = stored.groupBy(run).agg(F.sum("size").alias("size"))
+    run_starts = runs.select(*run, _words_before(["pattern", "slice"], "draw", "run").alias("run_start"))
+    middle = F.expr("middle + run_start + size DIV 2") + _words_before(run, "entry")
+    return stored.join(run_starts, run).withColumn("middle", middle).select(rows.columns)
+
+
+def _words_before(partition: Sequence[str], *order: str) -> Column:
+    so_far = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("size").over(so_far) - F.col("size")
 
 
