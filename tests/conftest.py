@@ -1,8 +1,12 @@
 """One Spark session, and the sets of tables that queries are compared on."""
 
 import os
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager, suppress
 from datetime import datetime
+from decimal import Decimal
+from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import SparkSession
@@ -37,6 +41,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config("spark.local.dir", os.environ.get("SPARK_LOCAL_DIRS") or str(tmp_path_factory.mktemp("local")))
         # A zone with a half-hour offset and daylight saving: results must not depend on it.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
@@ -70,6 +75,49 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def shuffled_by(spark, settings):
+    """Run a job as if no table were small enough to broadcast; gives its rows and the bytes of its shuffle files."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false"})
+
+    def shuffle_files() -> dict[Path, int]:
+        sizes = {}
+        for folder in spark.conf.get("spark.local.dir").split(","):
+            for path in Path(folder).glob("blockmgr-*/*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    sizes[path] = path.stat().st_size
+        return sizes
+
+    def run(job, *arguments) -> tuple[list, int]:
+        """Spark removes the files of finished steps at any time, so they are watched while the job runs."""
+        earlier, seen = shuffle_files(), {}
+        with ThreadPoolExecutor(1) as pool:
+            rows = pool.submit(lambda: job(spark, *arguments).collect())
+            while wait([rows], timeout=0.2).not_done:
+                seen |= shuffle_files()
+        return rows.result(), sum(size for path, size in (seen | shuffle_files()).items() if path not in earlier)
+
+    return run
+
+
+@pytest.fixture
+def wordy_warehouse(source):
+    """A folder with 500 receipts of two items, half of them old, and the bytes of its long item descriptions.
+
+    Every fiftieth receipt has one of its item rows twice. The descriptions are noise, made up for the test.
+    """
+    noise = Random(0)
+    receipts = [
+        {"receipt_id": f"r{n}", "scan_date_id": 20240601 if n % 2 else 20230601, "total_spent": Decimal(2)}
+        for n in range(500)
+    ]
+    priced = {"final_price": Decimal(1), "quantity_purchased": 1}
+    items = [priced | {"receipt_id": f"r{n // 2}", "description": noise.randbytes(2000).hex()} for n in range(1000)]
+    items += items[::100]
+    return source(fact_receipt=receipts, fact_receipt_item=items), sum(len(item["description"]) for item in items)
+
+
 @pytest.fixture(scope="session")
 def sample():
     return Dataset(f"{os.environ['TEST_DATA_DIR']}/sf0.01")

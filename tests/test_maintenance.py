@@ -103,6 +103,13 @@ def test_key_repair_keeps_the_fullest_rows_and_adds_the_missing_parents(spark, d
         assert sum(row["copies"] for row in removals) == removed
 
 
+def test_key_repair_shuffles_sound_rows_only_for_their_layout(shuffled_by, wordy_warehouse):
+    folder, text_bytes = wordy_warehouse
+    report, shuffled = shuffled_by(key_repair.warehouse_key_repair, folder)
+    assert {row.table_name: row[1:5] for row in report}["fact_receipt_item"] == (1010, 10, 0, 1000)
+    assert 0 < shuffled < 1.3 * text_bytes
+
+
 def test_a_repair_that_leaves_an_orphan_is_not_published(spark, source, output_dir, monkeypatch):
     monkeypatch.setattr(key_repair, "_placeholders", lambda parent, kept: [])
     with pytest.raises(key_repair.RepairError):

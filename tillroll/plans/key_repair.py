@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import map_concurrently, run_concurrently
 from tillroll.functions.money import money_sum
 from tillroll.operators.joins import lookup
+from tillroll.operators.key_filter import KeyFilter
 from tillroll.operators.rows import clustered, union_all
 from tillroll.quality.audits import foreign_key_audit
 from tillroll.schema import AMOUNT_COLUMNS, WAREHOUSE, Table
@@ -28,16 +29,31 @@ def warehouse_key_repair(spark: SparkSession, source: Source, output_dir: str |
     with its ``reason`` and ``copies``. Keys are verified before publishing, and a second repair changes nothing.
     """
     tables = Tables(spark, source)
-    judged = dict(zip(WAREHOUSE, map_concurrently(spark, lambda t: materialize(_judged(tables.read(t), t)), WAREHOUSE)))
-    kept = {table: rows.where("is_kept").select(table.columns) for table, rows in judged.items()}
+    inputs = {table: tables.read(table) for table in WAREHOUSE}
+    sifted = dict(zip(WAREHOUSE, map_concurrently(spark, lambda table: _sifted(inputs[table], table), WAREHOUSE)))
+    kept = {table: rows for table, (rows, _) in sifted.items()}
     outputs = {}
-    for table in WAREHOUSE:
+    for table, (_, removed) in sifted.items():
         outputs[table.name] = clustered(union_all([kept[table], *_placeholders(table, kept)]), table.layout)
-        outputs[f"{table.name}_removed"] = judged[table].where("copies > 0").drop("is_kept")
+        outputs[f"{table.name}_removed"] = removed
     with Editions(spark, output_dir).publish() as edition:
         written = edition.write_all(outputs)
         _verify(spark, written)
-    return _counts(spark, judged, written)
+    return _counts(spark, inputs, written)
+
+
+def _sifted(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """The rows that stay, and those that are removed.
+
+    Ids that may lose a row are found from ids and hashes alone. Only their rows are shuffled and compared in full.
+    """
+    key = table.key[0]
+    identity = [key] if len(table.key) == 1 else [key, F.hash(*table.columns)]
+    repeats = rows.groupBy(*identity).count().where(f"count > 1 OR {key} IS NULL")
+    in_doubt = KeyFilter(materialize(repeats.select(key)), key)
+    judged = materialize(_judged(in_doubt.passing(rows), table))
+    kept = union_all([in_doubt.failing(rows), judged.where("is_kept").select(table.columns)])
+    return kept, judged.where("copies > 0").drop("is_kept")
 
 
 def _judged(rows: DataFrame, table: Table) -> DataFrame:
@@ -83,13 +99,14 @@ def _verify(spark: SparkSession, written: dict[str, DataFrame]) -> None:
         raise RepairError(f"The repaired warehouse still breaks a key: {list(filter(None, faults))}")
 
 
-def _counts(spark: SparkSession, judged: dict[Table, DataFrame], written: dict[str, DataFrame]) -> DataFrame:
+def _counts(spark: SparkSession, inputs: dict[Table, DataFrame], written: dict[str, DataFrame]) -> DataFrame:
     marks = [constant_rows(spark, [{"table_name": table.name} for table in WAREHOUSE])]
-    for table, rows in judged.items():
+    for table, rows in inputs.items():
         name, amount = f"'{table.name}' AS table_name", AMOUNT_COLUMNS.get(table.name, "cast(NULL AS decimal(10,2))")
         nulls = f"{_null_cells(table)} AS nulls"
         marks += [
-            rows.selectExpr(name, "copies + int(is_kept) AS read", "copies AS removed"),
+            rows.selectExpr(name, "1 AS read"),
+            written[f"{table.name}_removed"].selectExpr(name, "copies AS removed"),
             written[table.name].selectExpr(name, "1 AS written", nulls, f"{amount} AS amount"),
         ]
     read, removed, stored, null_cells = (F.zeroifnull(F.sum(mark)) for mark in ("read", "removed", "written", "nulls"))
