@@ -59,3 +59,10 @@ def test_mismatch_checks_shuffle_three_times(plan_of, check):
 
 def test_total_mismatch_reads_the_items_once(plan_of):
     assert plan_of(quality.receipt_total_mismatch).count("fact_receipt_item.parquet") == 1
+
+
+def test_mismatch_causes_leave_item_texts_out_of_the_shuffle(shuffled_by, wordy_warehouse):
+    folder, text_bytes = wordy_warehouse
+    causes, shuffled = shuffled_by(quality.total_mismatch_causes, folder)
+    assert causes == [("repeated_item_rows", 10, 10)]
+    assert 0 < shuffled < 0.1 * text_bytes

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import differs, item_spend, money_sum
 from tillroll.functions.sketches import row_fingerprint
 from tillroll.operators.joins import lookup, with_key_in
+from tillroll.operators.key_filter import KeyFilter
 from tillroll.quality.checks import DEFAULT_THRESHOLDS, Thresholds, receipt_total_mismatch
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, Tables
@@ -34,7 +35,7 @@ def total_mismatch_causes(
         .groupBy("receipt_id", "total_spent", "calculated_total")
         .agg(F.count("*").alias("rows"))
     )
-    items = with_key_in(Tables(spark, source).items, mismatches, "receipt_id")
+    items = _item_amounts(Tables(spark, source).items, mismatches)
     explanations = (
         F.when(~differs("total_spent", f"({total})", thresholds.total_tolerance), cause)
         for cause, total in _EXPLANATIONS.items()
@@ -50,10 +51,17 @@ def total_mismatch_causes(
     )
 
 
+def _item_amounts(items: DataFrame, mismatches: DataFrame) -> DataFrame:
+    """The amounts and a fingerprint of each item of a mismatch. Other columns and most other items aren't shuffled."""
+    candidates = KeyFilter(mismatches, "receipt_id").passing(items)
+    fingerprint = row_fingerprint(items.columns).alias("fingerprint")
+    amounts = candidates.select("receipt_id", "final_price", "item_price", "quantity_purchased", fingerprint)
+    return with_key_in(amounts, mismatches, "receipt_id")
+
+
 def _alternative_totals(items: DataFrame) -> DataFrame:
-    fingerprint = row_fingerprint(items.columns)
     return (
-        items.groupBy("receipt_id", "final_price", "item_price", "quantity_purchased", fingerprint)
+        items.groupBy(items.columns)
         .agg(F.count("*").alias("copies"))
         .withColumn("spend", item_spend())
         .groupBy("receipt_id")
