@@ -153,6 +153,27 @@ def test_archiving_again_and_again_neither_loses_nor_repeats_rows(spark, messy,
         assert live.join(archived, "receipt_id").isEmpty()
 
 
+def test_archiving_deals_rows_out_without_shuffling_them(shuffled_by, wordy_warehouse):
+    folder, text_bytes = wordy_warehouse
+    totals, shuffled = shuffled_by(archive_old_receipts, folder)
+    items = {row.tier: row.row_count for row in totals if row.table_name == "fact_receipt_item"}
+    assert items == {"archive": 510, "live": 500}
+    assert 0 < shuffled < 0.1 * text_bytes
+
+
+def test_archiving_is_exact_when_its_filters_are_crowded(spark, source, output_dir, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.key_filter.MAX_BLOCKS", 2)
+    old = [{"receipt_id": f"old{n}", "scan_date_id": 20230101} for n in range(300)]
+    recent = [{"receipt_id": f"new{n}", "scan_date_id": day} for n in range(300) for day in (20230101, 20240101)]
+    receipts = [*old, *recent, {"receipt_id": None, "scan_date_id": 20230101}]
+    items = [*receipts, *({"receipt_id": f"orphan{n}"} for n in range(300))]
+    archive_old_receipts(spark, source(fact_receipt=receipts, fact_receipt_item=items), output_dir)
+    for fact, rows in zip(FACTS, (receipts, items)):
+        archived = Editions(spark, output_dir).read(f"{fact.name}_archive")
+        assert sorted(tuples_of(archived, "receipt_id")) == sorted((row["receipt_id"],) for row in old)
+        assert Tables(spark, output_dir).read(fact).count() == len(rows) - len(old)
+
+
 def test_refreshed_summary_equals_one_built_from_the_merged_facts(spark, dataset, source):
     expected = Dataset(source(**naive.merged_tables(dataset))).sql(BRAND_MONTH_SUMMARY_SQL)
     assert_same_rows(brand_month_summary_refresh(spark, dataset.folder), expected)

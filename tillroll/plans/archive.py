@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.clock import month_start_id, months_before, now
 from tillroll.functions.money import money_sum_or_zero
 from tillroll.operators.joins import lookup
+from tillroll.operators.key_filter import KeyFilter
 from tillroll.operators.rows import union_all
 from tillroll.schema import AMOUNT_COLUMNS, FACTS, Table
 from tillroll.sources.editions import Editions
@@ -28,6 +29,9 @@ def archive_old_receipts(
     control totals of all four. Rows that can't be dated (null ids, no scan date, orphan items) stay live.
     Run periodically on its own output, each edition holds what has aged since the one before, and
     ``Editions.read_appended`` gives the whole archive.
+
+    Nearly all rows are dealt out where they are read, by a filter of the old ids. The ids that it would mistake
+    for old are found beforehand, and a second filter sends their rows, with few others, to an exact join.
     """
     as_of = as_of or now()
     tables = Tables(spark, source)
@@ -35,13 +39,17 @@ def archive_old_receipts(
     old_receipts = materialize(
         tables.receipts.groupBy("receipt_id")
         .agg((F.max("scan_date_id") < cutoff).alias("is_old"))
-        .where("is_old")
+        .where("is_old AND receipt_id IS NOT NULL")
     )
+    may_be_old = KeyFilter(old_receipts, "receipt_id")
+    in_doubt = KeyFilter(_mistaken_ids(tables, old_receipts, may_be_old), "receipt_id")
     totals = []
     with Editions(spark, output_dir).publish() as edition:
         for fact in FACTS:
             live, archive = fact.name, f"{fact.name}_archive"
-            dated = lookup(tables.read(fact), old_receipts, "receipt_id", "left").selectExpr(
+            certain = may_be_old.mark(in_doubt.failing(tables.read(fact)), "is_old")
+            settled = lookup(in_doubt.passing(tables.read(fact)), old_receipts, "receipt_id", "left")
+            dated = union_all([certain, settled]).selectExpr(
                 *fact.columns, f"if(is_old, '{archive}', '{live}') AS table"
             )
             written = edition.write_split(dated, [live, archive])
@@ -49,6 +57,13 @@ def archive_old_receipts(
     return union_all(totals)
 
 
+def _mistaken_ids(tables: Tables, old_receipts: DataFrame, may_be_old: KeyFilter) -> DataFrame:
+    """The ids in either fact that pass the filter without being old."""
+    passing = may_be_old.passing(union_all(tables.read(fact).select("receipt_id") for fact in FACTS))
+    ids = union_all([passing, old_receipts]).groupBy("receipt_id").agg(F.max("is_old").alias("is_old"))
+    return materialize(ids.where("is_old IS NULL").select("receipt_id"))
+
+
 def _totals(rows: DataFrame, fact: Table, tier: str) -> DataFrame:
     return rows.select(
         F.lit(fact.name).alias("table_name"),
