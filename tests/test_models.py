@@ -210,6 +210,16 @@ def test_a_receipt_that_everyone_shares_is_held_once(spark, source, monkeypatch)
     assert max(sizes) <= len(rows)
 
 
+def test_a_users_purchases_are_added_up_before_they_are_shuffled(source, settings, shuffled_by):
+    settings({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.autoBroadcastJoinThreshold": "32k"})
+    receipts = [{"receipt_id": f"r{n}", "user_id": f"u{n}", "scan_date_id": 20240101} for n in range(2000)]
+    items = [{"receipt_id": f"r{n}", "brand_id": f"b{(n + step) % 30}"} for n in range(2000) for step in range(20)]
+    offers, shuffled = shuffled_by(brand_recommendations, source(fact_receipt=receipts, fact_receipt_item=items))
+    assert len(offers) == 5 * len(receipts)
+    assert 0 < shuffled < 200 * len(items)
+
+
 def daily_volumes(dataset: Dataset) -> Counter:
     rows = dataset.sql("""
         SELECT category, try_strptime(scan_date_id::VARCHAR, '%Y%m%d')::DATE AS day, count(DISTINCT receipt_id) AS n

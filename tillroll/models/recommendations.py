@@ -1,6 +1,7 @@
 """Brands that a user is likely to buy but hasn't yet."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.analytics.grains import receipt_brands
 from tillroll.concurrency import map_concurrently
 from tillroll.operators.joins import lookup
+from tillroll.operators.key_filter import KeyFilter
 from tillroll.operators.rows import union_all
 from tillroll.shipping import ship_library
 from tillroll.sources.constants import no_rows
@@ -33,6 +35,31 @@ BRANDS_PER_PAGE = 16384
 _USERS_PER_PRODUCT = 256
 
 
+@dataclass(frozen=True)
+class _Purchases:
+    """The matrix of users and numbered brands, as ``own`` plus the product of ``holders`` and ``shared``.
+
+    ``own`` has the ``weight`` of each ``brand`` on the receipts that only its ``user_id`` scanned. For every other
+    ``receipt_id``, ``holders`` has its users and ``shared`` its brands.
+    """
+
+    own: DataFrame
+    holders: DataFrame
+    shared: DataFrame
+
+    def per_user(self, brands: DataFrame) -> DataFrame:
+        """For each user, the weighted sum of the vectors of their brands."""
+        receipts = _sums("receipt_id", _terms(self.shared, brands, "brand"))
+        return _sums("user_id", _terms(self.own, brands, "brand"), _terms(self.holders, receipts, "receipt_id"))
+
+    def per_brand(self, users: DataFrame) -> DataFrame:
+        """For each brand, the weighted sum of the vectors of its buyers."""
+        terms = _terms(union_all([self.own, self.holders]), users, "user_id")
+        sums = materialize(terms.groupBy("brand", "receipt_id").agg(*(F.sum(name).alias(name) for name in _FACTORS)))
+        direct, receipts = sums.where("brand IS NOT NULL").drop("receipt_id"), sums.where("brand IS NULL").drop("brand")
+        return _sums("brand", direct, _terms(self.shared, receipts, "receipt_id"))
+
+
 def brand_recommendations(
     spark: SparkSession, source: Source, train_before: int = 20240901, top: int = 5, seed: int = 0
 ) -> DataFrame:
@@ -43,30 +70,34 @@ def brand_recommendations(
     popular brand is added up by many tasks. A purchase weighs the logarithm of its number of receipts, and a user
     counts less the more they buy, so a kiosk account can't dictate everyone's taste.
 
-    The matrix itself is never built. It is the product of who holds which basket and what each basket contains,
-    so a receipt id that many users share costs its users plus its brands, not their product.
+    The matrix itself is never built. A receipt id that many users share is held apart from their own purchases, so
+    it costs its users plus its brands, not their product. Brands travel as numbers, which are shorter than their ids.
     """
-    holders, contents = _baskets(Tables(spark, source), train_before)
-    brands = materialize(contents.select("brand_id").distinct())
+    tables = Tables(spark, source)
+    brand_ids = tables.items.select("brand_id").dropna().distinct()
+    numbers = materialize(brand_ids.withColumn("brand", F.monotonically_increasing_id()))
+    purchases = _purchases(tables, numbers, train_before)
+    bought = union_all([purchases.own, purchases.shared]).select("brand").distinct()
+    brands = materialize(bought.join(numbers, "brand"))
     n_pages = -(-brands.count() // BRANDS_PER_PAGE)
     if not n_pages:
         return no_rows(spark, _RESULT)
 
-    def tastes(brands: DataFrame) -> DataFrame:
-        return _product(holders, _product(contents, brands, "brand_id", "basket"), "basket", "user_id")
-
-    brands = brands.selectExpr("brand_id", *(f"hash({seed}, '{name}', brand_id) / 2e9 AS {name}" for name in _FACTORS))
+    brands = brands.selectExpr("brand", *(f"hash({seed}, '{name}', brand_id) / 2e9 AS {name}" for name in _FACTORS))
     for _ in range(_ITERATIONS):
-        baskets = _product(holders.withColumn("weight", F.col("say")), tastes(brands), "user_id", "basket")
-        brands, strengths = _orthonormal(materialize(_product(contents, baskets, "basket", "brand_id")))
+        tastes = purchases.per_user(brands.withColumn("size", F.lit(1.0)))
+        says = tastes.selectExpr("user_id", *(f"{name} / sqrt(size) AS {name}" for name in _FACTORS))
+        brands, strengths = _orthonormal(materialize(purchases.per_brand(says)))
 
     factors = F.array(*(F.col(name) * float(strength) for name, strength in zip(_FACTORS, strengths)))
     place = F.row_number().over(Window.partitionBy("page").orderBy("brand_id")) - 1
-    pages = brands.select("brand_id", factors.alias("factors"), F.pmod(F.xxhash64("brand_id"), n_pages).alias("page"))
-    users = tastes(brands).select("user_id", F.array(*_FACTORS).alias("factors"))
+    pages = brands.join(numbers, "brand").select(
+        "brand", "brand_id", factors.alias("factors"), F.pmod(F.xxhash64("brand_id"), n_pages).alias("page")
+    )
+    users = purchases.per_user(brands).select("user_id", F.array(*_FACTORS).alias("factors"))
     users, pages = map_concurrently(spark, materialize, [users, pages.withColumn("place", place)])
     candidates = union_all(
-        _best_of_page(users, pages.where(F.col("page") == page), holders, contents, top) for page in range(n_pages)
+        _best_of_page(users, pages.where(F.col("page") == page), purchases, top) for page in range(n_pages)
     )
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "brand_id")
     return (
@@ -76,30 +107,40 @@ def brand_recommendations(
     )
 
 
-def _baskets(tables: Tables, train_before: int) -> tuple[DataFrame, DataFrame]:
-    """Who holds each basket, with their ``say`` in the model, and the ``weight`` of each brand in it.
-
-    The receipts that only one user scanned are together one basket, and each shared receipt is a basket of its own.
-    """
+def _purchases(tables: Tables, numbers: DataFrame, train_before: int) -> _Purchases:
+    """A user's rows are stored together, so a task adds up their brands' vectors before it shuffles one of them."""
     scans = tables.receipts.where(F.col("scan_date_id") < train_before).select("receipt_id", "user_id").dropna()
-    sharing = scans.groupBy("receipt_id").agg(F.expr("min(user_id) < max(user_id) AS is_shared"))
-    basket = F.expr("if(is_shared, concat('receipt ', receipt_id), concat('user ', user_id))")
-    scans = materialize(lookup(scans, sharing, "receipt_id").withColumn("basket", basket))
-    contents = materialize(
-        lookup(receipt_brands(tables.items), scans.select("receipt_id", "basket").distinct(), "receipt_id")
-        .groupBy("basket", "brand_id")
+    only_user = F.expr("if(min(user_id) = max(user_id), min(user_id), NULL) AS user_id")
+    receipts = materialize(scans.groupBy("receipt_id").agg(only_user))
+    shared = receipts.where("user_id IS NULL").selectExpr("receipt_id", "1 AS weight")
+    holders = lookup(KeyFilter(shared, "receipt_id").passing(scans), shared, "receipt_id").distinct()
+
+    items = lookup(tables.items, numbers, "brand_id").withColumn("brand_id", F.col("brand"))
+    contents = (
+        lookup(receipt_brands(items), receipts, "receipt_id")
+        .selectExpr("user_id", "if(user_id IS NULL, receipt_id, NULL) AS receipt_id", "brand_id AS brand")
+        .groupBy("user_id", "receipt_id", "brand")
         .agg(F.expr("1 + ln(count(*)) AS weight"))
+        .repartition("user_id", "receipt_id")
+        .sortWithinPartitions("user_id", "receipt_id", "brand")
     )
-    sizes = contents.groupBy("basket").agg(F.sum("weight").alias("size"))
-    held = lookup(scans.select("user_id", "basket").distinct(), sizes, "basket")
-    says = held.groupBy("user_id").agg(F.expr("1 / sqrt(sum(size)) AS say"))
-    return materialize(lookup(held, says, "user_id").selectExpr("user_id", "basket", "1 AS weight", "say")), contents
+    holders, contents = map_concurrently(tables.spark, materialize, [holders, contents])
+    return _Purchases(
+        own=contents.where("user_id IS NOT NULL").drop("receipt_id"),
+        holders=holders,
+        shared=materialize(contents.where("user_id IS NULL").drop("user_id")),
+    )
+
+
+def _terms(matrix: DataFrame, vectors: DataFrame, over: str) -> DataFrame:
+    """Each ``weight`` of a sparse matrix times the vector of its ``over``, beside the matrix's other keys."""
+    scaled = {name: F.col("weight") * F.col(name) for name in vectors.drop(over).columns}
+    return lookup(matrix, vectors, over).withColumns(scaled).drop(over, "weight")
 
 
-def _product(matrix: DataFrame, vectors: DataFrame, over: str, by: str) -> DataFrame:
-    """A sparse matrix of ``weight``s times the factors of each ``over``, giving the factors of each ``by``."""
-    sums = (F.expr(f"sum(weight * {name}) AS {name}") for name in _FACTORS)
-    return lookup(matrix, vectors, over).groupBy(by).agg(*sums)
+def _sums(by: str, *terms: DataFrame) -> DataFrame:
+    rows = union_all(terms)
+    return rows.groupBy(by).agg(*(F.sum(name).alias(name) for name in rows.drop(by).columns))
 
 
 def _orthonormal(brands: DataFrame) -> tuple[DataFrame, np.ndarray]:
@@ -112,18 +153,20 @@ def _orthonormal(brands: DataFrame) -> tuple[DataFrame, np.ndarray]:
     rotation = directions * (squares > floor) / np.sqrt(np.maximum(squares, floor))
     rotated = (" + ".join(f"{share:.17e} * {name}" for share, name in zip(column, _FACTORS)) for column in rotation.T)
     strengths = (squares * (squares > floor) / squares.max()) ** 0.25
-    return brands.selectExpr("brand_id", *rotated).toDF("brand_id", *_FACTORS), strengths
+    return brands.selectExpr("brand", *rotated).toDF("brand", *_FACTORS), strengths
 
 
-def _best_of_page(users: DataFrame, page: DataFrame, holders: DataFrame, contents: DataFrame, top: int) -> DataFrame:
+def _best_of_page(users: DataFrame, page: DataFrame, purchases: _Purchases, top: int) -> DataFrame:
     """Each user's best unbought brands of one page. Scores are a matrix product inside the user's task."""
     spark = users.sparkSession
     offered = page.toArrow().sort_by("place").combine_chunks().to_batches()
     if not offered or not offered[0].num_rows:
         return no_rows(spark, _CANDIDATES)
-    in_basket = contents.join(page, "brand_id").groupBy("basket").agg(F.bitmap_construct_agg("place").alias("bought"))
-    by_user = lookup(holders, in_basket, "basket", "left").groupBy("user_id")
-    bought = by_user.agg(F.bitmap_or_agg("bought").alias("bought"))
+    places, bitmap = page.select("brand", "place"), F.bitmap_construct_agg("place").alias("bought")
+    own = lookup(purchases.own, places, "brand", "left").groupBy("user_id").agg(bitmap)
+    on_receipt = lookup(purchases.shared, places, "brand").groupBy("receipt_id").agg(bitmap)
+    held = lookup(purchases.holders, on_receipt, "receipt_id", "left")
+    bought = union_all([own, held]).groupBy("user_id").agg(F.bitmap_or_agg("bought").alias("bought"))
     ship_library(spark)
     score = partial(_best_unbought, spark.sparkContext.broadcast(offered[0]), top)
     return users.join(bought, "user_id").mapInArrow(score, _CANDIDATES)
