@@ -1,5 +1,8 @@
 """The token store: exact round trips against the tokenizer on whole texts."""
 
+import time
+import tracemalloc
+import weakref
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -42,6 +45,31 @@ def test_remembered_words_give_the_ids_of_the_whole_text(encoder, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_an_encoder_holds_little_memory():
+    definition = Path(tokenizer_file(STORE_TOKENIZER)).read_text()
+    tracemalloc.start()
+    try:
+        encoder = Encoder(definition)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert encoder.by_word and held < 50e6
+
+
+def test_an_encoder_serves_consecutive_tasks_and_is_then_freed(monkeypatch):
+    definition = Path(tokenizer_file(STORE_TOKENIZER)).read_text()
+    with encoders.borrowed_encoder(definition) as encoder:
+        first = weakref.ref(encoder)
+    monkeypatch.setattr(encoders, "IDLE_SECONDS", 0.01)
+    with encoders.borrowed_encoder(definition) as encoder:
+        assert encoder is first()
+    del encoder
+    deadline = time.monotonic() + 10
+    while first() and time.monotonic() < deadline:
+        time.sleep(0.01)
+    assert first() is None
+
+
 @pytest.mark.parametrize("name, end_id", [(STORE_TOKENIZER, 1), ("byte_bpe_50k.json", 70_000)])
 def test_odd_rows_come_back_in_order_from_many_shards(spark, settings, tmp_path, name, end_id):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

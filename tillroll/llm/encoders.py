@@ -1,11 +1,15 @@
 """Turn blocks of texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
+import ctypes
 import json
 import os
 import re
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import batched, chain
 from pathlib import Path
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +17,14 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.words import Words, mix, offsets_of, ranges
 
-# The word cache has a fixed size, about 100 MB. A word that doesn't fit a slot is tokenized once per block.
+# The word cache has a fixed size, about 43 MB: hashed slots point into a ring of entries, whose oldest give way.
+# A word that doesn't fit an entry is tokenized once per block.
 CACHE_BITS = 21
-SLOT_BYTES, SLOT_IDS = 23, 12
+SLOTS_PER_ENTRY = 3
+ENTRY_BYTES, ENTRY_IDS = 23, 12
+
+# Long enough for a worker's next task of the same stage to arrive.
+IDLE_SECONDS = 2.0
 
 # The published split pattern of word-level BPE vocabularies: no piece holds white space or depends on any.
 WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -55,47 +64,54 @@ class Encoder:
         self.tokenizer.no_padding()
         self.by_word = encodes_words_independently(json.loads(definition))
         id_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values()))
-        self._keys = np.zeros((1 << CACHE_BITS, 3), np.uint64)
-        self._ids = np.zeros((1 << CACHE_BITS, SLOT_IDS), id_type)
-        self._counts = np.zeros(1 << CACHE_BITS, np.uint8)
+        n_entries = (1 << CACHE_BITS) // SLOTS_PER_ENTRY
+        self._entries = np.zeros(1 << CACHE_BITS, np.int32)
+        self._keys = np.zeros((n_entries, 3), np.uint64)
+        self._ids = np.zeros((n_entries, ENTRY_IDS), id_type)
+        self._counts = np.zeros(n_entries, np.uint8)
+        self._n_remembered = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets between the texts."""
         if not self.by_word:
             return self._tokenize(texts.fill_null("").to_pylist())
         words = Words.of(texts)
-        keys, slots, missed = self._look_up(words)
+        keys, slots, entries, missed = self._look_up(words)
         numbered = words.strings_at(missed).dictionary_encode()
         new_ids, new_offsets = self._tokenize(numbered.dictionary.cast(pa.large_string()).to_pylist())
         new_starts, new_counts = (values[numbered.indices] for values in (new_offsets, np.diff(new_offsets)))
 
-        counts = self._counts.take(slots).astype(np.int64)
+        counts = self._counts.take(entries).astype(np.int64)
         counts[missed] = new_counts
         offsets = offsets_of(counts)
-        ids = self._ids.take(ranges(slots * SLOT_IDS, counts), mode="clip")
+        ids = self._ids.take(ranges(entries * ENTRY_IDS, counts), mode="clip")
         ids[ranges(offsets[missed], new_counts)] = new_ids.take(ranges(new_starts, new_counts))
 
-        fits = ((words.ends - words.starts)[missed] <= SLOT_BYTES) & (new_counts > 0) & (new_counts <= SLOT_IDS)
+        fits = ((words.ends - words.starts)[missed] <= ENTRY_BYTES) & (new_counts > 0) & (new_counts <= ENTRY_IDS)
         self._remember(missed[fits], keys, slots, ids, offsets)
         return ids, offsets[words.offsets]
 
-    def _look_up(self, words: Words) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """Each word's key and slot, and the words that aren't there. A key is all of a word's bytes and its length."""
+    def _look_up(self, words: Words) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's key, slot and entry, and the words that aren't there. A key is a word's bytes and its length."""
         keys = [words.eight_bytes(skipped) for skipped in (0, 8, 16)]
         keys[2] |= np.minimum(words.ends - words.starts, 255).view(np.uint64) << 56
-        slots = (mix(mix(keys[0] + keys[2]) + keys[1]) & (len(self._keys) - 1)).view(np.int64)
-        held = self._keys.take(slots, axis=0).T
-        return keys, slots, np.flatnonzero((held[0] != keys[0]) | (held[1] != keys[1]) | (held[2] != keys[2]))
+        slots = (mix(mix(keys[0] + keys[2]) + keys[1]) & (len(self._entries) - 1)).view(np.int64)
+        entries = self._entries.take(slots).astype(np.int64)
+        held = self._keys.take(entries, axis=0).T
+        return keys, slots, entries, np.flatnonzero((held[0] != keys[0]) | (held[1] != keys[1]) | (held[2] != keys[2]))
 
     def _remember(
         self, chosen: np.ndarray, keys: list[np.ndarray], slots: np.ndarray, ids: np.ndarray, offsets: np.ndarray
     ) -> None:
-        """Let the chosen words take over their slots."""
-        taken, firsts = np.unique(slots[chosen], return_index=True)
-        new = chosen[firsts]
+        """Let the chosen words take over their slots and the oldest entries."""
+        _, firsts = np.unique(slots[chosen], return_index=True)
+        new = chosen[firsts][: len(self._keys)]
+        taken = (self._n_remembered + np.arange(len(new))) % len(self._keys)
+        self._n_remembered += len(new)
+        self._entries[slots[new]] = taken
         self._keys[taken] = np.stack([key[new] for key in keys], axis=1)
         self._counts[taken] = offsets[new + 1] - offsets[new]
-        self._ids[taken] = ids.take(offsets[new, None] + np.arange(SLOT_IDS), mode="clip")
+        self._ids[taken] = ids.take(offsets[new, None] + np.arange(ENTRY_IDS), mode="clip")
 
     def _tokenize(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Word-wise steps leave a word of the letters a-z as it is, so such a word goes straight to the model."""
@@ -113,6 +129,40 @@ class Encoder:
         return np.concatenate(ids), offsets_of(np.array(counts, np.int64))
 
 
+_idle: dict[str, tuple[Encoder, Timer]] = {}
+
+
+@contextmanager
+def borrowed_encoder(definition: str) -> Iterator[Encoder]:
+    """An encoder whose remembered words serve a worker's consecutive tasks, and whose memory is freed after them.
+
+    Python workers outlive a job, so whatever they keep counts against the executor in all later ones.
+    """
+    if waiting := _idle.pop(definition, None):
+        encoder, timer = waiting
+        timer.cancel()
+    else:
+        encoder = Encoder(definition)
+        _return_free_memory()
+    yield encoder
+    timer = Timer(IDLE_SECONDS, _release, [definition])
+    timer.daemon = True
+    _idle[definition] = encoder, timer
+    timer.start()
+
+
+def _release(definition: str) -> None:
+    _idle.pop(definition, None)
+    _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    """Arrow's allocator and glibc's hold on to freed pages until they are asked for them."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def encodes_words_independently(definition: dict) -> bool:
     """Whether a text's ids are sure to be those of its words in sequence."""
 

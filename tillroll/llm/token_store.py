@@ -15,7 +15,7 @@ import hashlib
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
 from uuid import uuid4
@@ -28,7 +28,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.encoders import Encoder
+from tillroll.llm.encoders import Encoder, borrowed_encoder
 from tillroll.llm.frames import map_batches
 from tillroll.llm.words import blocks, run_starts
 from tillroll.sources import files
@@ -44,6 +44,9 @@ _INDEX_COLUMNS = ["doc_id", "shard", "offset", "n_bytes", "n_tokens", "start"]
 _INDEX = "doc_id long, shard string, offset long, n_bytes long, n_tokens long, start long"
 _READING_BLOCK_BYTES = 1 << 20
 
+# Encoding a block takes about thirty times its size in working memory.
+_ENCODING_BLOCK_BYTES = 1 << 18
+
 
 @dataclass(frozen=True)
 class TokenStore:
@@ -165,10 +168,13 @@ def _write_shard(
     shared = zstandard.ZstdCompressionDict(store.dictionary)
     compress = zstandard.ZstdCompressor(COMPRESSION_LEVEL, shared, write_checksum=True).compress
     offset = start = 0
-    with file_system.open_output_stream(path, compression=None, buffer_size=1 << 20) as file:
+    with (
+        borrowed_encoder(definition.value) as encoder,
+        file_system.open_output_stream(path, compression=None, buffer_size=1 << 20) as file,
+    ):
         for batch in chain([first_batch], batches):
             entries = []
-            for ids in _id_arrays(_encoder(definition.value), batch["text"], store.id_type, store.end_id):
+            for ids in _id_arrays(encoder, batch["text"], store.id_type, store.end_id):
                 n_bytes = file.write(compress(ids.tobytes()))
                 entries.append((shard, offset, n_bytes, len(ids), start))
                 offset, start = offset + n_bytes, start + len(ids)
@@ -197,13 +203,7 @@ def _with_global_starts(index: DataFrame) -> DataFrame:
 
 
 def _id_arrays(encoder: Encoder, texts: pa.Array, id_type: str, end_id: int) -> Iterator[np.ndarray]:
-    for block in blocks(texts):
+    for block in blocks(texts, _ENCODING_BLOCK_BYTES):
         ids, offsets = encoder.encode(texts[block])
         ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
         yield from np.split(ended, (offsets + np.arange(len(offsets)))[1:-1])
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    """One encoder per Python worker, so that its remembered words serve all of the worker's tasks."""
-    return Encoder(definition)
