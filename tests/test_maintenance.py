@@ -110,6 +110,56 @@ def test_key_repair_shuffles_sound_rows_only_for_their_layout(shuffled_by, wordy
     assert 0 < shuffled < 1.3 * text_bytes
 
 
+def test_key_repair_reads_its_input_once_for_each_step(spark, messy):
+    """A growing table is read to find repeats, to compare them, to collect ids, to choose ranges and to sort."""
+    rows_read = {table: spark.sparkContext.accumulator(0) for table in WAREHOUSE}
+
+    def metered(table):
+        meter = rows_read[table]
+
+        def pass_on(batches):
+            for batch in batches:
+                meter.add(batch.num_rows)
+                yield batch
+
+        return Tables(spark, messy.folder).read(table).mapInArrow(pass_on, table.schema)
+
+    key_repair.warehouse_key_repair(spark, {table.name: metered(table) for table in WAREHOUSE}).collect()
+    passes = {table.name: meter.value / len(messy.rows(table.name)) for table, meter in rows_read.items()}
+    assert max(passes.values()) <= 5
+    assert passes["dim_cpg"] == passes["dim_brand"] == passes["dim_date"] == 1
+
+
+def test_key_repair_adds_no_parent_for_a_row_that_it_removes(spark, source, output_dir):
+    fullest = {"receipt_id": "r", "user_id": "kept", "scan_date_id": -1, "finish_date_id": -1}
+    beaten = {"receipt_id": "r", "user_id": "beaten", "scan_date_id": 2}
+    without_id = {"user_id": "no receipt", "scan_date_id": 3}
+    orphan = {"receipt_id": "", "brand_id": "r"}
+    folder = source(
+        dim_brand=[{"brand_id": "b", "cpg_id": "-1", "name": ""}, {"brand_id": "b", "cpg_id": "beaten"}, {}],
+        fact_receipt=[*[fullest] * 2, *[beaten] * 3, *[without_id] * 2, {}],
+        fact_receipt_item=[orphan, orphan, {"receipt_id": "r", "brand_id": "b"}, {"brand_id": "no receipt"}, {}],
+    )
+    report = key_repair.warehouse_key_repair(spark, folder, output_dir)
+    assert sorted(tuples_of(report, "table_name", "rows_read", "rows_removed", "rows_added")) == [
+        ("dim_brand", 3, 2, 1),
+        ("dim_cpg", 0, 0, 1),
+        ("dim_date", 0, 0, 1),
+        ("dim_user", 0, 0, 1),
+        ("fact_receipt", 8, 7, 1),
+        ("fact_receipt_item", 5, 3, 0),
+    ]
+    output = Editions(spark, output_dir)
+    ids = [sorted(row[table.key[0]] for row in rows_of(output.read(table.name))) for table in WAREHOUSE]
+    assert ids == [["kept"], ["-1"], ["b", "r"], [-1], ["", "r"], ["", "r"]]
+    assert sorted(tuples_of(output.read("fact_receipt_removed"), "reason", "copies", "user_id")) == [
+        ("null_key", 1, None),
+        ("null_key", 2, "no receipt"),
+        ("repeated_key", 3, "beaten"),
+        ("repeated_row", 1, "kept"),
+    ]
+
+
 def test_a_repair_that_leaves_an_orphan_is_not_published(spark, source, output_dir, monkeypatch):
     monkeypatch.setattr(key_repair, "_placeholders", lambda parent, kept: [])
     with pytest.raises(key_repair.RepairError):

@@ -1,5 +1,7 @@
 """Resolve what the key audits find: one row per key, and no foreign key that leads nowhere."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,17 +11,29 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.key_filter import KeyFilter
 from tillroll.operators.rows import clustered, union_all
 from tillroll.quality.audits import foreign_key_audit
-from tillroll.schema import AMOUNT_COLUMNS, WAREHOUSE, Table
+from tillroll.schema import AMOUNT_COLUMNS, DIM_BRAND, DIM_CPG, DIM_DATE, WAREHOUSE, Table
 from tillroll.sources.constants import constant_rows
 from tillroll.sources.editions import Editions
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, Tables
 
+# These don't grow with users or scans, so comparing all their rows costs less than looking for repeats first.
+_CATALOGUES = (DIM_CPG, DIM_BRAND, DIM_DATE)
+
 
 class RepairError(RuntimeError):
     """The repaired tables still break a key."""
 
 
+class _Sifted(NamedTuple):
+    """A table's rows by their fate, counts of ``rows`` that add up to all read, and the kept rows' ``_mentions``."""
+
+    kept: DataFrame
+    removed: DataFrame
+    census: DataFrame
+    mentions: DataFrame
+
+
 def warehouse_key_repair(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Publish a warehouse in which keys are unique and every foreign key has its parent, and count what changed.
 
@@ -31,42 +45,62 @@ def warehouse_key_repair(spark: SparkSession, source: Source, output_dir: str |
     tables = Tables(spark, source)
     inputs = {table: tables.read(table) for table in WAREHOUSE}
     sifted = dict(zip(WAREHOUSE, map_concurrently(spark, lambda table: _sifted(inputs[table], table), WAREHOUSE)))
-    kept = {table: rows for table, (rows, _) in sifted.items()}
+    missing = materialize(_missing_ids(union_all(rows.mentions for rows in sifted.values())))
     outputs = {}
-    for table, (_, removed) in sifted.items():
-        outputs[table.name] = clustered(union_all([kept[table], *_placeholders(table, kept)]), table.layout)
-        outputs[f"{table.name}_removed"] = removed
+    for table, rows in sifted.items():
+        outputs[table.name] = clustered(union_all([rows.kept, *_placeholders(table, missing)]), table.layout)
+        outputs[f"{table.name}_removed"] = rows.removed
     with Editions(spark, output_dir).publish() as edition:
         written = edition.write_all(outputs)
         _verify(spark, written)
-    return _counts(spark, inputs, written)
+    return _counts(spark, sifted, written)
 
 
-def _sifted(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
-    """The rows that stay, and those that are removed.
+def _sifted(rows: DataFrame, table: Table) -> _Sifted:
+    """Tell the rows that stay from those that are removed.
 
     Ids that may lose a row are found from ids and hashes alone. Only their rows are shuffled and compared in full.
     """
+    if table in _CATALOGUES:
+        return _compared(rows, table)
+    key = table.key[0]
+    census = materialize(_census(rows, table))
+    in_doubt = KeyFilter(census, key)
+    compared = _compared(in_doubt.passing(rows), table)
+    kept = union_all([in_doubt.failing(rows), compared.kept])
+    # Every id keeps a row, so only a row that loses to a different one can take a reference with it.
+    may_lose_references = len(table.key) == 1 and bool(table.foreign_keys)
+    mentions = _mentions(kept if may_lose_references else rows.dropna(subset=key), table)
+    return _Sifted(kept, compared.removed, census, mentions)
+
+
+def _compared(rows: DataFrame, table: Table) -> _Sifted:
+    """Sift rows in one pass, by comparing all of them in full."""
+    judged = materialize(_judged(rows, table))
+    kept, removed = judged.where("is_kept").select(table.columns), judged.where("copies > 0").drop("is_kept")
+    return _Sifted(kept, removed, judged.selectExpr("copies + int(is_kept) AS rows"), _mentions(kept, table))
+
+
+def _census(rows: DataFrame, table: Table) -> DataFrame:
+    """The ids that may lose a row, null among them, with their repeated ``rows``. All other rows count under null."""
     key = table.key[0]
     identity = [key] if len(table.key) == 1 else [key, F.hash(*table.columns)]
-    repeats = rows.groupBy(*identity).count().where(f"count > 1 OR {key} IS NULL")
-    in_doubt = KeyFilter(materialize(repeats.select(key)), key)
-    judged = materialize(_judged(in_doubt.passing(rows), table))
-    kept = union_all([in_doubt.failing(rows), judged.where("is_kept").select(table.columns)])
-    return kept, judged.where("copies > 0").drop("is_kept")
+    repeated_id = F.expr(f"if(count > 1, {key}, NULL) AS {key}")
+    return rows.groupBy(*identity).count().groupBy(repeated_id).agg(F.sum("count").alias("rows"))
 
 
 def _judged(rows: DataFrame, table: Table) -> DataFrame:
     """The distinct rows, each with ``is_kept``, and how many ``copies`` of it are removed for what ``reason``."""
     key = table.key[0]
     distinct = rows.groupBy(table.columns).agg(F.count("*").alias("stored"))
+    is_kept = F.col(key).isNotNull()
     if len(table.key) == 1:
-        merit = F.struct(-F.expr(_null_cells(table)), *table.columns)
-        best = rows.groupBy(key).agg(F.max(merit).alias("best"))
-        distinct = lookup(distinct, best, key, "left").withColumn("is_kept", merit.eqNullSafe(F.col("best")))
-    else:
-        distinct = distinct.withColumn("is_kept", F.col(key).isNotNull())
-    return distinct.selectExpr(
+        # Both sides of the join use all columns and rows of ``distinct``, null ids too, so they share its scan.
+        merit = F.struct(-F.expr(_null_cells(table)), *distinct.columns)
+        by_id = distinct.withColumn("_id", F.struct(key))
+        distinct = lookup(by_id, by_id.groupBy("_id").agg(F.max(merit).alias("best")), "_id", "left")
+        is_kept &= merit.eqNullSafe(F.col("best"))
+    return distinct.withColumn("is_kept", is_kept).selectExpr(
         *table.columns,
         "is_kept",
         "stored - int(is_kept) AS copies",
@@ -74,14 +108,23 @@ def _judged(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _placeholders(parent: Table, kept: dict[Table, DataFrame]) -> list[DataFrame]:
+def _mentions(rows: DataFrame, table: Table) -> DataFrame:
+    """Each ``id`` that a row has as its key or refers to, with its ``owner``'s place in ``WAREHOUSE``."""
+    owners = table.foreign_keys | ({table.key[0]: table} if len(table.key) == 1 else {})
+    ids = (f"{WAREHOUSE.index(owner)}, string({column}), {owner is table}" for column, owner in owners.items())
+    return rows.selectExpr(f"stack({len(owners)}, {', '.join(ids)}) AS (owner, id, is_key)")
+
+
+def _missing_ids(mentions: DataFrame) -> DataFrame:
+    """The ids that rows refer to but no row has, for all tables at once."""
+    ids = mentions.where("id IS NOT NULL").groupBy("owner", "id").agg(F.bool_or("is_key").alias("is_stored"))
+    return ids.where("NOT is_stored").select("owner", "id").hint("rebalance")
+
+
+def _placeholders(parent: Table, missing: DataFrame) -> list[DataFrame]:
     key = parent.key[0]
-    wanted = [
-        kept[child].select(F.explode(F.array(*columns)).alias(key))
-        for child in WAREHOUSE
-        if (columns := [column for column, target in child.foreign_keys.items() if target is parent])
-    ]
-    return [union_all(wanted).dropna().distinct().join(kept[parent], key, "left_anti")] if wanted else []
+    ids = missing.where(F.col("owner") == WAREHOUSE.index(parent))
+    return [ids.select(F.col("id").cast(parent.types[key]).alias(key))] if len(parent.key) == 1 else []
 
 
 def _verify(spark: SparkSession, written: dict[str, DataFrame]) -> None:
@@ -99,13 +142,13 @@ def _verify(spark: SparkSession, written: dict[str, DataFrame]) -> None:
         raise RepairError(f"The repaired warehouse still breaks a key: {list(filter(None, faults))}")
 
 
-def _counts(spark: SparkSession, inputs: dict[Table, DataFrame], written: dict[str, DataFrame]) -> DataFrame:
+def _counts(spark: SparkSession, sifted: dict[Table, _Sifted], written: dict[str, DataFrame]) -> DataFrame:
     marks = [constant_rows(spark, [{"table_name": table.name} for table in WAREHOUSE])]
-    for table, rows in inputs.items():
+    for table, rows in sifted.items():
         name, amount = f"'{table.name}' AS table_name", AMOUNT_COLUMNS.get(table.name, "cast(NULL AS decimal(10,2))")
         nulls = f"{_null_cells(table)} AS nulls"
         marks += [
-            rows.selectExpr(name, "1 AS read"),
+            rows.census.selectExpr(name, "rows AS read"),
             written[f"{table.name}_removed"].selectExpr(name, "copies AS removed"),
             written[table.name].selectExpr(name, "1 AS written", nulls, f"{amount} AS amount"),
         ]
