@@ -3,6 +3,7 @@
 import shutil
 from datetime import datetime
 from decimal import Decimal
+from random import Random
 
 import pytest
 
@@ -10,6 +11,7 @@ from tests.support import naive_loads as naive
 from tests.support.naive_answers import answer
 from tests.support.tables import Dataset, assert_in_layout, assert_same_rows, export, pick, rows_of, tuples_of
 from tillroll import Editions, Tables
+from tillroll.analytics.grains import receipt_brands
 from tillroll.plans.archive import archive_old_receipts
 from tillroll.plans.brand_summary import BRAND_MONTH_SUMMARY_SQL, brand_month_summary_refresh
 from tillroll.plans.bucketing import bucket_facts_by_receipt
@@ -239,6 +241,52 @@ def test_refreshed_summary_equals_one_built_from_the_merged_facts(spark, dataset
     assert_same_rows(brand_month_summary_refresh(spark, dataset.folder), expected)
 
 
+def test_summary_shuffles_items_once_and_its_refresh_only_those_of_touched_months(shuffled_by, source):
+    # The long brand ids are noise, made up for the test. March has the first and the last receipt id.
+    noise = Random(0)
+    items = [{"receipt_id": f"r{n:03}", "brand_id": noise.randbytes(2000).hex()} for n in range(500)]
+    receipts = [{"receipt_id": key, "scan_date_id": 20240301} for key in ("r000", "r499")]
+    scanned_in_march = export("receipts.json", '{"_id":{"$oid":"new"},"dateScanned":{"$date":1710000000000}}')
+    folder = source(fact_receipt=receipts, fact_receipt_item=items, raw_receipts=scanned_in_march)
+    summary, shuffled = shuffled_by(brand_month_summary_refresh, folder)
+    assert {row.brand_id for row in summary} == {items[0]["brand_id"], items[-1]["brand_id"]}
+    assert 0 < shuffled < 1.3 * sum(len(item["brand_id"]) for item in items)
+
+
+@pytest.fixture
+def hot_receipt(source):
+    """A warehouse with one very long receipt, repeated rows and nulls, and an export that touches March."""
+    days = [20240301, 20240301, 20240302, 20240401, 20240230, None]
+    priced = {"brand_id": "a", "final_price": Decimal("1.5"), "quantity_purchased": 2}
+    lines = [priced, priced, priced | {"final_price": None}, {"brand_id": ""}, priced | {"brand_id": None}]
+    repeats = {"hot": 3000, "short": 1, "orphan": 1, None: 3000}
+    return source(
+        fact_receipt=[{"receipt_id": key, "scan_date_id": day} for key in ("hot", "short", None) for day in days],
+        fact_receipt_item=[line | {"receipt_id": key} for key, times in repeats.items() for line in lines * times],
+        raw_receipts=export("receipts.json", '{"_id":{"$oid":"new"},"dateScanned":{"$date":1710000000000}}'),
+    )
+
+
+def test_summary_counts_repeats_and_nulls_alike_for_hot_and_short_receipts(spark, hot_receipt):
+    expected = Dataset(hot_receipt).sql(BRAND_MONTH_SUMMARY_SQL)
+    assert [row["receipt_count"] for row in expected] == [2] * 4
+    assert_same_rows(brand_month_summary_refresh(spark, hot_receipt), expected)
+
+
+def test_summary_never_gathers_a_hot_receipt_in_one_task(spark, hot_receipt, output_dir, monkeypatch):
+    gathered = set()
+
+    def watched(items, by_receipt=False):
+        if by_receipt:
+            gathered.update(tuples_of(items.select("receipt_id").distinct()))
+        return receipt_brands(items, by_receipt)
+
+    monkeypatch.setattr("tillroll.plans.brand_summary.receipt_brands", watched)
+    built = rows_of(brand_month_summary_refresh(spark, hot_receipt, output_dir))
+    assert_same_rows(brand_month_summary_refresh(spark, hot_receipt, output_dir), built)
+    assert gathered == {("short",), ("orphan",)}
+
+
 @pytest.fixture
 def moved_receipt(source):
     """A warehouse whose export moves one of its two receipts from January to March."""

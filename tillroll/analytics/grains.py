@@ -4,19 +4,32 @@ A receipt id may repeat any number of times in both. Reduced first, a join yield
 and period for it, and counting rows is enough to count distinct receipts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import real_month
 from tillroll.functions.money import item_spend
 
 
-def receipt_brands(items: DataFrame) -> DataFrame:
-    """One row per receipt and non-null brand id, with its ``quantity`` and ``spend``."""
+def receipt_brands(items: DataFrame, by_receipt: bool = False) -> DataFrame:
+    """One row per receipt and non-null brand id, with its ``quantity`` and ``spend``.
+
+    ``by_receipt`` adds them up within the shuffle and sort that a join on the receipt id needs anyway. All items of
+    an id then meet in one task, so none may be hot.
+    """
+    branded = items.where("brand_id IS NOT NULL")
+    sums = {"quantity": F.sum("quantity_purchased"), "spend": F.sum(item_spend())}
+    if not by_receipt:
+        return branded.groupBy("receipt_id", "brand_id").agg(*(total.alias(name) for name, total in sums.items()))
+    # A window, because grouping would hold two hash tables beside the join's sort.
+    group = Window.partitionBy("receipt_id", "brand_id").orderBy("brand_id")
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = (total.over(whole_group).alias(name) for name, total in sums.items())
     return (
-        items.where("brand_id IS NOT NULL")
-        .groupBy("receipt_id", "brand_id")
-        .agg(F.sum("quantity_purchased").alias("quantity"), F.sum(item_spend()).alias("spend"))
+        branded.repartition("receipt_id")
+        .select("receipt_id", "brand_id", *totals, F.row_number().over(group).alias("place"))
+        .where("place = 1")
+        .drop("place")
     )
 
 

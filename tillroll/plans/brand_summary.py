@@ -8,6 +8,7 @@ from tillroll.concurrency import run_concurrently
 from tillroll.exports import staging
 from tillroll.functions.money import money_sum_or_zero
 from tillroll.operators.joins import in_key_range, lookup
+from tillroll.operators.key_filter import KeyFilter
 from tillroll.operators.rows import union_all
 from tillroll.plans.merges import exported_ids
 from tillroll.schema import RAW_RECEIPTS
@@ -16,6 +17,9 @@ from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, Tables
 
+# A receipt id with more item rows than this is treated as a hot key. Results don't depend on it.
+HOT_RECEIPT_ITEMS = 10_000
+
 # Keyed by month, so an update replaces whole months.
 BRAND_MONTH_SUMMARY = KeyedTable(
     "brand_month_summary",
@@ -54,19 +58,27 @@ def brand_month_summary_refresh(
     """
     tables = Tables(spark, source)
     output = Editions(spark, output_dir)
+    hot_ids = None
     if rebuild or not BRAND_MONTH_SUMMARY.exists(output):
+        hot_ids = _hot_ids(tables.items)
         with output.publish("build") as edition:
             COUNTED_MONTHS.replace(edition, scan_months(tables.receipts, "receipt_id"))
-            BRAND_MONTH_SUMMARY.replace(edition, _summarize((edition.read(COUNTED_MONTHS.name), tables.items)))
+            BRAND_MONTH_SUMMARY.replace(edition, _summarize(hot_ids, (edition.read(COUNTED_MONTHS.name), tables.items)))
     with output.publish("refresh") as edition:
-        _refresh(tables, output, edition)
+        _refresh(tables, output, edition, hot_ids)
     return BRAND_MONTH_SUMMARY.read(output)
 
 
-def _summarize(*months_and_items: tuple[DataFrame, DataFrame]) -> DataFrame:
+def _hot_ids(items: DataFrame) -> DataFrame:
+    counts = items.where("receipt_id IS NOT NULL").groupBy("receipt_id").count()
+    return materialize(counts.where(F.col("count") > HOT_RECEIPT_ITEMS))
+
+
+def _summarize(hot_ids: DataFrame, *months_and_items: tuple[DataFrame, DataFrame]) -> DataFrame:
     """The summary of some disjoint sets of receipts, each given by its scan months and its items."""
+    hot = None if hot_ids.isEmpty() else KeyFilter(hot_ids, "receipt_id")
     return (
-        union_all(lookup(receipt_brands(items), months, "receipt_id") for months, items in months_and_items)
+        union_all(_monthly_brands(months, items, hot) for months, items in months_and_items)
         .groupBy("scan_month", "brand_id")
         .agg(
             F.count("*").alias("receipt_count"),
@@ -76,7 +88,21 @@ def _summarize(*months_and_items: tuple[DataFrame, DataFrame]) -> DataFrame:
     )
 
 
-def _refresh(tables: Tables, output: Editions, edition: Edition) -> None:
+def _monthly_brands(months: DataFrame, items: DataFrame, hot: KeyFilter | None) -> DataFrame:
+    """The ``receipt_brands`` of some items, once for each scan month of their receipt.
+
+    One shuffle by receipt id serves both the sums and the join. Only the items of hot ids are added up beforehand.
+    """
+    items = items.where("receipt_id IS NOT NULL")
+    parts = []
+    if hot is not None:
+        parts.append(lookup(receipt_brands(hot.passing(items)), hot.passing(months), "receipt_id"))
+        items = hot.failing(items)
+    return union_all([*parts, lookup(receipt_brands(items, by_receipt=True), months, "receipt_id")])
+
+
+def _refresh(tables: Tables, output: Editions, edition: Edition, hot_ids: DataFrame | None) -> None:
+    """``hot_ids`` are those of the stored items, if known. An exported receipt is one line, so it fits one task."""
     item_columns = ("brand_id", "final_price", "quantity_purchased")
     staged = materialize(staging.stage_receipts(tables.export_lines(RAW_RECEIPTS), item_columns))
     exported = exported_ids(staged)
@@ -87,8 +113,12 @@ def _refresh(tables: Tables, output: Editions, edition: Edition) -> None:
 
     in_touched = tables.receipts.join(touched, F.expr("scan_date_id DIV 100 = scan_month"), "left_semi")
     kept_months = materialize(scan_months(in_touched, "receipt_id").join(exported, "receipt_id", "left_anti"))
-    kept_items = tables.items.where(in_key_range(kept_months, "receipt_id"))
-    fresh = _summarize((kept_months, kept_items), (exported_months, staging.item_rows(staged)))
+    # The range lets the scan skip files, but a single late receipt widens it to most of the history.
+    in_range = tables.items.where(in_key_range(kept_months, "receipt_id"))
+    kept_items = KeyFilter(kept_months, "receipt_id").passing(in_range)
+    if hot_ids is None:
+        hot_ids = _hot_ids(kept_items)
+    fresh = _summarize(hot_ids, (kept_months, kept_items), (exported_months, staging.item_rows(staged)))
     run_concurrently(
         tables.spark,
         lambda: BRAND_MONTH_SUMMARY.add_changes(edition, fresh, removed=touched),
