@@ -253,6 +253,19 @@ def test_summary_shuffles_items_once_and_its_refresh_only_those_of_touched_month
     assert 0 < shuffled < 1.3 * sum(len(item["brand_id"]) for item in items)
 
 
+def test_summary_looks_for_hot_receipts_without_shuffling_their_ids(shuffled_by, source):
+    # The long receipt ids are noise, made up for the test.
+    noise = Random(0)
+    unbranded = [{"receipt_id": noise.randbytes(2000).hex()} for _ in range(500)]
+    folder = source(
+        fact_receipt=[{"receipt_id": "r", "scan_date_id": 20240301}],
+        fact_receipt_item=[{"receipt_id": "r", "brand_id": "a"}, *unbranded],
+    )
+    summary, shuffled = shuffled_by(brand_month_summary_refresh, folder)
+    assert summary == [(202403, "a", 1, 0, 0)]
+    assert 0 < shuffled < 0.1 * sum(len(item["receipt_id"]) for item in unbranded)
+
+
 @pytest.fixture
 def hot_receipt(source):
     """A warehouse with one very long receipt, repeated rows and nulls, and an export that touches March."""
@@ -273,6 +286,14 @@ def test_summary_counts_repeats_and_nulls_alike_for_hot_and_short_receipts(spark
     assert_same_rows(brand_month_summary_refresh(spark, hot_receipt), expected)
 
 
+def test_summary_is_exact_for_receipts_in_the_bucket_of_a_hot_one(spark, hot_receipt, source, monkeypatch):
+    monkeypatch.setattr("tillroll.plans.brand_summary.ID_BUCKETS", 4)
+    others = [{"receipt_id": f"r{n // 2}", "scan_date_id": 20240301, "brand_id": "a"} for n in range(200)]
+    facts = {fact.name: Dataset(hot_receipt).rows(fact.name) + others for fact in FACTS}
+    folder = source(**facts, raw_receipts=Dataset(hot_receipt).rows("raw_receipts"))
+    assert_same_rows(brand_month_summary_refresh(spark, folder), Dataset(folder).sql(BRAND_MONTH_SUMMARY_SQL))
+
+
 def test_summary_never_gathers_a_hot_receipt_in_one_task(spark, hot_receipt, output_dir, monkeypatch):
     gathered = set()
 

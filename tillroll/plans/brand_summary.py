brand_month_summary_refresh: find hot receipts by bucket

Symptom: Building and refreshing the summary shuffled over five times its input. The previous commit shuffles items once, and for a refresh only those of touched months, but its search for hot receipts still shuffled every receipt id.
Evidence: With 4.1 million items, shuffle MB written and read were 562 and 576 at first, 429 of them from shuffling the items twice in the build and twice in the refresh. After the previous commit they were 238 and 252, with 14.4 MB for the search.
Fix: Count items in 4,096 hash buckets and add up the oversized buckets before the join. The search sends at most 4,096 counts per task at any size and needs no stored table or broadcast. The summary is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 935 -> 944 s, shuffle 6.04 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.25 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 537 -> 422 MB; at 6 GB of input CPU 3663 -> 3331 s, shuffle 38.11 -> 13.28 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 7.27 GB, longest task 33 -> 49 s, peak JVM execution memory of a task 638 -> 422 MB; with hot keys, at 1 GB of input CPU 1114 -> 954 s, shuffle 5.83 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.24 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 537 -> 422 MB.

@@ -1,6 +1,8 @@
 """A stored summary of receipts, quantity and spend per month and brand, refreshed from new exports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from statistics import median
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analytics.grains import receipt_brands, scan_months
@@ -17,9 +19,12 @@ from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, Tables
 
-# A receipt id with more item rows than this is treated as a hot key. Results don't depend on it.
+# A receipt id with more item rows than about this is treated as a hot key. Results don't depend on it.
 HOT_RECEIPT_ITEMS = 10_000
 
+# Hot ids are found by counting items in this many hash buckets, however many ids there are.
+ID_BUCKETS = 4096
+
 # Keyed by month, so an update replaces whole months.
 BRAND_MONTH_SUMMARY = KeyedTable(
     "brand_month_summary",
@@ -58,27 +63,29 @@ def brand_month_summary_refresh(
     """
     tables = Tables(spark, source)
     output = Editions(spark, output_dir)
-    hot_ids = None
+    is_hot = None
     if rebuild or not BRAND_MONTH_SUMMARY.exists(output):
-        hot_ids = _hot_ids(tables.items)
+        is_hot = _hot_ids(tables.items)
         with output.publish("build") as edition:
             COUNTED_MONTHS.replace(edition, scan_months(tables.receipts, "receipt_id"))
-            BRAND_MONTH_SUMMARY.replace(edition, _summarize(hot_ids, (edition.read(COUNTED_MONTHS.name), tables.items)))
+            BRAND_MONTH_SUMMARY.replace(edition, _summarize(is_hot, (edition.read(COUNTED_MONTHS.name), tables.items)))
     with output.publish("refresh") as edition:
-        _refresh(tables, output, edition, hot_ids)
+        _refresh(tables, output, edition, is_hot)
     return BRAND_MONTH_SUMMARY.read(output)
 
 
-def _hot_ids(items: DataFrame) -> DataFrame:
-    counts = items.where("receipt_id IS NOT NULL").groupBy("receipt_id").count()
-    return materialize(counts.where(F.col("count") > HOT_RECEIPT_ITEMS))
+def _hot_ids(items: DataFrame) -> Column:
+    """Whether a row's receipt id is hot among ``items``, or shares its bucket with one that is."""
+    bucket = F.pmod(F.xxhash64("receipt_id"), ID_BUCKETS)
+    sizes = dict(items.where("receipt_id IS NOT NULL").groupBy(bucket).count().collect())
+    usual_size = median(sizes.get(number, 0) for number in range(ID_BUCKETS))
+    return bucket.isin([number for number, size in sizes.items() if size > usual_size + HOT_RECEIPT_ITEMS])
 
 
-def _summarize(hot_ids: DataFrame, *months_and_items: tuple[DataFrame, DataFrame]) -> DataFrame:
+def _summarize(is_hot: Column, *months_and_items: tuple[DataFrame, DataFrame]) -> DataFrame:
     """The summary of some disjoint sets of receipts, each given by its scan months and its items."""
-    hot = None if hot_ids.isEmpty() else KeyFilter(hot_ids, "receipt_id")
     return (
-        union_all(_monthly_brands(months, items, hot) for months, items in months_and_items)
+        union_all(_monthly_brands(months, items, is_hot) for months, items in months_and_items)
         .groupBy("scan_month", "brand_id")
         .agg(
             F.count("*").alias("receipt_count"),
@@ -88,21 +95,19 @@ def _summarize(hot_ids: DataFrame, *months_and_items: tuple[DataFrame, DataFrame
     )
 
 
-def _monthly_brands(months: DataFrame, items: DataFrame, hot: KeyFilter | None) -> DataFrame:
+def _monthly_brands(months: DataFrame, items: DataFrame, is_hot: Column) -> DataFrame:
     """The ``receipt_brands`` of some items, once for each scan month of their receipt.
 
     One shuffle by receipt id serves both the sums and the join. Only the items of hot ids are added up beforehand.
     """
     items = items.where("receipt_id IS NOT NULL")
-    parts = []
-    if hot is not None:
-        parts.append(lookup(receipt_brands(hot.passing(items)), hot.passing(months), "receipt_id"))
-        items = hot.failing(items)
-    return union_all([*parts, lookup(receipt_brands(items, by_receipt=True), months, "receipt_id")])
+    hot = lookup(receipt_brands(items.where(is_hot)), months.where(is_hot), "receipt_id")
+    others = lookup(receipt_brands(items.where(~is_hot), by_receipt=True), months, "receipt_id")
+    return union_all([hot, others])
 
 
-def _refresh(tables: Tables, output: Editions, edition: Edition, hot_ids: DataFrame | None) -> None:
-    """``hot_ids`` are those of the stored items, if known. An exported receipt is one line, so it fits one task."""
+def _refresh(tables: Tables, output: Editions, edition: Edition, is_hot: Column | None) -> None:
+    """``is_hot`` tells the stored items' hot ids, if known. An exported receipt is one line, so it fits one task."""
     item_columns = ("brand_id", "final_price", "quantity_purchased")
     staged = materialize(staging.stage_receipts(tables.export_lines(RAW_RECEIPTS), item_columns))
     exported = exported_ids(staged)
@@ -116,9 +121,9 @@ def _refresh(tables: Tables, output: Editions, edition: Edition, hot_ids: DataFr
     # The range lets the scan skip files, but a single late receipt widens it to most of the history.
     in_range = tables.items.where(in_key_range(kept_months, "receipt_id"))
     kept_items = KeyFilter(kept_months, "receipt_id").passing(in_range)
-    if hot_ids is None:
-        hot_ids = _hot_ids(kept_items)
-    fresh = _summarize(hot_ids, (kept_months, kept_items), (exported_months, staging.item_rows(staged)))
+    if is_hot is None:
+        is_hot = _hot_ids(kept_items)
+    fresh = _summarize(is_hot, (kept_months, kept_items), (exported_months, staging.item_rows(staged)))
     run_concurrently(
         tables.spark,
         lambda: BRAND_MONTH_SUMMARY.add_changes(edition, fresh, removed=touched),
